@@ -1,4 +1,4 @@
-"""Learns from technicians' verdicts what a day of a stuck, noisy, shifted or spiky sensor is like."""
+"""Learns from technicians' verdicts how a dead, stuck, noisy, shifted or spiky sensor reads."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ def with_day_features(inspections: DataFrame, readings: DataFrame) -> DataFrame:
         slots.withColumns(signs)
         .groupBy("sensor_id", utc_date(F.timestamp_millis(slot)).alias("inspected_on"))
         .agg(
+            F.count("*").alias("slots"),
             F.avg("is_flat").alias("flat_share"),
             F.median("bend").alias("noise"),
             F.abs(F.median("offset")).alias("shift"),
@@ -59,6 +60,7 @@ def with_day_features(inspections: DataFrame, readings: DataFrame) -> DataFrame:
 
 def _features() -> list[Column]:
     return [
+        F.signum("slots"),
         F.col("flat_share"),
         F.tanh(F.col("noise") / 2),
         F.tanh(F.col("noise") - F.col("least_noise")),

@@ -12,14 +12,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names; only a single-machine session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="emberline-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -29,6 +27,11 @@ def new_job_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a written table tells the planner its true size. A checkpoint inherits the
+    estimate of its joins, which in a loop grows without bound.
+    """
+    path = new_job_folder(rows.sparkSession, "intermediate/rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
