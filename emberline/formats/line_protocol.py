@@ -1,5 +1,7 @@
 """The text format of the time-series store: `measurement,tag=value field=1.5,count=2i millis`."""
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,65 +11,70 @@ from pyspark.sql import functions as F
 from emberline.functions.entries import entry
 from emberline.functions.values import is_finite
 
-# Every repetition is possessive, which keeps matching linear and off the stack for any length.
-_MEASUREMENT = r"(?:[^\\, ]++|\\.)++"
-_NAME = r"(?:[^\\, =]++|\\.)++"
-_SECTION = r"(?:[^\\ ]++|\\.)*+"
-_PAIR = rf"{_NAME}={_NAME}"
+# Before a line is taken apart, its escaped separators are masked like this, in this order.
+_MASKS = {"%": "%25", "\\\\": "%5C", "\\,": "%2C", "\\ ": "%20", "\\=": "%3D"}
+_LINE_BREAKS = {"\n": "\\n", "\r": "\\r"}
 
-LINE_SECTIONS = rf"(?s)\A({_SECTION}) ({_SECTION})(?: (.*+))?\z"
-SERIES = rf"(?s)\A({_MEASUREMENT})((?:,{_PAIR})*+)\z"
-FIELD_SET = rf"(?s)\A{_PAIR}(?:,{_PAIR})*+\z"
-EPOCH_MILLIS = r"\A[0-9]{1,13}\z"
-_KEY_AND_VALUE = rf"(?s)\G,?({_NAME})=({_NAME})"
-_INTEGER = r"\A(-?[0-9]++)i\z"
-_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+# The parts of a masked line. Every repetition is possessive, which keeps matching linear and off
+# the stack for a line of any length.
+_NAME = "[^, =]++"
+_NUMBER = r"-?[0-9]++(?:i|(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+SERIES = f"[^, ]++(?:,{_NAME}={_NAME})*+"
+FIELD_SET = f"{_NAME}={_NUMBER}(?:,{_NAME}={_NUMBER})*+"
+EPOCH_MILLIS = "[0-9]{1,13}"
 
 
 def escape_measurement(name: Column) -> Column:
-    return _escape(name, r"[\\, ]")
+    return _escape(name, r"\\, ")
 
 
 def escape_name(name: Column) -> Column:
     """A tag key, tag value or field key as it is written in a line."""
-    return _escape(name, r"[\\, =]")
+    return _escape(name, r"\\, =")
 
 
 def _escape(text: Column, special: str) -> Column:
-    escaped = F.regexp_replace(text, special, r"\\$0")
-    return _replace(_replace(escaped, "\n", r"\n"), "\r", r"\r")
+    escaped = _replace_each(F.regexp_replace(text, f"[{special}]", r"\\$0"), _LINE_BREAKS.items())
+    return F.when(text.rlike(rf"[{special}\n\r]"), escaped).otherwise(text)
 
 
-def unescape(text: Column) -> Column:
-    """The name that escaped text stands for."""
+def mask_escapes(line: Column) -> Column:
+    """The line in a form in which every comma, space and equals sign is a separator."""
+    return _if_escaped(line, _MASKS.items())
 
-    def unescape_piece(piece: Column) -> Column:
-        return _replace(_replace(_replace(piece, r"\n", "\n"), r"\r", "\r"), "\\", "")
 
-    # Between two escaped backslashes, every backslash starts an escape of something else.
-    pieces = F.transform(F.split(text, r"\\\\"), unescape_piece)
-    return F.when(text.contains("\\"), F.array_join(pieces, "\\")).otherwise(text)
+def unmask(text: Column) -> Column:
+    """The name that a piece of a masked line stands for."""
+    breaks = [(escape, character) for character, escape in _LINE_BREAKS.items()]
+    masked = [(mask, escape[-1]) for escape, mask in reversed(_MASKS.items())]
+    return _if_escaped(text, [*breaks, ("\\", ""), *masked])
 
 
-def _replace(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
+def _if_escaped(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    has_escapes = text.contains("\\") | text.contains("%")
+    return F.when(has_escapes, _replace_each(text, replacements)).otherwise(text)
 
 
-def split_pairs(section: Column) -> Column:
-    """The entries of a well-formed `key=value,key=value`; keys are unescaped, values as written."""
-    keys, values = (F.regexp_extract_all(section, F.lit(_KEY_AND_VALUE), part) for part in (1, 2))
-    return F.zip_with(keys, values, lambda key, value: entry(unescape(key), value))
+def _replace_each(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
-def parse_integer(value: Column) -> Column:
-    """The 64-bit number in a field value such as `12i`; otherwise null."""
-    return F.when(value.endswith("i"), F.regexp_extract(value, _INTEGER, 1).try_cast("bigint"))
+def split_pair(pair: Column, parse_value: Callable[[Column], Column]) -> Column:
+    """A masked `key=value` as an entry."""
+    key, value = F.substring_index(pair, "=", 1), F.substring_index(pair, "=", -1)
+    return entry(unmask(key), parse_value(value))
 
 
-def parse_float(value: Column) -> Column:
-    """The finite number in a field value such as `-1.5e3`; otherwise null."""
-    number = value.try_cast("double")
-    return F.when(value.rlike(_DECIMAL) & is_finite(number), number)
+def parse_number(value: Column) -> Column:
+    """A well-formed number as `float_value` or `int_value`, both null if it is out of range."""
+    is_integer, number = value.endswith("i"), value.try_cast("double")
+    digits = F.substring_index(value, "i", 1)
+    return F.struct(
+        F.when(~is_integer & is_finite(number), number).alias("float_value"),
+        F.when(is_integer, digits.try_cast("bigint")).alias("int_value"),
+    )
 
 
 def integer_text(value: Column) -> Column:

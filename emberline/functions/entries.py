@@ -1,5 +1,7 @@
 """Tag and field lists of time-series points, as arrays of (key, value) entries."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,12 +18,20 @@ def last_per_key(entries: Column) -> Column:
     def ends_of_runs(ordered: Column) -> Column:
         return F.filter(ordered, lambda e, i: ~e["key"].eqNullSafe(F.get(ordered, i + 1)["key"]))
 
-    numbered = F.transform(
-        entries,
-        lambda e, i: F.struct(e["key"].alias("key"), i.alias("place"), e["value"].alias("value")),
-    )
-    # Passing the sorted list as a lambda argument sorts it once, not once per entry.
-    return F.transform(F.array(F.sort_array(numbered)), ends_of_runs)[0]
+    def by_key(one: Column, other: Column) -> Column:
+        return F.when(one["key"] < other["key"], -1).when(one["key"] > other["key"], 1).otherwise(0)
+
+    def resolved(listed: Column) -> Column:
+        # The sort is stable, so the entries of one key keep their order.
+        several = _computed_once(F.array_sort(listed, by_key), ends_of_runs)
+        return F.when(F.size(listed) > 1, several).otherwise(listed)
+
+    return _computed_once(entries, resolved)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where Spark would otherwise compute `value` anew at each mention."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _entries(pairs: Column | str, value_type: str) -> Column:
@@ -49,7 +59,8 @@ def tag_text(tags: Column) -> Column:
     """Sorted tags as `key=value,key=value`, escaped so that different sets never read alike."""
 
     def escaped(text: Column) -> Column:
-        return F.regexp_replace(text, r"[\\,=]", r"\\$0")
+        is_special = text.contains("\\") | text.contains(",") | text.contains("=")
+        return F.when(is_special, F.regexp_replace(text, r"[\\,=]", r"\\$0")).otherwise(text)
 
     pairs = F.transform(tags, lambda e: F.concat_ws("=", escaped(e["key"]), escaped(e["value"])))
     return F.array_join(pairs, ",")

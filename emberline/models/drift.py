@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.time import DAY, HOUR, to_millis
 
-# With fewer dates, or fewer hours of the day, drift and cycle cannot be told apart.
-MIN_DATES = 3
+# With fewer hours of the day, or fewer than three dates, drift and cycle cannot be told apart.
 MIN_HOURS_OF_DAY = 12
 
 _TERMS = ("days", "cosine", "sine")
@@ -32,13 +31,13 @@ def fit_drift(readings: DataFrame, origin: datetime) -> DataFrame:
             F.cos(math.tau * days).alias("cosine"),
             F.sin(math.tau * days).alias("sine"),
             F.col("reading_value").alias(_VALUE),
-            F.floor(millis / DAY).alias("date"),
+            (F.floor(millis / DAY) - to_millis(origin) // DAY).alias("date"),
             F.floor(F.pmod(millis, DAY) / HOUR).cast("int").alias("hour"),
         )
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("readings"),
-            F.size(F.collect_set("date")).alias("dates"),
+            _has_three_values(F.col("date")).alias("has_three_dates"),
             F.expr("bit_count(bit_or(shiftleft(1, hour)))").alias("hours"),
             (F.min(_VALUE) == F.max(_VALUE)).alias("is_flat"),
             *(F.avg(name).alias(name) for name in (*_TERMS, _VALUE)),
@@ -47,7 +46,7 @@ def fit_drift(readings: DataFrame, origin: datetime) -> DataFrame:
                 for pair in combinations_with_replacement((*_TERMS, _VALUE), 2)
             ),
         )
-        .where((F.col("dates") >= MIN_DATES) & (F.col("hours") >= MIN_HOURS_OF_DAY))
+        .where(F.col("has_three_dates") & (F.col("hours") >= MIN_HOURS_OF_DAY))
     )
 
     def solution(term: str) -> Column:
@@ -69,6 +68,16 @@ def fit_drift(readings: DataFrame, origin: datetime) -> DataFrame:
     )
 
 
+def _has_three_values(number: Column) -> Column:
+    """An aggregate: whether some integer lies strictly between the least and the greatest.
+
+    Only then is the sum of (x - least) * (greatest - x) positive, and that needs no set of values.
+    """
+    least, greatest = F.min(number), F.max(number)
+    squares = F.sum(number * number)
+    return (least + greatest) * F.sum(number) > squares + F.count(number) * least * greatest
+
+
 def _covariance_name(one: str, other: str) -> str:
     return "_with_".join(sorted((one, other)))
 

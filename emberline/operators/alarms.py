@@ -11,7 +11,7 @@ from emberline.operators.sequences import sessions, time_block, with_running
 def sharp_rises(readings: DataFrame, min_rise: float, within_ms: int) -> DataFrame:
     """The readings that top their sensor's previous one by `min_rise` within `within_ms`."""
     time = F.col("reading_timestamp")
-    previous = {"previous": (F.max, F.struct(time, "reading_value"))}
+    previous = {"previous": (F.max, F.struct(time, "reading_id", "reading_value"))}
     return (
         with_running(last_per_instant(readings), ["sensor_id"], time_block(time), [time], previous)
         .select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.time import millis_between
+from emberline.functions.time import floor_to, millis_between
 from emberline.functions.values import lenient_text
 from emberline.operators.readings import last_per_instant
 from emberline.operators.sequences import join_as_of, sessions, with_covering
@@ -78,9 +78,16 @@ def confirm_alerts(alerts: DataFrame, hot_readings: DataFrame, within_ms: int) -
         .unionByName(counts, allowMissingColumns=True)
         .unionByName(peaks.distinct(), allowMissingColumns=True)
     )
+
+    # No interval is shorter than a block, so it covers a head or a tail of each one it touches.
+    start, end, block_ms = F.col("start_ms"), F.col("end_ms"), 2 * within_ms
+    touched = F.sequence(floor_to(start, block_ms), floor_to(end, block_ms), F.lit(block_ms))
+    pieces = intervals.withColumn("block", F.explode(touched))
+    starting = pieces.where(start >= F.col("block")).withColumn("edge", start)
+    ending = pieces.where(start < F.col("block")).withColumn("edge", end)
     totals = {"hot_readings": F.sum, "peak_value": F.max}
     return (
-        with_covering(intervals, "sensor_id", 2 * within_ms, totals)
+        with_covering(starting, ending, ["sensor_id", "block"], totals)
         .where(F.col("alert_time").isNotNull() & (F.col("hot_readings") > 0))
         .select(*ALERT_COLUMNS, *totals)
     )

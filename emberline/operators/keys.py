@@ -9,7 +9,10 @@ MAX_SALTS = 256
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in `order`. Every task sends at most one row per key to the shuffle."""
+    """Each key's last row in `order`. Every task sends at most one row per key to the shuffle.
+
+    Spark sorts by `keys` for this, which is about twice as fast if the first tells most rows apart.
+    """
     return _pick_per_key(rows, keys, order, F.max)
 
 

@@ -16,7 +16,7 @@ from emberline.functions.time import bucket_start
 from emberline.operators.points import FIELD_KEYS, SENSOR_TAG, TEMPERATURE
 
 SERIES = ("measurement", "tags", "field_type", "field_key")
-FIELD_IDENTITY = (*SERIES, "point_time")
+FIELD_IDENTITY = ("point_time", *SERIES)
 
 
 def render_lines(writes: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 
 def readings_as_json(readings: DataFrame) -> DataFrame:
     """One line of JSON per reading, in a single column `reading_text`."""
-    text = F.to_json(F.struct(*READING_FIELDS), _JSON_OPTIONS)
+    text = escaped = F.to_json(F.struct(*READING_FIELDS), _JSON_OPTIONS)
     for character in _UNICODE_LINE_BREAKS:
-        text = F.replace(text, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
-    return readings.select(text.alias("reading_text"))
+        escaped = F.replace(escaped, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
+    free_text = F.concat_ws("", "reading_guid", "reading_description", "sensor_id")
+    is_ascii = F.length(free_text) == F.octet_length(free_text)
+    return readings.select(F.when(is_ascii, text).otherwise(escaped).alias("reading_text"))

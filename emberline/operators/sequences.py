@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.time import MINUTE, bucket_start, floor_to, millis_between
+from emberline.functions.time import MINUTE, bucket_start, millis_between
 
 BLOCK_MS = 5 * MINUTE
 
@@ -106,31 +106,28 @@ def sessions(
 
 
 def with_covering(
-    intervals: DataFrame, key: str, block_ms: int, totals: Mapping[str, Combine]
+    starting: DataFrame, ending: DataFrame, blocks: Sequence[str], totals: Mapping[str, Combine]
 ) -> DataFrame:
-    """Replace each column of `totals` by its total over the intervals that cover the row's start.
+    """The `starting` rows, with each of `totals` taken over all rows that count at their `edge`.
 
-    Rows are closed intervals from `start_ms` to `end_ms`. Any that holds a value must be at least
-    `block_ms` long; it then covers a head or a tail of each block it touches, and one pass forwards
-    and one backwards over each block give the totals. No pairs of rows are ever formed.
+    A starting row counts from its edge to the end of its block, an ending row from the start of its
+    block up to its edge. One pass forwards and one backwards over each block give all totals, where
+    a range join would form every pair and a sliding window frame would add them all up.
     """
-    start, end = F.col("start_ms"), F.col("end_ms")
-    blocks = F.sequence(floor_to(start, block_ms), floor_to(end, block_ms), F.lit(block_ms))
-    opens_here = start >= F.col("_block")
-    pieces = intervals.withColumn("_block", F.explode(blocks)).withColumn(
-        "_edge", F.when(opens_here, start).otherwise(end)
+    starts = F.col("_starts")
+    pieces = starting.withColumn("_starts", F.lit(True)).unionByName(
+        ending.withColumn("_starts", F.lit(False)), allowMissingColumns=True
     )
-    in_block = Window.partitionBy(key, "_block")
-    forwards, backwards = in_block.orderBy("_edge"), in_block.orderBy(F.desc("_edge"))
+    block = Window.partitionBy(*blocks)
     merge = {F.sum: _add, F.min: F.least, F.max: F.greatest}
     covering = {
         name: merge[combine](
-            combine(F.when(opens_here, F.col(name))).over(forwards),
-            combine(F.when(~opens_here, F.col(name))).over(backwards),
+            combine(F.when(starts, F.col(name))).over(block.orderBy("edge")),
+            combine(F.when(~starts, F.col(name))).over(block.orderBy(F.desc("edge"))),
         )
         for name, combine in totals.items()
     }
-    return pieces.withColumns(covering).where(opens_here).drop("_block", "_edge")
+    return pieces.withColumns(covering).where(starts).drop("_starts")
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -1,11 +1,13 @@
 """Reshaping each sensor's irregular series. The input is usable readings unless said otherwise."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.time import HOUR, bucket_start, floor_to, millis_between
 from emberline.operators.readings import last_per_instant
-from emberline.operators.sequences import time_block, with_covering
+from emberline.operators.sequences import BLOCK_MS, time_block, with_covering
 
 
 def resample(readings: DataFrame, slot_ms: int, longest_gap_ms: int) -> DataFrame:
@@ -76,25 +78,41 @@ def time_weighted_means(readings: DataFrame, longest_hold_ms: int) -> DataFrame:
 def trailing_statistics(readings: DataFrame, span_ms: int) -> DataFrame:
     """For each reading, count, mean and extremes of its sensor over the `span_ms` up to it.
 
-    A sliding window frame would add up the whole span again for every row; this takes two passes.
+    A span is the tail of one block of time, some whole blocks, and the head of the reading's own.
     """
-    keys = ["sensor_id", "reading_timestamp"]
-    at = F.unix_millis("reading_timestamp")
-    instants = readings.groupBy(*keys).agg(
-        F.count("*").alias("readings"),
-        F.sum("reading_value").alias("total"),
-        F.min("reading_value").alias("min_value"),
-        F.max("reading_value").alias("max_value"),
-    )
-    spans = with_covering(
-        instants.withColumns({"start_ms": at, "end_ms": at + span_ms}),
+    block_ms = math.gcd(span_ms, BLOCK_MS)
+    totals = {"readings": F.sum, "total": F.sum, "min_value": F.min, "max_value": F.max}
+    at, block, blocks = F.unix_millis("reading_timestamp"), F.col("block"), ["sensor_id", "block"]
+    heads = readings.select(
         "sensor_id",
-        span_ms,
-        {"readings": F.sum, "total": F.sum, "min_value": F.min, "max_value": F.max},
+        "reading_id",
+        floor_to(at, block_ms).alias("block"),
+        F.pmod(at, block_ms).alias("edge"),
+        F.lit(1).alias("readings"),
+        *(F.col("reading_value").alias(name) for name in ("total", "min_value", "max_value")),
     )
-    mean = (F.col("total") / F.col("readings")).alias("mean_value")
-    return readings.join(spans, keys).select(
-        "reading_id", *keys, "readings", mean, "min_value", "max_value"
+    tails = heads.drop("reading_id").withColumn("block", block + span_ms)
+    between = Window.partitionBy("sensor_id").orderBy(block).rangeBetween(1 - span_ms, -1)
+    whole_blocks = (
+        heads.groupBy(*blocks)
+        .agg(*(combine(name).alias(name) for name, combine in totals.items()))
+        .withColumns({name: combine(name).over(between) for name, combine in totals.items()})
+        .where(F.col("readings").isNotNull())
+        .withColumn("edge", F.lit(0))
+    )
+    starting = heads.unionByName(whole_blocks, allowMissingColumns=True)
+    return (
+        with_covering(starting, tails, blocks, totals)
+        .where(F.col("reading_id").isNotNull())
+        .select(
+            "reading_id",
+            "sensor_id",
+            F.timestamp_millis(block + F.col("edge")).alias("reading_timestamp"),
+            "readings",
+            (F.col("total") / F.col("readings")).alias("mean_value"),
+            "min_value",
+            "max_value",
+        )
     )
 
 

@@ -3,8 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.formats import line_protocol
-from emberline.functions.entries import entry, last_per_key, tag_text
+from emberline.formats.line_protocol import (
+    EPOCH_MILLIS,
+    FIELD_SET,
+    SERIES,
+    mask_escapes,
+    parse_number,
+    split_pair,
+    unmask,
+)
+from emberline.functions.entries import last_per_key, tag_text
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -12,48 +20,33 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Null, empty and comment lines are not points and are passed over.
     """
-    text = F.col("line_text")
-    sections = {
-        name: F.regexp_extract(text, line_protocol.LINE_SECTIONS, number)
-        for number, name in enumerate(("series", "field_set", "millis"), start=1)
-    }
-    series, field_set, millis = map(F.col, sections)
-
-    def number(pair: Column) -> Column:
-        parsed = F.struct(
-            line_protocol.parse_float(pair["value"]).alias("float_value"),
-            line_protocol.parse_integer(pair["value"]).alias("int_value"),
-        )
-        return entry(pair["key"], parsed)
+    text, masked, parts, series = map(F.col, ("line_text", "masked", "parts", "series"))
+    malformed = (
+        F.when(masked.rlike(rf"\A{SERIES} {FIELD_SET} {EPOCH_MILLIS}\z"), None)
+        .when(~masked.rlike(rf"\A{SERIES}(?: |\z)"), "bad_measurement_or_tags")
+        .when(~masked.rlike(rf"\A{SERIES} {FIELD_SET}(?: |\z)"), "bad_fields")
+        .when(masked.rlike(rf"\A{SERIES} {FIELD_SET} ?\z"), "missing_time")
+        .otherwise("bad_time")
+    )
 
-    def is_not_number(field: Column) -> Column:
+    def is_out_of_range(field: Column) -> Column:
         return field["value"]["float_value"].isNull() & field["value"]["int_value"].isNull()
 
-    reason = (
-        F.when(field_set == "", "missing_fields")
-        .when(~series.rlike(line_protocol.SERIES), "bad_measurement_or_tags")
-        .when(~field_set.rlike(line_protocol.FIELD_SET), "bad_fields")
-        .when(F.exists("fields", is_not_number), "bad_field_value")
-        .when(millis == "", "missing_time")
-        .when(~millis.rlike(line_protocol.EPOCH_MILLIS), "bad_time")
-    )
-    measurement, tag_set = (F.regexp_extract(series, line_protocol.SERIES, n) for n in (1, 2))
-    tags = F.transform(
-        line_protocol.split_pairs(tag_set),
-        lambda tag: entry(tag["key"], line_protocol.unescape(tag["value"])),
-    )
+    fields = F.transform(F.split(parts[1], ","), lambda pair: split_pair(pair, parse_number))
+    tags = F.transform(F.slice(series, 2, F.size(series)), lambda pair: split_pair(pair, unmask))
+    out_of_range = F.when(F.exists("fields", is_out_of_range), "number_out_of_range")
     return (
         lines.where((text != "") & ~text.startswith("#"))
-        .withColumns(sections)
-        .withColumn("fields", F.transform(line_protocol.split_pairs(field_set), number))
+        .withColumn("masked", mask_escapes(text))
+        .withColumn("malformed", malformed)
+        .withColumn("parts", F.when(F.col("malformed").isNull(), F.split(masked, " ")))
+        .withColumns({"series": F.split(parts[0], ","), "fields": fields})
         .select(
             *lines.columns,
-            reason.alias("reason"),
-            line_protocol.unescape(measurement).alias("measurement"),
+            F.coalesce("malformed", out_of_range).alias("reason"),
+            unmask(series[0]).alias("measurement"),
             tag_text(last_per_key(tags)).alias("tags"),
-            F.when(
-                millis.rlike(line_protocol.EPOCH_MILLIS), F.timestamp_millis(millis.cast("bigint"))
-            ).alias("point_time"),
+            F.timestamp_millis(parts[2].cast("bigint")).alias("point_time"),
             "fields",
         )
     )

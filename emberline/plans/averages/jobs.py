@@ -8,7 +8,7 @@ from emberline.operators import averages
 from emberline.operators.messages import decode_messages, reading_payload
 from emberline.plans.inputs import Recording, play_into_table
 from emberline.schemas import READING_FIELDS
-from emberline.sources.registry import SchemaRegistry
+from emberline.sources.registry import RegistryTable
 from emberline.streaming import windows
 from emberline.streaming.replay import Replay
 from emberline.workspace import new_job_folder
@@ -76,7 +76,7 @@ def average_republish(
 ) -> DataFrame:
     """Publish streamed one-minute means as framed Avro readings, and read them as a consumer."""
     data, folder = Recording(spark, data_dir), new_job_folder(spark, "average_republish")
-    registry, replay = SchemaRegistry(spark, f"{folder}/registry"), data.replay_in_halves(folder)
+    registry, replay = RegistryTable(spark, f"{folder}/registry"), data.replay_in_halves(folder)
     readings = data.punctual_reading_stream(replay, _AVERAGED_FIELDS)
     means = windows.window_averages(readings, MINUTE, ticks=replay.ticks())
     payload = reading_payload(registry.register(topic)).alias("payload")

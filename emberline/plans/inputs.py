@@ -10,7 +10,7 @@ from emberline.operators.readings import MEASURED, usable_readings
 from emberline.schemas import MESSAGE, READING_FIELDS
 from emberline.sources.pressure import PressureFiles
 from emberline.sources.recorded import read_table, table_path
-from emberline.sources.registry import SchemaRegistry
+from emberline.sources.registry import RegistryTable
 from emberline.sources.topics import FolderTopic
 from emberline.streaming.job import StreamJob
 from emberline.streaming.replay import Replay
@@ -30,7 +30,7 @@ class Recording:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.registry = SchemaRegistry(spark, table_path(data_dir, "writer_schemas"))
+        self.registry = RegistryTable(spark, table_path(data_dir, "writer_schemas"))
         self.pressure = PressureFiles(table_path(data_dir, "sensor_pressure"))
 
     def table(self, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from emberline.plans.inputs import Recording, play_into_table
 from emberline.schemas import POSITION, READING_FIELDS
 from emberline.sinks.point_store import Quarantine
 from emberline.sinks.tables import save_table
-from emberline.sources.registry import SchemaRegistry
+from emberline.sources.registry import RegistryTable
 from emberline.streaming.job import cached
 from emberline.workspace import new_job_folder
 
@@ -65,7 +65,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_readings(spark: SparkSession, data_dir: str, topic: str = "readings") -> DataFrame:
     """Publish the archive as framed Avro messages, setting aside rows that don't fit the schema."""
     readings, folder = Recording(spark, data_dir).archive(), new_job_folder(spark, "encode_readings")
-    schema_id = SchemaRegistry(spark, f"{folder}/registry").register(topic)
+    schema_id = RegistryTable(spark, f"{folder}/registry").register(topic)
     save_table(readings.where(~fits_reading_schema()), f"{folder}/unfit")
     messages = save_table(encode_messages(readings, schema_id), f"{folder}/topics/{topic}")
     return messages.select("reading_id", lower_hex("payload").alias("payload_hex"))
@@ -76,7 +76,7 @@ def migrate_message_schema(
 ) -> DataFrame:
     """Rewrite a topic of mixed writer schemas so that all of it is in the reading schema."""
     folder = new_job_folder(spark, "migrate_message_schema")
-    schema_id = SchemaRegistry(spark, f"{folder}/registry").register(topic)
+    schema_id = RegistryTable(spark, f"{folder}/registry").register(topic)
     with cached(Recording(spark, data_dir).inspected_messages()) as inspected:
         Quarantine(spark, f"{folder}/quarantine").upsert(rejected(inspected))
         migrated = save_table(migrate_messages(inspected, schema_id), f"{folder}/topics/{topic}")

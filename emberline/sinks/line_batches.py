@@ -3,6 +3,7 @@
 import gzip
 import threading
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -65,7 +66,7 @@ class Batcher:
             while len(self._waiting) >= self._size:
                 self._send_first()
             if self._waiting and not self._timer:
-                self._timer = threading.Timer(self._wait_seconds, self.flush)
+                self._timer = threading.Timer(self._wait_seconds, self._flush_on_timer)
                 self._timer.start()
 
     def flush(self) -> None:
@@ -73,8 +74,12 @@ class Batcher:
             if self._waiting:
                 self._send_first()
 
+    def _flush_on_timer(self) -> None:
+        # Items leave only once sent, so the task's own thread tries again and fails if it must.
+        with suppress(OSError):
+            self.flush()
+
     def _send_first(self) -> None:
-        # Items leave only once sent: if the timer's send fails, the task's own thread tries again.
         self._stop_timer()
         self._send(self._waiting[: self._size])
         del self._waiting[: self._size]

@@ -27,7 +27,7 @@ class PointStore(KeyedTable):
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        keys = ("measurement", "sensor", "point_time", "field_key", "point_date")
+        keys = ("point_time", "sensor", "measurement", "field_key", "point_date")
         super().__init__(spark, path, self.SCHEMA, keys, ARRIVAL, day_column="point_date")
 
     def write(self, points: DataFrame, name: str | None = None) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from emberline.files import Files
 from emberline.operators.keys import latest_per_key, with_keys_in
+from emberline.workspace import write_parquet
 
 # Beyond this many loads, the newest small ones are rewritten as one.
 MAX_LOADS = 24
@@ -125,9 +126,9 @@ class Table:
 
     def _scan(self, loads: list[Load]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(self.schema)).add("load", "string"))
-        if loads:
-            reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, loads))
+        if not loads:
+            return reader.parquet().limit(0)
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, loads))
         for load in loads:
             if load.days:
                 later_day = F.col(self.day_column) > F.lit(load.days).cast("date")
@@ -141,7 +142,7 @@ class Table:
         attempt = uuid.uuid4().hex
         load = Load(number, number if first is None else first, days, name or attempt)
         draft = f"{self.path}/_drafts/{attempt}"
-        rows.select(self.schema.names).write.parquet(draft, partitionBy=self.day_column)
+        write_parquet(rows.select(self.schema.names), draft, self.day_column)
         self._files.publish(draft, self._folder(load))
         self._own_loads.add(load)
         if number > MAX_LOADS:

@@ -1,7 +1,10 @@
-"""The schema registry: a table that says which Avro schema each id in a message stands for."""
+"""The schema registry, which says which Avro schema each id in a message stands for."""
 
 import json
+import urllib.parse
+import urllib.request
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,22 +18,28 @@ from emberline.schemas import WRITER_SCHEMA
 MAX_SCHEMAS = 20_000
 
 
+class SchemaRegistry(Protocol):
+    def layouts(self) -> dict[int, Layout | None]:
+        """Each registered id with its layout, which is None if its records are not readings."""
+
+    def register(self, topic: str, schema: dict = READING_SCHEMA) -> int:
+        """Register `schema` for the values of `topic` and return its id.
+
+        An equal schema keeps the id that it already has, under whichever subject.
+        """
+
+
 @dataclass(frozen=True)
-class SchemaRegistry:
+class RegistryTable:
     """A Parquet table of writer schemas. One process at a time may register in it."""
 
     spark: SparkSession
     path: str
 
     def layouts(self) -> dict[int, Layout | None]:
-        """Each registered id with its layout, which is None if its records are not readings."""
         return {row.schema_id: reading_layout(row.schema_json) for row in self._entries()}
 
     def register(self, topic: str, schema: dict = READING_SCHEMA) -> int:
-        """Register `schema` for the values of `topic` and return its id.
-
-        An equal schema keeps the id that it already has, under whichever subject.
-        """
         subject = f"{topic}-value"
         entries = self._entries() if Files(self.spark, self.path).exists(self.path) else []
         known = [row.schema_id for row in entries if json.loads(row.schema_json) == schema]
@@ -51,3 +60,32 @@ class SchemaRegistry:
         if len(entries) > MAX_SCHEMAS:
             raise ValueError(f"{self.path} holds more than {MAX_SCHEMAS} schemas")
         return entries
+
+
+@dataclass(frozen=True)
+class RegistryService:
+    """A registry behind the REST interface that Kafka's schema registries share."""
+
+    url: str
+    timeout_seconds: float = 30
+
+    def layouts(self) -> dict[int, Layout | None]:
+        entries = []
+        while page := self._call(f"schemas?deleted=true&offset={len(entries)}&limit=1000"):
+            entries += page
+            if len(entries) > MAX_SCHEMAS:
+                raise ValueError(f"the registry holds more than {MAX_SCHEMAS} schemas")
+        return {entry["id"]: reading_layout(entry["schema"]) for entry in entries}
+
+    def register(self, topic: str, schema: dict = READING_SCHEMA) -> int:
+        subject = urllib.parse.quote(f"{topic}-value", safe="")
+        return self._call(f"subjects/{subject}/versions", {"schema": json.dumps(schema)})["id"]
+
+    def _call(self, path: str, body: dict | None = None) -> list | dict:
+        request = urllib.request.Request(
+            f"{self.url.rstrip('/')}/{path}",
+            json.dumps(body).encode() if body else None,
+            {"Content-Type": "application/vnd.schemaregistry.v1+json"},
+        )
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            return json.load(response)

@@ -19,16 +19,6 @@ _CLOCK_LEAD_MS = 1_000_000 * DAY
 _CLOCK = "_clock"
 
 
-def watermark_readings(readings: DataFrame, delay_ms: int = ALLOWED_DISORDER_MS) -> DataFrame:
-    """Time a stream of readings by when they were measured."""
-    return readings.withWatermark("reading_timestamp", interval_text(delay_ms))
-
-
-def watermark_alerts(alerts: DataFrame, delay_ms: int = ALLOWED_DISORDER_MS) -> DataFrame:
-    """Time a stream of alerts by when they arrived."""
-    return alerts.withWatermark("alert_time", interval_text(delay_ms))
-
-
 class EventTime:
     """Groups a stream into windows of the column `time`, each emitted once when it has closed.
 

@@ -6,7 +6,6 @@
     alerts ---------------> smoke points ----------------+
 """
 
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +28,8 @@ from emberline.streaming.job import StreamJob, cached
 READINGS = "readings"
 ALERTS = "smoke"
 
+_POINT_FIELDS = ("sensor_id", "reading_timestamp", "reading_value")
+
 
 @dataclass(frozen=True)
 class ReadingFeed:
@@ -71,24 +72,19 @@ class Ingest:
 
     def land(self, messages: DataFrame, name: str) -> None:
         """Store the points of one batch of messages, which a column `topic` tells apart."""
-        with ExitStack() as caches:
-            if len(self.topics) > 1:
-                caches.enter_context(cached(messages))
-            points = []
-            if self.readings:
-                inspected = self._inspect(messages.where(F.col("topic") == READINGS))
-                caches.enter_context(cached(inspected))
-                self.readings.quarantine.upsert(rejected(inspected), name)
-                points += self._reading_points(accepted(inspected))
+        if not self.readings:
+            return self.store.write(smoke_points(parse_alerts(messages)), name)
+        is_reading = F.col("topic") == READINGS
+        needs_bytes = ~is_reading | F.col("reason").isNotNull()
+        inspected = inspect_messages(messages, self.readings.registry.layouts(), _POINT_FIELDS)
+        # One cache feeds every branch, so the topics are fetched and decoded only once.
+        with cached(inspected.withColumn("payload", F.when(needs_bytes, F.col("payload")))) as batch:
+            self.readings.quarantine.upsert(rejected(batch.where(is_reading)), name)
+            points = self._reading_points(accepted(batch.where(is_reading)))
             if self.alerts:
-                points.append(smoke_points(parse_alerts(messages.where(F.col("topic") == ALERTS))))
+                points.append(smoke_points(parse_alerts(batch.where(~is_reading))))
             self.store.write(reduce(DataFrame.unionByName, points), name)
 
-    def _inspect(self, messages: DataFrame) -> DataFrame:
-        fields = ("sensor_id", "reading_timestamp", "reading_value")
-        inspected = inspect_messages(messages, self.readings.registry.layouts(), fields)
-        return inspected.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-
     def _reading_points(self, readings: DataFrame) -> list[DataFrame]:
         points = [temperature_points(readings)] if self.readings.temperature else []
         if self.readings.pressure:

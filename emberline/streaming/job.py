@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.files import Files
-from emberline.session import is_local, session_settings
+from emberline.session import PARQUET_TIMESTAMPS, is_local, session_settings
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +23,14 @@ MAX_RESTARTS = 3
 RESTART_DELAY_SECONDS = 0.1
 
 _POLL_SECONDS = 1
+_STREAM_SETTINGS = {
+    **PARQUET_TIMESTAMPS,
+    # Without this, all rows of a sensor travel unreduced to the task that holds its session.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Otherwise every start of a query gets new Python workers and compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+_UNCOMPRESSED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 _PLAIN_CHECKPOINT_FILES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
@@ -106,8 +114,7 @@ class StreamJob:
             self.observer.on_progress(query)
 
     def _settings(self) -> dict[str, str]:
-        # Without this, all rows of a sensor travel unreduced to the task that holds its session.
-        settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+        settings = dict(_STREAM_SETTINGS)
         if Files(self.spark, self.checkpoint).scheme == "file":
             # On a local disk the default manager starts several processes for every file it saves.
             settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES
@@ -120,7 +127,10 @@ class StreamJob:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for a block that uses them several times."""
+    # Compressing costs more time than it saves for rows that are dropped again so soon.
+    with session_settings(rows.sparkSession, _UNCOMPRESSED_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

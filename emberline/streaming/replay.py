@@ -12,6 +12,7 @@ from emberline.functions.time import floor_to, to_millis
 from emberline.sources.topics import FolderTopic
 from emberline.streaming.event_time import END_OF_TIME_MS, TICK
 from emberline.streaming.job import StreamJob
+from emberline.workspace import write_parquet
 
 
 class Replay:
@@ -48,7 +49,7 @@ class Replay:
         """An empty topic into which `rows`, or their columns in `schema`, come by their `time`."""
         staged, live = self._paths(name)
         numbered = rows.withColumn("delivery", self._delivery_of(F.unix_millis(time)))
-        numbered.write.parquet(staged, partitionBy="delivery")
+        write_parquet(numbered, staged, "delivery")
         for delivery in self._files.partition_values(staged, "delivery"):
             self._waiting.setdefault(int(delivery), []).append(name)
         self._files.make_folder(live)

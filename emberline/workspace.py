@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.session import is_local
+from emberline.session import PARQUET_TIMESTAMPS, is_local, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,6 +26,12 @@ def new_job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, path: str, divided_by: str | None = None) -> None:
+    """Write a new folder of Parquet files, with timestamps in a form that scans can filter by."""
+    with session_settings(rows.sparkSession, PARQUET_TIMESTAMPS):
+        rows.write.parquet(path, partitionBy=divided_by)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor.
 
@@ -33,5 +39,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     estimate of its joins, which in a loop grows without bound.
     """
     path = new_job_folder(rows.sparkSession, "intermediate/rows")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
