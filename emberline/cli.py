@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job on a folder of recorded tables")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--output", help="new Parquet folder for the result; else a few rows are shown")
+    run.add_argument("--output", help="new Parquet folder for the result; else it is shown")
     run.set_defaults(command=_run_job)
 
     ingest = commands.add_parser("ingest", help="land both topics in the time-series store")

@@ -1,4 +1,4 @@
-"""Each sensor's normal level and spread, by discarding outliers again and again (sigma clipping)."""
+"""Each sensor's normal level and spread, by repeatedly discarding outliers (sigma clipping)."""
 
 import numpy as np
 import pyarrow as pa

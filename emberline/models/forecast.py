@@ -29,7 +29,7 @@ _PENALTIES = (1e-6, 1.0, 0.1, 0.1, 2.0, 2.0)
 
 
 def forecast_day(readings: DataFrame, train_from: datetime, day: datetime) -> DataFrame:
-    """The `forecast` for each hour of `day` from usable readings before it, and what was `actual`."""
+    """Each hour of `day` with its `forecast` from earlier usable readings, and the `actual`."""
     start_ms = to_millis(train_from)
     history_hours = (to_millis(day) - start_ms) // HOUR
     hour = F.col("hour")

@@ -16,7 +16,7 @@ _MAX_ITERATIONS = 200
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
-    """For each sensor heard in every part of the day, the medians of those parts around their mean."""
+    """For each sensor heard in every part of the day, those parts' medians around their mean."""
     time_of_day = F.pmod(F.unix_millis("reading_timestamp"), DAY)
     binned = readings.withColumn("bin", floor_to(time_of_day, DAY // BINS))
     medians = F.col("medians")
@@ -41,7 +41,8 @@ def with_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
         return vectors.drop("features").withColumn("cluster_id", F.lit(0))
     means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
     models = [means.setSeed(seed).fit(vectors) for seed in range(_STARTS)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    complete = [model for model in models if all(model.summary.clusterSizes)] or models
+    best = min(complete, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")
 
 
@@ -54,7 +55,7 @@ def mean_profiles(clustered: DataFrame) -> DataFrame:
 
 
 def distances_to_mean(clustered: DataFrame, means: DataFrame) -> DataFrame:
-    """How far each sensor's profile is from that of its cluster. `means` has one row per cluster."""
+    """How far each profile is from its cluster's. `means` has only one row per cluster."""
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return clustered.join(F.broadcast(means), "cluster_id").select(

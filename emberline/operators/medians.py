@@ -28,7 +28,9 @@ def lower_medians(
         F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E).alias("_bin"),
     )
     histogram = binned.groupBy(*keys, "_bin").agg(
-        F.sum("_weight").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.sum("_weight").alias("_size"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
     )
     counted = histogram.withColumn("count", F.sum("_size").over(Window.partitionBy(*keys)))
     middle = materialize(_holding_rank(counted, keys, "_bin", F.expr("(count + 1) div 2")))

@@ -79,7 +79,8 @@ def stored_temperatures(writes: DataFrame) -> DataFrame:
         .where(tags["key"] == F.array(F.lit(SENSOR_TAG)))
         .withColumn("value", F.try_element_at(temperatures, F.lit(-1))["value"])
         .where(F.col("value").isNotNull())
-        .groupBy(tags[0]["value"].alias("sensor_id"), F.col("point_time").alias("reading_timestamp"))
+        .withColumnRenamed("point_time", "reading_timestamp")
+        .groupBy(tags[0]["value"].alias("sensor_id"), "reading_timestamp")
         .agg(F.max_by("value", "write_id").alias("reading_value"))
     )
 

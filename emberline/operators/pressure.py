@@ -107,7 +107,7 @@ def pressure_intervals(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def pressure_correlation(readings: DataFrame, table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per sensor number, Pearson's correlation of usable readings with the pressure then in force."""
+    """Per sensor number, Pearson's correlation of usable readings with their time's pressure."""
     pairs = with_pressure_at(
         readings.select("sensor_id", "reading_timestamp", "reading_value"),
         "reading_timestamp",

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,42 +15,43 @@ def with_smoothed(readings: DataFrame, weight: float) -> DataFrame:
     A block of readings turns the level before it into `decay * level + term`. Those two numbers per
     block give the level at which each block starts, and then all blocks are smoothed in parallel.
     """
-    keep = 1 - weight
-    value, place, blocks = F.col("reading_value"), F.col("place"), ["sensor_id", "block"]
-    order = ["reading_timestamp", "reading_id"]
-    block = Window.partitionBy(*blocks)
-    placed = readings.withColumn("block", time_block("reading_timestamp")).withColumns(
-        {"place": F.row_number().over(block.orderBy(*order)), "size": F.count("*").over(block)}
+    keep, value = 1 - weight, F.col("reading_value")
+    blocks, order = ["sensor_id", "block"], ["reading_timestamp", "reading_id"]
+    rows = readings.withColumns(
+        {"block": time_block("reading_timestamp"), "decay": F.lit(keep), "term": weight * value}
     )
-    steps = placed.groupBy(*blocks).agg(
-        F.pow(keep, F.count("*")).alias("decay"),
-        F.sum(weight * F.pow(keep, F.col("size") - place) * value).alias("term"),
-        F.min_by(value, place).alias("first_value"),
+    latest_first = Window.partitionBy(*blocks).orderBy(*map(F.desc, order))
+    steps = (
+        rows.withColumn("age", F.row_number().over(latest_first) - 1)
+        .groupBy(*blocks)
+        .agg(
+            F.pow(keep, F.count("*")).alias("decay"),
+            F.sum(F.pow(keep, "age") * weight * value).alias("term"),
+            F.max_by(value, "age").alias("first_value"),
+        )
     )
 
     # A sensor starts at its first value; every other block starts where the one before it ends.
     in_series = Window.partitionBy("sensor_id").orderBy("block")
-    shifted_steps = steps.select(
+    steps_before = steps.select(
         *blocks,
         F.lag("decay", default=0.0).over(in_series).alias("decay"),
         F.coalesce(F.lag("term").over(in_series), "first_value").alias("term"),
     )
-    starts = _recurrence(shifted_steps, blocks).select(*blocks, F.col("level").alias("start"))
-
-    seeded = placed.join(starts, blocks).select(
-        *readings.columns,
-        "block",
-        F.when(place == 1, 0.0).otherwise(keep).alias("decay"),
-        (weight * value + F.when(place == 1, keep * F.col("start")).otherwise(0.0)).alias("term"),
+    starts = _recurrence(steps_before, ["sensor_id"], ["block"]).select(
+        *blocks, F.lit(0.0).alias("decay"), F.col("level").alias("term")
+    )
+    return (
+        _recurrence(rows.unionByName(starts, allowMissingColumns=True), blocks, order)
+        .where(F.col("reading_timestamp").isNotNull())
+        .select(*readings.columns, F.col("level").alias("smoothed"))
     )
-    levels = _recurrence(seeded.repartition(*blocks), [*blocks, *order])
-    return levels.select(*readings.columns, F.col("level").alias("smoothed"))
 
 
-def _recurrence(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `level = decay * previous level + term` along each partition; a decay of 0 restarts it."""
+def _recurrence(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `level = decay * previous level + term`. Each series must open with a decay of 0."""
     schema = rows.withColumn("level", F.col("term")).schema
-    return rows.sortWithinPartitions(*order).mapInArrow(_scan, schema)
+    return rows.repartition(*series).sortWithinPartitions(*series, *order).mapInArrow(_scan, schema)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

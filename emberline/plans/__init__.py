@@ -1,6 +1,6 @@
 """Complete jobs over a folder of recorded telemetry, grouped by subject.
 
-A job is a function of (spark, data_dir) that returns its result. One that writes tables does so in a
-new folder under `spark.checkpoint.dir` and returns the rows as read back. Streaming jobs run on a
+A job is a function of (spark, data_dir) that returns its result. One that writes tables does so in
+a new folder under `spark.checkpoint.dir` and returns the rows as read back. Streaming jobs run on a
 replay of the recorded topics, with a stop and a resume between deliveries.
 """

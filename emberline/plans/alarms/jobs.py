@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators.readings import MEASURED
-from emberline.plans.inputs import Recording
+from emberline.plans.inputs import Playback
 from emberline.streaming.alarms import (
     AlertConfirmer,
     OverheatAlarm,
@@ -13,55 +13,53 @@ from emberline.streaming.alarms import (
     Smoother,
 )
 from emberline.streaming.live_tables import SensorStatus
-from emberline.workspace import new_job_folder
 
 
 def stream_overheat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alarm at 50 degrees and clear it only below 45, so that it doesn't flap."""
-    return _follow_archive(Recording(spark, data_dir), OverheatAlarm, "stream_overheat_episodes")
+    return _follow_archive(spark, data_dir, OverheatAlarm, "stream_overheat_episodes")
 
 
 def stream_rate_of_rise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn when a sensor climbs eight degrees from one reading to the next within an hour."""
-    return _follow_archive(Recording(spark, data_dir), RiseAlarm, "stream_rate_of_rise")
+    return _follow_archive(spark, data_dir, RiseAlarm, "stream_rate_of_rise")
 
 
 def stream_smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an exponentially smoothed temperature for each sensor."""
-    return _follow_archive(Recording(spark, data_dir), Smoother, "stream_smoothed_temperature")
+    return _follow_archive(spark, data_dir, Smoother, "stream_smoothed_temperature")
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sensors from which nothing came for over three hours, and when they were back."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "stream_silent_sensors")
-    replay = data.replay_in_halves(folder)
-    alarm = SilenceAlarm(spark, f"{folder}/table", f"{folder}/state")
-    replay.play(alarm.job(data.reading_stream(replay, ["sensor_id"]), replay.ticks()))
+    playback = Playback(spark, data_dir, "stream_silent_sensors")
+    alarm = SilenceAlarm(spark, playback.path("table"), playback.path("state"))
+    playback.play(alarm.job(playback.reading_stream(["sensor_id"]), playback.ticks()))
     return alarm.table.read()
 
 
 def stream_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Escalate the smoke alerts within ten minutes of which their sensor read 50 or more."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "stream_confirmed_alerts")
-    replay = data.replay_in_halves(folder)
-    alerts, readings = data.alert_stream(replay), data.punctual_reading_stream(replay, MEASURED)
-    confirmer = AlertConfirmer(spark, f"{folder}/table", f"{folder}/state")
-    replay.play(confirmer.job(alerts, readings, replay.ticks()))
+    playback = Playback(spark, data_dir, "stream_confirmed_alerts")
+    confirmer = AlertConfirmer(spark, playback.path("table"), playback.path("state"))
+    readings = playback.punctual_reading_stream(MEASURED)
+    playback.play(confirmer.job(playback.alert_stream(), readings, playback.ticks()))
     return confirmer.table.read()
 
 
 def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each sensor's latest temperature and its smoke alerts so far."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "stream_sensor_status")
-    replay, status = data.replay_in_halves(folder), SensorStatus(spark, f"{folder}/table")
-    readings, alerts = data.reading_stream(replay, MEASURED), data.alert_stream(replay)
-    replay.play(status.job(readings, alerts, f"{folder}/checkpoint"))
+    playback = Playback(spark, data_dir, "stream_sensor_status")
+    status = SensorStatus(spark, playback.path("table"))
+    readings = playback.reading_stream(MEASURED)
+    playback.play(status.job(readings, playback.alert_stream(), playback.checkpoint))
     return status.read()
 
 
-def _follow_archive(data: Recording, kind: type[ReadingFollower], name: str) -> DataFrame:
-    folder = new_job_folder(data.spark, name)
-    replay = data.replay_in_halves(folder, "archived_readings")
-    follower = kind(data.spark, f"{folder}/table", f"{folder}/state")
-    replay.play(follower.job(data.archive_stream(replay), replay.ticks()))
+def _follow_archive(
+    spark: SparkSession, data_dir: str, kind: type[ReadingFollower], job: str
+) -> DataFrame:
+    playback = Playback(spark, data_dir, job, halving="archived_readings")
+    follower = kind(spark, playback.path("table"), playback.path("state"))
+    playback.play(follower.job(playback.archive_stream(), playback.ticks()))
     return follower.table.read()

@@ -6,12 +6,11 @@ from emberline.functions.time import HOUR, MINUTE, SECOND
 from emberline.functions.values import lower_hex
 from emberline.operators import averages
 from emberline.operators.messages import decode_messages, reading_payload
-from emberline.plans.inputs import Recording, play_into_table
+from emberline.plans.inputs import Playback, Recording
 from emberline.schemas import READING_FIELDS
 from emberline.sources.registry import RegistryTable
 from emberline.streaming import windows
-from emberline.streaming.replay import Replay
-from emberline.workspace import new_job_folder
+from emberline.streaming.replay import in_spans
 
 _AVERAGED_FIELDS = ("sensor_id", "reading_timestamp", "reading_value")
 
@@ -39,48 +38,44 @@ def window_average(spark: SparkSession, data_dir: str, size_ms: int = MINUTE) ->
 
 def stream_tumbling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ten-second means from six-hour deliveries, dropping readings of closed windows."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "stream_tumbling_average")
-    replay = Replay.in_spans(spark, folder, 6 * HOUR)
-    readings = data.reading_stream(replay, _AVERAGED_FIELDS)
-    means = windows.window_averages(readings, 10 * SECOND, ticks=replay.ticks())
-    return play_into_table(replay, means, folder)
+    playback = Playback(spark, data_dir, "stream_tumbling_average", in_spans(6 * HOUR))
+    readings = playback.reading_stream(_AVERAGED_FIELDS)
+    means = windows.window_averages(readings, 10 * SECOND, ticks=playback.ticks())
+    return playback.play_into_table(means)
 
 
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each sensor's ten-minute mean, refreshed every five minutes."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "stream_sliding_average")
-    replay = data.replay_in_halves(folder, "archived_readings")
-    readings = data.archive_stream(replay)
-    means = windows.window_averages(readings, 10 * MINUTE, 5 * MINUTE, replay.ticks())
-    return play_into_table(replay, means, folder)
+    playback = Playback(spark, data_dir, "stream_sliding_average", halving="archived_readings")
+    readings = playback.archive_stream()
+    means = windows.window_averages(readings, 10 * MINUTE, 5 * MINUTE, playback.ticks())
+    return playback.play_into_table(means)
 
 
 def stream_session_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the mean of each spell of activity, which ends after 30 quiet minutes."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "stream_session_average")
-    replay = data.replay_in_halves(folder, "archived_readings")
-    means = windows.session_averages(data.archive_stream(replay), 30 * MINUTE, replay.ticks())
-    return play_into_table(replay, means, folder)
+    playback = Playback(spark, data_dir, "stream_session_average", halving="archived_readings")
+    means = windows.session_averages(playback.archive_stream(), 30 * MINUTE, playback.ticks())
+    return playback.play_into_table(means)
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count streamed smoke alerts per sensor and minute."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "stream_alert_counts")
-    replay = data.replay_in_halves(folder, "smoke_messages")
-    counts = windows.alert_counts(data.alert_stream(replay), MINUTE, replay.ticks())
-    return play_into_table(replay, counts, folder)
+    playback = Playback(spark, data_dir, "stream_alert_counts", halving="smoke_messages")
+    counts = windows.alert_counts(playback.alert_stream(), MINUTE, playback.ticks())
+    return playback.play_into_table(counts)
 
 
 def average_republish(
     spark: SparkSession, data_dir: str, topic: str = "reading_averages"
 ) -> DataFrame:
     """Publish streamed one-minute means as framed Avro readings, and read them as a consumer."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "average_republish")
-    registry, replay = RegistryTable(spark, f"{folder}/registry"), data.replay_in_halves(folder)
-    readings = data.punctual_reading_stream(replay, _AVERAGED_FIELDS)
-    means = windows.window_averages(readings, MINUTE, ticks=replay.ticks())
+    playback = Playback(spark, data_dir, "average_republish")
+    registry = RegistryTable(spark, playback.path("registry"))
+    readings = playback.punctual_reading_stream(_AVERAGED_FIELDS)
+    means = windows.window_averages(readings, MINUTE, ticks=playback.ticks())
     payload = reading_payload(registry.register(topic)).alias("payload")
-    published = play_into_table(replay, averages.averages_as_readings(means).select(payload), folder)
+    published = playback.play_into_table(averages.averages_as_readings(means).select(payload))
     return decode_messages(published, registry.layouts(), strict=True).select(
         *READING_FIELDS, lower_hex("payload").alias("payload_hex")
     )

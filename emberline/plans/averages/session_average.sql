@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(ms - lag(ms) OVER (PARTITION BY sensor_id ORDER BY ms) > 30000, true) AS opens
+    SELECT *,
+        coalesce(ms - lag(ms) OVER (PARTITION BY sensor_id ORDER BY ms) > 30000, true) AS opens
     FROM readings
     WHERE reading_value IS NOT NULL
 )

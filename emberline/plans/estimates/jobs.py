@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.operators import sketches
 from emberline.operators.alerts import chatty_sensors
 from emberline.operators.readings import measurements
-from emberline.plans.inputs import Recording, play_into_table
+from emberline.plans.inputs import Playback, Recording
 from emberline.sinks.tables import save_table
 from emberline.streaming.windows import delivery_delays
 from emberline.workspace import new_job_folder
@@ -28,11 +28,9 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track hourly percentiles of the time from measurement to arrival on the stream."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "approx_delivery_delay")
-    replay = data.replay_in_halves(folder)
-    readings = data.reading_stream(replay, ["reading_timestamp"])
-    delays = delivery_delays(readings, DELAY_FRACTIONS, replay.ticks())
-    return play_into_table(replay, delays, folder)
+    playback = Playback(spark, data_dir, "approx_delivery_delay")
+    readings = playback.reading_stream(["reading_timestamp"])
+    return playback.play_into_table(delivery_delays(readings, DELAY_FRACTIONS, playback.ticks()))
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,26 @@
 """The telemetry application and its parts, run on a replay of the recorded topics."""
 
+import math
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.time import DAY
+from emberline.functions.time import HOUR
 from emberline.operators.keys import earliest_per_key
-from emberline.plans.inputs import Recording
-from emberline.schemas import MESSAGE_POSITION, POSITION, READING
-from emberline.sinks.destinations import FolderDestination
+from emberline.plans.inputs import Playback
+from emberline.schemas import MESSAGE_POSITION, READING
+from emberline.sinks.destinations import DEFAULT_DATABASE, FolderDestination
 from emberline.sinks.line_batches import LineBatchSink, read_line_batches
 from emberline.sinks.point_store import PointSink, PointStore, Quarantine
 from emberline.sinks.tables import Table
+from emberline.sources.topics import FolderTopic
 from emberline.streaming.archive import Archive
 from emberline.streaming.followers import follow_readings, skip_backlog
 from emberline.streaming.ingest import Ingest, ReadingFeed
 from emberline.streaming.monitor import ProgressMonitor
-from emberline.streaming.replay import Replay
-from emberline.workspace import new_job_folder
+from emberline.streaming.replay import cut_at, in_spans
 
 PLANNED_STOP = datetime(2025, 3, 9, tzinfo=UTC)
 FIRST_START = datetime(2025, 3, 8, 12, tzinfo=UTC)
@@ -28,37 +29,35 @@ RESTART = datetime(2025, 3, 9, 6, tzinfo=UTC)
 
 def telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both topics into one store of temperature, pressure and smoke points."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "telemetry_ingest")
-    replay, store = data.replay_in_halves(folder), PointStore(spark, f"{folder}/store")
-    replay.play(_application(data, replay, folder, store).job(spark, f"{folder}/checkpoint"))
+    playback = Playback(spark, data_dir, "telemetry_ingest")
+    store = PointStore(spark, playback.path("store"))
+    playback.play(_application(playback, store).job(spark, playback.checkpoint))
     return store.points()
 
 
 def temperature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings into the store as temperature points at the time they were measured."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "temperature_ingest")
-    replay, store = data.replay_in_halves(folder), PointStore(spark, f"{folder}/store")
-    ingest = Ingest(store, _reading_feed(data, replay, folder))
-    replay.play(ingest.job(spark, f"{folder}/checkpoint"))
+    playback = Playback(spark, data_dir, "temperature_ingest")
+    store = PointStore(spark, playback.path("store"))
+    playback.play(Ingest(store, _reading_feed(playback)).job(spark, playback.checkpoint))
     return _single_field(store, "float_value", "temperature")
 
 
 def pressure_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pressure of each streamed reading's sensor at the time the reading arrived."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "pressure_ingest")
-    replay, store = data.replay_in_halves(folder), PointStore(spark, f"{folder}/store")
-    feed = replace(_reading_feed(data, replay, folder), pressure=data.pressure, temperature=False)
-    replay.play(Ingest(store, feed).job(spark, f"{folder}/checkpoint"))
+    playback = Playback(spark, data_dir, "pressure_ingest")
+    store = PointStore(spark, playback.path("store"))
+    feed = replace(_reading_feed(playback), pressure=playback.pressure, temperature=False)
+    playback.play(Ingest(store, feed).job(spark, playback.checkpoint))
     return _single_field(store, "float_value", "pressure")
 
 
 def smoke_alert_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream smoke alerts into the store as points at the time they arrived."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "smoke_alert_ingest")
-    replay = data.replay_in_halves(folder, "smoke_messages")
-    store = PointStore(spark, f"{folder}/store")
-    ingest = Ingest(store, alerts=data.topic(replay, "smoke_messages"))
-    replay.play(ingest.job(spark, f"{folder}/checkpoint"))
+    playback = Playback(spark, data_dir, "smoke_alert_ingest", halving="smoke_messages")
+    store = PointStore(spark, playback.path("store"))
+    ingest = Ingest(store, alerts=playback.topic("smoke_messages"))
+    playback.play(ingest.job(spark, playback.checkpoint))
     return _single_field(store, "int_value", "alert_count")
 
 
@@ -80,40 +79,52 @@ def telemetry_ingest_recovery(
     spark: SparkSession, data_dir: str, stop: datetime = PLANNED_STOP
 ) -> DataFrame:
     """Drill the application through a planned stop and a crash; the store must come out whole."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "telemetry_ingest_recovery")
-    replay, store = Replay.cut_at(spark, folder, stop), PointStore(spark, f"{folder}/store")
+    playback = Playback(spark, data_dir, "telemetry_ingest_recovery", cut_at(stop))
+    store = PointStore(spark, playback.path("store"))
     sink = FailingSink(store)
-    job = _application(data, replay, folder, sink).job(spark, f"{folder}/checkpoint")
-    replay.deliver_before(stop)
-    job.drain()
+    job = _application(playback, sink).job(spark, playback.checkpoint)
+
+    playback.replay.deliver(before=stop)
+    job.run_until_idle()
+    playback.replay.deliver()
     sink.failures = 1
-    replay.play(job)
+    job.run_until_idle()
     return store.points()
 
 
-def ingest_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the application and log each batch's throughput, backlog, watermark and failures."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "ingest_progress_monitor")
-    replay = Replay.in_spans(spark, folder, 4 * DAY)
-    application = _application(data, replay, folder, PointStore(spark, f"{folder}/store"))
-    monitor = ProgressMonitor(spark, f"{folder}/progress", application.topics)
-    replay.play(replace(application.job(spark, f"{folder}/checkpoint"), observer=monitor))
+def ingest_progress_monitor(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Log throughput, backlog, watermark and failures while the application works off a backlog."""
+    playback = Playback(spark, data_dir, "ingest_progress_monitor", in_spans(8 * HOUR))
+    feed, alerts = _reading_feed(playback), playback.topic("smoke_messages")
+    playback.replay.deliver()
+
+    def paced(topic: FolderTopic) -> FolderTopic:
+        files = len(topic.contents(spark).inputFiles())
+        return replace(topic, max_files_per_batch=math.ceil(files / batches))
+
+    feed = replace(feed, topic=paced(feed.topic), pressure=playback.pressure)
+    application = Ingest(PointStore(spark, playback.path("store")), feed, paced(alerts))
+    monitor = ProgressMonitor(spark, playback.path("progress"), application.topics)
+    replace(application.job(spark, playback.checkpoint), observer=monitor).drain()
     return monitor.table.read()
 
 
-def deliver_point_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send streamed temperature and smoke points as gzip batches of line protocol."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "deliver_point_batches")
-    replay, destination = data.replay_in_halves(folder), FolderDestination(f"{folder}/batches")
-    ingest = Ingest(
-        LineBatchSink(destination),
-        _reading_feed(data, replay, folder),
-        data.topic(replay, "smoke_messages"),
-    )
-    replay.play(ingest.job(spark, f"{folder}/checkpoint"))
+def deliver_point_batches(
+    spark: SparkSession, data_dir: str, folder: str | None = None, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Send streamed temperature and smoke points as gzip batches of line protocol.
+
+    They go to a folder, from which they can be read back. The same sink posts them to a server if
+    it is given an `HttpDestination` with URL, database and credentials instead.
+    """
+    playback = Playback(spark, data_dir, "deliver_point_batches")
+    destination = FolderDestination(folder or playback.path("batches"), database)
+    alerts = playback.topic("smoke_messages")
+    ingest = Ingest(LineBatchSink(destination), _reading_feed(playback), alerts)
+    playback.play(ingest.job(spark, playback.checkpoint))
     # After a lost task a line may have been delivered twice, which a store would not show either.
     lines = read_line_batches(spark, destination.folder)
-    return earliest_per_key(lines, ["measurement", *POSITION], ["batch_id"])
+    return earliest_per_key(lines, ["topic_offset", "topic_partition", "measurement"], ["batch_id"])
 
 
 def readings_from_latest(
@@ -123,36 +134,35 @@ def readings_from_latest(
     downtime: tuple[datetime, datetime] = (PLANNED_STOP, RESTART),
 ) -> DataFrame:
     """Follow the readings topic from its end: skip the backlog, but nothing after a restart."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "readings_from_latest")
-    replay = Replay.cut_at(spark, folder, first_start, *downtime)
-    topic = data.topic(replay, "reading_messages")
-    table = Table(spark, f"{folder}/readings", f"{MESSAGE_POSITION}, {READING}")
-    job = follow_readings(topic, data.registry, table, f"{folder}/checkpoint")
-    replay.deliver_before(first_start)
+    playback = Playback(spark, data_dir, "readings_from_latest", cut_at(first_start, *downtime))
+    topic = playback.topic("reading_messages")
+    table = Table(spark, playback.path("readings"), f"{MESSAGE_POSITION}, {READING}")
+    job = follow_readings(topic, playback.registry, table, playback.checkpoint)
+
+    playback.replay.deliver(before=first_start)
     skip_backlog(topic, job)
-    replay.play(job)
+    playback.play(job)
     return table.read()
 
 
 def archive_topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add streamed readings to the archive, each id once despite resends, replays and restarts."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "archive_topic_readings")
-    archive = Archive(spark, f"{folder}/archive")
-    archive.start_from(data.archive())
-    replay, quarantine = data.replay_in_halves(folder), Quarantine(spark, f"{folder}/quarantine")
-    topic = data.topic(replay, "reading_messages")
-    replay.play(archive.job(topic, data.registry, quarantine, f"{folder}/checkpoint"))
+    playback = Playback(spark, data_dir, "archive_topic_readings")
+    archive = Archive(spark, playback.path("archive"))
+    archive.start_from(playback.archive())
+    feed = _reading_feed(playback)
+    playback.play(archive.job(feed.topic, feed.registry, feed.quarantine, playback.checkpoint))
     return archive.read()
 
 
-def _reading_feed(data: Recording, replay: Replay, folder: str) -> ReadingFeed:
-    quarantine = Quarantine(data.spark, f"{folder}/quarantine")
-    return ReadingFeed(data.topic(replay, "reading_messages"), data.registry, quarantine)
+def _reading_feed(playback: Playback) -> ReadingFeed:
+    quarantine = Quarantine(playback.spark, playback.path("quarantine"))
+    return ReadingFeed(playback.topic("reading_messages"), playback.registry, quarantine)
 
 
-def _application(data: Recording, replay: Replay, folder: str, store: PointSink) -> Ingest:
-    feed = replace(_reading_feed(data, replay, folder), pressure=data.pressure)
-    return Ingest(store, feed, data.topic(replay, "smoke_messages"))
+def _application(playback: Playback, store: PointSink) -> Ingest:
+    feed = replace(_reading_feed(playback), pressure=playback.pressure)
+    return Ingest(store, feed, playback.topic("smoke_messages"))
 
 
 def _single_field(store: PointStore, column: str, name: str) -> DataFrame:

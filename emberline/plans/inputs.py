@@ -1,22 +1,26 @@
-"""The prepared inputs that many jobs start from."""
+"""Recorded telemetry as the jobs take it: as tables, or played back as live topics."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators.alerts import parse_alerts
 from emberline.operators.messages import decode_messages, inspect_messages
 from emberline.operators.readings import MEASURED, usable_readings
-from emberline.schemas import MESSAGE, READING_FIELDS
+from emberline.schemas import ARRIVAL, MESSAGE, READING_FIELDS
+from emberline.sinks.tables import Table
 from emberline.sources.pressure import PressureFiles
 from emberline.sources.recorded import read_table, table_path
 from emberline.sources.registry import RegistryTable
 from emberline.sources.topics import FolderTopic
+from emberline.streaming.followers import follow_readings
 from emberline.streaming.job import StreamJob
-from emberline.streaming.replay import Replay
+from emberline.streaming.replay import Deliveries, Replay, in_halves
+from emberline.workspace import new_job_folder
 
 # The time by which each table is cut into deliveries.
-_REPLAY_TIMES = {
+_DELIVERY_TIMES = {
     "reading_messages": "broker_time",
     "smoke_messages": "broker_time",
     "archived_readings": "reading_timestamp",
@@ -52,34 +56,71 @@ class Recording:
     def alerts(self) -> DataFrame:
         return parse_alerts(self.table("smoke_messages"))
 
-    def replay_in_halves(self, folder: str, table: str = "reading_messages") -> Replay:
-        """A replay whose two deliveries each hold about half of `table`."""
-        return Replay.in_halves(folder, self.table(table), _REPLAY_TIMES[table])
 
-    def topic(self, replay: Replay, table: str) -> FolderTopic:
-        return replay.topic(table, self.table(table), _REPLAY_TIMES[table])
+class Playback(Recording):
+    """A recording played to one run of a streaming job, which gets a new folder for its tables.
 
-    def reading_stream(self, replay: Replay, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
+    Unless `deliveries` says otherwise there are two, each with about half of the table `halving`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        job: str,
+        deliveries: Deliveries | None = None,
+        halving: str = "reading_messages",
+    ):
+        super().__init__(spark, data_dir)
+        self._folder = new_job_folder(spark, job)
+        self.checkpoint = self.path("checkpoint")
+        deliveries = deliveries or in_halves(self.table(halving), _DELIVERY_TIMES[halving])
+        self.replay = Replay(spark, self.path("replay"), deliveries)
+
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}"
+
+    def topic(self, table: str) -> FolderTopic:
+        return self.replay.topic(table, self.table(table), _DELIVERY_TIMES[table])
+
+    def reading_stream(self, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
         """The decoded readings topic, delivered as it arrived."""
-        messages = self.topic(replay, "reading_messages").stream(self.spark)
-        return decode_messages(messages, self.registry.layouts(), fields)
+        return self._decoded(self.topic("reading_messages"), fields)
 
-    def punctual_reading_stream(self, replay: Replay, fields: Sequence[str]) -> DataFrame:
+    def punctual_reading_stream(self, fields: Sequence[str]) -> DataFrame:
         """The decoded readings topic, delivered by event time so that no reading is late."""
-        timed = self.inspected_messages(["reading_timestamp"]).drop("schema_id", "reason")
-        topic = replay.topic("reading_messages", timed, "reading_timestamp", MESSAGE)
-        return decode_messages(topic.stream(self.spark), self.registry.layouts(), fields)
+        time = "reading_timestamp"
+        timed = self.inspected_messages([time]).select(*ARRIVAL, "payload", time)
+        topic = self.replay.topic("reading_messages", timed, time)
+        return self._decoded(replace(topic, schema=MESSAGE), fields)
 
-    def alert_stream(self, replay: Replay) -> DataFrame:
-        return parse_alerts(self.topic(replay, "smoke_messages").stream(self.spark))
+    def alert_stream(self) -> DataFrame:
+        return parse_alerts(self.topic("smoke_messages").stream(self.spark))
 
-    def archive_stream(self, replay: Replay) -> DataFrame:
+    def archive_stream(self) -> DataFrame:
         """Id, sensor, time and value of the archived readings, delivered by event time."""
         readings = self.archive().select(*MEASURED)
-        return replay.topic("archived_readings", readings, "reading_timestamp").stream(self.spark)
+        return self.replay.topic("archive", readings, "reading_timestamp").stream(self.spark)
 
+    def ticks(self) -> DataFrame:
+        return self.replay.ticks()
 
-def play_into_table(replay: Replay, rows: DataFrame, folder: str) -> DataFrame:
-    """Append a stream to a table in `folder` until the replay ends, and read that table back."""
-    replay.play(StreamJob.appending(rows, f"{folder}/table", f"{folder}/checkpoint"))
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
+    def play(self, job: StreamJob) -> None:
+        self.replay.play(job)
+
+    def play_into_table(self, rows: DataFrame) -> DataFrame:
+        """Append a stream to a table until the recording ends, and read that table back."""
+        self.play(StreamJob.appending(rows, self.path("table"), self.checkpoint))
+        return self.spark.read.schema(rows.schema).parquet(self.path("table"))
+
+    def play_readings_through(
+        self, transform: Callable[[DataFrame], DataFrame], fields: Sequence[str], schema: str
+    ) -> DataFrame:
+        """As `play_into_table`, for readings that `transform` works on one batch at a time."""
+        table = Table(self.spark, self.path("table"), schema)
+        topic = self.topic("reading_messages")
+        self.play(follow_readings(topic, self.registry, table, self.checkpoint, fields, transform))
+        return table.read()
+
+    def _decoded(self, topic: FolderTopic, fields: Sequence[str]) -> DataFrame:
+        return decode_messages(topic.stream(self.spark), self.registry.layouts(), fields)

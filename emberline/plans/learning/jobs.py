@@ -1,6 +1,7 @@
 """Baselines, drift, anomalies, forecasts, classifiers, clusters and change points."""
 
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from emberline.models.classifier import report_quality
 from emberline.models.clipping import clipped_baselines
 from emberline.models.drift import fit_drift
 from emberline.models.forecast import forecast_day
-from emberline.plans.inputs import Recording, play_into_table
-from emberline.schemas import POSITION
+from emberline.plans.inputs import Playback, Recording
+from emberline.schemas import MESSAGE_POSITION
 from emberline.sinks.tables import save_table
 from emberline.workspace import materialize, new_job_folder
 
@@ -22,6 +23,10 @@ RECORDING_START = datetime(2025, 3, 3, tzinfo=UTC)
 HELD_OUT_DAY = datetime(2025, 3, 7, tzinfo=UTC)
 HELD_OUT_INSPECTIONS_FROM = date(2025, 3, 6)
 
+SCORED = (
+    f"{MESSAGE_POSITION}, sensor_id string, reading_value double, score double, is_anomaly boolean"
+)
+
 
 def clipped_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each sensor's normal level and spread by discarding outliers until none is left."""
@@ -42,11 +47,10 @@ def sensor_drift_fit(
 
 def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each sensor's usual range from the archive, and score streamed readings against it."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "stream_anomaly_scores")
-    model = save_table(usual_ranges(data.usable_archive()), f"{folder}/model")
-    replay, fields = data.replay_in_halves(folder), ["sensor_id", "reading_value"]
-    readings = data.reading_stream(replay, fields).select(*POSITION, *fields)
-    return play_into_table(replay, with_anomaly_scores(readings, model), folder)
+    playback = Playback(spark, data_dir, "stream_anomaly_scores")
+    saved_model = save_table(usual_ranges(playback.usable_archive()), playback.path("model"))
+    score = partial(with_anomaly_scores, ranges=saved_model)
+    return playback.play_readings_through(score, ["sensor_id", "reading_value"], SCORED)
 
 
 def temperature_forecast(

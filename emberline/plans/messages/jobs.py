@@ -13,7 +13,7 @@ from emberline.operators.messages import (
     rejected,
 )
 from emberline.operators.readings import readings_as_json
-from emberline.plans.inputs import Recording, play_into_table
+from emberline.plans.inputs import Playback, Recording
 from emberline.schemas import POSITION, READING_FIELDS
 from emberline.sinks.point_store import Quarantine
 from emberline.sinks.tables import save_table
@@ -24,19 +24,17 @@ from emberline.workspace import new_job_folder
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings topic from its start into a table of decoded readings."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "read_readings")
-    replay = data.replay_in_halves(folder)
-    readings = data.reading_stream(replay).select(*POSITION, "broker_time", *READING_FIELDS)
-    return play_into_table(replay, readings, folder)
+    playback = Playback(spark, data_dir, "read_readings")
+    readings = playback.reading_stream().select(*POSITION, "broker_time", *READING_FIELDS)
+    return playback.play_into_table(readings)
 
 
 def read_smoke_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert topic into a table of message texts; a null payload stays null."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "read_smoke_messages")
-    replay = data.replay_in_halves(folder, "smoke_messages")
-    messages = data.topic(replay, "smoke_messages").stream(spark)
+    playback = Playback(spark, data_dir, "read_smoke_messages", halving="smoke_messages")
+    messages = playback.topic("smoke_messages").stream(spark)
     texts = messages.select(*POSITION, "broker_time", lenient_text("payload").alias("message_text"))
-    return play_into_table(replay, texts, folder)
+    return playback.play_into_table(texts)
 
 
 def parse_smoke_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,8 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_readings(spark: SparkSession, data_dir: str, topic: str = "readings") -> DataFrame:
     """Publish the archive as framed Avro messages, setting aside rows that don't fit the schema."""
-    readings, folder = Recording(spark, data_dir).archive(), new_job_folder(spark, "encode_readings")
+    readings = Recording(spark, data_dir).archive()
+    folder = new_job_folder(spark, "encode_readings")
     schema_id = RegistryTable(spark, f"{folder}/registry").register(topic)
     save_table(readings.where(~fits_reading_schema()), f"{folder}/unfit")
     messages = save_table(encode_messages(readings, schema_id), f"{folder}/topics/{topic}")
@@ -80,9 +79,8 @@ def migrate_message_schema(
     with cached(Recording(spark, data_dir).inspected_messages()) as inspected:
         Quarantine(spark, f"{folder}/quarantine").upsert(rejected(inspected))
         migrated = save_table(migrate_messages(inspected, schema_id), f"{folder}/topics/{topic}")
-    return migrated.withColumn("payload", lower_hex("payload")).withColumnRenamed(
-        "payload", "payload_hex"
-    )
+    payload_hex = lower_hex("payload").alias("payload_hex")
+    return migrated.select(*POSITION, "broker_time", "old_schema_id", payload_hex, "changed")
 
 
 def readings_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

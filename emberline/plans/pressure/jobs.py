@@ -9,11 +9,11 @@ from emberline.operators.pressure import (
     pressure_snapshot,
     with_pressure,
 )
-from emberline.plans.inputs import Recording
+from emberline.plans.inputs import Playback, Recording
 from emberline.schemas import MESSAGE_POSITION
 from emberline.sinks.tables import Table, save_table
 from emberline.sources.pressure import PressureSource
-from emberline.streaming.followers import follow_changing_pressure, follow_readings
+from emberline.streaming.followers import follow_changing_pressure
 from emberline.streaming.live_tables import PressureCopy
 from emberline.workspace import new_job_folder
 
@@ -48,56 +48,51 @@ def lookup_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_pressure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every streamed reading the pressure that the table holds when its batch runs."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "lookup_pressure_stream")
-    replay, table = data.replay_in_halves(folder), Table(spark, f"{folder}/table", LOOKED_UP)
+    playback = Playback(spark, data_dir, "lookup_pressure_stream")
 
     def look_up(readings: DataFrame) -> DataFrame:
-        return with_pressure(readings, data.pressure.read(spark))
+        return with_pressure(readings, playback.pressure.read(spark))
 
-    topic, checkpoint = data.topic(replay, "reading_messages"), f"{folder}/checkpoint"
-    replay.play(follow_readings(topic, data.registry, table, checkpoint, ["sensor_id"], look_up))
-    return table.read()
+    return playback.play_readings_through(look_up, ["sensor_id"], LOOKED_UP)
 
 
 def lookup_pressure_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every streamed reading the pressure at its arrival, while the table keeps changing."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "lookup_pressure_live")
-    replay, table = data.replay_in_halves(folder), Table(spark, f"{folder}/table", LOOKED_UP)
+    playback = Playback(spark, data_dir, "lookup_pressure_live")
+    table = Table(spark, playback.path("table"), LOOKED_UP)
     job = follow_changing_pressure(
-        data.topic(replay, "reading_messages"),
-        data.registry,
-        data.pressure,
-        data.topic(replay, "pressure_changes"),
+        playback.topic("reading_messages"),
+        playback.registry,
+        playback.pressure,
+        playback.topic("pressure_changes"),
         table,
-        f"{folder}/checkpoint",
+        playback.checkpoint,
     )
-    replay.play(job)
+    playback.play(job)
     return table.read()
 
 
 def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add pressure, sensor model, managing team and room to streamed readings, for analysts."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "stream_enrich_readings")
-    replay, table = data.replay_in_halves(folder), Table(spark, f"{folder}/table", ENRICHED)
+    playback = Playback(spark, data_dir, "stream_enrich_readings")
 
     def enrich(readings: DataFrame) -> DataFrame:
-        looked_up = with_pressure(readings, data.pressure.read(spark))
-        return with_sensor_details(looked_up, data.table("sensor_info"), data.table("site_zones"))
+        return with_sensor_details(
+            with_pressure(readings, playback.pressure.read(spark)),
+            playback.table("sensor_info"),
+            playback.table("site_zones"),
+        )
 
-    topic, checkpoint = data.topic(replay, "reading_messages"), f"{folder}/checkpoint"
     fields = ["sensor_id", "reading_timestamp", "reading_value"]
-    replay.play(follow_readings(topic, data.registry, table, checkpoint, fields, enrich))
-    return table.read()
+    return playback.play_readings_through(enrich, fields, ENRICHED)
 
 
 def merge_pressure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the pressure table current from its change log, deletes included."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "merge_pressure_changes")
-    copy = PressureCopy(spark, f"{folder}/table")
-    copy.start_from(data.table("sensor_pressure"))
-    replay = data.replay_in_halves(folder, "pressure_changes")
-    changes = data.topic(replay, "pressure_changes").stream(spark)
-    replay.play(copy.job(changes, f"{folder}/checkpoint"))
+    playback = Playback(spark, data_dir, "merge_pressure_changes", halving="pressure_changes")
+    copy = PressureCopy(spark, playback.path("table"))
+    copy.start_from(playback.table("sensor_pressure"))
+    playback.play(copy.job(playback.topic("pressure_changes").stream(spark), playback.checkpoint))
     return copy.present()
 
 

@@ -18,7 +18,7 @@ from emberline.operators.point_writes import (
 )
 from emberline.operators.pressure import with_pressure
 from emberline.operators.spooled_lines import parse_lines, parsed_fields, rejected_lines
-from emberline.plans.inputs import Recording
+from emberline.plans.inputs import Playback, Recording
 from emberline.sinks.maintenance import backfill_temperatures, expire_points
 from emberline.sinks.point_store import PointStore
 from emberline.sinks.tables import KeyedTable, Table, save_table
@@ -132,9 +132,8 @@ def apply_retention(
 
 def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly temperature totals current from the stream; late readings correct old hours."""
-    data, folder = Recording(spark, data_dir), new_job_folder(spark, "refresh_hourly_rollup")
-    rollup = HourlyRollup(f"{folder}/rollup", f"{folder}/state", data.archive())
+    playback = Playback(spark, data_dir, "refresh_hourly_rollup")
+    rollup = HourlyRollup(playback.path("rollup"), playback.path("state"), playback.archive())
     rollup.build()
-    replay = data.replay_in_halves(folder)
-    replay.play(rollup.job(data.topic(replay, "reading_messages"), data.registry))
+    playback.play(rollup.job(playback.topic("reading_messages"), playback.registry))
     return rollup.read().drop("total")

@@ -1,6 +1,6 @@
 """The relational pressure table, from files or from a database.
 
-Each `read` sees the table's current contents, so a stream that reads once per batch follows changes.
+Each `read` sees the current contents, so a stream that reads once per batch follows changes.
 """
 
 from dataclasses import dataclass, field

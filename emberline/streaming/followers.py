@@ -1,9 +1,8 @@
-"""Streaming jobs that append one row to a table for each decodable message of the readings topic."""
+"""Streaming jobs that append a row to a table for each decodable message of the readings topic."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emberline.files import Files
 from emberline.functions.values import sensor_number
@@ -29,7 +28,8 @@ def follow_readings(
     """Decode each batch by the current registry, `transform` it and append it once to `table`."""
 
     def append(messages: DataFrame, name: str) -> None:
-        table.append(transform(decode_messages(messages, registry.layouts(), fields)), name)
+        readings = decode_messages(messages, registry.layouts(), fields).select(*ARRIVAL, *fields)
+        table.append(transform(readings), name)
 
     return StreamJob.per_batch(topic.stream(table.spark), append, checkpoint)
 

@@ -73,12 +73,13 @@ class Ingest:
     def land(self, messages: DataFrame, name: str) -> None:
         """Store the points of one batch of messages, which a column `topic` tells apart."""
         if not self.readings:
-            return self.store.write(smoke_points(parse_alerts(messages)), name)
+            self.store.write(smoke_points(parse_alerts(messages)), name)
+            return
         is_reading = F.col("topic") == READINGS
-        needs_bytes = ~is_reading | F.col("reason").isNotNull()
         inspected = inspect_messages(messages, self.readings.registry.layouts(), _POINT_FIELDS)
+        needed_bytes = F.when(~is_reading | F.col("reason").isNotNull(), F.col("payload"))
         # One cache feeds every branch, so the topics are fetched and decoded only once.
-        with cached(inspected.withColumn("payload", F.when(needs_bytes, F.col("payload")))) as batch:
+        with cached(inspected.withColumn("payload", needed_bytes)) as batch:
             self.readings.quarantine.upsert(rejected(batch.where(is_reading)), name)
             points = self._reading_points(accepted(batch.where(is_reading)))
             if self.alerts:

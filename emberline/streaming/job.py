@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from threading import Event
 from typing import Protocol
 
@@ -23,17 +24,30 @@ MAX_RESTARTS = 3
 RESTART_DELAY_SECONDS = 0.1
 
 _POLL_SECONDS = 1
-_STREAM_SETTINGS = {
+
+# Each of the settings below applies only while a job runs, and only if the user has not set it.
+STREAM_SETTINGS = {
     **PARQUET_TIMESTAMPS,
-    # Without this, all rows of a sensor travel unreduced to the task that holds its session.
+    # Otherwise all rows of a sensor travel unreduced to the task that holds its session.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Otherwise every start of a query gets new Python workers and compiles all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# State that can spill to disk, as that of a large fleet does not fit the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk the default manager starts several processes for every file that it saves.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _UNCOMPRESSED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-_PLAIN_CHECKPOINT_FILES = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
 
 # Takes a batch and a name that is the same whenever that batch is run again.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -79,34 +93,46 @@ class StreamJob:
         writer = rows.writeStream.outputMode(mode).foreachBatch(named)
         return cls(rows.sparkSession, writer, checkpoint)
 
+    def run(self, stop: Event | None = None) -> None:
+        """Follow the sources, a batch and a checkpoint per interval, until `stop` is set."""
+        self._supervise(self._timed_writer(), partial(self._follow, stop=stop))
+
+    def run_until_idle(self) -> None:
+        """As `run`, but stop after the first interval that brings nothing new."""
+        self._supervise(self._timed_writer(), StreamingQuery.processAllAvailable)
+
     def drain(self) -> None:
-        """Process what the sources hold now, then stop."""
-        self._supervise(self.writer.trigger(availableNow=True), Event())
+        """Process what the sources hold now, with no pause between batches, and stop."""
+        self._supervise(self.writer.trigger(availableNow=True), self._follow)
 
-    def run(self, stop: Event | None = None) -> None:
-        """Follow the sources until `stop` is set."""
-        interval = f"{round(self.checkpoint_seconds * 1000)} milliseconds"
-        self._supervise(self.writer.trigger(processingTime=interval), stop or Event())
+    def _timed_writer(self) -> DataStreamWriter:
+        return self.writer.trigger(processingTime=f"{self.checkpoint_seconds} seconds")
 
-    def _supervise(self, writer: DataStreamWriter, stop: Event) -> None:
+    def _supervise(self, writer: DataStreamWriter, wait: Callable[[StreamingQuery], None]) -> None:
         for restarts in range(self.max_restarts + 1):
             try:
-                with session_settings(self.spark, self._settings()):
-                    return self._follow(writer.start(checkpointLocation=self.checkpoint), stop)
+                self._attempt(writer, wait)
+                return
             except StreamingQueryException as error:
                 if self.observer:
                     self.observer.on_failure(error)
                 if restarts == self.max_restarts:
                     raise
-                logger.warning("restart %d of %d", restarts + 1, self.max_restarts)
+                cause = str(error).partition("\n\tat ")[0]
+                logger.warning("restart %d of %d after: %s", restarts + 1, self.max_restarts, cause)
                 time.sleep(self.restart_delay_seconds)
 
-    def _follow(self, query: StreamingQuery, stop: Event) -> None:
-        try:
-            while not query.awaitTermination(_POLL_SECONDS) and not stop.is_set():
+    def _attempt(self, writer: DataStreamWriter, wait: Callable[[StreamingQuery], None]) -> None:
+        with session_settings(self.spark, self._settings()):
+            query = writer.start(checkpointLocation=self.checkpoint)
+            try:
+                wait(query)
+            finally:
+                query.stop()
                 self._report(query)
-        finally:
-            query.stop()
+
+    def _follow(self, query: StreamingQuery, stop: Event | None = None) -> None:
+        while not query.awaitTermination(_POLL_SECONDS) and not (stop and stop.is_set()):
             self._report(query)
 
     def _report(self, query: StreamingQuery) -> None:
@@ -114,14 +140,13 @@ class StreamJob:
             self.observer.on_progress(query)
 
     def _settings(self) -> dict[str, str]:
-        settings = dict(_STREAM_SETTINGS)
+        settings = dict(STREAM_SETTINGS)
         if Files(self.spark, self.checkpoint).scheme == "file":
-            # On a local disk the default manager starts several processes for every file it saves.
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES
-        if is_local(self.spark):
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        return settings
+            settings |= LOCAL_DISK_SETTINGS
+        if not is_local(self.spark):
+            return settings | CLUSTER_SETTINGS
+        cores = self.spark.sparkContext.defaultParallelism
+        return settings | {"spark.sql.shuffle.partitions": str(cores)}
 
 
 @contextmanager

@@ -104,6 +104,6 @@ class ProgressMonitor:
 
     def _resume(self) -> None:
         consumed = [F.when(F.col("topic") == name, F.col("consumed")) for name in self._topics]
-        totals = (F.zeroifnull(F.max(total)) for total in ("restarts", "lookup_timeouts", *consumed))
+        totals = map(F.zeroifnull, map(F.max, ("restarts", "lookup_timeouts", *consumed)))
         self._restarts, self._lookup_timeouts, *counts = self.table.read().agg(*totals).first()
         self._consumed = dict(zip(self._topics, counts))

@@ -6,21 +6,20 @@ remember between batches is a row in a table.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.sinks.tables import Table
 from emberline.streaming.event_time import ALLOWED_DISORDER_MS, END_OF_TIME_MS
-from emberline.streaming.job import StreamJob, cached
+from emberline.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
-_NEVER_SEEN_MS = -END_OF_TIME_MS
-
 
 @dataclass(frozen=True)
 class Release:
@@ -53,51 +52,48 @@ def in_event_time_order(
     """
     parts = [rows.withColumn("source", F.lit(name)) for name, rows in sources.items()]
     if ticks is not None:
-        for_each_source = ticks.withColumn("source", F.explode(F.lit(list(sources))))
-        parts.append(
-            timed(for_each_source, F.timestamp_millis("tick_ms"), F.lit(False)).drop("tick_ms")
-        )
+        for_each_source = F.explode(F.lit(list(sources))).alias("source")
+        at = F.col("tick_ms").alias("event_ms")
+        parts.append(ticks.select(at, F.lit(True).alias("is_tick"), for_each_source))
     stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    held = Table(stream.sparkSession, f"{state_dir}/held", stream.schema)
+    pending = Table(stream.sparkSession, f"{state_dir}/pending", stream.schema)
     late = Table(stream.sparkSession, f"{state_dir}/late", stream.schema)
     event_ms, is_row = F.col("event_ms"), ~F.col("is_tick")
 
-    def horizon(newest: Mapping[str, int | None]) -> int:
-        marks = (newest.get(name) for name in sources)
-        return min(_NEVER_SEEN_MS if mark is None else mark for mark in marks) - delay_ms
-
     def handle(batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            # A source's newest row is always among the held ones, so they tell how far time was.
-            waiting = held.read(before=name)
-            marks = _marks(batch, waiting)
-            from_ms = horizon({mark.source: mark.newest_held for mark in marks})
-            until_ms = horizon({mark.source: mark.newest for mark in marks})
-            if any(mark.oldest_new is not None and mark.oldest_new < from_ms for mark in marks):
-                logger.warning("batch %s has rows that came too late; see %s", name, late.path)
-                late.append(batch.where(is_row & (event_ms < from_ms)), name)
-
-            rows = batch.unionByName(waiting)
-            if until_ms > from_ms:
-                due = rows.where(is_row & (event_ms >= from_ms) & (event_ms < until_ms))
-                step(Release(due, from_ms, until_ms, name))
-            is_newest = event_ms.isin([mark.newest for mark in marks])
-            held.replace(rows.where((event_ms >= until_ms) & (is_row | is_newest)), name)
+        # A source's newest row is never due, so the pending rows also record how far time has got.
+        previous = pending.read(before=name)
+        before = _progress(previous, sources, delay_ms)
+        matters = is_row | event_ms.isin(before.newest_ms)
+        held_back = previous.where((event_ms >= before.due_before_ms) & matters)
+        pending.replace(batch.unionByName(held_back), name)
+
+        now = _progress(pending.read(), sources, delay_ms)
+        from_ms, until_ms = before.due_before_ms, now.due_before_ms
+        rows = pending.read().where(is_row)
+        if now.oldest_ms < from_ms:
+            logger.warning("batch %s has rows that came too late; see %s", name, late.path)
+            late.append(rows.where(event_ms < from_ms), name)
+        if from_ms < until_ms:
+            due = rows.where((event_ms >= from_ms) & (event_ms < until_ms))
+            step(Release(due, from_ms, until_ms, name))
 
     return StreamJob.per_batch(stream, handle, f"{state_dir}/checkpoint")
 
 
-def _marks(batch: DataFrame, waiting: DataFrame) -> list:
-    """One row per source, with its newest event times and that of its oldest new row."""
-    new = batch.select("source", "event_ms", F.when(~F.col("is_tick"), F.col("event_ms")).alias("new"))
-    old = waiting.select("source", "event_ms", F.col("event_ms").alias("held"))
-    return (
-        new.unionByName(old, allowMissingColumns=True)
-        .groupBy("source")
-        .agg(
-            F.max("event_ms").alias("newest"),
-            F.max("held").alias("newest_held"),
-            F.min("new").alias("oldest_new"),
-        )
-        .collect()
-    )
+class _Progress(NamedTuple):
+    oldest_ms: int
+    newest_ms: list[int]
+    due_before_ms: int
+
+
+def _progress(pending: DataFrame, sources: Iterable[str], delay_ms: int) -> _Progress:
+    """The time of the oldest pending row, the newest time of each source, and what that frees."""
+    event_ms = F.col("event_ms")
+    oldest = F.coalesce(F.min(F.when(~F.col("is_tick"), event_ms)), F.lit(END_OF_TIME_MS))
+    newest = [
+        F.coalesce(F.max(F.when(F.col("source") == name, event_ms)), F.lit(-END_OF_TIME_MS))
+        for name in sources
+    ]
+    oldest_ms, *newest_ms = pending.agg(oldest, *newest).first()
+    return _Progress(oldest_ms, newest_ms, min(newest_ms) - delay_ms)

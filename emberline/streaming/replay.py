@@ -14,6 +14,33 @@ from emberline.streaming.event_time import END_OF_TIME_MS, TICK
 from emberline.streaming.job import StreamJob
 from emberline.workspace import write_parquet
 
+# Maps a row's time to the time at which its delivery starts, both in epoch milliseconds.
+Deliveries = Callable[[Column], Column]
+
+
+def cut_at(*moments: datetime) -> Deliveries:
+    """A new delivery starts at each of `moments`."""
+    return _starting_at([to_millis(moment) for moment in moments])
+
+
+def in_halves(rows: DataFrame, time: str) -> Deliveries:
+    """Two deliveries, cut at about the median `time` of `rows`."""
+    median = rows.agg(F.percentile_approx(F.unix_millis(time), 0.5, 100)).first()[0]
+    return _starting_at([median or 0])
+
+
+def in_spans(span_ms: int) -> Deliveries:
+    """One delivery per epoch-aligned span of time."""
+    return lambda millis: floor_to(millis, span_ms)
+
+
+def _starting_at(cuts_ms: list[int]) -> Deliveries:
+    def start_of(millis: Column) -> Column:
+        passed = [F.when(millis >= cut, F.lit(cut)) for cut in cuts_ms]
+        return F.greatest(F.lit(-END_OF_TIME_MS), *passed)
+
+    return start_of
+
 
 class Replay:
     """Cuts tables by time into deliveries and lets them appear in topic folders one by one.
@@ -22,74 +49,48 @@ class Replay:
     by the time column that its table was cut on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, delivery_of: Callable[[Column], Column]):
+    def __init__(self, spark: SparkSession, folder: str, deliveries: Deliveries):
         self._spark = spark
-        self._folder = f"{folder}/replay"
+        self._folder = folder
         self._files = Files(spark, folder)
-        self._delivery_of = delivery_of
+        self._deliveries = deliveries
         self._waiting: dict[int, list[str]] = {}
 
-    @classmethod
-    def cut_at(cls, spark: SparkSession, folder: str, *moments: datetime) -> "Replay":
-        """A new delivery starts at each of `moments`."""
-        return cls(spark, folder, _deliveries_from([to_millis(moment) for moment in moments]))
-
-    @classmethod
-    def in_spans(cls, spark: SparkSession, folder: str, span_ms: int) -> "Replay":
-        """One delivery per epoch-aligned span of time."""
-        return cls(spark, folder, lambda millis: floor_to(millis, span_ms))
-
-    @classmethod
-    def in_halves(cls, folder: str, rows: DataFrame, time: str) -> "Replay":
-        """Two deliveries, cut at about the median `time` of `rows`."""
-        median = rows.agg(F.percentile_approx(F.unix_millis(time), 0.5, 100)).first()[0]
-        return cls(rows.sparkSession, folder, _deliveries_from([median or 0]))
-
-    def topic(self, name: str, rows: DataFrame, time: str, schema: str | None = None) -> FolderTopic:
-        """An empty topic into which `rows`, or their columns in `schema`, come by their `time`."""
+    def topic(self, name: str, rows: DataFrame, time: str) -> FolderTopic:
+        """An empty topic into which `rows` will be delivered by their `time`."""
         staged, live = self._paths(name)
-        numbered = rows.withColumn("delivery", self._delivery_of(F.unix_millis(time)))
-        write_parquet(numbered, staged, "delivery")
+        numbered = rows.withColumn("delivery", self._deliveries(F.unix_millis(time)))
+        write_parquet(numbered, staged, divided_by="delivery")
         for delivery in self._files.partition_values(staged, "delivery"):
             self._waiting.setdefault(int(delivery), []).append(name)
         self._files.make_folder(live)
-        return FolderTopic(live, schema or rows.schema.toDDL())
+        return FolderTopic(live, rows.schema.toDDL())
 
     def ticks(self) -> DataFrame:
         """A stream that announces the end of time together with the last delivery."""
         self._files.make_folder(f"{self._folder}/ticks")
         return self._spark.readStream.schema(TICK).json(f"{self._folder}/ticks")
 
-    def deliver_before(self, moment: datetime) -> None:
-        """Make every delivery that starts before `moment` appear."""
+    def deliver(self, before: datetime | None = None) -> None:
+        """Make all deliveries appear at once, or those that start `before` some moment."""
         for delivery in sorted(self._waiting):
-            if delivery < to_millis(moment):
-                self._deliver(delivery)
+            if before is None or delivery < to_millis(before):
+                self._publish(delivery)
 
     def play(self, job: StreamJob) -> None:
         """Run `job` once per remaining delivery; in between it stops, and must resume."""
-        *earlier, last = sorted(self._waiting) or [None]
-        for delivery in earlier:
-            self._deliver(delivery)
+        for delivery in sorted(self._waiting)[:-1]:
+            self._publish(delivery)
             job.drain()
-        self._deliver(last)
+        self.deliver()
         end = json.dumps({"tick_ms": END_OF_TIME_MS})
         self._files.write_text(f"{self._folder}/ticks/end.json", end)
         job.drain()
 
-    def _deliver(self, delivery: int | None) -> None:
-        for name in self._waiting.pop(delivery, []):
-            self._files.publish(*(f"{path}/delivery={delivery}" for path in self._paths(name)))
+    def _publish(self, delivery: int) -> None:
+        for name in self._waiting.pop(delivery):
+            staged, live = self._paths(name)
+            self._files.publish(f"{staged}/delivery={delivery}", f"{live}/delivery={delivery}")
 
     def _paths(self, name: str) -> tuple[str, str]:
         return f"{self._folder}/staged/{name}", f"{self._folder}/topics/{name}"
-
-
-def _deliveries_from(cuts_ms: list[int]) -> Callable[[Column], Column]:
-    """Deliveries are named by the time at which they start."""
-
-    def delivery_of(millis: Column) -> Column:
-        passed = [F.when(millis >= cut, F.lit(cut)) for cut in cuts_ms]
-        return F.greatest(F.lit(-END_OF_TIME_MS), *passed)
-
-    return delivery_of

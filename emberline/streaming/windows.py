@@ -52,4 +52,6 @@ def delivery_delays(
         *quantiles(delay, fractions),
     ]
     hours = EventTime(readings, "broker_time", ticks).windows([], totals, HOUR)
-    return hours.select(F.col("window_start").alias("hour_start"), "messages", "over_5s", *fractions)
+    return hours.select(
+        F.col("window_start").alias("hour_start"), "messages", "over_5s", *fractions
+    )

@@ -32,7 +32,11 @@ WRITERS = {
     },
     300: {"calibrated": "boolean", "sample": "bytes", **avro.READING},
 }
-OTHER_SCHEMAS = {12: {"uptime": "long"}, 13: {**avro.READING, "reading_id": "string"}, 14: WRITERS[2]}
+OTHER_SCHEMAS = {
+    12: {"uptime": "long"},
+    13: {**avro.READING, "reading_id": "string"},
+    14: WRITERS[2],
+}
 
 SPOOLED_LINES = [
     None,

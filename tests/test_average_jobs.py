@@ -38,5 +38,5 @@ def test_average_republish(spark, fleet):
 
     schemas = {1: avro.record_schema(avro.READING)}
     payloads = (bytes.fromhex(row["payload_hex"]) for row in as_rows(published))
-    consumed = picked((avro.read_message(payload, schemas) for payload in payloads), *READING_FIELDS)
-    assert_same_rows(published.drop("payload_hex"), consumed, tolerance=0)
+    consumed = (avro.read_message(payload, schemas) for payload in payloads)
+    assert_same_rows(published.drop("payload_hex"), picked(consumed, *READING_FIELDS), tolerance=0)

@@ -24,7 +24,10 @@ from tests.support.rows import as_frame, assert_same_rows
 
 EXAMPLE = (1, None, 1000, 1.5, None, "7")
 EXAMPLE_BODY = bytes.fromhex("02 00 d00f 02 000000000000f83f 00 02 02 37")
-LAYOUTS = {number: reading_layout(json.dumps(avro.record_schema(f))) for number, f in WRITERS.items()}
+LAYOUTS = {
+    number: reading_layout(json.dumps(avro.record_schema(fields)))
+    for number, fields in WRITERS.items()
+}
 
 optional_text = st.none() | st.binary(max_size=200)
 readings = st.fixed_dictionaries(
@@ -156,7 +159,8 @@ def test_a_null_in_a_required_field_breaks_only_its_own_message():
 
 def test_migrating_twice_changes_nothing_the_second_time(spark):
     compact = avro.write_message(dict(zip(READING_FIELDS, EXAMPLE)), -3, WRITERS[-3])
-    once = migrate_messages(inspect_messages(as_frame(spark, [(0, 0, 0, compact)], MESSAGE), LAYOUTS), 1)
+    messages = as_frame(spark, [(0, 0, 0, compact)], MESSAGE)
+    once = migrate_messages(inspect_messages(messages, LAYOUTS), 1)
     twice = migrate_messages(inspect_messages(once, LAYOUTS), 1)
     assert_same_rows(once, [(0, 0, 0, -3, avro.frame(1, EXAMPLE_BODY), True)])
     assert_same_rows(twice, [(0, 0, 0, 1, avro.frame(1, EXAMPLE_BODY), False)])

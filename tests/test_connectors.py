@@ -36,7 +36,8 @@ def http(monkeypatch):
 
 
 def test_kafka_topic_starts_at_the_latest_offsets_and_knows_its_backlog(spark):
-    topic = KafkaTopic("broker.invalid:9092", "readings", client_settings={"ssl.key.password": "pw"})
+    login = {"ssl.key.password": "pw"}
+    topic = KafkaTopic("broker.invalid:9092", "readings", client_settings=login)
     assert topic.options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "kafka.ssl.key.password": "pw",
@@ -82,7 +83,8 @@ def test_registry_table_gives_an_equal_schema_its_old_id(spark, tmp_path):
     heartbeat = avro.record_schema({"uptime": "long"})
     ids = [registry.register("a"), registry.register("b", heartbeat), registry.register("c")]
     assert ids == [1, 2, 1]
-    assert {number: bool(layout) for number, layout in registry.layouts().items()} == {1: True, 2: False}
+    layouts = registry.layouts()
+    assert layouts.keys() == {1, 2} and layouts[1] and layouts[2] is None
 
 
 def test_registry_service(http):

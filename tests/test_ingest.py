@@ -101,7 +101,8 @@ def test_restarts_run_out_and_a_later_run_doubles_nothing(site):
     site.job().drain()
     assert site.spark.read.parquet(site.store.path).count() == 3
     assert site.spark.read.parquet(site.feed.quarantine.path).count() == 1
-    assert_same_rows(site.feed.quarantine.read().select("payload", "reason"), [(b"junk", "too_short")])
+    set_aside = site.feed.quarantine.read().select("payload", "reason")
+    assert_same_rows(set_aside, [(b"junk", "too_short")])
 
 
 def test_the_last_message_to_arrive_holds_even_if_it_is_read_first(site):
@@ -159,7 +160,7 @@ def test_monitor_records_backlog_watermark_restarts_and_timeouts(site, caplog):
         site.send("readings", 60_000, reading(10, 20.0), reading(20, 21.0))
     monitored_run()
     site.send("readings", 70_000, reading(30, 22.0))
-    names = "messages", "consumed", "backlog", "watermark", "restarts", "lookup_timeouts", "is_behind"
+    names = "messages consumed backlog watermark restarts lookup_timeouts is_behind".split()
     assert [tuple(row[name] for name in names) for row in monitored_run()] == [
         (2, 2, 2, None, 0, 0, True),
         (2, 4, 0, 55_000, 1, 1, False),

@@ -95,8 +95,8 @@ def test_medians_of_values_too_close_for_the_histogram(spark):
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     edges = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -1)]
     found = as_rows(connected_components(as_frame(spark, edges, "node bigint, other bigint")))
-    members = sorted(sorted(r["node"] for r in rows) for rows in grouped(found, "component").values())
-    assert members == [[-1], list(range(201)), list(range(1000, 1100))]
+    members = (sorted(r["node"] for r in rows) for rows in grouped(found, "component").values())
+    assert sorted(members) == [[-1], list(range(201)), list(range(1000, 1100))]
 
 
 def test_a_constant_sensor_has_exactly_no_spread_drift_or_cycle(spark):

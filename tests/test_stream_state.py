@@ -22,7 +22,7 @@ from emberline.sources.topics import FolderTopic
 from emberline.streaming import alarms, followers, windows
 from emberline.streaming.archive import Archive, HourlyRollup
 from emberline.streaming.event_time import END_OF_TIME_MS, TICK
-from emberline.streaming.job import StreamJob
+from emberline.streaming.job import CLUSTER_SETTINGS, StreamJob
 from emberline.streaming.live_tables import PressureCopy, SensorStatus
 from tests.support import avro
 from tests.support.rows import HOUR, MINUTE, SECOND, as_frame, assert_same_rows, deliver
@@ -79,7 +79,10 @@ def message(offset: int, reading_id: int, time: int = 0, value: float = 20.0) ->
     return 0, offset, offset, avro.write_message(record | {"sensor_id": "7"})
 
 
-def test_a_reading_is_dropped_only_once_its_window_has_closed(spark, feed, tmp_path):
+@pytest.mark.parametrize("state_store", [{}, CLUSTER_SETTINGS], ids=["heap", "rocksdb"])
+def test_only_readings_of_closed_windows_are_dropped(spark, feed, tmp_path, setting, state_store):
+    for key, value in state_store.items():
+        setting(key, value)
     readings, output = feed("readings", READINGS), str(tmp_path / "means")
     means = windows.window_averages(readings.stream, 10 * SECOND)
     job = StreamJob.appending(means, output, str(tmp_path / "checkpoint"))
@@ -109,7 +112,7 @@ def test_disorder_is_undone_and_late_rows_are_set_aside(spark, feed, tmp_path, c
     readings.add((2, "7", 4999, 99.0), (3, "7", 5000, 8.0), (4, "7", 10_000, 0.0))
     ticks.add((END_OF_TIME_MS,))
     crash_after_write("levels")
-    crash_after_write("held")
+    crash_after_write("pending")
     job.drain()
     smoothed = smoother.table.read().select("reading_id", "smoothed")
     assert_same_rows(smoothed, [(1, 16.0), (3, 12.0), (4, 6.0)])
@@ -120,7 +123,8 @@ def test_an_episode_shows_while_open_and_survives_a_crash(spark, feed, tmp_path,
     readings = feed("readings", READINGS)
     alarm = alarms.OverheatAlarm(spark, f"{tmp_path}/table", f"{tmp_path}/state")
     job = alarm.job(readings.stream)
-    readings.add((1, "7", 0, 49.9), (2, "7", 1000, 50.0), (3, "7", 2000, 70.0), (4, "7", HOUR, 45.0))
+    readings.add((1, "7", 0, 49.9), (2, "7", 1000, 50.0), (3, "7", 2000, 70.0))
+    readings.add((4, "7", HOUR, 45.0))
     job.drain()
     assert_same_rows(alarm.table.read(), [("7", 2, 1000, None, 2, 70.0)])
 
@@ -172,7 +176,8 @@ def test_an_older_change_does_not_undo_a_delete(spark, feed, tmp_path):
     changes, copy = feed("changes", PRESSURE_CHANGE), PressureCopy(spark, f"{tmp_path}/copy")
     table = as_frame(spark, [(0, 1, 99.0), (1, 2, 98.0)], PRESSURE_ROW)
     job = copy.job(changes.stream, f"{tmp_path}/checkpoint")
-    for delivery in ([(5, 1, 2000, True, None)], [(6, 1, 1000, False, 7.0), (4, 3, 0, False, None)]):
+    delete, older_update = (5, 1, 2000, True, None), (6, 1, 1000, False, 7.0)
+    for delivery in ([delete], [older_update, (4, 3, 0, False, None)]):
         copy.start_from(table)
         changes.add(*delivery)
         job.drain()
@@ -180,9 +185,9 @@ def test_an_older_change_does_not_undo_a_delete(spark, feed, tmp_path):
 
 
 def test_rollup_writes_only_touched_hours(spark, feed, registry, tmp_path, crash_after_write):
-    archived = [(1, None, 0, 10.0, None, "7"), (2, None, HOUR, 30.0, None, "7")]
-    topic = feed("topic", MESSAGE)
-    rollup = HourlyRollup(f"{tmp_path}/rollup", f"{tmp_path}/state", as_frame(spark, archived, READING))
+    earlier = [(1, None, 0, 10.0, None, "7"), (2, None, HOUR, 30.0, None, "7")]
+    topic, archived = feed("topic", MESSAGE), as_frame(spark, earlier, READING)
+    rollup = HourlyRollup(f"{tmp_path}/rollup", f"{tmp_path}/state", archived)
     rollup.build()
     job = rollup.job(topic.topic, registry)
     topic.add(message(0, 1, value=99.0), message(1, 3, time=MINUTE))
@@ -230,6 +235,7 @@ def test_live_lookups_are_written_in_offset_order(spark, feed, registry, tmp_pat
         topic.topic, registry, pressure, changes.topic, table, checkpoint
     ).drain()
     files = sorted(tmp_path.glob("table/load=*/*.parquet"))
-    rows = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    contents = (pq.ParquetFile(file).read().to_pylist() for file in files)
+    rows = [tuple(row.values()) for content in contents for row in content]
     assert len(files) > 1
     assert rows == list(enumerate([100.0] * 30 + [101.0] * 30 + [0.0] * 40))
