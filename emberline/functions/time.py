@@ -10,6 +10,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Long before the year 1 and long after 9999, and still within what a Spark timestamp can hold.
+START_OF_TIME_MS = -10_000_000 * DAY
+END_OF_TIME_MS = 10_000_000 * DAY
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 

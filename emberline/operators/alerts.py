@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.time import floor_to, millis_between
+from emberline.functions.time import HOUR, floor_to, millis_between
 from emberline.functions.values import lenient_text
+from emberline.operators.keys import with_keys_in
 from emberline.operators.readings import last_per_instant
 from emberline.operators.sequences import join_as_of, sessions, with_covering
 from emberline.schemas import POSITION
@@ -39,9 +40,17 @@ def incidents(alerts: DataFrame, gap_ms: int) -> DataFrame:
 
 def with_last_temperature(alerts: DataFrame, readings: DataFrame, max_age_ms: int) -> DataFrame:
     """Each alert with its sensor's latest reading up to then, unless that is too old."""
+    # Alerts are rare, so most readings lie in hours that no alert looks back to.
+    at = F.unix_millis("alert_time")
+    looked_at = F.explode(F.sequence(floor_to(at - max_age_ms, HOUR), at, F.lit(HOUR)))
+    nearby = with_keys_in(
+        readings.withColumn("hour", floor_to(F.unix_millis("reading_timestamp"), HOUR)),
+        alerts.withColumn("hour", looked_at),
+        ["sensor_id", "hour"],
+    )
     matched = join_as_of(
         alerts.select(*ALERT_COLUMNS),
-        last_per_instant(readings),
+        last_per_instant(nearby),
         "sensor_id",
         "alert_time",
         "reading_timestamp",

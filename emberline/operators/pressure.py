@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.time import START_OF_TIME_MS
 from emberline.functions.values import is_finite, sensor_number
 from emberline.operators.keys import join_dimension
 from emberline.operators.sequences import join_as_of, time_block, with_running
@@ -41,8 +42,10 @@ def with_pressure(
     rows: DataFrame, table: DataFrame, default: float = DEFAULT_PRESSURE
 ) -> DataFrame:
     """Add `pressure` to each row: null if its `sensor_id` is not numeric, `default` if unknown."""
-    joined = _with_table_pressure(rows.withColumn("sensor_number", sensor_number()), table)
-    return joined.select(*rows.columns, _looked_up(default))
+    pressures = deciding_rows(table).select(F.col("sensor_id").alias("sensor_number"), "pressure")
+    numbered = rows.withColumn("sensor_number", sensor_number())
+    joined = join_dimension(numbered, pressures, "sensor_number")
+    return joined.select(*rows.columns, _looked_up("pressure", default))
 
 
 def with_pressure_at(
@@ -53,30 +56,23 @@ def with_pressure_at(
     default: float | None = DEFAULT_PRESSURE,
 ) -> DataFrame:
     """As `with_pressure`, but with the `changes` up to each row's `time` applied to the table."""
-    timeline = _states(changes).drop("present").withColumnRenamed("sensor_id", "sensor_number")
-    numbered = _with_table_pressure(rows.withColumn("sensor_number", sensor_number()), table)
-    in_force = F.when(F.col("match").isNull(), F.col("pressure")).otherwise(F.col("match.pressure"))
-    return (
-        join_as_of(numbered, timeline, "sensor_number", time, "changed_at")
-        .withColumn("pressure", in_force)
-        .select(*rows.columns, _looked_up(default))
+    timeline = _states(table, changes).select(
+        F.col("sensor_id").alias("sensor_number"), "changed_at", "pressure"
     )
+    numbered = rows.withColumn("sensor_number", sensor_number())
+    matched = join_as_of(numbered, timeline, "sensor_number", time, "changed_at")
+    return matched.select(*rows.columns, _looked_up("match.pressure", default))
 
 
-def _with_table_pressure(numbered: DataFrame, table: DataFrame) -> DataFrame:
-    pressures = deciding_rows(table).select(F.col("sensor_id").alias("sensor_number"), "pressure")
-    return join_dimension(numbered, pressures, "sensor_number")
-
-
-def _looked_up(default: float | None) -> Column:
+def _looked_up(found: str, default: float | None) -> Column:
     is_numeric = F.col("sensor_number").isNotNull()
-    return F.when(is_numeric, F.coalesce("pressure", F.lit(default))).alias("pressure")
+    return F.when(is_numeric, F.coalesce(found, F.lit(default))).alias("pressure")
 
 
-def _states(changes: DataFrame) -> DataFrame:
-    """The state that each sensor is left in at each instant at which it changes."""
+def _states(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each sensor's state at the start of time, and after each instant at which it changes."""
     present = ~F.col("is_deleted")
-    return (
+    changed = (
         changes.where(F.col("sensor_id").isNotNull())
         .groupBy("sensor_id", "changed_at")
         .agg(
@@ -84,26 +80,27 @@ def _states(changes: DataFrame) -> DataFrame:
             F.max_by(F.when(present, F.col("pressure")), "change_id").alias("pressure"),
         )
     )
+    initial = deciding_rows(table).select("sensor_id", _start_of_time(), F.lit(True), "pressure")
+    return changed.union(initial)
+
+
+def _start_of_time() -> Column:
+    return F.timestamp_millis(F.lit(START_OF_TIME_MS))
 
 
 def pressure_intervals(table: DataFrame, changes: DataFrame) -> DataFrame:
     """The longest intervals in which a sensor is present with one pressure; null ends are open."""
-    initial = deciding_rows(table).select("sensor_id", F.lit(True).alias("present"), "pressure")
-    states = _states(changes).unionByName(initial, allowMissingColumns=True)
     state, time = F.struct("present", "pressure"), F.col("changed_at")
-    # The table's own row has no time; it comes before any change, in a block of its own.
-    block = F.coalesce(F.unix_millis(time_block(time)), F.lit(-(2**62)))
-
+    block = F.unix_millis(time_block(time))
     previous = {"previous": (F.max, F.struct(time, state.alias("state")))}
     turns = materialize(
-        with_running(states, ["sensor_id"], block, [time], previous)
+        with_running(_states(table, changes), ["sensor_id"], block, [time], previous)
         .where(~state.eqNullSafe(F.col("previous.state")))
         .drop("previous")
     )
     ended = with_running(turns, ["sensor_id"], -block, [time.desc()], {"valid_to": (F.min, time)})
-    return ended.where("present").select(
-        "sensor_id", time.alias("valid_from"), "valid_to", "pressure"
-    )
+    valid_from = F.nullif(time, _start_of_time()).alias("valid_from")
+    return ended.where("present").select("sensor_id", valid_from, "valid_to", "pressure")
 
 
 def pressure_correlation(readings: DataFrame, table: DataFrame, changes: DataFrame) -> DataFrame:

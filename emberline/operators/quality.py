@@ -60,6 +60,23 @@ def lookup_coverage(readings: DataFrame, pressure_table: DataFrame) -> DataFrame
     )
 
 
+def stray_spellings(readings: DataFrame) -> DataFrame:
+    """The numeric ids that are not their number's plain spelling, such as "007" or "+7".
+
+    The lookup takes them for the same sensor, but the store keeps a separate series for each.
+    """
+    number = sensor_number()
+    return (
+        readings.where(F.col("sensor_id") != number.cast("string"))
+        .groupBy("sensor_id", number.alias("sensor_number"))
+        .agg(
+            F.count_distinct("reading_id").alias("readings"),
+            F.min("reading_timestamp").alias("first_reading"),
+            F.max("reading_timestamp").alias("last_reading"),
+        )
+    )
+
+
 def expected_temperatures(readings: DataFrame) -> DataFrame:
     """The temperature that the store should hold per named sensor and instant."""
     return last_per_instant(measurements(readings).where(F.col("sensor_id") != ""))

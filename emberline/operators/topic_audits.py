@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.time import HOUR, SECOND, bucket_start, floor_to
+from emberline.functions.time import HOUR, SECOND, bucket_start, floor_to, millis_between
 from emberline.operators.sequences import with_running
 from emberline.schemas import POSITION
 
@@ -70,6 +70,25 @@ def lateness_losses(
     )
 
 
+def wrong_clocks(readings: DataFrame, max_lead_ms: int, max_lag_ms: int) -> DataFrame:
+    """The sensors with decoded messages timed too far ahead of, or behind, their arrival.
+
+    One reading from the future moves a watermark so far that all others count as late.
+    """
+    lead = millis_between("broker_time", "reading_timestamp")
+    return (
+        readings.groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(lead > max_lead_ms).alias("ahead"),
+            F.count_if(lead < -max_lag_ms).alias("behind"),
+            F.min(lead).alias("least_lead_ms"),
+            F.max(lead).alias("greatest_lead_ms"),
+        )
+        .where(F.col("ahead") + F.col("behind") > 0)
+    )
+
+
 def schema_usage(inspected: DataFrame, registry: DataFrame) -> DataFrame:
     """Messages and sensors per schema id, unregistered and unused ids included."""
     is_decodable = F.col("reason").isNull()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.time import SECOND
+from emberline.functions.time import DAY, SECOND
 from emberline.operators import quality, topic_audits
 from emberline.operators.point_writes import stored_temperatures
 from emberline.plans.inputs import Recording
@@ -27,6 +27,12 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.lateness_losses(readings, CANDIDATE_WINDOW_SECONDS, CANDIDATE_DELAY_SECONDS)
 
 
+def wrong_clock_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sensors whose readings come from the future or from over two days ago."""
+    readings = Recording(spark, data_dir).topic_readings(["sensor_id", "reading_timestamp"])
+    return topic_audits.wrong_clocks(readings, ALLOWED_DISORDER_MS, max_lag_ms=2 * DAY)
+
+
 def schema_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which writer schemas are in use and by how many sensors, and which are unknown."""
     data = Recording(spark, data_dir)
@@ -55,6 +61,11 @@ def lookup_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lookup_coverage(data.archive(), data.table("sensor_pressure"))
 
 
+def stray_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids such as 007 that split one sensor's readings over several stored series."""
+    return quality.stray_spellings(Recording(spark, data_dir).archive())
+
+
 def sensor_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each sensor's repeats, unusable values and colliding readings per day."""
     return quality.daily_quality(Recording(spark, data_dir).archive())

@@ -17,8 +17,11 @@ from emberline.operators.point_writes import (
     stored_temperatures,
 )
 from emberline.operators.pressure import with_pressure
+from emberline.operators.quality import expected_temperatures
 from emberline.operators.spooled_lines import parse_lines, parsed_fields, rejected_lines
 from emberline.plans.inputs import Playback, Recording
+from emberline.sinks.destinations import FolderDestination
+from emberline.sinks.line_batches import LineBatchSink, read_line_batches
 from emberline.sinks.maintenance import backfill_temperatures, expire_points
 from emberline.sinks.point_store import PointStore
 from emberline.sinks.tables import KeyedTable, Table, save_table
@@ -48,6 +51,14 @@ def pressure_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.pressure_points(looked_up)
 
 
+def write_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refill a store from the archive: send each temperature that it should hold as a line."""
+    expected = expected_temperatures(Recording(spark, data_dir).archive())
+    destination = FolderDestination(new_job_folder(spark, "write_points"))
+    LineBatchSink(destination).write(points.temperature_points(expected))
+    return read_line_batches(spark, destination.folder).select("line_text").distinct()
+
+
 def points_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write points with any tags and fields in line protocol."""
     return render_lines(Recording(spark, data_dir).table("point_writes"))

@@ -138,11 +138,13 @@ class Table:
     def _write(
         self, rows: DataFrame, name: str | None, first: int | None = None, days: str = ""
     ) -> None:
-        number = 1 + max((load.number for load in self._all_loads()), default=-1)
-        attempt = uuid.uuid4().hex
-        load = Load(number, number if first is None else first, days, name or attempt)
+        attempt, known = uuid.uuid4().hex, self._all_loads()
         draft = f"{self.path}/_drafts/{attempt}"
         write_parquet(rows.select(self.schema.names), draft, self.day_column)
+        if self._all_loads()[-1:] != known[-1:]:
+            raise RuntimeError(f"another writer has changed {self.path} in the meantime")
+        number = known[-1].number + 1 if known else 0
+        load = Load(number, number if first is None else first, days, name or attempt)
         self._files.publish(draft, self._folder(load))
         self._own_loads.add(load)
         if number > MAX_LOADS:

@@ -68,14 +68,16 @@ class RegistryService:
 
     url: str
     timeout_seconds: float = 30
+    page_size: int = 1000
 
     def layouts(self) -> dict[int, Layout | None]:
         entries = []
-        while page := self._call(f"schemas?deleted=true&offset={len(entries)}&limit=1000"):
+        while len(entries) <= MAX_SCHEMAS:
+            page = self._call(f"schemas?deleted=true&offset={len(entries)}&limit={self.page_size}")
             entries += page
-            if len(entries) > MAX_SCHEMAS:
-                raise ValueError(f"the registry holds more than {MAX_SCHEMAS} schemas")
-        return {entry["id"]: reading_layout(entry["schema"]) for entry in entries}
+            if len(page) != self.page_size:
+                return {entry["id"]: reading_layout(entry["schema"]) for entry in entries}
+        raise ValueError(f"the registry holds more than {MAX_SCHEMAS} schemas")
 
     def register(self, topic: str, schema: dict = READING_SCHEMA) -> int:
         subject = urllib.parse.quote(f"{topic}-value", safe="")

@@ -9,9 +9,8 @@ from emberline.functions.time import DAY, SECOND, interval_text, shifted
 ALLOWED_DISORDER_MS = 5 * SECOND
 
 # A tick is a row of this schema on a stream of its own. It carries no data but moves event time on;
-# one at END_OF_TIME_MS, long after the year 9999, closes every window and settles everything.
+# one at the end of time closes every window and settles everything.
 TICK = "tick_ms bigint"
-END_OF_TIME_MS = 10_000_000 * DAY
 
 # Spark's watermark starts at 1970 and would drop older rows even from the very first batch. So the
 # watermark runs on a clock that is this far ahead, which brings the year 1 past 1970.

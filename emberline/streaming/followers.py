@@ -39,10 +39,8 @@ def skip_backlog(topic: Topic, job: StreamJob) -> None:
 
     The backlog is checkpointed as done without being read.
     """
-    files, marker = Files(job.spark, job.checkpoint), f"{job.checkpoint}/backlog-skipped"
-    if not files.exists(marker):
+    if not Files(job.spark, job.checkpoint).exists(f"{job.checkpoint}/metadata"):
         StreamJob.per_batch(topic.stream(job.spark), lambda *_: None, job.checkpoint).drain()
-        files.write_text(marker, "")
 
 
 def follow_changing_pressure(
@@ -55,7 +53,7 @@ def follow_changing_pressure(
 ) -> StreamJob:
     """Append each reading's pressure as it was when the reading arrived, in offset order.
 
-    The change log is read anew for each batch, for the sensors in that batch only.
+    Table and change log are read anew for each batch, and narrowed to the sensors in it.
     """
 
     def look_up(messages: DataFrame, name: str) -> None:
@@ -64,7 +62,8 @@ def follow_changing_pressure(
         with cached(decoded.select(*ARRIVAL, "sensor_id")) as readings:
             sensors = readings.select(sensor_number().alias("sensor_id"))
             changes = with_keys_in(change_log.contents(spark), sensors, ["sensor_id"])
-            looked_up = with_pressure_at(readings, "broker_time", pressure.read(spark), changes)
+            rows = with_keys_in(pressure.read(spark), sensors, ["sensor_id"])
+            looked_up = with_pressure_at(readings, "broker_time", rows, changes)
             table.append(looked_up.orderBy(*POSITION), name)
 
     return StreamJob.per_batch(topic.stream(table.spark), look_up, checkpoint)

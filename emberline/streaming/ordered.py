@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.time import END_OF_TIME_MS, START_OF_TIME_MS
 from emberline.sinks.tables import Table
-from emberline.streaming.event_time import ALLOWED_DISORDER_MS, END_OF_TIME_MS
+from emberline.streaming.event_time import ALLOWED_DISORDER_MS
 from emberline.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -92,7 +93,7 @@ def _progress(pending: DataFrame, sources: Iterable[str], delay_ms: int) -> _Pro
     event_ms = F.col("event_ms")
     oldest = F.coalesce(F.min(F.when(~F.col("is_tick"), event_ms)), F.lit(END_OF_TIME_MS))
     newest = [
-        F.coalesce(F.max(F.when(F.col("source") == name, event_ms)), F.lit(-END_OF_TIME_MS))
+        F.coalesce(F.max(F.when(F.col("source") == name, event_ms)), F.lit(START_OF_TIME_MS))
         for name in sources
     ]
     oldest_ms, *newest_ms = pending.agg(oldest, *newest).first()

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.files import Files
-from emberline.functions.time import floor_to, to_millis
+from emberline.functions.time import END_OF_TIME_MS, START_OF_TIME_MS, floor_to, to_millis
 from emberline.sources.topics import FolderTopic
-from emberline.streaming.event_time import END_OF_TIME_MS, TICK
+from emberline.streaming.event_time import TICK
 from emberline.streaming.job import StreamJob
 from emberline.workspace import write_parquet
 
@@ -37,7 +37,7 @@ def in_spans(span_ms: int) -> Deliveries:
 def _starting_at(cuts_ms: list[int]) -> Deliveries:
     def start_of(millis: Column) -> Column:
         passed = [F.when(millis >= cut, F.lit(cut)) for cut in cuts_ms]
-        return F.greatest(F.lit(-END_OF_TIME_MS), *passed)
+        return F.greatest(F.lit(START_OF_TIME_MS), *passed)
 
     return start_of
 

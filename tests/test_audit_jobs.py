@@ -4,7 +4,7 @@ from itertools import pairwise, product
 
 from emberline.plans.audits import jobs
 from tests.support.fleet import position
-from tests.support.rows import SECOND, assert_same_rows, grouped
+from tests.support.rows import DAY, SECOND, assert_same_rows, grouped
 
 
 def with_high_marks(fleet) -> list[tuple[dict, int]]:
@@ -40,6 +40,16 @@ def test_watermark_delay_tradeoff(spark, fleet):
     assert_same_rows(jobs.watermark_delay_tradeoff(spark, fleet.path), expected)
 
 
+def test_wrong_clock_sensors(spark, fleet):
+    expected = []
+    for sensor, readings in grouped(fleet.decoded, "sensor_id").items():
+        leads = [reading["reading_timestamp"] - reading["broker_time"] for reading in readings]
+        wrong = sum(lead > 5 * SECOND for lead in leads), sum(lead < -2 * DAY for lead in leads)
+        if any(wrong):
+            expected.append((sensor, len(leads), *wrong, min(leads), max(leads)))
+    assert_same_rows(jobs.wrong_clock_sensors(spark, fleet.path), expected)
+
+
 def test_schema_usage_report(spark, fleet):
     subjects = {row["schema_id"]: row["subject_name"] for row in fleet.table("writer_schemas")}
     framed = grouped((m for m in fleet.messages if m["schema_id"] is not None), "schema_id")

@@ -88,7 +88,8 @@ def test_registry_table_gives_an_equal_schema_its_old_id(spark, tmp_path):
 
 
 def test_registry_service(http):
-    registry, schema = RegistryService("http://registry.invalid/"), json.dumps(READING_SCHEMA)
+    registry = RegistryService("http://registry.invalid/", page_size=1)
+    schema = json.dumps(READING_SCHEMA)
     http.answers += [{"id": 4}, [{"id": 4, "schema": schema}], [{"id": 5, "schema": '"long"'}]]
     assert registry.register("hall/2") == 4
     layouts = registry.layouts()

@@ -17,6 +17,20 @@ def test_pressure_points(spark, fleet):
     assert_same_rows(jobs.pressure_points(spark, fleet.path), expected)
 
 
+def test_write_points(spark, fleet):
+    latest = {
+        (sensor, reading["reading_timestamp"]): {"temperature": reading["reading_value"]}
+        for sensor, readings in fleet.series.items()
+        for reading in readings
+    }
+    expected = [
+        (lines.write_line("temperature_readings", {"sensor": sensor}, fields, time),)
+        for (sensor, time), fields in latest.items()
+        if sensor
+    ]
+    assert_same_rows(jobs.write_points(spark, fleet.path), expected)
+
+
 def test_points_to_lines(spark, fleet):
     expected = []
     for write in fleet.table("point_writes"):

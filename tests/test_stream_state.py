@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from emberline.functions.time import END_OF_TIME_MS
 from emberline.schemas import (
     MESSAGE,
     MESSAGE_POSITION,
@@ -21,7 +22,7 @@ from emberline.sources.registry import RegistryTable
 from emberline.sources.topics import FolderTopic
 from emberline.streaming import alarms, followers, windows
 from emberline.streaming.archive import Archive, HourlyRollup
-from emberline.streaming.event_time import END_OF_TIME_MS, TICK
+from emberline.streaming.event_time import TICK
 from emberline.streaming.job import CLUSTER_SETTINGS, StreamJob
 from emberline.streaming.live_tables import PressureCopy, SensorStatus
 from tests.support import avro

@@ -54,6 +54,19 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1, 1.0)])
 
 
+def test_a_write_fails_if_another_writer_got_in_between(spark, tmp_path, monkeypatch):
+    def write_while_another_does(*arguments):
+        monkeypatch.undo()
+        Table(spark, str(tmp_path), SCHEMA).append(as_frame(spark, [("theirs", 1, 1.0)], SCHEMA))
+        tables.write_parquet(*arguments)
+
+    table = Table(spark, str(tmp_path), SCHEMA)
+    monkeypatch.setattr(tables, "write_parquet", write_while_another_does)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.replace(as_frame(spark, [("mine", 1, 1.0)], SCHEMA))
+    assert_same_rows(table.read(), [("theirs", 1, 1.0)])
+
+
 def test_the_greatest_version_holds_and_then_the_later_load(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
     table.upsert(as_frame(spark, [("a", 2, 1.0), ("b", 1, 1.0), (None, None, 1.0)], SCHEMA))
