@@ -65,8 +65,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
-    for name, job in sorted(all_jobs().items()):
-        print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    print("\n".join(f"{name:34}{summary}" for name, summary in sorted(summaries.items())))
 
 
 def _run_job(options: argparse.Namespace) -> None:

@@ -47,4 +47,5 @@ class Files:
             raise OSError(f"could not rename {draft} to {path}")
 
     def remove(self, path: str) -> None:
+        """Delete a folder with all that is in it. Only for folders that the caller made itself."""
         self._system.delete(self._path(path), True)

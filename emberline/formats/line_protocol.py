@@ -25,6 +25,7 @@ EPOCH_MILLIS = "[0-9]{1,13}"
 
 
 def escape_measurement(name: Column) -> Column:
+    """A measurement as it is written in a line, where an equals sign needs no escape."""
     return _escape(name, r"\\, ")
 
 
@@ -78,6 +79,7 @@ def parse_number(value: Column) -> Column:
 
 
 def integer_text(value: Column) -> Column:
+    """An integer field value, which a trailing `i` tells from a float."""
     return F.concat(value.cast("string"), F.lit("i"))
 
 
@@ -99,6 +101,7 @@ def float_texts(values: Column) -> Column:
 
 
 def plain_decimals(values: pa.Array) -> pa.Array:
+    """Arrow's shortest digits for each value, with the rare exponents written out."""
     shortest = values.cast(pa.string())
     has_exponent = pc.match_substring(shortest, "e").fill_null(False)
     extreme = values.filter(has_exponent).to_numpy()

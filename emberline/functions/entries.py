@@ -9,6 +9,7 @@ from emberline.functions.values import as_column, is_finite
 
 
 def entry(key: Column, value: Column) -> Column:
+    """One element of a tag or field list."""
     return F.struct(key.alias("key"), value.alias("value"))
 
 

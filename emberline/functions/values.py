@@ -11,6 +11,7 @@ ERROR_CODES = (-127.0, 85.0)
 
 
 def as_column(column: Column | str) -> Column:
+    """A column, given as one or by name."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -27,6 +28,7 @@ def is_finite(value: Column | str) -> Column:
 
 
 def is_error_code(value: Column | str) -> Column:
+    """Whether a value is one of the codes that stand for a failed measurement."""
     return as_column(value).isin(*ERROR_CODES)
 
 

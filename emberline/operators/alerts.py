@@ -1,13 +1,15 @@
 """Smoke alerts: reading them from their topic, and relating them to each other and to readings."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.time import HOUR, floor_to, millis_between
 from emberline.functions.values import lenient_text
 from emberline.operators.keys import with_keys_in
 from emberline.operators.readings import last_per_instant
-from emberline.operators.sequences import join_as_of, sessions, with_covering
+from emberline.operators.sequences import join_as_of, once_per_instant, sessions, with_covering
 from emberline.schemas import POSITION
 
 ALERT_COLUMNS = (*POSITION, "sensor_id", "alert_time")
@@ -43,18 +45,17 @@ def with_last_temperature(alerts: DataFrame, readings: DataFrame, max_age_ms: in
     # Alerts are rare, so most readings lie in hours that no alert looks back to.
     at = F.unix_millis("alert_time")
     looked_at = F.explode(F.sequence(floor_to(at - max_age_ms, HOUR), at, F.lit(HOUR)))
-    nearby = with_keys_in(
-        readings.withColumn("hour", floor_to(F.unix_millis("reading_timestamp"), HOUR)),
+    measured_in = floor_to(F.unix_millis("reading_timestamp"), HOUR)
+    timeline = with_keys_in(
+        last_per_instant(readings).withColumn("hour", measured_in),
         alerts.withColumn("hour", looked_at),
         ["sensor_id", "hour"],
-    )
-    matched = join_as_of(
-        alerts.select(*ALERT_COLUMNS),
-        last_per_instant(nearby),
-        "sensor_id",
-        "alert_time",
-        "reading_timestamp",
-    )
+    ).drop("hour")
+
+    def with_match(moments: DataFrame) -> DataFrame:
+        return join_as_of(moments, timeline, "sensor_id", "alert_time", "reading_timestamp")
+
+    matched = once_per_instant(alerts, "sensor_id", "alert_time", with_match)
     age = millis_between("match.reading_timestamp", "alert_time")
     is_recent = age <= max_age_ms
     return matched.select(
@@ -66,39 +67,49 @@ def with_last_temperature(alerts: DataFrame, readings: DataFrame, max_age_ms: in
 
 
 def confirm_alerts(alerts: DataFrame, hot_readings: DataFrame, within_ms: int) -> DataFrame:
-    """The alerts with a hot reading of their sensor at most `within_ms` before or after.
+    """The alerts with a hot reading of their sensor at most `within_ms` before or after."""
+    confirm = partial(_confirmed_moments, hot_readings=hot_readings, within_ms=within_ms)
+    return once_per_instant(alerts.select(*ALERT_COLUMNS), "sensor_id", "alert_time", confirm)
 
-    A reading becomes the interval of alert times that it confirms, so a storm of alerts is never
-    paired with a storm of readings. The intervals of one reading id are merged to count it once.
-    """
 
-    def reach(first: str, last: str) -> list:
-        start, end = F.unix_millis(first) - within_ms, F.unix_millis(last) + within_ms
-        return ["sensor_id", start.alias("start_ms"), end.alias("end_ms")]
+def _confirmed_moments(moments: DataFrame, hot_readings: DataFrame, within_ms: int) -> DataFrame:
+    """Each sensor and alert time that has hot readings nearby, with their number and peak.
 
-    time = "reading_timestamp"
-    peaks = hot_readings.select(*reach(time, time), F.col("reading_value").alias("peak_value"))
-    counts = sessions(hot_readings, ["sensor_id", "reading_id"], time, 2 * within_ms).select(
-        *reach("first_time", "last_time"), F.lit(1).alias("hot_readings")
+    A reading becomes the interval of alert times that it confirms, so a storm of alerts is never
+    paired with a storm of readings. The interval starts in one block of time and ends in the next.
+    """
+    starts, edge, blocks = F.col("starts"), F.col("edge"), ["sensor_id", "block"]
+    block = floor_to(edge, 2 * within_ms)
+
+    def two_pieces(start: Column, end: Column) -> Column:
+        return F.stack(F.lit(2), F.lit(True), start, F.lit(False), end).alias("starts", "edge")
+
+    at = F.unix_millis("reading_timestamp")
+    reaches = hot_readings.select(
+        "sensor_id", "reading_id", "reading_value", two_pieces(at - within_ms, at + within_ms)
+    ).withColumn("block", block)
+    peaks = reaches.groupBy(*blocks, starts, edge).agg(F.max("reading_value").alias("peak_value"))
+
+    # An id that was sent with several times counts once: its two pieces of a block never overlap.
+    first_start, last_end = F.min(F.when(starts, edge)), F.max(F.when(~starts, edge))
+    trimmed_start = F.when(first_start <= last_end, last_end + 1).otherwise(first_start)
+    counts = (
+        reaches.groupBy(*blocks, "reading_id")
+        .agg(trimmed_start.alias("start"), last_end.alias("end"))
+        .select(*blocks, F.lit(1).alias("hot_readings"), two_pieces(F.col("start"), F.col("end")))
+        .where(edge.isNotNull())
     )
-    at = F.unix_millis("alert_time")
-    intervals = (
-        alerts.select(*ALERT_COLUMNS, at.alias("start_ms"), at.alias("end_ms"))
+    pieces = (
+        moments.withColumn("edge", F.unix_millis("alert_time"))
+        .withColumns({"starts": F.lit(True), "block": block})
         .unionByName(counts, allowMissingColumns=True)
-        .unionByName(peaks.distinct(), allowMissingColumns=True)
+        .unionByName(peaks, allowMissingColumns=True)
     )
-
-    # No interval is shorter than a block, so it covers a head or a tail of each one it touches.
-    start, end, block_ms = F.col("start_ms"), F.col("end_ms"), 2 * within_ms
-    touched = F.sequence(floor_to(start, block_ms), floor_to(end, block_ms), F.lit(block_ms))
-    pieces = intervals.withColumn("block", F.explode(touched))
-    starting = pieces.where(start >= F.col("block")).withColumn("edge", start)
-    ending = pieces.where(start < F.col("block")).withColumn("edge", end)
     totals = {"hot_readings": F.sum, "peak_value": F.max}
     return (
-        with_covering(starting, ending, ["sensor_id", "block"], totals)
+        with_covering(pieces, blocks, totals)
         .where(F.col("alert_time").isNotNull() & (F.col("hot_readings") > 0))
-        .select(*ALERT_COLUMNS, *totals)
+        .select("sensor_id", "alert_time", *totals)
     )
 
 

@@ -11,10 +11,12 @@ from emberline.operators.sequences import sessions
 
 
 def with_values(readings: DataFrame) -> DataFrame:
+    """The readings that count towards a mean."""
     return readings.where(F.col("reading_value").isNotNull())
 
 
 def mean_and_count() -> list[Column]:
+    """The aggregates of a window of readings, on tables and streams alike."""
     return [F.avg("reading_value").alias("reading_value"), F.count("*").alias("readings")]
 
 

@@ -57,8 +57,9 @@ def join_dimension(
         return facts.join(F.broadcast(dimension), key, how)
     ratio = 0 if facts.isStreaming else _estimated_bytes(facts) // max(dimension_bytes, 1)
     salts = min(MAX_SALTS, max(2, ratio // 2))
-    # The salt is a hash of the row, so a task that runs again sends each row to the same place.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
+    # Unlike a random salt, this one is the same when a task runs again, yet it spreads copies too.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
+    salted = facts.withColumn("_salt", salt)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 

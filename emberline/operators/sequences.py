@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.time import MINUTE, bucket_start, millis_between
+from emberline.operators.keys import join_null_safe
 
 BLOCK_MS = 5 * MINUTE
 
@@ -72,6 +73,17 @@ def join_as_of(
     return matched.where("_is_probe").drop("_at", "_is_probe")
 
 
+def once_per_instant(
+    rows: DataFrame, key: str, time: str, answer: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Let `answer` work on the distinct pairs of `key` and `time`, and join its rows back.
+
+    A storm of rows at one instant would all fall in one block. This way it only meets a join, which
+    adaptive execution can split.
+    """
+    return join_null_safe(rows, answer(rows.select(key, time).distinct()), [key, time])
+
+
 def sessions(
     rows: DataFrame,
     series: Sequence[str],
@@ -106,19 +118,15 @@ def sessions(
 
 
 def with_covering(
-    starting: DataFrame, ending: DataFrame, blocks: Sequence[str], totals: Mapping[str, Combine]
+    pieces: DataFrame, blocks: Sequence[str], totals: Mapping[str, Combine]
 ) -> DataFrame:
-    """The `starting` rows, with each of `totals` taken over all rows that count at their `edge`.
+    """The pieces that start, with each of `totals` taken over all that count at their `edge`.
 
-    A starting row counts from its edge to the end of its block, an ending row from the start of its
-    block up to its edge. One pass forwards and one backwards over each block give all totals, where
-    a range join would form every pair and a sliding window frame would add them all up.
+    A piece for which `starts` is true counts from its edge to the end of its block, any other from
+    the start of its block up to its edge. One pass forwards and one backwards give all totals,
+    where a range join would form every pair and a sliding window frame would add them all up.
     """
-    starts = F.col("_starts")
-    pieces = starting.withColumn("_starts", F.lit(True)).unionByName(
-        ending.withColumn("_starts", F.lit(False)), allowMissingColumns=True
-    )
-    block = Window.partitionBy(*blocks)
+    starts, block = F.col("starts"), Window.partitionBy(*blocks)
     merge = {F.sum: _add, F.min: F.least, F.max: F.greatest}
     covering = {
         name: merge[combine](
@@ -127,7 +135,7 @@ def with_covering(
         )
         for name, combine in totals.items()
     }
-    return pieces.withColumns(covering).where(starts).drop("_starts")
+    return pieces.withColumns(covering).where(starts)
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -100,9 +100,13 @@ def trailing_statistics(readings: DataFrame, span_ms: int) -> DataFrame:
         .where(F.col("readings").isNotNull())
         .withColumn("edge", F.lit(0))
     )
-    starting = heads.unionByName(whole_blocks, allowMissingColumns=True)
+    pieces = (
+        heads.unionByName(whole_blocks, allowMissingColumns=True)
+        .withColumn("starts", F.lit(True))
+        .unionByName(tails.withColumn("starts", F.lit(False)), allowMissingColumns=True)
+    )
     return (
-        with_covering(starting, tails, blocks, totals)
+        with_covering(pieces, blocks, totals)
         .where(F.col("reading_id").isNotNull())
         .select(
             "reading_id",

@@ -1,6 +1,6 @@
 """Totals over the site hierarchy, which may be deep and may hold loops by mistake."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.fleet import with_reading_totals
@@ -59,40 +59,45 @@ def _subtree_totals(nodes: DataFrame) -> DataFrame:
 
 
 def _doubled(state: DataFrame) -> DataFrame:
-    climbing = state.where(F.col("above").isNotNull())
-    ancestors = state.select(
-        F.col("zone_id").alias("above"), F.col("above").alias("next"), "lowest"
+    """One pass: each zone hands its totals to the one it points at, then points twice as far."""
+    above, lowest, loop = F.col("above"), F.col("lowest"), F.col("loop")
+    totals = (
+        state.select("zone_id", *_TOTALS)
+        .union(state.select(above, *_TOTALS))
+        .groupBy("zone_id")
+        .agg((F.count("*") > 1).alias("pointed_at"), *_combined_totals())
     )
-    kept = state.select("zone_id", F.col("lowest").alias("own_lowest"), *_TOTALS)
-    sent_up = climbing.select(F.col("above").alias("zone_id"), F.lit(True).alias("sent"), *_TOTALS)
-    jumped = climbing.select("zone_id", "above").join(ancestors, "above").drop("above")
+    ancestors = state.select("zone_id", above, lowest).toDF("above", "farther", "loop")
     return (
-        kept.unionByName(sent_up, allowMissingColumns=True)
-        .unionByName(jumped, allowMissingColumns=True)
-        .groupBy("zone_id")
-        .agg(
-            F.max("next").alias("above"),
-            F.least(F.min("lowest"), F.min("own_lowest")).alias("lowest"),
-            (F.min("lowest") < F.min("own_lowest")).alias("lowered"),
-            F.min("lowest").alias("loop"),
-            (F.count("sent") > 0).alias("pointed_at"),
-            *(combine(name).alias(name) for name, combine in _TOTALS.items()),
+        state.select("zone_id", above, lowest)
+        .join(ancestors, "above", "left")
+        .select(
+            "zone_id",
+            F.col("farther").alias("above"),
+            F.least(lowest, loop).alias("lowest"),
+            (loop < lowest).alias("lowered"),
+            loop,
         )
-        # A parent that does not exist has received totals but has no row of its own.
-        .where(F.col("lowest").isNotNull())
+        .join(totals, "zone_id")
     )
 
 
 def _with_loop_totals(state: DataFrame, own: DataFrame) -> DataFrame:
-    """Give each zone on a loop the totals of everything that leads into that loop."""
+    """Give each zone on a loop the totals of everything that leads into that loop.
+
+    By now each such zone points into its loop, and `loop` is the smallest id on it.
+    """
     loops = (
-        state.where(F.col("loop").isNotNull() & F.col("above").isNotNull())
-        .select("zone_id", "loop")
+        state.select("zone_id", "loop")
         .join(own, "zone_id")
         .groupBy("loop")
-        .agg(*(combine(name).alias(name) for name, combine in _TOTALS.items()))
+        .agg(*_combined_totals())
     )
     on_loops = state.where("pointed_at").select("zone_id", "loop").join(loops, "loop")
     return on_loops.drop("loop").unionByName(
         state.where(~F.col("pointed_at")).select("zone_id", *_TOTALS)
     )
+
+
+def _combined_totals() -> list[Column]:
+    return [combine(name).alias(name) for name, combine in _TOTALS.items()]

@@ -89,6 +89,7 @@ def telemetry_ingest_recovery(
     playback.replay.deliver()
     sink.failures = 1
     job.run_until_idle()
+    playback.discard_deliveries()
     return store.points()
 
 
@@ -106,6 +107,7 @@ def ingest_progress_monitor(spark: SparkSession, data_dir: str, batches: int = 3
     application = Ingest(PointStore(spark, playback.path("store")), feed, paced(alerts))
     monitor = ProgressMonitor(spark, playback.path("progress"), application.topics)
     replace(application.job(spark, playback.checkpoint), observer=monitor).drain()
+    playback.discard_deliveries()
     return monitor.table.read()
 
 

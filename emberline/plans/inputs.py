@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.files import Files
 from emberline.operators.alerts import parse_alerts
 from emberline.operators.messages import decode_messages, inspect_messages
 from emberline.operators.readings import MEASURED, usable_readings
@@ -48,9 +49,11 @@ class Recording:
         return usable_readings(self.archive())
 
     def inspected_messages(self, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
+        """Every message of the readings topic, decoded or with the reason why it is not."""
         return inspect_messages(self.table("reading_messages"), self.registry.layouts(), fields)
 
     def topic_readings(self, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
+        """The decodable messages of the readings topic."""
         return decode_messages(self.table("reading_messages"), self.registry.layouts(), fields)
 
     def alerts(self) -> DataFrame:
@@ -78,9 +81,11 @@ class Playback(Recording):
         self.replay = Replay(spark, self.path("replay"), deliveries)
 
     def path(self, name: str) -> str:
+        """A place in this run's folder."""
         return f"{self._folder}/{name}"
 
     def topic(self, table: str) -> FolderTopic:
+        """An empty topic that the recorded `table` will be delivered to."""
         return self.replay.topic(table, self.table(table), _DELIVERY_TIMES[table])
 
     def reading_stream(self, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
@@ -103,10 +108,17 @@ class Playback(Recording):
         return self.replay.topic("archive", readings, "reading_timestamp").stream(self.spark)
 
     def ticks(self) -> DataFrame:
+        """The stream that closes all windows when the recording ends."""
         return self.replay.ticks()
 
     def play(self, job: StreamJob) -> None:
+        """Run `job` until the recording ends, stopping it after each delivery."""
         self.replay.play(job)
+        self.discard_deliveries()
+
+    def discard_deliveries(self) -> None:
+        """Remove the copy of the recording that this playback made, once it has been played."""
+        Files(self.spark, self._folder).remove(self.path("replay"))
 
     def play_into_table(self, rows: DataFrame) -> DataFrame:
         """Append a stream to a table until the recording ends, and read that table back."""

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import os
 import urllib.parse
 import urllib.request
 import uuid
@@ -15,11 +16,15 @@ DEFAULT_DATABASE = "sensor_readings"
 
 @dataclass(frozen=True)
 class Credentials:
+    """A login whose password never shows in logs."""
+
     user: str
     password: str = field(repr=False)
 
 
 class Destination(Protocol):
+    """Somewhere to send batches. It must be picklable."""
+
     def send(self, body: bytes) -> None:
         """Take one compressed batch, or raise."""
 
@@ -70,4 +75,6 @@ def open_destination(
     """A server for an http or https URL; otherwise a folder, which needs no credentials."""
     if url.startswith(("http://", "https://")):
         return HttpDestination(url, database, credentials)
-    return FolderDestination(url, database)
+    # Executors have working folders of their own, so a relative path is resolved here.
+    has_scheme = bool(urllib.parse.urlsplit(url).scheme)
+    return FolderDestination(url if has_scheme else os.path.abspath(url), database)

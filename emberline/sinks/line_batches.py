@@ -61,6 +61,7 @@ class Batcher:
         self._timer: threading.Timer | None = None
 
     def add(self, items: list) -> None:
+        """Send every group that `items` complete, and start the clock for what is left."""
         with self._lock:
             self._waiting += items
             while len(self._waiting) >= self._size:
@@ -70,6 +71,7 @@ class Batcher:
                 self._timer.start()
 
     def flush(self) -> None:
+        """Send whatever is waiting."""
         with self._lock:
             if self._waiting:
                 self._send_first()

@@ -10,6 +10,8 @@ from emberline.sinks.tables import KeyedTable
 
 
 class PointSink(Protocol):
+    """Where the application puts its points."""
+
     def write(self, points: DataFrame, name: str | None = None) -> None:
         """Store sensor points; storing the same ones again must be harmless."""
 
@@ -35,6 +37,7 @@ class PointStore(KeyedTable):
         self.upsert(points.withColumn("point_date", utc_date("point_time")).to(self.schema), name)
 
     def points(self) -> DataFrame:
+        """The current points, without the columns that only serve the store."""
         return self.read().drop(*ARRIVAL, "point_date")
 
 

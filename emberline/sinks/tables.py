@@ -69,6 +69,7 @@ class Table:
         return self._scan([load for load in self.loads() if load.name == name]).drop("load")
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add `rows` as one load, which appears whole or not at all."""
         if not self._has(name):
             self._merge_small_loads()
             self._write(rows, name)
@@ -125,10 +126,12 @@ class Table:
         return retired
 
     def _scan(self, loads: list[Load]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("load", "string"))
+        schema = StructType(list(self.schema)).add("load", "string")
         if not loads:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, loads))
+            # The limit lets the planner see that there are no rows, and prune whatever uses them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, loads))
         for load in loads:
             if load.days:
                 later_day = F.col(self.day_column) > F.lit(load.days).cast("date")

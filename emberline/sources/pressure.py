@@ -16,6 +16,8 @@ MAX_CONNECTIONS = 100
 
 
 class PressureSource(Protocol):
+    """Where the pressure table is read from."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Rows of (row_no, sensor_id, pressure); of a sensor's rows the greatest row_no holds."""
 

@@ -6,6 +6,7 @@ from emberline.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the recording in `data_dir` keeps the table `name`."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -19,6 +19,8 @@ MAX_SCHEMAS = 20_000
 
 
 class SchemaRegistry(Protocol):
+    """Where writer schemas are looked up and registered."""
+
     def layouts(self) -> dict[int, Layout | None]:
         """Each registered id with its layout, which is None if its records are not readings."""
 

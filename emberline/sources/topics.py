@@ -13,6 +13,8 @@ from emberline.schemas import MESSAGE
 
 
 class Topic(Protocol):
+    """Where a stream of messages comes from."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive."""
 

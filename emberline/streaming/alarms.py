@@ -3,6 +3,8 @@
 Each takes streams, the path of its result table and a folder for its checkpoint and state.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,20 @@ _READING_KEY = "reading_id bigint, sensor_id string, reading_timestamp timestamp
 _READING = f"{_READING_KEY}, reading_value double"
 
 
-class ReadingFollower:
-    """A job that advances through the finite readings of named sensors."""
+class ReadingFollower(ABC):
+    """Advances through the finite readings of named sensors, and writes its findings to `table`."""
 
+    table: Table
     state_dir: str
 
     def job(self, readings: DataFrame, ticks: DataFrame | None = None) -> StreamJob:
+        """The job for a stream of readings; `ticks` move time on when no readings come."""
         source = timed(measurements(readings).select(*MEASURED), "reading_timestamp")
         return in_event_time_order({"readings": source}, self.advance, self.state_dir, ticks)
 
+    @abstractmethod
     def advance(self, release: Release) -> None:
-        raise NotImplementedError
+        """Write the results and the new state for one stretch of time."""
 
 
 def _last_of_each_sensor(readings: DataFrame) -> DataFrame:
@@ -134,6 +139,7 @@ class SilenceAlarm:
         )
 
     def job(self, readings: DataFrame, ticks: DataFrame | None = None) -> StreamJob:
+        """The job for a stream of decoded messages, each a sign of life at its arrival."""
         signs = readings.select("sensor_id", F.col("broker_time").alias("seen_at")).dropna()
         sources = {"readings": timed(signs, "seen_at")}
         return in_event_time_order(sources, self.advance, self.state_dir, ticks)
@@ -180,6 +186,7 @@ class AlertConfirmer:
     def job(
         self, alerts: DataFrame, readings: DataFrame, ticks: DataFrame | None = None
     ) -> StreamJob:
+        """The job for the two streams, either of which may run ahead of the other."""
         is_hot = is_finite("reading_value") & (F.col("reading_value") >= self.hot_from)
         sources = {
             "alerts": timed(alerts.select(*ALERT_COLUMNS), shifted("alert_time", self.within_ms)),

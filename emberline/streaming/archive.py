@@ -40,6 +40,8 @@ class Archive(Table):
     def job(
         self, topic: Topic, registry: SchemaRegistry, quarantine: Quarantine, checkpoint: str
     ) -> StreamJob:
+        """The job that adds the new readings of `topic` and sets its bad messages aside."""
+
         def add(messages: DataFrame, name: str) -> None:
             with cached(inspect_messages(messages, registry.layouts())) as inspected:
                 quarantine.upsert(rejected(inspected), name)
@@ -81,6 +83,8 @@ class HourlyRollup(KeyedTable):
             self.upsert(_added_up(archived), "start")
 
     def job(self, topic: Topic, registry: SchemaRegistry) -> StreamJob:
+        """The job that upserts the hours which new readings of `topic` fall in."""
+
         def correct(messages: DataFrame, name: str) -> None:
             known = self._archived.select("reading_id").union(self._streamed_ids.read(before=name))
             decoded = decode_messages(messages, registry.layouts(), MEASURED)

@@ -1,6 +1,7 @@
 """Streaming jobs that append a row to a table for each decodable message of the readings topic."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from emberline.functions.values import sensor_number
 from emberline.operators.keys import with_keys_in
 from emberline.operators.messages import decode_messages
 from emberline.operators.pressure import with_pressure_at
+from emberline.operators.sequences import once_per_instant
 from emberline.schemas import ARRIVAL, POSITION, READING_FIELDS
 from emberline.sinks.tables import Table
 from emberline.sources.pressure import PressureSource
@@ -63,7 +65,8 @@ def follow_changing_pressure(
             sensors = readings.select(sensor_number().alias("sensor_id"))
             changes = with_keys_in(change_log.contents(spark), sensors, ["sensor_id"])
             rows = with_keys_in(pressure.read(spark), sensors, ["sensor_id"])
-            looked_up = with_pressure_at(readings, "broker_time", rows, changes)
+            at_arrival = partial(with_pressure_at, time="broker_time", table=rows, changes=changes)
+            looked_up = once_per_instant(readings, "sensor_id", "broker_time", at_arrival)
             table.append(looked_up.orderBy(*POSITION), name)
 
     return StreamJob.per_batch(topic.stream(table.spark), look_up, checkpoint)

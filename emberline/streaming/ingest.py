@@ -57,10 +57,12 @@ class Ingest:
 
     @property
     def topics(self) -> dict[str, Topic]:
+        """The topics in use by name, in the order in which the job reads them."""
         topics = {READINGS: self.readings and self.readings.topic, ALERTS: self.alerts}
         return {name: topic for name, topic in topics.items() if topic}
 
     def job(self, spark: SparkSession, checkpoint: str) -> StreamJob:
+        """The application as a job, which saves its progress in the folder `checkpoint`."""
         # Nothing here waits for event time, so the watermark drops no row; it only shows progress.
         streams = [
             topic.stream(spark)

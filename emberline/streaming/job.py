@@ -54,6 +54,8 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 
 class Observer(Protocol):
+    """Watches a job from the thread that runs it."""
+
     def on_progress(self, query: StreamingQuery) -> None:
         """Called now and then while the query runs, and once after it has ended."""
 

@@ -28,10 +28,12 @@ class PressureCopy(KeyedTable):
             self.upsert(rows.to(self.schema), "start")
 
     def merge(self, changes: DataFrame, name: str | None = None) -> None:
+        """Apply inserts, updates and deletes; applying them again changes nothing."""
         keyed = changes.where(F.col("sensor_id").isNotNull())
         self.upsert(latest_per_key(keyed, self.keys, self.version), name)
 
     def job(self, changes: DataFrame, checkpoint: str) -> StreamJob:
+        """The job that merges a stream of changes as they arrive."""
         return StreamJob.per_batch(changes, self.merge, checkpoint)
 
     def present(self) -> DataFrame:
@@ -55,6 +57,7 @@ class SensorStatus(KeyedTable):
         super().__init__(spark, path, self.SCHEMA, ["sensor_id"])
 
     def job(self, readings: DataFrame, alerts: DataFrame, checkpoint: str) -> StreamJob:
+        """The job that keeps this table current from decoded messages and alerts."""
         reading = F.struct("reading_timestamp", *ARRIVAL, "reading_value").alias("reading")
         events = (
             measurements(readings)

@@ -118,6 +118,11 @@ def test_a_resent_batch_adds_no_file(tmp_path, prefix):
     assert sorted(file.read_bytes() for file in (tmp_path / "db").iterdir()) == [b"one", b"two"]
 
 
+def test_a_relative_folder_is_resolved_before_it_reaches_the_executors(tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    assert open_destination("batches", "db").folder == f"{tmp_path}/batches/db"
+
+
 def test_full_batches_go_at_once_and_the_rest_at_the_end():
     sent = []
     with Batcher(sent.append, size=3, wait_ms=60_000) as batcher:

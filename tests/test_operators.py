@@ -16,6 +16,7 @@ from emberline.formats.line_protocol import plain_decimals
 from emberline.functions.entries import storable_floats, storable_tags
 from emberline.models.clipping import clipped_baselines
 from emberline.models.drift import fit_drift
+from emberline.operators.alerts import confirm_alerts
 from emberline.operators.components import connected_components
 from emberline.operators.keys import join_dimension
 from emberline.operators.medians import lower_medians
@@ -30,6 +31,7 @@ from tests.support import lines
 from tests.support.rows import HOUR, as_frame, as_rows, assert_same_rows, grouped, march
 
 READINGS = "reading_id bigint, sensor_id string, reading_timestamp timestamp, reading_value double"
+ALERTS = "topic_partition bigint, topic_offset bigint, sensor_id string, alert_time timestamp"
 
 
 def plan_of(rows, capsys) -> str:
@@ -62,6 +64,8 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, set
     assert "Broadcast" not in plan_of(joined, capsys)
     assert largest_share(joined) < 0.25
     assert_same_rows(joined.agg(F.count("*"), F.sum("found")), [(40_000, -sum(range(50)))])
+    copies = facts.repartition(64, "id").select("key")
+    assert largest_share(join_dimension(copies, dimension, "key")) < 1 / 3
 
 
 def test_one_long_series_is_smoothed_in_many_tasks(spark, setting):
@@ -78,6 +82,19 @@ def test_one_long_series_is_smoothed_in_many_tasks(spark, setting):
     assert largest_share(smoothed) < 1 / 3
 
 
+def test_an_id_sent_with_many_times_confirms_an_alert_once(spark):
+    rng = random.Random(4)
+    hot = [(rng.randrange(6), "7", rng.randrange(-100, 100), rng.random()) for _ in range(60)]
+    alerts = [(0, time, "7", time) for time in range(-130, 130)]
+    expected = [
+        (*alert, len({reading[0] for reading in near}), max(reading[3] for reading in near))
+        for alert in alerts
+        if (near := [reading for reading in hot if abs(reading[2] - alert[3]) <= 10])
+    ]
+    confirmed = confirm_alerts(as_frame(spark, alerts, ALERTS), as_frame(spark, hot, READINGS), 10)
+    assert_same_rows(confirmed, expected)
+
+
 def test_medians_of_values_too_close_for_the_histogram(spark):
     rng = random.Random(2)
     groups = {

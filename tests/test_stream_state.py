@@ -97,6 +97,18 @@ def test_only_readings_of_closed_windows_are_dropped(spark, feed, tmp_path, sett
     assert_same_rows(spark.read.parquet(output), expected)
 
 
+def test_a_session_goes_on_across_a_restart_and_a_pause_of_exactly_one_gap(spark, feed, tmp_path):
+    readings, output = feed("readings", READINGS), str(tmp_path / "means")
+    means = windows.session_averages(readings.stream, MINUTE)
+    job = StreamJob.appending(means, output, str(tmp_path / "checkpoint"))
+    readings.add((1, "7", 0, 10.0), (2, "8", MINUTE, 0.0))
+    job.drain()
+    readings.add((3, "7", MINUTE, 20.0), (4, "7", 2 * MINUTE + 1, 5.0), (5, "8", HOUR, 0.0))
+    job.drain()
+    expected = [("7", 0, 2 * MINUTE, 15.0, 2), ("7", 2 * MINUTE + 1, 3 * MINUTE + 1, 5.0, 1)]
+    assert_same_rows(spark.read.parquet(output).where("sensor_id = '7'"), expected)
+
+
 def test_windows_of_any_length_are_aligned_to_the_epoch(spark):
     readings = as_frame(spark, [(0, "7", 7 * MINUTE, 1.0)], READINGS)
     assert_same_rows(windows.window_averages(readings, 7 * MINUTE), [("7", 14 * MINUTE, 1.0, 1)])
