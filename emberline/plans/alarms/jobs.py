@@ -16,22 +16,35 @@ from emberline.streaming.live_tables import SensorStatus
 
 
 def stream_overheat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alarm at 50 degrees and clear it only below 45, so that it doesn't flap."""
+    """Raise an alarm at 50 degrees and clear it only below 45, so that it doesn't flap.
+
+    The result has a row per episode, with no `closed_at` if it is still open at the end.
+    """
     return _follow_archive(spark, data_dir, OverheatAlarm, "stream_overheat_episodes")
 
 
 def stream_rate_of_rise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warn when a sensor climbs eight degrees from one reading to the next within an hour."""
+    """Warn when a sensor climbs eight degrees from one reading to the next within an hour.
+
+    That catches a fire while the temperature itself still looks harmless.
+    """
     return _follow_archive(spark, data_dir, RiseAlarm, "stream_rate_of_rise")
 
 
 def stream_smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep an exponentially smoothed temperature for each sensor."""
+    """Keep an exponentially smoothed temperature for each sensor.
+
+    Each reading moves the level a fifth of the way to its value, however much time has passed.
+    """
     return _follow_archive(spark, data_dir, Smoother, "stream_smoothed_temperature")
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sensors from which nothing came for over three hours, and when they were back."""
+    """Report sensors from which nothing came for over three hours, and when they were back.
+
+    Time is that of arrival, so a wrong clock hides nothing. A silence that lasts has no
+    `resumed_at`.
+    """
     playback = Playback(spark, data_dir, "stream_silent_sensors")
     alarm = SilenceAlarm(spark, playback.path("table"), playback.path("state"))
     playback.play(alarm.job(playback.reading_stream(["sensor_id"]), playback.ticks()))
@@ -39,7 +52,10 @@ def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Escalate the smoke alerts within ten minutes of which their sensor read 50 or more."""
+    """Escalate the smoke alerts within ten minutes of which their sensor read 50 or more.
+
+    Each is written once, with the number of distinct hot readings and their peak.
+    """
     playback = Playback(spark, data_dir, "stream_confirmed_alerts")
     confirmer = AlertConfirmer(spark, playback.path("table"), playback.path("state"))
     readings = playback.punctual_reading_stream(MEASURED)
@@ -48,7 +64,10 @@ def stream_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each sensor's latest temperature and its smoke alerts so far."""
+    """Keep a table of each sensor's latest temperature and its smoke alerts so far.
+
+    Latest means by event time, so a reading that arrives late never replaces a newer one.
+    """
     playback = Playback(spark, data_dir, "stream_sensor_status")
     status = SensorStatus(spark, playback.path("table"))
     readings = playback.reading_stream(MEASURED)

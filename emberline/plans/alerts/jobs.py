@@ -10,17 +10,27 @@ from emberline.plans.inputs import Recording
 
 
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse a sensor's alerts that are at most five minutes apart into one incident."""
+    """Collapse a sensor's alerts that are at most five minutes apart into one incident.
+
+    `quiet_before_ms` is the calm since the sensor's previous incident, and null for its first.
+    """
     return incidents(Recording(spark, data_dir).alerts(), gap_ms=5 * MINUTE)
 
 
 def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every alert the last temperature of its sensor within the two hours before."""
+    """Show for every alert the last temperature of its sensor within the two hours before.
+
+    It helps to tell a fire from a false alarm. An alert without such a reading is kept, with nulls.
+    """
     data = Recording(spark, data_dir)
     return with_last_temperature(data.alerts(), measurements(data.archive()), max_age_ms=2 * HOUR)
 
 
 def smoke_spread_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group alerts within 15 metres and neighbouring five-minute slots into spreading events."""
+    """Group alerts within 15 metres and neighbouring five-minute slots into spreading events.
+
+    Links chain up to any length. Each sensor and slot is listed with the slot and sensor at which
+    its event began.
+    """
     data = Recording(spark, data_dir)
     return smoke_events(data.alerts(), data.table("sensor_info"), 5 * MINUTE, reach_m=15)

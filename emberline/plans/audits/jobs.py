@@ -16,32 +16,49 @@ CANDIDATE_DELAY_SECONDS = (0, 1, 5, 30, 120, 3600)
 
 
 def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the readings that came behind their partition's watermark, and by how much."""
+    """List the readings that came behind their partition's watermark, and by how much.
+
+    The watermark trails the greatest event time at earlier offsets by five seconds. `window_closed`
+    tells whether a ten-second average would have lost the reading.
+    """
     readings = _decoded_once(Recording(spark, data_dir), "sensor_id", "reading_timestamp")
     return topic_audits.late_readings(readings, ALLOWED_DISORDER_MS, window_ms=10 * SECOND)
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many readings each choice of window and watermark delay would lose."""
+    """Show how many readings each choice of window and watermark delay would lose.
+
+    A longer delay loses less but holds every result back longer. There is a row for each pair of
+    candidates.
+    """
     readings = _decoded_once(Recording(spark, data_dir), "reading_timestamp")
     return topic_audits.lateness_losses(readings, CANDIDATE_WINDOW_SECONDS, CANDIDATE_DELAY_SECONDS)
 
 
 def wrong_clock_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sensors whose readings come from the future or from over two days ago."""
+    """List the sensors whose readings come from the future or from over two days ago.
+
+    A lead is how far a reading's time is ahead of its arrival, so it is normally negative.
+    """
     readings = Recording(spark, data_dir).topic_readings(["sensor_id", "reading_timestamp"])
     return topic_audits.wrong_clocks(readings, ALLOWED_DISORDER_MS, max_lag_ms=2 * DAY)
 
 
 def schema_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which writer schemas are in use and by how many sensors, and which are unknown."""
+    """Show which writer schemas are in use and by how many sensors, and which are unknown.
+
+    Registered schemas without messages are listed too: they are the ones that can be retired.
+    """
     data = Recording(spark, data_dir)
     inspected = data.inspected_messages(["sensor_id"])
     return topic_audits.schema_usage(inspected, data.table("writer_schemas"))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report hourly volume and skipped offsets per partition, to spot skew and lost messages."""
+    """Report hourly volume and skipped offsets per partition, to spot skew and lost messages.
+
+    A hole in the offsets counts for the hour of the message that follows it.
+    """
     data = Recording(spark, data_dir)
     readings = data.table("reading_messages").withColumn("topic", F.lit("readings"))
     alerts = data.table("smoke_messages").withColumn("topic", F.lit("smoke"))
@@ -49,14 +66,20 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of reading ids that are neither in the archive nor in the topic."""
+    """Find the ranges of reading ids that are neither in the archive nor in the topic.
+
+    Ids are given out in ascending order, so each range stands for readings that were lost.
+    """
     data = Recording(spark, data_dir)
     streamed = data.topic_readings(["reading_id"]).select("reading_id")
     return topic_audits.missing_id_ranges(data.archive().select("reading_id").union(streamed))
 
 
 def lookup_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each sensor id whether its pressure is real, ambiguous or a silent default."""
+    """Show for each sensor id whether its pressure is real, ambiguous or a silent default.
+
+    The `outcome` is not_numeric, no_row, null_pressure, ambiguous (several rows) or found.
+    """
     data = Recording(spark, data_dir)
     return quality.lookup_coverage(data.archive(), data.table("sensor_pressure"))
 
@@ -67,12 +90,18 @@ def stray_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sensor's repeats, unusable values and colliding readings per day."""
+    """Count each sensor's repeats, unusable values and colliding readings per day.
+
+    `overwritten` is how many finite readings the store would lose because they share an instant.
+    """
     return quality.daily_quality(Recording(spark, data_dir).archive())
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the store's temperature points with those that the archive says it should hold."""
+    """Compare the store's temperature points with those that the archive says it should hold.
+
+    Per sensor and day, points are matching, differing, missing from the store or unexpected in it.
+    """
     data = Recording(spark, data_dir)
     expected = quality.expected_temperatures(data.archive())
     return quality.reconcile(expected, stored_temperatures(data.table("point_writes")))

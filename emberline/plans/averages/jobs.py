@@ -5,39 +5,58 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.functions.time import HOUR, MINUTE, SECOND
 from emberline.functions.values import lower_hex
 from emberline.operators import averages
-from emberline.operators.messages import decode_messages, reading_payload
+from emberline.operators.messages import decode_messages, encode_messages
 from emberline.plans.inputs import Playback, Recording
 from emberline.schemas import READING_FIELDS
 from emberline.sources.registry import RegistryTable
+from emberline.sources.topics import FolderTopic
 from emberline.streaming import windows
+from emberline.streaming.job import StreamJob
 from emberline.streaming.replay import in_spans
 
 _AVERAGED_FIELDS = ("sensor_id", "reading_timestamp", "reading_value")
 
 
 def tumbling_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean temperature per sensor and hour over the archive."""
+    """Mean temperature per sensor and hour over the archive.
+
+    Each mean is stamped with the end of its hour. Null values are left out; NaN spreads to the
+    mean.
+    """
     return averages.window_averages(Recording(spark, data_dir).archive(), HOUR)
 
 
 def sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean temperature per sensor over one-hour windows that start every 15 minutes."""
+    """Mean temperature per sensor over one-hour windows that start every 15 minutes.
+
+    A reading lies in four windows, and each mean is stamped with its window's end.
+    """
     return averages.window_averages(Recording(spark, data_dir).archive(), HOUR, 15 * MINUTE)
 
 
 def session_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean temperature per burst of readings; more than 30 quiet seconds end a burst."""
+    """Mean temperature per burst of readings; more than 30 quiet seconds end a burst.
+
+    A burst is stamped with the time of its last reading plus those 30 seconds.
+    """
     return averages.session_averages(Recording(spark, data_dir).archive(), 30 * SECOND)
 
 
 def window_average(spark: SparkSession, data_dir: str, size_ms: int = MINUTE) -> DataFrame:
-    """Average the archive per sensor and window, and return the averages as readings."""
+    """Average the archive per sensor and window, and return the averages as readings.
+
+    In that shape they can be encoded, exported or turned into points like any other readings.
+    """
     archive = Recording(spark, data_dir).archive()
     return averages.averages_as_readings(averages.window_averages(archive, size_ms))
 
 
 def stream_tumbling_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream ten-second means from six-hour deliveries, dropping readings of closed windows."""
+    """Stream ten-second means from six-hour deliveries, dropping readings of closed windows.
+
+    A window closes once an earlier delivery had a reading five seconds or more past its end. It is
+    written then and never revised.
+    """
     playback = Playback(spark, data_dir, "stream_tumbling_average", in_spans(6 * HOUR))
     readings = playback.reading_stream(_AVERAGED_FIELDS)
     means = windows.window_averages(readings, 10 * SECOND, ticks=playback.ticks())
@@ -45,7 +64,10 @@ def stream_tumbling_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream each sensor's ten-minute mean, refreshed every five minutes."""
+    """Stream each sensor's ten-minute mean, refreshed every five minutes.
+
+    The archive is played in order of event time, so nothing is late.
+    """
     playback = Playback(spark, data_dir, "stream_sliding_average", halving="archived_readings")
     readings = playback.archive_stream()
     means = windows.window_averages(readings, 10 * MINUTE, 5 * MINUTE, playback.ticks())
@@ -53,14 +75,20 @@ def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_session_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the mean of each spell of activity, which ends after 30 quiet minutes."""
+    """Stream the mean of each spell of activity, which ends after 30 quiet minutes.
+
+    The archive is played in order of event time. A spell may span deliveries and restarts.
+    """
     playback = Playback(spark, data_dir, "stream_session_average", halving="archived_readings")
     means = windows.session_averages(playback.archive_stream(), 30 * MINUTE, playback.ticks())
     return playback.play_into_table(means)
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count streamed smoke alerts per sensor and minute."""
+    """Count streamed smoke alerts per sensor and minute.
+
+    Unlike the store, this counts alerts of one instant separately.
+    """
     playback = Playback(spark, data_dir, "stream_alert_counts", halving="smoke_messages")
     counts = windows.alert_counts(playback.alert_stream(), MINUTE, playback.ticks())
     return playback.play_into_table(counts)
@@ -69,13 +97,19 @@ def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_republish(
     spark: SparkSession, data_dir: str, topic: str = "reading_averages"
 ) -> DataFrame:
-    """Publish streamed one-minute means as framed Avro readings, and read them as a consumer."""
+    """Publish streamed one-minute means as framed Avro readings, and read them as a consumer.
+
+    A published reading has the id 0, the end of its minute as its time and the mean as its value.
+    The input is played in order of event time, so nothing is late.
+    """
     playback = Playback(spark, data_dir, "average_republish")
     registry = RegistryTable(spark, playback.path("registry"))
+    output = FolderTopic(playback.path(topic))
+
     readings = playback.punctual_reading_stream(_AVERAGED_FIELDS)
     means = windows.window_averages(readings, MINUTE, ticks=playback.ticks())
-    payload = reading_payload(registry.register(topic)).alias("payload")
-    published = playback.play_into_table(averages.averages_as_readings(means).select(payload))
-    return decode_messages(published, registry.layouts(), strict=True).select(
-        *READING_FIELDS, lower_hex("payload").alias("payload_hex")
-    )
+    messages = encode_messages(averages.averages_as_readings(means), registry.register(topic))
+    playback.play(StreamJob(spark, output.writer(messages), playback.checkpoint))
+
+    consumed = decode_messages(output.contents(spark), registry.layouts(), strict=True)
+    return consumed.select(*READING_FIELDS, lower_hex("payload").alias("payload_hex"))

@@ -15,26 +15,38 @@ DELAY_FRACTIONS = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
 def approx_series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each measurement's series per day, to catch an explosion of tags early."""
+    """Estimate each measurement's series per day, to catch an explosion of tags early.
+
+    A series is a set of tags. The number of writes is exact.
+    """
     return sketches.series_cardinality(Recording(spark, data_dir).table("point_writes"))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily temperature percentiles for each sensor model."""
+    """Estimate daily temperature percentiles for each sensor model.
+
+    Each is one of the measured values, at most a thousandth of them away from its true rank.
+    """
     data = Recording(spark, data_dir)
     readings = measurements(data.archive())
     return sketches.model_quantiles(data.table("sensor_info"), readings, TEMPERATURE_FRACTIONS)
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track hourly percentiles of the time from measurement to arrival on the stream."""
+    """Track hourly percentiles of the time from measurement to arrival on the stream.
+
+    The counts of messages, and of those that took over five seconds, are exact.
+    """
     playback = Playback(spark, data_dir, "approx_delivery_delay")
     readings = playback.reading_stream(["reading_timestamp"])
     return playback.play_into_table(delivery_delays(readings, DELAY_FRACTIONS, playback.ticks()))
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a small summary of each hour's sensors, and estimate hours and days from those alone."""
+    """Save a small summary of each hour's sensors, and estimate hours and days from those alone.
+
+    `active_day` covers an hour and the 23 before it, and counts a sensor in several of them once.
+    """
     summaries = sketches.hourly_sensor_summaries(Recording(spark, data_dir).archive())
     return sketches.active_sensors(save_table(summaries, new_job_folder(spark, "sensor_summaries")))
 

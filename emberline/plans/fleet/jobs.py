@@ -16,7 +16,10 @@ LAST_REPORTED_DAY = date(2025, 3, 7)
 
 
 def telemetry_hourly_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save temperature, smoke alerts and pressure per sensor and hour as one dashboard table."""
+    """Save temperature, smoke alerts and pressure per sensor and hour as one dashboard table.
+
+    An hour appears if it has a reading or an alert. The pressure is what a lookup returns now.
+    """
     data = Recording(spark, data_dir)
     hours = fleet.hourly_overview(
         data.usable_archive(), data.alerts(), data.table("sensor_pressure")
@@ -25,7 +28,10 @@ def telemetry_hourly_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare sensor models and teams by size, readings, temperature and alerts, with subtotals."""
+    """Compare sensor models and teams by size, readings, temperature and alerts, with subtotals.
+
+    Only registered sensors count. `rollup_level` tells a subtotal from a null model or team.
+    """
     data = Recording(spark, data_dir)
     return fleet.model_and_team_totals(
         data.table("sensor_info"), data.usable_archive(), data.alerts()
@@ -38,26 +44,40 @@ def sensor_availability(
     first_day: date = FIRST_REPORTED_DAY,
     last_day: date = LAST_REPORTED_DAY,
 ) -> DataFrame:
-    """Report each registered sensor's daily coverage and longest silence, heard from or not."""
+    """Report each registered sensor's daily coverage and longest silence, heard from or not.
+
+    A reading counts whatever its value, and the start and end of the day bound a silence.
+    """
     data = Recording(spark, data_dir)
     return fleet.daily_availability(data.table("sensor_info"), data.archive(), first_day, last_day)
 
 
 def hottest_sensors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each team's ten hottest sensors per day."""
+    """List each team's ten hottest sensors per day.
+
+    Sensors rank by their peak, then by their number; `peak_time` is when the peak was first
+    reached.
+    """
     data = Recording(spark, data_dir)
     readings = measurements(data.archive())
     return fleet.hottest_per_team(data.table("sensor_info"), readings, places=10)
 
 
 def zone_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sensors that are more than five degrees off the others in their room."""
+    """Find sensors that are more than five degrees off the others in their room.
+
+    Each sensor's hourly median is compared with the median of its room's, if at least three sensors
+    reported there. They are candidates for recalibration.
+    """
     data = Recording(spark, data_dir)
     readings = data.usable_archive()
     return fleet.peer_outliers(data.table("sensor_info"), readings, min_peers=3, tolerance=5.0)
 
 
 def zone_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total sensors and temperatures up the site hierarchy, from rooms to whole sites."""
+    """Total sensors and temperatures up the site hierarchy, from rooms to whole sites.
+
+    The hierarchy may be of any depth. Zones on a loop of parents all get the same totals.
+    """
     data = Recording(spark, data_dir)
     return roll_up_zones(data.table("site_zones"), data.table("sensor_info"), data.usable_archive())

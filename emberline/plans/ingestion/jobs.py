@@ -28,7 +28,12 @@ RESTART = datetime(2025, 3, 9, 6, tzinfo=UTC)
 
 
 def telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both topics into one store of temperature, pressure and smoke points."""
+    """Stream both topics into one store of temperature, pressure and smoke points.
+
+    This is `Ingest`, the application, on recorded topics; `emberline ingest` runs it on any
+    sources, store and credentials. The result has one row per measurement, sensor and time, from
+    the last message to arrive. Undecodable messages go to a quarantine table.
+    """
     playback = Playback(spark, data_dir, "telemetry_ingest")
     store = PointStore(spark, playback.path("store"))
     playback.play(_application(playback, store).job(spark, playback.checkpoint))
@@ -36,7 +41,11 @@ def telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream readings into the store as temperature points at the time they were measured."""
+    """Stream readings into the store as temperature points at the time they were measured.
+
+    Late readings count like any other. A reading without a finite value overwrites nothing, and of
+    two for one sensor and instant the later arrival holds.
+    """
     playback = Playback(spark, data_dir, "temperature_ingest")
     store = PointStore(spark, playback.path("store"))
     playback.play(Ingest(store, _reading_feed(playback)).job(spark, playback.checkpoint))
@@ -44,7 +53,11 @@ def temperature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pressure_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the pressure of each streamed reading's sensor at the time the reading arrived."""
+    """Store the pressure of each streamed reading's sensor at the time the reading arrived.
+
+    Every reading with a numeric id gives a point, whatever its own value. The point keeps the id as
+    it was spelled.
+    """
     playback = Playback(spark, data_dir, "pressure_ingest")
     store = PointStore(spark, playback.path("store"))
     feed = replace(_reading_feed(playback), pressure=playback.pressure, temperature=False)
@@ -53,7 +66,10 @@ def pressure_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoke_alert_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream smoke alerts into the store as points at the time they arrived."""
+    """Stream smoke alerts into the store as points at the time they arrived.
+
+    A point's count is always one: alerts of one sensor in one millisecond overwrite each other.
+    """
     playback = Playback(spark, data_dir, "smoke_alert_ingest", halving="smoke_messages")
     store = PointStore(spark, playback.path("store"))
     ingest = Ingest(store, alerts=playback.topic("smoke_messages"))
@@ -78,7 +94,11 @@ class FailingSink:
 def telemetry_ingest_recovery(
     spark: SparkSession, data_dir: str, stop: datetime = PLANNED_STOP
 ) -> DataFrame:
-    """Drill the application through a planned stop and a crash; the store must come out whole."""
+    """Drill the application through a planned stop and a crash; the store must come out whole.
+
+    The first run stores all that arrived before `stop`. The second fails between writing its points
+    and saving its progress, and restarts by itself.
+    """
     playback = Playback(spark, data_dir, "telemetry_ingest_recovery", cut_at(stop))
     store = PointStore(spark, playback.path("store"))
     sink = FailingSink(store)
@@ -94,7 +114,11 @@ def telemetry_ingest_recovery(
 
 
 def ingest_progress_monitor(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Log throughput, backlog, watermark and failures while the application works off a backlog."""
+    """Log throughput, backlog, watermark and failures while the application works off a backlog.
+
+    The whole recording is waiting when the job starts, and is taken in about `batches` parts. The
+    result is the log, with a row per batch and topic; falling behind also gives a warning.
+    """
     playback = Playback(spark, data_dir, "ingest_progress_monitor", in_spans(8 * HOUR))
     feed, alerts = _reading_feed(playback), playback.topic("smoke_messages")
     playback.replay.deliver()
@@ -135,7 +159,11 @@ def readings_from_latest(
     first_start: datetime = FIRST_START,
     downtime: tuple[datetime, datetime] = (PLANNED_STOP, RESTART),
 ) -> DataFrame:
-    """Follow the readings topic from its end: skip the backlog, but nothing after a restart."""
+    """Follow the readings topic from its end: skip the backlog, but nothing after a restart.
+
+    What arrived before `first_start` is never read. What arrives during the `downtime` is, because
+    from the second start on the checkpoint decides where to go on.
+    """
     playback = Playback(spark, data_dir, "readings_from_latest", cut_at(first_start, *downtime))
     topic = playback.topic("reading_messages")
     table = Table(spark, playback.path("readings"), f"{MESSAGE_POSITION}, {READING}")
@@ -148,7 +176,10 @@ def readings_from_latest(
 
 
 def archive_topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add streamed readings to the archive, each id once despite resends, replays and restarts."""
+    """Add streamed readings to the archive, each id once despite resends, replays and restarts.
+
+    The result is the whole archive; `origin` tells the rows it began with from those of the topic.
+    """
     playback = Playback(spark, data_dir, "archive_topic_readings")
     archive = Archive(spark, playback.path("archive"))
     archive.start_from(playback.archive())

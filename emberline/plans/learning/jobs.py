@@ -29,7 +29,10 @@ SCORED = (
 
 
 def clipped_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each sensor's normal level and spread by discarding outliers until none is left."""
+    """Find each sensor's normal level and spread by discarding outliers until none is left.
+
+    An outlier is more than three standard deviations from the mean of the values that remain.
+    """
     return clipped_baselines(Recording(spark, data_dir).usable_archive())
 
 
@@ -46,7 +49,11 @@ def sensor_drift_fit(
 
 
 def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each sensor's usual range from the archive, and score streamed readings against it."""
+    """Learn each sensor's usual range from the archive, and score streamed readings against it.
+
+    A score is the distance from the sensor's median in robust standard deviations. It is null for a
+    sensor with too little history.
+    """
     playback = Playback(spark, data_dir, "stream_anomaly_scores")
     saved_model = save_table(usual_ranges(playback.usable_archive()), playback.path("model"))
     score = partial(with_anomaly_scores, ranges=saved_model)
@@ -59,7 +66,10 @@ def temperature_forecast(
     train_from: datetime = RECORDING_START,
     day: datetime = HELD_OUT_DAY,
 ) -> DataFrame:
-    """Save a forecast of each sensor's hourly temperature on `day`, beside what happened."""
+    """Save a forecast of each sensor's hourly temperature on `day`, beside what happened.
+
+    Only readings from `train_from` to before `day` are used, and a sensor needs 48 of them.
+    """
     archive = Recording(spark, data_dir).usable_archive()
     readings = _between(archive, "reading_timestamp", train_from, day + timedelta(days=1))
     forecasts = forecast_day(readings, train_from, day)
@@ -67,7 +77,10 @@ def temperature_forecast(
 
 
 def smoke_risk_model(spark: SparkSession, data_dir: str, day: datetime = HELD_OUT_DAY) -> DataFrame:
-    """Learn from the time before `day` who will alert in the next hour, and score that day."""
+    """Learn from the time before `day` who will alert in the next hour, and score that day.
+
+    The saved model is loaded for scoring, and its area under the ROC curve is saved beside it.
+    """
     data, folder = Recording(spark, data_dir), new_job_folder(spark, "smoke_risk_model")
     examples = materialize(smoke_risk.hourly_examples(data.usable_archive(), data.alerts()))
     smoke_risk.train(examples, day, f"{folder}/model")
@@ -80,7 +93,11 @@ def smoke_risk_model(spark: SparkSession, data_dir: str, day: datetime = HELD_OU
 def sensor_fault_classifier(
     spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_INSPECTIONS_FROM
 ) -> DataFrame:
-    """Learn from earlier inspections how faulty sensors read, and score the later inspections."""
+    """Learn from earlier inspections how faulty sensors read, and score the later inspections.
+
+    Scores help to decide where to send a technician. The saved model is loaded for scoring, and its
+    area under the ROC curve is saved beside it.
+    """
     data, folder = Recording(spark, data_dir), new_job_folder(spark, "sensor_fault_classifier")
     inspections = materialize(
         faults.with_day_features(data.table("sensor_inspections"), data.usable_archive())
@@ -93,7 +110,11 @@ def sensor_fault_classifier(
 
 
 def sensor_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Group sensors by the shape of their daily cycle, and save each group's mean shape."""
+    """Group sensors by the shape of their daily cycle, and save each group's mean shape.
+
+    A shape is eight three-hour medians around their mean, so a cold room and a warm one can share
+    it. A large `distance` marks a sensor that fits no group well.
+    """
     shapes = profiles.daily_profiles(Recording(spark, data_dir).usable_archive())
     clustered = profiles.with_clusters(shapes, clusters)
     means = save_table(profiles.mean_profiles(clustered), new_job_folder(spark, "mean_profiles"))
@@ -101,7 +122,11 @@ def sensor_profile_clusters(spark: SparkSession, data_dir: str, clusters: int =
 
 
 def temperature_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each sensor's history into stretches of steady level, to date its shifts."""
+    """Split each sensor's history into stretches of steady level, to date its shifts.
+
+    A new stretch has to save 150 in squared error of the hourly means. The split is the best
+    possible.
+    """
     return steady_segments(Recording(spark, data_dir).usable_archive(), penalty=150.0)
 
 

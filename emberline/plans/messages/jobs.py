@@ -23,7 +23,10 @@ from emberline.workspace import new_job_folder
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the readings topic from its start into a table of decoded readings."""
+    """Stream the readings topic from its start into a table of decoded readings.
+
+    There is one row per decodable message, with its position and time of arrival.
+    """
     playback = Playback(spark, data_dir, "read_readings")
     readings = playback.reading_stream().select(*POSITION, "broker_time", *READING_FIELDS)
     return playback.play_into_table(readings)
@@ -38,12 +41,19 @@ def read_smoke_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_smoke_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn recorded smoke messages into alerts, each with a count of one at its arrival."""
+    """Turn recorded smoke messages into alerts, each with a count of one at its arrival.
+
+    The whole text is the sensor's id, so line ends and byte order marks are part of it.
+    """
     return Recording(spark, data_dir).alerts().select(*ALERT_COLUMNS, F.lit(1).alias("alert_count"))
 
 
 def decode_readings(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Decode the readings topic, whichever schema each message was written in."""
+    """Decode the readings topic, whichever schema each message was written in.
+
+    There is one row per decodable message, resent ones included. Fields that its writer lacked are
+    null. With `strict`, an undecodable message fails the job instead of being left out.
+    """
     data = Recording(spark, data_dir)
     readings = decode_messages(
         data.table("reading_messages"), data.registry.layouts(), strict=strict
@@ -52,7 +62,11 @@ def decode_readings(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside every undecodable message with its reason and its original bytes."""
+    """Set aside every undecodable message with its reason and its original bytes.
+
+    The reasons, in the order tested, are null_payload, too_short, bad_magic, unknown_schema,
+    incompatible_schema and bad_body.
+    """
     quarantine = Quarantine(spark, new_job_folder(spark, "quarantine_bad_messages"))
     quarantine.upsert(rejected(Recording(spark, data_dir).inspected_messages(fields=[])))
     return quarantine.read().select(
@@ -61,7 +75,11 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_readings(spark: SparkSession, data_dir: str, topic: str = "readings") -> DataFrame:
-    """Publish the archive as framed Avro messages, setting aside rows that don't fit the schema."""
+    """Publish the archive as framed Avro messages, setting aside rows that don't fit the schema.
+
+    The reading schema is registered for `topic` in a new registry. The result shows each written
+    message in hexadecimal; equal rows give equal bytes.
+    """
     readings = Recording(spark, data_dir).archive()
     folder = new_job_folder(spark, "encode_readings")
     schema_id = RegistryTable(spark, f"{folder}/registry").register(topic)
@@ -73,7 +91,11 @@ def encode_readings(spark: SparkSession, data_dir: str, topic: str = "readings")
 def migrate_message_schema(
     spark: SparkSession, data_dir: str, topic: str = "readings"
 ) -> DataFrame:
-    """Rewrite a topic of mixed writer schemas so that all of it is in the reading schema."""
+    """Rewrite a topic of mixed writer schemas so that all of it is in the reading schema.
+
+    Consumers then need only one schema. A message keeps its position and arrival time, and
+    `changed` tells whether its bytes differ. Undecodable messages go to a quarantine table.
+    """
     folder = new_job_folder(spark, "migrate_message_schema")
     schema_id = RegistryTable(spark, f"{folder}/registry").register(topic)
     with cached(Recording(spark, data_dir).inspected_messages()) as inspected:
@@ -84,7 +106,10 @@ def migrate_message_schema(
 
 
 def readings_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the archive as text files with one line of JSON per reading."""
+    """Export the archive as text files with one line of JSON per reading.
+
+    Nulls are written out, times are UTC, and NaN and the infinities become strings.
+    """
     folder = new_job_folder(spark, "readings_to_text")
     readings_as_json(Recording(spark, data_dir).archive()).write.text(folder)
     leading_id = F.substring_index(F.substring_index("value", ",", 1), ":", -1).cast("bigint")

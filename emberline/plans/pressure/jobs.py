@@ -40,7 +40,10 @@ def pressure_table_snapshot(
 
 
 def lookup_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every archived reading its sensor's pressure: one row out for each row in."""
+    """Give every archived reading its sensor's pressure: one row out for each row in.
+
+    An id that is no number gets null. A number gets its last row's pressure, or 0.0 without one.
+    """
     data = Recording(spark, data_dir)
     readings = data.archive().select("reading_id", "sensor_id")
     return with_pressure(readings, data.table("sensor_pressure"))
@@ -57,7 +60,11 @@ def lookup_pressure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_pressure_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every streamed reading the pressure at its arrival, while the table keeps changing."""
+    """Give every streamed reading the pressure at its arrival, while the table keeps changing.
+
+    The change log is played beside the topic. A change counts from its own instant on, so the
+    result does not depend on when a batch happens to run.
+    """
     playback = Playback(spark, data_dir, "lookup_pressure_live")
     table = Table(spark, playback.path("table"), LOOKED_UP)
     job = follow_changing_pressure(
@@ -73,7 +80,10 @@ def lookup_pressure_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add pressure, sensor model, managing team and room to streamed readings, for analysts."""
+    """Add pressure, sensor model, managing team and room to streamed readings, for analysts.
+
+    Every decodable message gives exactly one row; details that cannot be found are null.
+    """
     playback = Playback(spark, data_dir, "stream_enrich_readings")
 
     def enrich(readings: DataFrame) -> DataFrame:
@@ -88,7 +98,11 @@ def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_pressure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a copy of the pressure table current from its change log, deletes included."""
+    """Keep a copy of the pressure table current from its change log, deletes included.
+
+    Changes may come twice and out of order: a sensor's newest decides. The result has a row per
+    sensor that is present at the end.
+    """
     playback = Playback(spark, data_dir, "merge_pressure_changes", halving="pressure_changes")
     copy = PressureCopy(spark, playback.path("table"))
     copy.start_from(playback.table("sensor_pressure"))
@@ -97,14 +111,22 @@ def merge_pressure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pressure_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save from when to when each pressure held, for looking up the past."""
+    """Save from when to when each pressure held, for looking up the past.
+
+    An interval includes its start but not its end, and a null bound is open. Setting the same value
+    again starts no new interval, and a deleted sensor has none.
+    """
     data = Recording(spark, data_dir)
     intervals = pressure_intervals(data.table("sensor_pressure"), data.table("pressure_changes"))
     return save_table(intervals, new_job_folder(spark, "pressure_history"))
 
 
 def temperature_pressure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per sensor how temperature moves with the pressure in force at each reading."""
+    """Measure per sensor how temperature moves with the pressure in force at each reading.
+
+    Readings without a real, finite pressure are left out, as the lookup's default would distort the
+    result. The correlation is null for fewer than three pairs or a constant side.
+    """
     data = Recording(spark, data_dir)
     return pressure_correlation(
         data.usable_archive(), data.table("sensor_pressure"), data.table("pressure_changes")

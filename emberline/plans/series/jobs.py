@@ -9,28 +9,44 @@ from emberline.plans.inputs import Recording
 
 
 def resample_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put readings on a 15-minute grid and bridge gaps of up to six hours with straight lines."""
+    """Put readings on a 15-minute grid and bridge gaps of up to six hours with straight lines.
+
+    A slot holds the mean of its readings; a filled one has `readings` of zero.
+    """
     readings = Recording(spark, data_dir).usable_archive()
     return series.resample(readings, 15 * MINUTE, longest_gap_ms=6 * HOUR)
 
 
 def time_weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly means in which each value weighs as long as it held, so bursts don't dominate."""
+    """Hourly means in which each value weighs as long as it held, so bursts don't dominate.
+
+    A value holds until the next one, but for two hours at most. `covered_ms` tells how much of an
+    hour had a value.
+    """
     readings = measurements(Recording(spark, data_dir).archive())
     return series.time_weighted_means(readings, longest_hold_ms=2 * HOUR)
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every reading the mean and range of its sensor's preceding hour."""
+    """Give every reading the mean and range of its sensor's preceding hour.
+
+    The hour includes both of its ends, and so the reading itself and any others of its instant.
+    """
     return series.trailing_statistics(Recording(spark, data_dir).usable_archive(), HOUR)
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin each series for plotting to its ends, peak and dip of every six hours."""
+    """Thin each series for plotting to its ends, peak and dip of every six hours.
+
+    The rows are real readings, so a spike survives that an average would flatten.
+    """
     return series.chart_points(measurements(Recording(spark, data_dir).archive()), 6 * HOUR)
 
 
 def stuck_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find frozen sensors: five or more equal values in a row, over at least an hour."""
+    """Find frozen sensors: five or more equal values in a row, over at least an hour.
+
+    Only a different value ends a run; a silence or an unusable reading does not.
+    """
     readings = Recording(spark, data_dir).usable_archive()
     return series.stuck_runs(readings, min_readings=5, min_duration_ms=HOUR)

@@ -52,7 +52,10 @@ def pressure_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill a store from the archive: send each temperature that it should hold as a line."""
+    """Refill a store from the archive: send each temperature that it should hold as a line.
+
+    The result is the distinct lines that arrived in the destination folder.
+    """
     expected = expected_temperatures(Recording(spark, data_dir).archive())
     destination = FolderDestination(new_job_folder(spark, "write_points"))
     LineBatchSink(destination).write(points.temperature_points(expected))
@@ -60,12 +63,20 @@ def write_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write points with any tags and fields in line protocol."""
+    """Write points with any tags and fields in line protocol.
+
+    Tags and fields are sorted by key. Those that the format cannot carry, such as empty tags and
+    NaN, are left out, and so is a write that has no field left.
+    """
     return render_lines(Recording(spark, data_dir).table("point_writes"))
 
 
 def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a log of writes into a store that keeps the last value of each point's each field."""
+    """Load a log of writes into a store that keeps the last value of each point's each field.
+
+    The log goes in as two loads, whose order makes no difference. A later write replaces only the
+    fields that it carries.
+    """
     writes = Recording(spark, data_dir).table("point_writes")
     fields = field_values(writes).withColumn("point_date", utc_date("point_time"))
     store = KeyedTable(
@@ -83,7 +94,10 @@ def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_spooled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the points that gateways saved as text, and set aside the lines that are broken."""
+    """Recover the points that gateways saved as text, and set aside the lines that are broken.
+
+    A line is taken or rejected as a whole. The result has a row per valid line and field.
+    """
     folder = new_job_folder(spark, "import_spooled_lines")
     with cached(parse_lines(Recording(spark, data_dir).table("spooled_lines"))) as parsed:
         save_table(rejected_lines(parsed), f"{folder}/quarantine")
@@ -96,7 +110,11 @@ def temperature_backfill(
     start: datetime = BACKFILL_START,
     end: datetime = BACKFILL_END,
 ) -> DataFrame:
-    """Merge a range of archived readings into a store that has some of their points already."""
+    """Merge a range of archived readings into a store that has some of their points already.
+
+    The store starts from the recorded writes. The result is all of it afterwards, with an `outcome`
+    per point: inserted, updated, unchanged, or untouched if the backfill did not cover it.
+    """
     data = Recording(spark, data_dir)
     store = PointStore(spark, new_job_folder(spark, "temperature_backfill"))
     store.write(points.temperature_points(stored_temperatures(data.table("point_writes"))))
@@ -110,7 +128,11 @@ def temperature_backfill(
 
 
 def downsample_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll every series up into an hourly and a daily table, for long-range dashboards."""
+    """Roll every series up into an hourly and a daily table, for long-range dashboards.
+
+    A series is a measurement, tag set and field. Overwritten values don't count, and a day's mean
+    weighs its points, not its hours.
+    """
     writes = Recording(spark, data_dir).table("point_writes")
     folder = new_job_folder(spark, "downsample_points")
     hours = save_table(downsample(writes, HOUR), f"{folder}/hour")
@@ -124,7 +146,10 @@ def downsample_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_retention(
     spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF
 ) -> DataFrame:
-    """Expire the writes before a cutoff from a table of points, and count what went and stayed."""
+    """Expire the writes before a cutoff from a table of points, and count what went and stayed.
+
+    The result has a row per measurement and day that the table held before.
+    """
     writes = Recording(spark, data_dir).table("point_writes").dropDuplicates(["write_id"])
     dated = writes.withColumn("point_date", utc_date("point_time"))
     table = Table(spark, new_job_folder(spark, "apply_retention"), dated.schema, "point_date")
@@ -142,7 +167,11 @@ def apply_retention(
 
 
 def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly temperature totals current from the stream; late readings correct old hours."""
+    """Keep hourly temperature totals current from the stream; late readings correct old hours.
+
+    The rollup starts from the archive, and each reading id counts once. `streamed` tells how many
+    of an hour's readings came from the topic alone.
+    """
     playback = Playback(spark, data_dir, "refresh_hourly_rollup")
     rollup = HourlyRollup(playback.path("rollup"), playback.path("state"), playback.archive())
     rollup.build()

@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import SourceProgress
 
 from emberline.schemas import MESSAGE
@@ -21,6 +22,9 @@ class Topic(Protocol):
     def backlog(self, spark: SparkSession, progress: SourceProgress, consumed: int) -> int:
         """How many messages wait for a stream that has got this far and `consumed` so many."""
 
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that publishes the `payload` of each row of a stream to this topic."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -44,6 +48,10 @@ class FolderTopic:
     def backlog(self, spark: SparkSession, progress: SourceProgress, consumed: int) -> int:
         return self.contents(spark).count() - consumed
 
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """Each message is published exactly once. With no broker, it gets no position or time."""
+        return messages.select("payload").writeStream.format("parquet").option("path", self.path)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -62,8 +70,7 @@ class KafkaTopic:
 
     def options(self) -> dict[str, str]:
         options = {
-            "kafka.bootstrap.servers": self.servers,
-            **{f"kafka.{key}": value for key, value in self.client_settings.items()},
+            **self._connection(),
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             # Cuts a busy partition into several tasks instead of leaving it to one.
@@ -81,6 +88,15 @@ class KafkaTopic:
         reached = json.loads(progress.endOffset)[self.name]
         return sum(offset - reached.get(partition, 0) for partition, offset in newest.items())
 
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """Each message is published at least once, which is all that Spark's Kafka sink offers."""
+        values = messages.select(F.col("payload").alias("value"))
+        return values.writeStream.format("kafka").options(**self._connection(), topic=self.name)
+
+    def _connection(self) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.servers, **self.client_settings}
+        return {f"kafka.{key}": value for key, value in settings.items()}
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The columns of Spark's Kafka source as messages."""

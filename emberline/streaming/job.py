@@ -120,8 +120,7 @@ class StreamJob:
                     self.observer.on_failure(error)
                 if restarts == self.max_restarts:
                     raise
-                cause = str(error).partition("\n\tat ")[0]
-                logger.warning("restart %d of %d after: %s", restarts + 1, self.max_restarts, cause)
+                logger.warning("query failed; restart %d of %d", restarts + 1, self.max_restarts)
                 time.sleep(self.restart_delay_seconds)
 
     def _attempt(self, writer: DataStreamWriter, wait: Callable[[StreamingQuery], None]) -> None:
