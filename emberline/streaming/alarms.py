@@ -69,7 +69,10 @@ class OverheatAlarm(ReadingFollower):
     def advance(self, release: Release) -> None:
         unclosed = self.table.read(before=release.name).where(F.col("closed_at").isNull())
         continued = with_keys_in(unclosed, release.rows, ["sensor_id"])
-        readings = distinct_readings(release.rows)
+        # Most sensors are neither hot nor in an episode, and their readings need no sorting.
+        hot = release.rows.where(F.col("reading_value") >= self.open_at)
+        watched = hot.select("sensor_id").union(unclosed.select("sensor_id"))
+        readings = with_keys_in(distinct_readings(release.rows), watched, ["sensor_id"])
         episodes = overheat_episodes(readings, self.open_at, self.close_below, continued)
         self.table.upsert(episodes, release.name)
 
