@@ -39,7 +39,15 @@ def with_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     vectors = materialize(profiles.withColumn("features", array_to_vector("profile")))
     if vectors.isEmpty():
         return vectors.drop("features").withColumn("cluster_id", F.lit(0))
-    means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
+    # A far outlier can take a whole seeding step for itself, so there is one step per cluster. The
+    # default solver fails if there are fewer different profiles than clusters.
+    means = KMeans(
+        k=clusters,
+        initSteps=clusters,
+        maxIter=_MAX_ITERATIONS,
+        solver="row",
+        predictionCol="cluster_id",
+    )
     models = [means.setSeed(seed).fit(vectors) for seed in range(_STARTS)]
     complete = [model for model in models if all(model.summary.clusterSizes)] or models
     best = min(complete, key=lambda model: model.summary.trainingCost)

@@ -6,11 +6,21 @@ import numpy as np
 import pytest
 
 from emberline.models.clipping import clipped_baselines
+from emberline.models.profiles import with_clusters
 from emberline.plans.inputs import Recording
 from emberline.plans.learning import jobs
 from tests.support.fleet import Fleet, is_usable, position
 from tests.support.odd_fleet import odd_tables, write_tables
-from tests.support.rows import DAY, HOUR, as_rows, assert_same_rows, date_of, grouped, march
+from tests.support.rows import (
+    DAY,
+    HOUR,
+    as_frame,
+    as_rows,
+    assert_same_rows,
+    date_of,
+    grouped,
+    march,
+)
 
 
 @pytest.fixture(scope="module")
@@ -204,6 +214,17 @@ def test_clusters_explain_most_of_the_difference_between_sensors(spark, large_fl
     assert own <= min(1.01 * nearest, overall / 2)
 
 
+@pytest.mark.parametrize(
+    "heights, sizes",
+    [([1], [1]), ([1, 2, 2], [1, 2]), ([0] * 500 + [0.01, 1, 1000], [500, 1, 1, 1])],
+    ids=["one sensor", "two shapes", "four shapes of very different size"],
+)
+def test_each_of_up_to_four_shapes_gets_a_cluster_of_its_own(spark, heights, sizes):
+    shapes = as_frame(spark, [([height, -height],) for height in heights], "profile array<double>")
+    counts = with_clusters(shapes, 4).groupBy("cluster_id").count()
+    assert_same_rows(counts.select("count"), [(size,) for size in sizes])
+
+
 def test_change_points_give_the_cheapest_split(spark, fleet):
     found = grouped(as_rows(jobs.temperature_change_points(spark, fleet.path)), "sensor_id")
     assert found.keys() == fleet.series.keys()
