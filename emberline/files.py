@@ -20,13 +20,16 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def partition_values(self, folder: str, column: str) -> list[str]:
-        """The sorted values of the `column=value` folders directly inside `folder`."""
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of what lies directly inside `folder`."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        return sorted(each.getPath().getName() for each in self._system.listStatus(self._path(folder)))
+
+    def partition_values(self, folder: str, column: str) -> list[str]:
+        """The sorted values of the `column=value` folders directly inside `folder`."""
         prefix = f"{column}="
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return [name.removeprefix(prefix) for name in self.names(folder) if name.startswith(prefix)]
 
     def size_in_bytes(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
