@@ -1,11 +1,18 @@
 """Each corpus operator applied to a whole table of a data folder, with a compact report as result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.llm.cotraining import score_quality
 from emberline.llm.decontamination import find_contamination
+from emberline.llm.jaccard_join import similarity_classes
+from emberline.llm.labels import held_out
+from emberline.llm.license_rules import FAMILY_PHRASES
+from emberline.llm.licenses import scan_licenses
 from emberline.llm.line_cleaning import judge_documents
+from emberline.llm.packing import pack_documents
 from emberline.llm.repeats import find_repeats
+from emberline.llm.toxicity import fit_toxicity, score_toxicity
 from emberline.sources.recorded import table_path
 
 
@@ -46,3 +53,59 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its lines, and report the measures behind each verdict."""
     return judge_documents(read_corpus_table(spark, data_dir, "documents")).drop("cleaned_text")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each document's licenses. Plain mentions of the common families count in any case."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    base = F.filter("matches", lambda match: match["rule"] < len(FAMILY_PHRASES))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.concat(base["label"], "detections.label")).alias("labels"),
+        (F.coalesce(F.array_max("detections.priority"), F.lit(0)) / 100).alias("score"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-train on two thirds of the quality labels, and score every document."""
+    docs, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
+    good = F.col("score") >= 0.5
+    return score_quality(docs, labels.where(~held_out())).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        good.cast("int").alias("predicted"),
+        good.alias("kept"),
+        "content_score",
+        "metadata_score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from two thirds of the toxicity labels, and flag the documents that score 0.7 or more."""
+    docs, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and list each piece with a checksum."""
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), tokens=1024)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their four-word shingles, directly or through others."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return similarity_classes(docs, shingle_words=4, percent=85)
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
