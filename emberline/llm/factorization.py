@@ -10,7 +10,7 @@ from emberline.llm.words import expand, offsets
 _STEPS = 500
 _BATCH_TERMS = 50_000
 _LEARNING_RATE = 0.1
-_DROPOUT = 0.3
+_DROPOUT = 0.5
 
 
 class Machine(NamedTuple):

@@ -22,6 +22,8 @@ from emberline.llm.words import ALPHANUMERIC, Words, distinct_per_text, hash_spa
 
 # A word's first bytes are a term too, which lets its other forms share what is learned of it.
 _STEM_BYTES = 4
+# One harmless term in a thousand reaches this gain in log likelihood.
+_CHANCE_EVIDENCE = 5.4
 
 
 class ToxicityModel(NamedTuple):
@@ -119,5 +121,5 @@ def _log_likelihood(texts: Column, toxic: Column) -> Column:
 
 
 def _penalties(evidence: np.ndarray) -> np.ndarray:
-    """Among a million harmless terms chance gives some an evidence near 10; those pay dearly."""
-    return 0.1 + (6 / np.maximum(evidence, 1)) ** 2
+    """Terms with no more evidence than chance gives pay most, yet can still earn a part in pairs."""
+    return np.minimum(0.02 + (_CHANCE_EVIDENCE / np.maximum(evidence, 1)) ** 4, 3)
