@@ -48,4 +48,6 @@ class DocumentKeys:
         doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
         marked = docs.join(self._shared_ids.toDF(name), doc_id == F.col(name), "left")
         unique = doc_id.isNotNull() & F.col(name).isNull()
-        return marked.withColumn(name, F.when(unique, doc_id).otherwise(F.xxhash64(doc_id, text)))
+        # Nulls alone would hash to the seed, which is small enough to be another document's id.
+        hashed = F.xxhash64(doc_id, F.coalesce(text, F.lit("")))
+        return marked.withColumn(name, F.when(unique, doc_id).otherwise(hashed))
