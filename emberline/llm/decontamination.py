@@ -6,17 +6,17 @@ of bounded size, and the corpus is read once for each block.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.blocks import BLOCK_BYTES, lists, per_text
-from emberline.llm.documents import id_and_text, unused_name
+from emberline.llm.documents import DocumentKeys, id_and_text, unused_name
 from emberline.llm.suffix_array import SuffixArray
 from emberline.llm.words import ALPHANUMERIC, Words, expand
 from emberline.workspace import materialize
@@ -66,14 +66,28 @@ def _search(
     docs: DataFrame, name: str, benchmark: DataFrame, min_words: int, shard: int, block: int
 ) -> DataFrame:
     """`docs` with a struct column `name` that holds what all blocks of the benchmark match."""
-    docs = docs.withColumn(name, F.struct(F.array().cast(_MATCHES).alias("matches")))
-    for number, items in enumerate(_item_blocks(benchmark, block)):
-        if number:
-            docs = materialize(docs)
+
+    def search(items: SimpleNamespace, earlier: Column) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(items)
-        search = per_text(partial(_search_shard, shared, min_words), _FOUND, shard)
-        docs = docs.withColumn(name, search(F.col("text").cast("string"), F.col(name)["matches"]))
-    return docs
+        in_shards = per_text(partial(_search_shard, shared, min_words), _FOUND, shard)
+        earlier = F.coalesce(earlier, F.array().cast(_MATCHES))
+        return in_shards(F.col("text").cast("string"), earlier)
+
+    blocks = _item_blocks(benchmark, block)
+    items, keys, hits = next(blocks), None, []
+    for following in blocks:
+        keys = keys or DocumentKeys(docs)
+        matches = search(items, F.lit(None))["matches"].alias("matches")
+        hit = keys.attach(id_and_text(docs)).select("key", matches).where(F.size("matches") > 0)
+        hits.append(materialize(hit.distinct()))
+        items = following
+    if not hits:
+        return docs.withColumn(name, search(items, F.lit(None)))
+
+    key = unused_name(docs, "key")
+    earlier = reduce(DataFrame.union, hits).groupBy("key").agg(F.flatten(F.collect_list("matches")))
+    joined = keys.attach(docs, key).join(earlier.toDF(key, name), key, "left").drop(key)
+    return joined.withColumn(name, search(items, F.col(name)))
 
 
 def _item_blocks(benchmark: DataFrame, size: int) -> Iterator[SimpleNamespace]:
