@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.llm.archive_files import read_block, read_records
 
-# Old crawlers left spaces in addresses and content types, so the fields around them anchor the line.
+# Old crawlers left spaces in addresses and content types, so the fields between anchor the line.
 _SHARED = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{8,17}) (?P<content_type>.*?)"
 _ADDED = rb" (?P<status>\d{1,3}|-) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+"
 _LENGTH = rb" (?P<length>\d{1,18})\r?\n"

@@ -1,4 +1,4 @@
-"""Reading and writing web archive files through Spark's own readers, writers and commit protocol."""
+"""Reading and writing web archive files through Spark's own sources and commit protocol."""
 
 import gzip
 import io
@@ -31,7 +31,7 @@ _MAX_MEMBER_BYTES = 2**24 - 1
 def read_records(
     spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], fields: dict
 ) -> DataFrame:
-    """The records that `parse` finds in each plain or gzipped file; a task holds one file at a time.
+    """The records that `parse` finds in each plain or gzipped file, which a task holds whole.
 
     A file whose compression breaks off gives its records up to there, and a row with a `problem`.
     """
@@ -75,7 +75,10 @@ def read_block(stream: BinaryIO, declared: int) -> dict:
 
 
 def write_records(
-    rows: DataFrame, folder: str, extension: str, render: Callable[[pa.RecordBatch], Iterator[bytes]]
+    rows: DataFrame,
+    folder: str,
+    extension: str,
+    render: Callable[[pa.RecordBatch], Iterator[bytes]],
 ) -> None:
     """Write the records that `render` makes of `rows` to a new folder, each as a gzip member.
 

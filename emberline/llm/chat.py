@@ -2,8 +2,8 @@ r"""Chat formatting that proves itself by a round trip, in Spark SQL functions o
 
     conversation = { "### " role ": " text "</turn>" line-feed }
 
-Neither role nor text may hold `###` or `</turn>`, nor a role `: `. The parser drops a backslash that
-stands before a backslash, `#`, `/` or a space. Each turn is rendered, parsed and compared with its
+Neither role nor text may hold `###` or `</turn>`, nor a role `: `. The parser drops a backslash
+before a backslash, `#`, `/` or a space. Each turn is rendered, parsed and compared with its
 source, and escaped further only while the two differ, so `C:\temp` or `\alpha` stay as they are.
 """
 
@@ -81,8 +81,8 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
 def read_back(formatted: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what its formatted parts and masks say.
 
-    `turns_sha256` covers role, line feed, text and line feed of every turn. A digest needs its input
-    in one piece, so here, after all parsing, the parts of a conversation do meet in one row.
+    `turns_sha256` covers role, line feed, text and line feed of every turn. A digest needs its
+    input in one piece, so here, after all parsing, the parts of a conversation do meet in one row.
     """
     turns = parse_turns(F.col("formatted"))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))

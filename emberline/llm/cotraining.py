@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,8 +71,8 @@ def score_quality(
         views = [_fit_view(name, given, given[:0]) for name in VIEW_WIDTHS]
         unlabelled = described.where(F.col("label").isNull())
         for exchange in range(1, schedule.exchanges + 1):
-            amount = exchange * schedule.handed_per_exchange
-            handed = [_surest(unlabelled, v, amount, good_share, schedule.confidence) for v in views]
+            wanted = exchange * schedule.handed_per_exchange, good_share, schedule.confidence
+            handed = [_surest(unlabelled, view, *wanted) for view in views]
             views = [_fit_view(v.name, given, taught) for v, taught in zip(views, reversed(handed))]
 
         odds = described.select("doc_id", *(view.log_odds().alias(view.name) for view in views))

@@ -44,7 +44,7 @@ class Machine(NamedTuple):
 def fit_machine(
     terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, penalties: np.ndarray, rank: int
 ) -> Machine:
-    """Fit by Adam on texts that have `counts` of the `terms` each; without texts, all odds are even.
+    """Fit by Adam on texts that have `counts` of the `terms` each; without any, odds are even.
 
     Each term's weight and the length of its factors are shrunk by its penalty (a group lasso), so
     that the thousands of harmless terms in a long text add up to nothing. Terms are dropped at

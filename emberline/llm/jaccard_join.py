@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles by grouped prefix filtering (Bouros et al., 2012).
 
-With the shingles ordered from rare to frequent, two similar sets share one of their first few: their
-prefix. Sets of equal size and prefix pass and fail every filter together, so they form a group.
+With the shingles ordered from rare to frequent, two similar sets share one of their first few,
+their prefix. Sets of equal size and prefix pass or fail every filter together, and form a group.
 Pairs of groups are filtered, and only those that pass are expanded into members and verified.
 
 A group of near copies would still give all its pairs, so the join runs twice. First each group
@@ -51,7 +51,8 @@ def _classify(texts: DataFrame, width: int, percent: int) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity 1 to 100 percent")
     with scratch_tables(texts.sparkSession) as save:
-        rows = save(shingle_documents(texts, save(count_lone_shingles(texts, width)), width, percent))
+        lone = save(count_lone_shingles(texts, width))
+        rows = save(shingle_documents(texts, lone, width, percent))
         linkable = rows.where(F.col("digest").isNotNull())
         sets = save(
             linkable.groupBy("digest", "size").agg(
@@ -117,13 +118,13 @@ def _anchor_pairs(members: DataFrame, percent: int, save: Save) -> DataFrame:
     groups = members.groupBy("group", "size", "prefix").agg(F.min("node").alias("leader"))
     postings = _postings(groups, percent)
     central = F.struct(
-        F.col("reach") / F.col("size"),
+        (F.col("reach") / F.col("size")).alias("centrality"),
         F.col("leader").alias("other"),
         F.col("size").alias("other_size"),
         F.col("reach").alias("other_reach"),
     )
-    anchors = postings.groupBy("shingle").agg(F.max(central).alias("a"), F.count("*").alias("count"))
-    anchors = save(anchors.select("shingle", "count", "a.other", "a.other_size", "a.other_reach"))
+    choice = F.max(central).dropFields("centrality").alias("anchor"), F.count("*").alias("count")
+    anchors = save(postings.groupBy("shingle").agg(*choice).select("shingle", "count", "anchor.*"))
     met = join_salted(postings, anchors, "shingle", "group", anchors).where(_may_link(percent))
     met = met.select("group", "other").distinct()
     expanded = join_salted(members.select("group", "node"), met, "group", "node")
@@ -151,9 +152,10 @@ def _pairs_across_classes(members: DataFrame, percent: int, save: Save) -> DataF
         "shingle", *(F.col(c).alias(f"other_{c}") for c in ("cell", "root", "size", "reach"))
     )
     apart = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("other_root"))
-    met = join_salted(postings, probes, "shingle", "cell", contested).where(apart & _may_link(percent))
+    met = join_salted(postings, probes, "shingle", "cell", contested)
+    met = met.where(apart & _may_link(percent)).select("cell", "other_cell").distinct()
     cells = members.select("cell", "node")
-    half = join_salted(cells, met.select("cell", "other_cell").distinct(), "cell", "node")
+    half = join_salted(cells, met, "cell", "node")
     half = half.select(F.col("other_cell").alias("cell"), F.col("node").alias("other"))
     return join_salted(cells, half, "cell", "node").select("node", "other")
 

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a data folder, with a compact report as result."""
+"""Each corpus operator applied to a whole table of a data folder, giving a compact report."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +87,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from two thirds of the toxicity labels, and flag the documents that score 0.7 or more."""
+    """Learn from two thirds of the toxicity labels, and flag documents that score 0.7 or more."""
     docs, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
@@ -98,11 +98,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list each piece with a checksum."""
     pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), tokens=1024)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their four-word shingles, directly or through others."""
+    """Group documents that share 85% of their four-word shingles, directly or through others."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return similarity_classes(docs, shingle_words=4, percent=85)
 

@@ -18,7 +18,10 @@ class Rule(NamedTuple):
 
 _V = "(?:version |v ?)?"
 _LICENSE = "licen[cs]e"
-_UNDER = "(?:licen[cs]ed|released|distributed|available|published) under (?:the terms of )?(?:the |an? )?"
+_UNDER = (
+    "(?:licen[cs]ed|released|distributed|available|published) under "
+    "(?:the terms of )?(?:the |an? )?"
+)
 _FSF = "as published by the free software foundation (?:either )?"
 _LATER = "(?:of the license )?or (?:at your option )?(?:any )?later"
 _GPL = f"(?:gnu )?general public {_LICENSE}"
@@ -82,7 +85,7 @@ _CLAUSES = [
     ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright"),
     ("postgresql", "fee", "without fee and without a written agreement is hereby granted"),
     ("openssl", "openssl", "includes software developed by the openssl project"),
-    ("mpl-2.0", "mozilla", f"source code form is subject to the terms of the mozilla public {_LICENSE}"),
+    ("mpl-2.0", "mozilla", f"code form is subject to the terms of the mozilla public {_LICENSE}"),
     ("mpl-1.1", "mozilla", f"file are subject to the mozilla public license {_V}1 1"),
     ("gpl-3.0", "copyleft", f"{_GPL} is a free copyleft license for software"),
     ("gpl-2.0", "freedom", "the licenses for most software are designed to take away your freedom"),
@@ -108,7 +111,7 @@ _GRANTS = [
     ("ruby", "ruby", "under the same terms as ruby"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("cc0-1.0", "waived", "has waived all copyright and related or neighbou?ring rights"),
-    ("us-government", "government", "is a work of the (?:u s|us|united states) (?:federal )?government"),
+    ("us-government", "government", "a work of the (?:u ?s|united states) (?:federal )?government"),
 ]
 
 _ADDRESSES = [
@@ -231,7 +234,7 @@ _NAMES = [
     ("cc-by-sa", "namensnennung", "(?:creative commons )?namensnennung weitergabe unter gleichen"),
     ("cc-by-nc", "namensnennung", "(?:creative commons )?namensnennung nicht ?kommerziell"),
     ("cc-by-sa", "partage", "(?:creative commons )?attribution partage dans les mêmes conditions"),
-    ("cc-by-nc", "commerciale", "(?:creative commons )?attribution pas d[ ’]utilisation commerciale"),
+    ("cc-by-nc", "commerciale", f"(?:{_CC}|attribution) pas d[ ’]utilisation commerciale"),
     ("cc-by", "commons", "creative commons (?:atribución|reconocimiento)"),
     ("cc-by-sa", "atribución", "(?:creative commons )?atribución compartir ?igual"),
     ("cc-by-nc", "atribución", "(?:creative commons )?atribución no ?comercial"),
@@ -284,7 +287,8 @@ _RESERVATIONS = [
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("proprietary", "confidential", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
-    ("no-copying", "prohibited", r"unauthori[sz]ed (?:copying|reproduction) (?:\S+ ){0,12}?prohibited"),
+    ("no-copying", "prohibited", r"unauthori[sz]ed copying (?:\S+ ){0,12}?prohibited"),
+    ("no-copying", "reproduction", r"reproduction (?:\S+ ){0,12}?is (?:strictly )?prohibited"),
     ("no-copying", "reproduced", r"no part of this \S+ may be reproduced"),
     ("no-copying", "redistributed", r"may not be (?:\S+ ){0,5}?redistributed"),
     ("non-commercial", "only", f"for (?:personal (?:and )?)?{_NC} (?:use|purposes) only"),

@@ -34,7 +34,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     table = F.from_json(F.lit(json.dumps(numbered)), _RULES)
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
     rows = id_and_text(docs).select("doc_id", words.alias("words"))
-    rows = rows.withColumn("keywords", F.array_intersect("words", F.array_distinct(table["keyword"])))
+    keywords = F.array_distinct(table["keyword"])
+    rows = rows.withColumn("keywords", F.array_intersect("words", keywords))
 
     gated = F.filter(table, lambda rule: F.array_contains("keywords", rule["keyword"]))
     found = let(
@@ -54,7 +55,9 @@ def _match(text: Column, rule: Column) -> Column:
     def intervals(words: Column) -> Column:
         starts = F.array_compact(F.transform(words, lambda w, at: F.when(w.startswith("<"), at)))
         ends = F.array_compact(F.transform(words, lambda w, at: F.when(w.endswith(">"), at)))
-        return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end"), *origin))
+        return F.zip_with(
+            starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end"), *origin)
+        )
 
     marked = F.regexp_replace(text, whole_words, F.lit("<$0>"))
     marked = let(marked, lambda m: F.when(m.contains("<"), m).otherwise(""))

@@ -56,9 +56,9 @@ def judge_documents(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> D
     """One row for each row of `docs`: `doc_id`, its measures, `kept` and `cleaned_text`.
 
     A line fails on punctuation if it ends no sentence or is full of symbols or capitals, on
-    navigation if it is a menu or a link's label, and on boilerplate if it is a short stock notice or
-    repeats an earlier line. Lines without words never fail. `cleaned_text` is the text without the
-    failed lines, or null if none failed.
+    navigation if it is a menu or a link's label, and on boilerplate if it is a short stock notice
+    or repeats an earlier line. Lines without words never fail. `cleaned_text` is the text without
+    the failed lines, or null if none failed.
 
     A document is kept unless it loses more than `max_lost_share` that way or is `base_failed`: too
     short, or with too many words in five-word runs that it repeats. Measures describe the input.
@@ -66,7 +66,8 @@ def judge_documents(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> D
     are judged one by one, so null ids and repeated rows come out as they went in. Other columns
     are ignored.
     """
-    return id_and_text(docs).select("doc_id", _report(thresholds).alias("r")).select("doc_id", "r.*")
+    judged = id_and_text(docs).withColumn("report", _report(thresholds))
+    return judged.select("doc_id", "report.*")
 
 
 def clean_documents(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The classes that similarity links form, found by merging bounded shares of the links at a time."""
+"""The classes that similarity links form, found by merging bounded shares of the links."""
 
 from itertools import count
 
@@ -31,11 +31,12 @@ def link_classes(links: DataFrame, save: Save, links_per_task: int = 500_000) ->
             roots = save(roots.toDF("node", "root"))
         if shares == 1:
             return roots
-        for _ in ("node", "other"):
+        # Each turn replaces one end by its root and swaps the two.
+        for _ in range(2):
             links = join_salted(links, merged, "node", "other").select("other", "root")
             links = links.toDF("node", "other")
-        ends = links.where("node != other").select(F.least("node", "other"), F.greatest("node", "other"))
-        links = save(ends.toDF("node", "other").distinct())
+        ordered = links.select(F.least("node", "other"), F.greatest("node", "other"))
+        links = save(ordered.toDF("node", "other").where("node != other").distinct())
 
 
 def _merge_shares(links: DataFrame, shares: int, seed: int) -> DataFrame:

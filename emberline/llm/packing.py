@@ -1,7 +1,7 @@
 """Packing examples into training sequences as vector bin packing.
 
 A sequence is limited in tokens, in segments and in tokens that bear loss. It is filled with the
-example whose demand has the largest dot product with the room that is left (Panigrahy et al., 2011).
+example whose demand has the largest dot product with the room left (Panigrahy et al., 2011).
 Examples are dealt into pools of bounded size by a hash, so the result doesn't depend on how the
 input is partitioned, and only each pool's last sequence runs short.
 """
@@ -88,14 +88,16 @@ def pack_examples(
     return pools.applyInArrow(pack_pool, from_arrow_schema(_PLACED))
 
 
-def pack_documents(docs: DataFrame, tokens: int = 1024, tokenizer_file: str | None = None) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokens: int = 1024, tokenizer_file: str | None = None
+) -> DataFrame:
     """`pack_examples` for plain text: every token bears loss, and cuts keep padding below 1%."""
     limits = Limits(tokens=tokens, loss_tokens=tokens)
     return pack_examples(docs, limits, max_padding=tokens // 128, tokenizer_file=tokenizer_file)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids`, and for each segment its length and where its loss starts."""
+    """One row per sequence: its `ids`, and each segment's length and where its loss starts."""
     unscored = F.greatest(F.least(F.col("prompt_tokens") - F.col("start"), "length"), F.lit(0))
     segment = F.struct("offset", "length", unscored.alias("loss_start"), "ids")
     sequences = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(segment)).alias("s"))
@@ -114,7 +116,8 @@ def _tokenize(
     tokenizer, end = WordCachingTokenizer(definition.value), end_id.to_bytes(ID_BYTES, "little")
     for rows, texts in row_blocks(batches):
         splits = zip(texts, rows["prompt_bytes"].to_pylist())
-        ids, bounds = tokenizer.encode([part for text, n in splits for part in (text[:n], text[n:])])
+        parts = [part for text, size in splits for part in (text[:size], text[size:])]
+        ids, bounds = tokenizer.encode(parts)
         bounds, keys = bounds.tolist(), rows["key"].to_numpy()
         pieces, owners = [], []
         for row, doc_id in enumerate(rows["doc_id"].to_pylist()):

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh32_intdigest
 
 from emberline.llm.blocks import lists, per_text, row_blocks
@@ -93,9 +94,8 @@ def _repeats(texts: DataFrame, depth: int, capacity: int) -> DataFrame:
     reads = per_bucket(deep, _DEEP_LEAF, _reads, "key long, starts array<long>, steps array<long>")
 
     with scratch_tables(spark) as save:
-        leaves = texts.join(save(reads), "key").mapInArrow(
-            partial(_read_leaves, depth), "node long, words binary, key long, start long, length long"
-        )
+        to_read = texts.join(save(reads), "key")
+        leaves = to_read.mapInArrow(partial(_read_leaves, depth), from_arrow_schema(_LEAVES))
         in_tree_order = leaves.repartition("node").sortWithinPartitions("node", "words")
         found = in_tree_order.mapInArrow(_parent_depths, "key long, start long, length long")
         repeats = found.where(F.col("length") >= depth).groupBy("key")
@@ -181,7 +181,10 @@ def _reads(key: np.ndarray, start: np.ndarray, maximal: np.ndarray) -> pa.Record
 
 
 def _read_leaves(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each leaf. Of equal leaves in a block one travels; the rest know their length."""
+    """The words of each leaf, and the `length` for which it is already known to be repeated.
+
+    Equal leaves within a block repeat each other in full, so only one takes its words along.
+    """
     for rows, block in row_blocks(batches):
         seen, leaves = Counter(), []
         reads = zip(block, *(rows[name].to_pylist() for name in ("key", "starts", "steps")))

@@ -30,7 +30,8 @@ _TALLY = np.dtype([("key", "<i8"), ("lone", "<u4")])
 
 def count_lone_shingles(texts: DataFrame, width: int) -> DataFrame:
     """(`key`, `lone`): at least so many of the document's shingles occur in no other row."""
-    buckets = bucket_count(texts.sparkSession, text_bytes(texts) // BYTES_PER_WORD, _BUCKET_SHINGLES)
+    expected = text_bytes(texts) // BYTES_PER_WORD
+    buckets = bucket_count(texts.sparkSession, expected, _BUCKET_SHINGLES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in row_blocks(batches):

@@ -6,7 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-import tiktoken
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from emberline.llm.words import byte_class, expand, hash_spans, offsets
@@ -28,10 +28,11 @@ class WordCachingTokenizer:
         self._library = Tokenizer.from_str(definition)
         parsed = json.loads(definition)
         splitter = parsed["pre_tokenizer"] or {}
-        if parsed["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        changes_texts = parsed["normalizer"] or splitter.get("add_prefix_space")
+        if splitter.get("type") != "ByteLevel" or changes_texts:
             raise ValueError("the tokenizer must be byte-level BPE that leaves texts unchanged")
         ranks = _ranks(parsed["model"]["vocab"])
-        self._merger = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._merger = Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 

@@ -121,5 +121,5 @@ def _log_likelihood(texts: Column, toxic: Column) -> Column:
 
 
 def _penalties(evidence: np.ndarray) -> np.ndarray:
-    """Terms with no more evidence than chance gives pay most, yet can still earn a part in pairs."""
+    """Terms with no more evidence than chance gives pay most, yet may still count in pairs."""
     return np.minimum(0.02 + (_CHANCE_EVIDENCE / np.maximum(evidence, 1)) ** 4, 3)

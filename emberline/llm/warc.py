@@ -95,7 +95,8 @@ def index_captures(records: DataFrame, name: Column) -> DataFrame:
     own, measured = ("name", "record_type"), ("payload_bytes", "payload_digest")
     with scratch_tables(records.sparkSession) as save:
         holder = F.when(stored, F.col("record_id")).otherwise(F.coalesce("refers_to", F.lit("")))
-        index = save(records.select(name, "record_type", *measures, holder).toDF(*own, *measured, "holder"))
+        index = records.select(name, "record_type", *measures, holder)
+        index = save(index.toDF(*own, *measured, "holder"))
         holders = index.groupBy("holder").agg(
             F.min(F.when(stored, F.struct(*measured, "name"))).alias("original"),
             F.count_if(~stored).alias("count"),

@@ -14,7 +14,7 @@ _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
 def byte_class(pattern: bytes) -> bytes:
-    """A table for `bytes.translate` that turns the bytes matching `pattern` into 1, others into 0."""
+    """A table for `bytes.translate` that turns bytes matching `pattern` into 1, others into 0."""
     return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
 
 
@@ -137,7 +137,7 @@ def occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def distinct_per_text(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the `counts[i]` values of each text and drop repeats; gives the new values and counts."""
+    """Sort the `counts[i]` values of each text and drop repeats; gives new values and counts."""
     values = values.copy()
     for start, end in pairwise(offsets(counts).tolist()):
         values[start:end].sort()

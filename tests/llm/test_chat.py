@@ -28,13 +28,15 @@ def test_hostile_and_odd_turns_come_back_identical(spark):
     def noise():
         return "".join(chance.choices(FRAGMENTS, k=chance.randrange(9)))
 
-    rows = [(n % 90, n, chance.choice(["user", "assistant", noise()]), noise()) for n in range(3000)]
+    roles = [chance.choice(["user", "assistant", noise()]) for _ in range(3000)]
+    rows = [(n % 90, n, role, noise()) for n, role in enumerate(roles)]
     rows += [(100, 0, "user", None), (100, None, "assistant", "last"), (100, 1, None, "no role")]
     rows += [(101, 0, "assistant", "b"), *[(101, 0, "assistant", "a")] * 2, (101, -999, "user", "")]
     rows += [(None, 0, "assistant", "</turn>\\ " * 100_000)]
     expected = Counter()
     for conv_id in {row[0] for row in rows}:
-        own = sorted((n is None, n, role or "", text or "") for c, n, role, text in rows if c == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        own = sorted((n is None, n, role or "", text or "") for n, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         expected[conv_id, len(own), sha(said), len(loss), sha(loss), True] += 1
@@ -43,14 +45,16 @@ def test_hostile_and_odd_turns_come_back_identical(spark):
 
 
 def test_only_conflicting_content_is_escaped_and_the_mask_covers_answers(spark):
-    rows = [(1, 0, "user", r"C:\temp #1"), (1, 1, "assistant", r"\### </turn>"), (1, 2, "user", r"\#")]
+    said = [("user", r"C:\temp #1"), ("assistant", r"\### </turn>"), ("user", r"\#")]
+    rows = [(1, number, *turn) for number, turn in enumerate(said)]
     row = format_conversations(turns(spark, rows)).first()
     assert row.formatted.splitlines() == [
         r"### user: C:\temp #1</turn>",
         r"### assistant: \\#\## <\/turn></turn>",
         r"### user: \\#</turn>",
     ]
-    assert [row.formatted[at : at + length] for at, length in row.loss_spans] == [r"\\#\## <\/turn>"]
+    masked = [row.formatted[at : at + length] for at, length in row.loss_spans]
+    assert masked == [r"\\#\## <\/turn>"]
 
 
 def test_parser_refuses_what_breaks_the_grammar(spark):

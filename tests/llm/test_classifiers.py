@@ -9,7 +9,7 @@ from emberline.llm import jobs
 from emberline.llm.cotraining import Schedule, score_quality
 from emberline.llm.labels import held_out, sample_labels
 from emberline.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import documents, odd_documents, prose, rows_of
+from tests.llm.corpus import documents, odd_documents, prose
 
 LABELS = "doc_id long, toxic int, quality int"
 JOBS = [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")]
@@ -22,7 +22,8 @@ SCORERS = {
 @pytest.mark.parametrize("job, label", JOBS)
 def test_held_out_documents_are_classified_well(spark, data_root, job, label):
     folder = str(data_root / "sf0.1")
-    rows = job(spark, folder).join(jobs.read_corpus_table(spark, folder, "labels"), "doc_id").collect()
+    labels = jobs.read_corpus_table(spark, folder, "labels")
+    rows = job(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     # Junk that was made out of a toxic text keeps the label, but often none of the toxic words.
     telling = (row for row in rows if label == "quality" or row.quality or not row.toxic)
@@ -37,8 +38,8 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path, job, label)
     flipped = F.when(held_out(), 1 - F.col(label)).otherwise(F.col(label))
     labels = jobs.read_corpus_table(spark, str(folder), "labels").withColumn(label, flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    before, after = (job(spark, str(f)).select("doc_id", "score").collect() for f in (folder, tmp_path))
-    assert dict(after) == pytest.approx(dict(before), abs=1e-9)
+    before, after = (job(spark, str(f)).select("doc_id", "score") for f in (folder, tmp_path))
+    assert dict(after.collect()) == pytest.approx(dict(before.collect()), abs=1e-9)
 
 
 def test_machine_learns_pairs_that_no_weights_of_single_terms_can(spark):
@@ -58,7 +59,8 @@ def test_each_view_learns_from_the_other_what_the_labels_lack(spark):
     # Made-up pages. Only those of the sites "paper" and "farm" are labelled.
     sites = [("paper", str), ("farm", str.upper), ("journal", str), ("mill", str.upper)]
     chance = random.Random(4)
-    rows = [(n, sites[n % 4][1](prose(chance.randrange(30, 90), n)), sites[n % 4][0]) for n in range(600)]
+    pages = enumerate(sites * 150)
+    rows = [(n, style(prose(chance.randrange(30, 90), n)), site) for n, (site, style) in pages]
     docs = spark.createDataFrame(rows, "doc_id long, text string, site string")
     labels = spark.createDataFrame([(n, 0, 1 - n % 4) for n in range(300) if n % 4 < 2], LABELS)
 

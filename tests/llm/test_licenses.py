@@ -37,23 +37,29 @@ def brute_force(text, rules):
     def inside(a, b):
         return b[0] <= a[0] and a[1] <= b[1] and (a[:2] != b[:2] or b[2] < a[2])
 
-    found = [a for a in found if not any(inside(a, b) for b in found)]
-    found = [a for a in found if not any(b[0] <= a[1] and a[0] <= b[1] and b[2] < a[2] for b in found)]
+    def outranked(a, b):
+        return b[0] <= a[1] and a[0] <= b[1] and b[2] < a[2]
+
+    for loses in (inside, outranked):
+        found = [a for a in found if not any(loses(a, b) for b in found)]
     return sorted((start, end, n) for start, end, (_, n) in found)
 
 
 def test_most_specific_rule_wins(spark):
     scanned = scan_licenses(documents(spark, enumerate(NOTICES))).orderBy("doc_id")
-    assert [row.label for row in scanned.select("detections.label").collect()] == [*NOTICES.values()]
+    labels = [row.label for row in scanned.select("detections.label").collect()]
+    assert labels == [*NOTICES.values()]
 
 
 def test_suppression_equals_brute_force(spark):
     chance = random.Random(7)
     patterns = ["a", "a b", "b a", "a b", "c a c?", "a (?:[bc] )+a", "(?:b )+a", "a c b"]
     rules = [Rule(pattern, chance.randrange(3), "a", pattern) for pattern in patterns]
-    rows = [(n, ", ".join(chance.choices("aAbBcd", k=n % 40))) for n in range(300)] + odd_documents()
+    rows = [(n, ", ".join(chance.choices("aAbBcd", k=n % 40))) for n in range(300)]
+    rows += odd_documents()
     scanned = scan_licenses(documents(spark, rows), rules).collect()
-    assert Counter((r.doc_id, r.n_words, *(d[:3] for d in r.detections)) for r in scanned) == Counter(
+    found = Counter((r.doc_id, r.n_words, *(d[:3] for d in r.detections)) for r in scanned)
+    assert found == Counter(
         (doc_id, len(plain_words(text)), *brute_force(text, rules)) for doc_id, text in rows
     )
 

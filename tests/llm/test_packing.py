@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -49,21 +48,22 @@ def test_every_token_is_packed_once_with_little_padding(spark):
         for at, token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     )
     examples = [(doc_id, [*encode(text), 0]) for doc_id, text in rows]
-    assert packed == Counter((n, len(ids), *token) for n, ids in examples for token in enumerate(ids))
+    expected = ((n, len(ids), *token) for n, ids in examples for token in enumerate(ids))
+    assert packed == Counter(expected)
     sizes = sorted(sum(piece.length for piece in sequence) for sequence in sequences_of(pieces))
     assert sizes[1] >= 1016 and sizes[-1] == 1024
 
 
 def test_dot_product_pairs_examples_that_need_different_things():
     # By length alone the two examples full of loss would go last, and need a sequence each.
-    placed = list(place(np.array([5, 5, 5, 5]), np.array([5, 5, 0, 0]), (10, 4, 5), None))
-    assert [(piece, sequence) for piece, _, _, sequence, _ in placed] == [(2, 0), (0, 0), (3, 1), (1, 1)]
+    placed = place(np.array([5, 5, 5, 5]), np.array([5, 5, 0, 0]), (10, 4, 5), None)
+    assert {piece: sequence for piece, _, _, sequence, _ in placed} == {2: 0, 0: 0, 3: 1, 1: 1}
 
 
 def test_instruction_data_keeps_all_three_limits(spark):
-    chance = random.Random(3)
+    up_to = random.Random(3).randrange
     # Made-up prompts and answers.
-    rows = [(n, prose(chance.randrange(18), n), prose(chance.randrange(12), -n)) for n in range(400)]
+    rows = [(n, prose(up_to(18), n), prose(up_to(12), -n)) for n in range(400)]
     rows += [(400, None, None), (401, prose(100, 1), prose(100, 2))]
     examples = spark.createDataFrame(rows, "doc_id long, prompt string, text string")
     options = {"limits": Limits(128, 4, 48), "prompt_column": "prompt", "pool_bytes": 200_000}
@@ -77,7 +77,8 @@ def test_instruction_data_keeps_all_three_limits(spark):
     assert sum(losses) == sum(len(encode(text)) + 1 for *_, text in rows) > 0.9 * 48 * len(losses)
 
     layout = ("doc_id", "start", "sequence_id", "offset")
-    assert rows_of(pack_examples(examples.repartition(3), **options), *layout) == rows_of(pieces, *layout)
+    repartitioned = pack_examples(examples.repartition(3), **options)
+    assert rows_of(repartitioned, *layout) == rows_of(pieces, *layout)
 
 
 def test_empty_table(spark):
@@ -89,6 +90,6 @@ def test_report_on_the_sample_tables(spark, data_root):
     docs = jobs.read_corpus_table(spark, folder, "documents").collect()
     ids = {row.doc_id: np.array([*encode(row.text), 0], "<u4") for row in docs}
     pieces = jobs.packed_sequences(spark, folder).collect()
-    assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces)
+    assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start :][: p.length]) for p in pieces)
     total = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == total > 0.98 * 1024 * len(sequences_of(pieces))

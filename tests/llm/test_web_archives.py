@@ -14,6 +14,7 @@ from tests.llm.corpus import rows_of
 HTTP = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 # It imitates both formats, so only a reader that trusts declared lengths gets past it.
 PAGE = b"\r\n\r\nWARC/1.1\r\n\nhttp://x.example/ 1.2.3.4 20000101000000 a/b 1\n" + bytes(range(256))
+DIGEST = hashlib.sha256(PAGE).hexdigest()
 
 
 def record(header: str, block: bytes) -> bytes:
@@ -28,8 +29,8 @@ OLD = [
 ]
 NEW = [
     record("filedesc://new.arc 0.0.0.0 20050101000000 text/plain 200 - - 0 new.arc", b"2 0 Test\n"),
-    record("http://b.example/ 192.0.2.2 20050102030405 text/html 301 f00d /to 99 new.arc", HTTP + PAGE),
-    record("http://b.example/small 192.0.2.2 20050102030406 text/html 200 - - 9 new.arc", HTTP + b"tiny"),
+    record("http://b.example/ - 20050102030405 text/html 301 f00d /to 99 new.arc", HTTP + PAGE),
+    record("http://b.example/small - 20050102030406 text/html 200 - - 9 new.arc", HTTP + b"tiny"),
 ]
 
 
@@ -47,7 +48,8 @@ def both_versions(spark, tmp_path):
 
 def test_header_lines_are_read_by_version(spark, tmp_path):
     pages = both_versions(spark, tmp_path).where(F.col("payload") == PAGE)
-    assert rows_of(pages, "version", "offset", "url", "content_type", "status", "location") == Counter(
+    fields = "version", "offset", "url", "content_type", "status", "location"
+    assert rows_of(pages, *fields) == Counter(
         [
             (1, len(OLD[0]), "http://a.example/b c", "text/html; charset=x", None, None),
             (1, len(OLD[0] + OLD[1]), "ftp://a.example/f", "no-type", None, None),
@@ -71,7 +73,7 @@ def test_ids_dates_types_and_digests_are_synthesised(spark, tmp_path):
     first, revisit = rows["http://a.example/b%20c"], rows["http://b.example/"]
     name = uuid.uuid5(uuid.NAMESPACE_URL, f"file:{tmp_path}/arc/old#{len(OLD[0])}")
     assert first.record_id == revisit.refers_to == f"<{name.urn}>"
-    assert first.payload_digest == revisit.payload_digest == f"sha256:{hashlib.sha256(PAGE).hexdigest()}"
+    assert first.payload_digest == revisit.payload_digest == f"sha256:{DIGEST}"
     assert (revisit.http_headers, revisit.payload) == (HTTP, b"")
 
 
@@ -86,14 +88,15 @@ def test_written_files_are_valid_and_read_back_exactly(spark, tmp_path):
         head, rest = rest.split(b"\r\n\r\n", 1)
         version, *lines = head.decode().split("\r\n")
         headers = dict(line.split(": ", 1) for line in lines)
-        block, rest = rest[: int(headers["Content-Length"])], rest[int(headers["Content-Length"]) + 4 :]
-        assert version == "WARC/1.1"
+        size = int(headers["Content-Length"])
+        block, gap, rest = rest[:size], rest[size : size + 4], rest[size + 4 :]
+        assert (version, gap) == ("WARC/1.1", b"\r\n\r\n")
         assert headers["WARC-Block-Digest"] == f"sha256:{hashlib.sha256(block).hexdigest()}"
     assert rest == b""
 
     revisits = index_captures(stored, F.col("url")).where("refers_to IS NOT NULL")
-    digest = hashlib.sha256(PAGE).hexdigest()
-    assert revisits.collect() == [("http://b.example/", "revisit", len(PAGE), digest, "http://a.example/b%20c")]
+    original = "http://a.example/b%20c"
+    assert revisits.collect() == [("http://b.example/", "revisit", len(PAGE), DIGEST, original)]
 
 
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
@@ -101,7 +104,8 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     damaged = b"".join([b"stray\nbytes\n", OLD[3], understated, OLD[3], OLD[1][:-50]])
     cut = gzip.compress(OLD[3]) + gzip.compress(OLD[1])[:-30]
     legacy = read_arc(spark, legacy_folder(tmp_path, damaged=damaged, cut=cut))
-    problems = ["no header line", "does not end as declared", "shorter than declared", "broken compression"]
+    problems = ["no header line", "does not end as declared", "shorter than declared"]
+    problems += ["broken compression"]
     assert Counter(row.problem for row in legacy.collect()) == Counter([None] * 3 + problems)
     assert rows_of(convert_arc(legacy), "record_type") == {("response",): 3, ("metadata",): 4}
 
@@ -110,7 +114,8 @@ def test_many_tied_copies_a_huge_payload_and_an_empty_one(spark, tmp_path):
     line = "http://d.example/{} - 20000101000000 text/html"
     blocks = [HTTP + PAGE] * 500 + [HTTP + b"x" * (2**24 + 5), HTTP]
     content = b"".join(record(line.format(n), block) for n, block in enumerate(blocks))
-    write_warc(convert_arc(read_arc(spark, legacy_folder(tmp_path, a=content))), str(tmp_path / "warc"))
+    legacy = read_arc(spark, legacy_folder(tmp_path, a=content))
+    write_warc(convert_arc(legacy), str(tmp_path / "warc"))
     index = index_captures(read_warc(spark, str(tmp_path / "warc")), F.col("url"))
     assert rows_of(index, "record_type", "payload_bytes") == {
         ("revisit", len(PAGE)): 499,
