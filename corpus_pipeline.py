@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, writing each one's result as Parquet for the next to read."""
+    """Apply all stages to `documents`, writing each result as Parquet for the next to read."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with scratch_tables(spark) as save:
