@@ -25,7 +25,7 @@ def usual_ranges(readings: DataFrame) -> DataFrame:
         .where(F.col("count") >= MIN_TRAINING_READINGS)
         .select("sensor_id", F.col("median").alias("centre"))
     )
-    distances = values.join(centres, "sensor_id").withColumn(
+    distances = join_dimension(values, centres, "sensor_id", "inner").withColumn(
         "distance", F.abs(F.col("reading_value") - F.col("centre"))
     )
     spread = F.greatest(NORMAL_SCALE * F.col("median"), F.lit(MIN_SPREAD))

@@ -38,33 +38,38 @@ def steady_segments(readings: DataFrame, penalty: float) -> DataFrame:
 
 
 def _segment_numbers(series: pa.Array, penalty: float) -> pa.Array:
-    """Number each entry by its segment, with PELT (Killick, Fearnhead and Eckley, 2012).
+    """Number each entry by its segment, with functional pruning (Maidstone et al., 2017).
 
-    All series of a batch advance in step. A candidate is a place at which the last segment of some
-    series may start; it carries that segment's running mean and the total cost of ending it here.
+    A candidate is a place at which the last segment of a series may start, with that segment's
+    running mean and the total cost of ending it here. It lives only while it is the cheapest for
+    some range of levels, from `low` to `high`, which leaves a few per series however steady that
+    is. All series of a batch advance in step.
     """
     values = series.flatten().to_numpy()
     lengths = pc.list_value_length(series).to_numpy()
     offsets = np.concatenate([[0], np.cumsum(lengths)])
-    best_cost, best_start = np.zeros(len(series)), np.zeros(len(values), int)
-    owner, start, mean, cost = np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0)
+    opening_cost = np.zeros(len(series))
+    best_start = np.arange(len(values)) - np.repeat(offsets[:-1], lengths)
+    candidates = np.zeros((6, 0))
 
     for place in range(lengths.max(initial=0)):
-        running = np.flatnonzero(lengths > place)
-        owner, start = np.append(owner, running), np.append(start, np.full(len(running), place))
-        mean, cost = np.append(mean, np.zeros(len(running))), np.append(cost, best_cost[running])
+        candidates = _fill_gaps(candidates, np.flatnonzero(lengths > place), place, opening_cost)
+        _, low, high, start, mean, cost = candidates
+        owner, size = candidates[0].astype(int), place + 1 - start
         value = values[offsets[owner] + place]
         step = value - mean
-        mean += step / (place + 1 - start)
+        mean += step / size
         cost += step * (value - mean)
 
         lowest = np.full(len(series), np.inf)
         np.fmin.at(lowest, owner, cost)
         wins = cost == lowest[owner]
         best_start[offsets[owner[wins]] + place] = start[wins]
-        best_cost = lowest + penalty
-        may_still_win = (cost < best_cost[owner]) & (lengths[owner] > place + 1)
-        owner, start, mean, cost = (column[may_still_win] for column in (owner, start, mean, cost))
+        opening_cost = lowest + penalty
+        lead = opening_cost[owner] - cost
+        reach = np.sqrt(np.maximum(lead, 0) / size)
+        low[:], high[:] = np.maximum(low, mean - reach), np.minimum(high, mean + reach)
+        candidates = candidates[:, (lead > 0) & (low <= high) & (lengths[owner] > place + 1)]
 
     opens = np.zeros(len(values), int)
     first, end = offsets[:-1], offsets[1:]
@@ -72,3 +77,19 @@ def _segment_numbers(series: pa.Array, penalty: float) -> pa.Array:
         first, end = first[unsplit], first[unsplit] + best_start[end[unsplit] - 1]
         opens[end] = 1
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.cumsum(opens))
+
+
+def _fill_gaps(
+    candidates: np.ndarray, running: np.ndarray, place: int, opening_cost: np.ndarray
+) -> np.ndarray:
+    """Give the levels that no candidate holds to a segment that starts at `place`.
+
+    The rows are owner, low, high, start, mean and cost; columns are ordered by the first two.
+    """
+    ends = np.searchsorted(candidates[0], running, "right")
+    owner = np.insert(candidates[0], ends, running).astype(int)
+    high = np.insert(candidates[1], ends, np.inf)
+    low = np.insert(candidates[2], np.searchsorted(candidates[0], running), -np.inf)
+    before = np.insert(np.arange(candidates.shape[1]), ends, ends)
+    gaps = np.stack(np.broadcast_arrays(owner, low, high, place, 0.0, opening_cost[owner]))
+    return np.insert(candidates, before[low < high], gaps[:, low < high], axis=1)

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.keys import join_dimension
@@ -12,93 +12,83 @@ from emberline.workspace import materialize
 SIGMAS = 3
 # Keeps rounding error from discarding a value that lies exactly on the limit.
 SLACK = 1e-6
-MAX_VALUES_PER_ROW = 10_000
 
-_BASELINE = "kept bigint, discarded bigint, rounds int, mean_value double, std_value double"
+_OUTCOME = ("kept", "steps", "mean_value", "std_value", "low", "high", "is_final")
+_TYPES = ("bigint", "int", "double", "double", "double", "double", "boolean")
 
 
-def clipped_baselines(readings: DataFrame, max_values: int = MAX_VALUES_PER_ROW) -> DataFrame:
+def clipped_baselines(readings: DataFrame, bins: int = 1 << 16) -> DataFrame:
     """Per sensor, mean and deviation of the usable readings that survive clipping.
 
-    Readings are reduced to counts per value. A sensor with up to `max_values` different values is
-    packed into a row and clipped to the end in one go; any other takes one Spark job per pass.
+    What a sensor keeps is always a range of values. Spark sums that range up in at most `bins`
+    bins, and whole bins are discarded from there. Only if a limit falls among the values of one
+    bin does the sensor take another pass over its narrower range. No result depends on `bins`.
     """
-    values = materialize(
-        readings.groupBy("sensor_id", F.col("reading_value").alias("value")).agg(
-            F.count("*").alias("copies")
-        )
+    value = F.col("reading_value")
+    values = materialize(readings.select("sensor_id", value))
+    state = values.groupBy("sensor_id").agg(
+        F.count("*").alias("received"),
+        F.lit(0).alias("rounds"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
     )
-    wide = materialize(values.groupBy("sensor_id").count().where(F.col("count") > max_values))
-    if wide.isEmpty():
-        return _clip_in_rows(values)
-    marked, is_wide = join_dimension(values, wide, "sensor_id"), F.col("count").isNotNull()
-    return _clip_in_rows(marked.where(~is_wide)).unionByName(_clip_in_passes(marked.where(is_wide)))
+    finished = None
+    while finished is None or not state.isEmpty():
+        outcome = materialize(_clip_once(values, state, bins))
+        done, state = outcome.where("is_final"), outcome.where("NOT is_final").select(state.columns)
+        finished = done if finished is None else finished.union(done)
+    discarded = (F.col("received") - F.col("kept")).alias("discarded")
+    return finished.select("sensor_id", "kept", discarded, "rounds", "mean_value", "std_value")
 
 
-def _clip_in_rows(values: DataFrame) -> DataFrame:
-    packed = values.groupBy("sensor_id").agg(
-        F.sort_array(F.collect_list(F.struct("value", "copies"))).alias("histogram")
+def _clip_once(values: DataFrame, state: DataFrame, bins: int) -> DataFrame:
+    value, low, high = map(F.col, ("reading_value", "low", "high"))
+    # Halves can't overflow.
+    place = F.floor(F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * (bins - 1))
+    summary = F.struct(F.min(value), F.max(value), F.count("*"), F.avg(value), F.var_pop(value))
+    per_sensor = ["sensor_id", "received", "rounds"]
+    histograms = (
+        join_dimension(values, state, "sensor_id", "inner")
+        .where(value.between(low, high))
+        .groupBy(*per_sensor, place)
+        .agg(summary.alias("bin"))
+        .groupBy(*per_sensor)
+        .agg(F.sort_array(F.collect_list("bin")).alias("histogram"))
     )
-    clipped = F.arrow_udf(_clip, _BASELINE)("histogram")
-    return packed.select("sensor_id", clipped.alias("baseline")).select("sensor_id", "baseline.*")
+    clip = F.arrow_udf(_clip, ", ".join(map(" ".join, zip(_OUTCOME, _TYPES))))
+    clipped = histograms.withColumn("outcome", clip("histogram")).select(*per_sensor, "outcome.*")
+    return clipped.withColumn("rounds", F.col("rounds") + F.col("steps"))
 
 
 def _clip(histograms: pa.Array) -> pa.Array:
     sensors = len(histograms)
     owner = pc.list_parent_indices(histograms).to_numpy()
-    value, copies = (column.to_numpy() for column in histograms.flatten().flatten())
-    received, passes = np.bincount(owner, copies, sensors), np.zeros(sensors, np.int32)
+    bins = np.stack([column.to_numpy() for column in histograms.flatten().flatten()])
+    steps, is_final = np.zeros(sensors, np.int32), np.ones(sensors, bool)
     while True:
-        # Measured from a sensor's smallest value, equal values have a deviation of exactly zero.
-        smallest = value[np.searchsorted(owner, np.arange(sensors))]
-        kept = np.bincount(owner, copies, sensors)
-        mean = smallest + np.bincount(owner, copies * (value - smallest[owner]), sensors) / kept
-        distance = np.abs(value - mean[owner])
-        deviation = np.sqrt(np.bincount(owner, copies * distance**2, sensors) / kept)
-        is_outlier = distance > SIGMAS * deviation[owner] + SLACK
-        if not is_outlier.any():
-            columns = kept.astype(int), (received - kept).astype(int), passes, mean, deviation
-            names = "kept", "discarded", "rounds", "mean_value", "std_value"
-            return pa.StructArray.from_arrays(columns, names)
-        passes[np.unique(owner[is_outlier])] += 1
-        owner, value, copies = owner[~is_outlier], value[~is_outlier], copies[~is_outlier]
-
-
-def _clip_in_passes(values: DataFrame) -> DataFrame:
-    """What is kept is always a range of values, so a pass only has to narrow two bounds."""
-    value, copies, mean = F.col("value"), F.col("copies"), F.col("mean_value")
-    values = materialize(values.select("sensor_id", value, copies))
-
-    def weighted_mean(term: Column) -> Column:
-        return F.sum(copies * term) / F.sum(copies)
+        least, greatest, count, centre, variance = bins
+        centre, variance = np.clip(centre, least, greatest), np.where(least < greatest, variance, 0)
+        bounds = np.searchsorted(owner, np.arange(sensors + 1))
+        smallest, largest = least[bounds[:-1]], greatest[bounds[1:] - 1]
+        # Measured from the smallest value, equal values deviate by exactly zero. In units of a
+        # power of two near the range, no square overflows and nothing is rounded.
+        unit = np.ldexp(1.0, np.frexp(largest / 2 - smallest / 2)[1] - 1)
+        offset = (centre / 2 - smallest[owner] / 2) / unit[owner] * 2
+        kept = np.bincount(owner, count, sensors)
+        shift = np.bincount(owner, count * offset, sensors) / kept
+        squares = variance / unit[owner] / unit[owner] + (offset - shift[owner]) ** 2
+        mean = (smallest / 2 + shift / 2 * unit) * 2
+        with np.errstate(over="ignore"):
+            deviation = np.sqrt(np.bincount(owner, count * squares, sensors) / kept) * unit
+            low = np.fmax(smallest, mean - (SIGMAS * deviation + SLACK))
+            high = np.fmin(largest, mean + (SIGMAS * deviation + SLACK))
 
-    state = values.groupBy("sensor_id").agg(
-        F.sum(copies).alias("received"),
-        F.lit(0).alias("rounds"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    )
-    while True:
-        remaining = join_dimension(values, state, "sensor_id", "inner").where(
-            value.between(F.col("low"), F.col("high"))
-        )
-        centres = remaining.groupBy("sensor_id").agg(weighted_mean(value).alias("mean_value"))
-        deviation = F.when(F.min(value) < F.max(value), F.sqrt(weighted_mean((value - mean) ** 2)))
-        limit = SIGMAS * F.zeroifnull(deviation) + SLACK
-        discards = (F.min(value) < mean - limit) | (F.max(value) > mean + limit)
-        result = materialize(
-            join_dimension(remaining, centres, "sensor_id", "inner")
-            .groupBy("sensor_id", "received", mean)
-            .agg(
-                F.sum(copies).alias("kept"),
-                F.zeroifnull(deviation).alias("std_value"),
-                discards.alias("discards"),
-                (F.max("rounds") + discards.cast("int")).alias("rounds"),
-                F.greatest(F.min(value), mean - limit).alias("low"),
-                F.least(F.max(value), mean + limit).alias("high"),
-            )
-        )
-        if result.where("discards").isEmpty():
-            discarded = (F.col("received") - F.col("kept")).alias("discarded")
-            return result.select("sensor_id", "kept", discarded, "rounds", mean, "std_value")
-        state = result.select(state.columns)
+        is_touched = (least < low[owner]) | (greatest > high[owner])
+        is_outside = (greatest < low[owner]) | (least > high[owner])
+        steps[np.unique(owner[is_touched & is_final[owner]])] += 1
+        is_final[owner[is_touched & ~is_outside]] = False
+        goes = is_outside & is_final[owner]
+        if not goes.any():
+            columns = kept.astype(int), steps, mean, deviation, low, high, is_final
+            return pa.StructArray.from_arrays(columns, _OUTCOME)
+        owner, bins = owner[~goes], bins[:, ~goes]

@@ -3,8 +3,10 @@
 from statistics import fmean, median, median_low
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from emberline.models import change_points
 from emberline.models.clipping import clipped_baselines
 from emberline.models.profiles import with_clusters
 from emberline.plans.inputs import Recording
@@ -58,11 +60,19 @@ def test_clipped_sensor_baseline(spark, fleet):
     assert_same_rows(jobs.clipped_sensor_baseline(spark, fleet.path), expected_baselines(fleet))
 
 
-def test_sensors_with_too_many_values_for_one_row_are_clipped_alike(spark, fleet):
-    baselines = clipped_baselines(Recording(spark, fleet.path).usable_archive(), max_values=20)
+def test_clipping_does_not_depend_on_the_number_of_bins(spark, fleet):
+    baselines = clipped_baselines(Recording(spark, fleet.path).usable_archive(), bins=4)
     assert_same_rows(baselines, expected_baselines(fleet))
 
 
+def test_sensors_with_extreme_values_keep_their_baseline(spark):
+    rows = [("same", 1e308)] * 3 + [("wide", 1.7e308), ("wide", -1.7e308), ("spike", -1e308)]
+    rows += [("spike", 20.0 + number % 2) for number in range(40)]
+    baselines = clipped_baselines(as_frame(spark, rows, "sensor_id string, reading_value double"))
+    expected = [("same", 3, 0, 0, 1e308, 0.0), ("wide", 2, 0, 0, 0.0, 1.7e308)]
+    assert_same_rows(baselines, [*expected, ("spike", 40, 1, 1, 20.5, 0.5)])
+
+
 def test_sensor_drift_fit(spark, fleet):
     expected = []
     for sensor, readings in fleet.series.items():
@@ -246,3 +256,18 @@ def test_change_points_give_the_cheapest_split(spark, fleet):
             start = end
         assert start == len(means)
         assert cost == pytest.approx(cheapest[-1])
+
+
+def test_work_for_a_steady_series_grows_in_step_with_its_length(monkeypatch):
+    fill_gaps, work = change_points._fill_gaps, []
+
+    def counting(candidates, *rest):
+        work[-1] += candidates.shape[1]
+        return fill_gaps(candidates, *rest)
+
+    monkeypatch.setattr(change_points, "_fill_gaps", counting)
+    for hours in (1000, 2000):
+        work.append(0)
+        series = np.random.default_rng(0).normal(20, 1, (10, hours))
+        change_points._segment_numbers(pa.array(series.tolist()), 150)
+    assert work[1] < 2.5 * work[0]
