@@ -2,28 +2,40 @@
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from emberline.credentials import Credentials
 from emberline.plans.catalog import all_jobs
 from emberline.session import build_session
-from emberline.sinks.destinations import DEFAULT_DATABASE, Credentials, open_destination
+from emberline.sinks.destinations import DEFAULT_DATABASE, open_destination
 from emberline.sinks.line_batches import LineBatchSink
+from emberline.sinks.maintenance import compact_days
 from emberline.sinks.point_store import PointSink, PointStore, Quarantine
 from emberline.sources.pressure import PressureDatabase, PressureFiles, PressureSource
 from emberline.sources.registry import RegistryService, RegistryTable, SchemaRegistry
-from emberline.sources.topics import FolderTopic, KafkaTopic, Topic
-from emberline.streaming.ingest import Ingest, ReadingFeed
+from emberline.sources.topics import FolderTopic, KafkaTopic, Start, Topic
+from emberline.streaming.account import PartitionAccount
+from emberline.streaming.ingest import (
+    BATCH_BYTES_PER_CORE,
+    BATCH_MESSAGES_PER_CORE,
+    Ingest,
+    ReadingFeed,
+)
 from emberline.streaming.monitor import ProgressMonitor
 from emberline.workspace import write_parquet
 
 # Passwords come from the environment, which keeps them out of process lists and shell history.
 STORE_PASSWORD = "EMBERLINE_STORE_PASSWORD"
 PRESSURE_PASSWORD = "EMBERLINE_PRESSURE_PASSWORD"
+REGISTRY_PASSWORD = "EMBERLINE_REGISTRY_PASSWORD"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,25 +57,39 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run_job)
 
     ingest = commands.add_parser("ingest", help="land both topics in the time-series store")
-    topic = "kafka://host:port,.../topic, or a folder in which Parquet files appear"
-    ingest.add_argument("--readings", required=True, help=topic)
-    ingest.add_argument("--alerts", required=True, help=topic)
-    ingest.add_argument("--starting-offsets", default="latest", help="for Kafka's first start")
-    ingest.add_argument("--registry", required=True, help="http(s) URL or Parquet table of schemas")
-    ingest.add_argument("--pressure", required=True, help="JDBC URL or Parquet table of pressures")
-    ingest.add_argument("--pressure-user", default="", help=f"password: ${PRESSURE_PASSWORD}")
-    ingest.add_argument("--pressure-order", default="row_no", help="orders a sensor's rows")
+    _add_sources(ingest)
     target = ingest.add_mutually_exclusive_group(required=True)
     target.add_argument("--store", help="folder of a Parquet point store")
     target.add_argument("--send-to", help="http(s) URL or folder that takes line protocol")
     ingest.add_argument("--database", default=DEFAULT_DATABASE)
     ingest.add_argument("--store-user", help=f"password: ${STORE_PASSWORD}")
-    ingest.add_argument("--state", required=True, help="folder for checkpoint, quarantine and log")
+    ingest.add_argument("--state", required=True, help="folder for checkpoint, quarantine and logs")
+    ingest.add_argument("--redrive", action="store_true", help="first try the quarantine again")
     ingest.add_argument("--drain", action="store_true", help="stop when the topics are used up")
     ingest.set_defaults(command=_ingest)
+
+    compact = commands.add_parser("compact", help="compact a point store, even while it is written")
+    compact.add_argument("store")
+    compact.add_argument("--before", required=True, type=date.fromisoformat, help="first day left")
+    compact.set_defaults(command=_compact)
     return parser
 
 
+def _add_sources(parser: argparse.ArgumentParser) -> None:
+    topic = "kafka://host:port,.../topic, or a folder in which Parquet files appear"
+    start = 'for the first start: earliest, latest, or the last offsets taken, as in {"0": 41}'
+    parser.add_argument("--readings", required=True, help=topic)
+    parser.add_argument("--readings-from", default="latest", type=_start, help=start)
+    parser.add_argument("--alerts", required=True, help=topic)
+    parser.add_argument("--alerts-from", default="earliest", type=_start, help=start)
+    parser.add_argument("--kafka-settings", type=Path, help="file of key=value lines, for logins")
+    parser.add_argument("--registry", required=True, help="http(s) URL or Parquet table of schemas")
+    parser.add_argument("--registry-user", help=f"password: ${REGISTRY_PASSWORD}")
+    parser.add_argument("--pressure", required=True, help="JDBC URL or Parquet table of pressures")
+    parser.add_argument("--pressure-user", default="", help=f"password: ${PRESSURE_PASSWORD}")
+    parser.add_argument("--pressure-order", help="column that orders a sensor's rows, if any")
+
+
 def _list_jobs(options: argparse.Namespace) -> None:
     summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
     print("\n".join(f"{name:34}{summary}" for name, summary in sorted(summaries.items())))
@@ -80,12 +106,19 @@ def _run_job(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     spark = _session()
     feed = ReadingFeed(
-        _topic(options.readings, options),
-        _registry(spark, options.registry),
+        _topic(spark, options.readings, options.readings_from, options.kafka_settings),
+        _registry(spark, options),
         Quarantine(spark, f"{options.state}/quarantine"),
         _pressure(options),
     )
-    application = Ingest(_sink(spark, options), feed, _topic(options.alerts, options))
+    application = Ingest(
+        _sink(spark, options),
+        feed,
+        _topic(spark, options.alerts, options.alerts_from, options.kafka_settings),
+        PartitionAccount(spark, f"{options.state}/account"),
+    )
+    if options.redrive:
+        feed.redrive(application.store)
     monitor = ProgressMonitor(spark, f"{options.state}/progress", application.topics)
     job = replace(application.job(spark, f"{options.state}/checkpoint"), observer=monitor)
     if options.drain:
@@ -94,21 +127,42 @@ def _ingest(options: argparse.Namespace) -> None:
         job.run()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Prints the folders that the store no longer needs; removing them is left to the caller."""
+    store = PointStore(_session(), options.store)
+    compact_days(store, options.before)
+    print("\n".join(store.retired_folders()))
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _topic(address: str, options: argparse.Namespace) -> Topic:
+def _start(text: str) -> Start:
+    if text in ("earliest", "latest"):
+        return text
+    return {int(partition): offset for partition, offset in json.loads(text).items()}
+
+
+def _login(user: str | None, password_variable: str) -> Credentials | None:
+    return Credentials(user, os.environ.get(password_variable, "")) if user else None
+
+
+def _topic(spark: SparkSession, address: str, start: Start, settings: Path | None) -> Topic:
+    cores = spark.sparkContext.defaultParallelism
     if not address.startswith("kafka://"):
-        return FolderTopic(address)
+        return FolderTopic(address, max_bytes_per_batch=cores * BATCH_BYTES_PER_CORE, start=start)
     servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name, options.starting_offsets)
+    lines = settings.read_text(encoding="utf-8").splitlines() if settings else []
+    pairs = (line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
+    client = {key.strip(): value.strip() for key, value in pairs}
+    return KafkaTopic(servers, name, start, cores * BATCH_MESSAGES_PER_CORE, client_settings=client)
 
 
-def _registry(spark: SparkSession, address: str) -> SchemaRegistry:
-    if address.startswith(("http://", "https://")):
-        return RegistryService(address)
-    return RegistryTable(spark, address)
+def _registry(spark: SparkSession, options: argparse.Namespace) -> SchemaRegistry:
+    if options.registry.startswith(("http://", "https://")):
+        return RegistryService(options.registry, _login(options.registry_user, REGISTRY_PASSWORD))
+    return RegistryTable(spark, options.registry)
 
 
 def _pressure(options: argparse.Namespace) -> PressureSource:
@@ -123,6 +177,5 @@ def _pressure(options: argparse.Namespace) -> PressureSource:
 def _sink(spark: SparkSession, options: argparse.Namespace) -> PointSink:
     if options.store:
         return PointStore(spark, options.store)
-    user = options.store_user
-    credentials = Credentials(user, os.environ.get(STORE_PASSWORD, "")) if user else None
-    return LineBatchSink(open_destination(options.send_to, options.database, credentials))
+    login, refused = _login(options.store_user, STORE_PASSWORD), f"{options.state}/refused"
+    return LineBatchSink(open_destination(spark, options.send_to, options.database, login, refused))

@@ -1,5 +1,9 @@
 """Folder operations on any file system that the Spark session can reach."""
 
+import urllib.parse
+import uuid
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +18,12 @@ class Files:
     def scheme(self) -> str:
         return self._system.getUri().getScheme()
 
+    def qualified(self, path: str) -> str:
+        """`path` with its scheme and host, so that it means the same place in any process."""
+        is_mounted = self.scheme == "viewfs" and self.exists(path)
+        find = self._system.resolvePath if is_mounted else self._system.makeQualified
+        return find(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -24,7 +34,8 @@ class Files:
         """The sorted names of what lies directly inside `folder`."""
         if not self.exists(folder):
             return []
-        return sorted(each.getPath().getName() for each in self._system.listStatus(self._path(folder)))
+        entries = self._system.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The sorted values of the `column=value` folders directly inside `folder`."""
@@ -34,13 +45,23 @@ class Files:
     def size_in_bytes(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def read_text(self, path: str) -> str:
+        """The contents of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
-        """Create a small file; fails if it exists."""
-        stream = self._system.create(self._path(path), False)
+        """Make a small file appear in one step; fails if it exists."""
+        draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self.publish(draft, path)
 
     def publish(self, draft: str, path: str) -> None:
         """Make a finished file or folder appear at `path` in one step."""
@@ -52,3 +73,9 @@ class Files:
     def remove(self, path: str) -> None:
         """Delete a folder with all that is in it. Only for folders that the caller made itself."""
         self._system.delete(self._path(path), True)
+
+
+def open_in_task(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and the place in it for a `qualified` path; tasks have no session."""
+    uri = urllib.parse.quote(path.replace("s3a://", "s3://", 1), safe=":/@")
+    return FileSystem.from_uri(f"file:{uri}" if uri.startswith("/") else uri)

@@ -83,16 +83,11 @@ def integer_text(value: Column) -> Column:
     return F.concat(value.cast("string"), F.lit("i"))
 
 
-def float_text(value: Column) -> Column:
-    """The shortest decimal that reads back as `value`, with a fraction and without an exponent.
+def float_texts(values: Column) -> Column:
+    """For each element, the shortest decimal that reads back as it, with a fraction, no exponent.
 
     A cast will not do: before Java 19 it prints needless digits, such as 1.9999999999999998E23.
     """
-    return F.arrow_udf(plain_decimals, "string")(value)
-
-
-def float_texts(values: Column) -> Column:
-    """`float_text` for each element of an array."""
 
     def per_element(lists: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(lists.offsets, plain_decimals(lists.values))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SALTS = 256
+# Without statistics Spark takes a table to be about as large as a long can count.
+_UNKNOWN_BYTES = 1 << 55
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -50,15 +52,21 @@ def join_dimension(
 
     The table is broadcast only if it is within the session's broadcast threshold. Otherwise each
     key's rows are spread over several salts and the table is repeated for each, as often as keeps
-    it smaller than the facts. Adaptive execution then splits whatever is still too large.
+    it smaller than the facts or, if a size is unknown, once for each core. Null keys match nothing
+    and are spread freely. Adaptive execution then splits whatever is still too large.
     """
     dimension_bytes = _estimated_bytes(dimension)
     if dimension_bytes <= _broadcast_threshold(facts):
         return facts.join(F.broadcast(dimension), key, how)
-    ratio = 0 if facts.isStreaming else _estimated_bytes(facts) // max(dimension_bytes, 1)
-    salts = min(MAX_SALTS, max(2, ratio // 2))
+    fact_bytes = _UNKNOWN_BYTES if facts.isStreaming else _estimated_bytes(facts)
+    if max(fact_bytes, dimension_bytes) >= _UNKNOWN_BYTES:
+        wanted = facts.sparkSession.sparkContext.defaultParallelism
+    else:
+        wanted = fact_bytes // max(dimension_bytes, 1) // 2
+    salts = min(MAX_SALTS, max(2, wanted))
     # Unlike a random salt, this one is the same when a task runs again, yet it spreads copies too.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
+    scatter = F.hash(F.spark_partition_id(), *facts.columns)
+    salt = F.when(F.col(key).isNull(), scatter).otherwise(F.pmod(scatter, F.lit(salts)))
     salted = facts.withColumn("_salt", salt)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -1,6 +1,6 @@
 """From registry-framed Avro messages to readings and back. Works on tables and streams alike."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from emberline.formats.avro_decoder import body_decoder
 from emberline.formats.avro_encoder import reading_body
-from emberline.formats.avro_schema import ACCEPTED_TYPES, HEADER_BYTES, MAGIC_BYTE, Layout
+from emberline.formats.avro_schema import ACCEPTED_TYPES, HEADER_BYTES, MAGIC_BYTE
 from emberline.functions.time import to_millis
 from emberline.functions.values import lenient_text
 from emberline.schemas import ARRIVAL, POSITION, READING_FIELDS
-
-Layouts = Mapping[int, Layout | None]
+from emberline.sources.registry import SchemaRegistry
 
 # The years 1 to 9999: the times that a reading may carry.
 EARLIEST_MS = to_millis(datetime.min.replace(tzinfo=UTC))
@@ -21,7 +20,7 @@ LATEST_MS = to_millis(datetime.max.replace(tzinfo=UTC))
 
 
 def inspect_messages(
-    messages: DataFrame, layouts: Layouts, fields: Sequence[str] = READING_FIELDS
+    messages: DataFrame, registry: SchemaRegistry, fields: Sequence[str] = READING_FIELDS
 ) -> DataFrame:
     """Add `schema_id`, the reading `fields`, and the `reason` if a message is undecodable.
 
@@ -29,8 +28,7 @@ def inspect_messages(
     others are checked but not copied.
     """
     payload, schema_id, body = F.col("payload"), F.col("schema_id"), F.col("_body")
-    readable = {number: layout for number, layout in layouts.items() if layout}
-    decode = body_decoder(readable, list(dict.fromkeys(["reading_timestamp", *fields])))
+    decode = body_decoder(registry.layouts, list(dict.fromkeys(["reading_timestamp", *fields])))
 
     frame_fault = (
         F.when(payload.isNull(), "null_payload")
@@ -39,13 +37,12 @@ def inspect_messages(
     )
     unsigned_id = F.conv(F.hex(F.substring(payload, 2, 4)), 16, 10).cast("bigint")
     signed_id = F.shiftright(F.shiftleft(unsigned_id, 32), 32)
-    is_readable = _is_among(schema_id, readable)
     is_sound = body["intact"] & body["reading_timestamp"].between(EARLIEST_MS, LATEST_MS)
     reason = (
         F.when(is_sound, None)
         .when(schema_id.isNull(), frame_fault)
-        .when(is_readable, "bad_body")
-        .when(_is_among(schema_id, layouts), "incompatible_schema")
+        .when(body["readable"], "bad_body")
+        .when(body["registered"], "incompatible_schema")
         .otherwise("unknown_schema")
     )
 
@@ -56,16 +53,12 @@ def inspect_messages(
 
     return (
         messages.withColumn("schema_id", F.when(frame_fault.isNull(), signed_id))
-        .withColumn("_body", decode(F.when(is_readable, schema_id), payload))
+        .withColumn("_body", decode(schema_id, payload))
         .withColumns({**{name: typed(name) for name in fields}, "reason": reason})
         .drop("_body")
     )
 
 
-def _is_among(schema_id: Column, ids: Iterable[int]) -> Column:
-    return schema_id.isin(sorted(ids))
-
-
 def accepted(inspected: DataFrame) -> DataFrame:
     """The readings among inspected messages."""
     return inspected.where(F.col("reason").isNull()).drop("reason")
@@ -79,12 +72,12 @@ def rejected(inspected: DataFrame) -> DataFrame:
 
 def decode_messages(
     messages: DataFrame,
-    layouts: Layouts,
+    registry: SchemaRegistry,
     fields: Sequence[str] = READING_FIELDS,
     strict: bool = False,
 ) -> DataFrame:
     """The readings in `messages`. An undecodable one is left out, or fails the job if `strict`."""
-    inspected = inspect_messages(messages, layouts, fields)
+    inspected = inspect_messages(messages, registry, fields)
     if strict:
         position = F.concat_ws(":", *(name for name in POSITION if name in messages.columns))
         complaint = F.format_string("undecodable message %s: %s", position, "reason")

@@ -57,16 +57,16 @@ def _points(
     )
 
 
-def point_line() -> Column:
-    """A sensor point in line protocol. A point without a sensor has no tag."""
+def line_around_float() -> tuple[Column, Column]:
+    """A sensor point in line protocol, before and after the place of its float value if it has one.
+
+    A point without a sensor has no tag.
+    """
     tag = F.concat(F.lit(f"{SENSOR_TAG}="), line_protocol.escape_name(F.col("sensor")))
-    value = F.coalesce(
-        line_protocol.float_text(F.col("float_value")),
-        line_protocol.integer_text(F.col("int_value")),
-    )
-    return F.concat_ws(
-        " ",
-        F.concat_ws(",", line_protocol.escape_measurement(F.col("measurement")), tag),
-        F.concat_ws("=", line_protocol.escape_name(F.col("field_key")), value),
-        F.unix_millis("point_time").cast("string"),
+    series = F.concat_ws(",", line_protocol.escape_measurement(F.col("measurement")), tag)
+    field = line_protocol.escape_name(F.col("field_key"))
+    integer, time = line_protocol.integer_text(F.col("int_value")), F.unix_millis("point_time")
+    return (
+        F.concat(series, F.lit(" "), field, F.lit("=")),
+        F.concat_ws("", integer, F.lit(" "), time.cast("string")),
     )

@@ -15,13 +15,17 @@ MIN_CORRELATION_PAIRS = 3
 
 
 def deciding_rows(table: DataFrame) -> DataFrame:
-    """Each sensor's last row of the pressure table, and how many `source_rows` it has."""
+    """Each sensor's last row of the pressure table, and how many `source_rows` it has.
+
+    Where rows have no numbers, that with the greatest pressure counts as the last.
+    """
+    last = F.when(F.max("row_no").isNull(), F.max("pressure"))
     return (
         table.where(F.col("sensor_id").isNotNull())
         .groupBy("sensor_id")
         .agg(
             F.max("row_no").alias("row_no"),
-            F.max_by("pressure", "row_no").alias("pressure"),
+            last.otherwise(F.max_by("pressure", "row_no")).alias("pressure"),
             F.count("*").alias("source_rows"),
         )
     )

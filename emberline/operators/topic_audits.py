@@ -15,6 +15,8 @@ from emberline.schemas import POSITION
 _OFFSET_BLOCK_BITS = 16
 # Ids are handled in nested blocks of these many bits; no block has more than 2**22 parts.
 _ID_BLOCK_BITS = (20, 42, 64)
+# The readings of 2**10 consecutive ids are neighbours.
+_NEIGHBOUR_BITS = 10
 
 
 def _offset_block() -> Column:
@@ -70,16 +72,18 @@ def lateness_losses(
     )
 
 
-def wrong_clocks(readings: DataFrame, max_lead_ms: int, max_lag_ms: int) -> DataFrame:
-    """The sensors with decoded messages timed too far ahead of, or behind, their arrival.
+def wrong_clocks(
+    readings: DataFrame, expected: str, max_lead_ms: int, max_lag_ms: int
+) -> DataFrame:
+    """The sensors with readings timed too far ahead of, or behind, the time in `expected`.
 
     One reading from the future moves a watermark so far that all others count as late.
     """
-    lead = millis_between("broker_time", "reading_timestamp")
+    lead = millis_between(expected, "reading_timestamp")
     return (
         readings.groupBy("sensor_id")
         .agg(
-            F.count("*").alias("messages"),
+            F.count("*").alias("readings"),
             F.count_if(lead > max_lead_ms).alias("ahead"),
             F.count_if(lead < -max_lag_ms).alias("behind"),
             F.min(lead).alias("least_lead_ms"),
@@ -89,6 +93,17 @@ def wrong_clocks(readings: DataFrame, max_lead_ms: int, max_lag_ms: int) -> Data
     )
 
 
+def with_neighbours_time(readings: DataFrame) -> DataFrame:
+    """The distinct readings with `neighbours_time`: the median time within their block of ids.
+
+    Ids are given out as readings come in, so this stands in for the arrival that an archive lacks.
+    """
+    neighbours = Window.partitionBy(F.shiftright("reading_id", _NEIGHBOUR_BITS))
+    median = F.floor(F.percentile(F.unix_millis("reading_timestamp"), 0.5).over(neighbours))
+    distinct = readings.select("reading_id", "sensor_id", "reading_timestamp").distinct()
+    return distinct.withColumn("neighbours_time", F.timestamp_millis(median))
+
+
 def schema_usage(inspected: DataFrame, registry: DataFrame) -> DataFrame:
     """Messages and sensors per schema id, unregistered and unused ids included."""
     is_decodable = F.col("reason").isNull()

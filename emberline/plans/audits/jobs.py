@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.time import DAY, SECOND
 from emberline.operators import quality, topic_audits
+from emberline.operators.messages import decode_messages
 from emberline.operators.point_writes import stored_temperatures
 from emberline.plans.inputs import Recording
 from emberline.schemas import POSITION
@@ -38,10 +39,19 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def wrong_clock_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sensors whose readings come from the future or from over two days ago.
 
-    A lead is how far a reading's time is ahead of its arrival, so it is normally negative.
+    There is a row per `origin` and sensor. In the topic, relays included, a lead is how far a
+    reading's time is ahead of its arrival, and five seconds are allowed. In the archive it is
+    measured from the readings with neighbouring ids, and two days are allowed either way.
     """
-    readings = Recording(spark, data_dir).topic_readings(["sensor_id", "reading_timestamp"])
-    return topic_audits.wrong_clocks(readings, ALLOWED_DISORDER_MS, max_lag_ms=2 * DAY)
+    data = Recording(spark, data_dir)
+    messages = data.table("reading_messages").union(data.table("relay_messages"))
+    streamed = decode_messages(messages, data.registry, ["sensor_id", "reading_timestamp"])
+    archived = topic_audits.with_neighbours_time(data.archive())
+    in_topic = topic_audits.wrong_clocks(streamed, "broker_time", ALLOWED_DISORDER_MS, 2 * DAY)
+    in_archive = topic_audits.wrong_clocks(archived, "neighbours_time", 2 * DAY, 2 * DAY)
+    return in_topic.select(F.lit("topic").alias("origin"), "*").union(
+        in_archive.select(F.lit("archive"), "*")
+    )
 
 
 def schema_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:

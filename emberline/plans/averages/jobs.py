@@ -8,9 +8,11 @@ from emberline.operators import averages
 from emberline.operators.messages import decode_messages, encode_messages
 from emberline.plans.inputs import Playback, Recording
 from emberline.schemas import READING_FIELDS
+from emberline.sinks.tables import Table
 from emberline.sources.registry import RegistryTable
 from emberline.sources.topics import FolderTopic
 from emberline.streaming import windows
+from emberline.streaming.event_time import ALLOWED_DISORDER_MS
 from emberline.streaming.job import StreamJob
 from emberline.streaming.replay import in_spans
 
@@ -63,6 +65,26 @@ def stream_tumbling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return playback.play_into_table(means)
 
 
+def stream_average_with_clock_guard(
+    spark: SparkSession,
+    data_dir: str,
+    size_ms: int = MINUTE,
+    max_lead_ms: int = ALLOWED_DISORDER_MS,
+) -> DataFrame:
+    """Stream one-minute means, setting aside readings that are timed ahead of their own arrival.
+
+    One such reading would move the watermark so far that every window closed. They go to the table
+    `ahead` with their lead instead. The relays' partitions, which have such clocks, are read too.
+    """
+    playback = Playback(spark, data_dir, "stream_average_with_clock_guard", in_spans(6 * HOUR))
+    messages = playback.table("reading_messages").union(playback.table("relay_messages"))
+    topic = playback.replay.topic("readings", messages, "broker_time")
+    credible, ahead = windows.guard_clocks(playback.decoded(topic, READING_FIELDS), max_lead_ms)
+    playback.set_aside(ahead, Table(spark, playback.path("ahead"), ahead.schema))
+    means = windows.window_averages(credible, size_ms, ticks=playback.ticks())
+    return playback.play_into_table(means)
+
+
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each sensor's ten-minute mean, refreshed every five minutes.
 
@@ -109,7 +131,7 @@ def average_republish(
     readings = playback.punctual_reading_stream(_AVERAGED_FIELDS)
     means = windows.window_averages(readings, MINUTE, ticks=playback.ticks())
     messages = encode_messages(averages.averages_as_readings(means), registry.register(topic))
-    playback.play(StreamJob(spark, output.writer(messages), playback.checkpoint))
+    playback.play(StreamJob.per_batch(messages, output.publish, playback.checkpoint))
 
-    consumed = decode_messages(output.contents(spark), registry.layouts(), strict=True)
+    consumed = decode_messages(output.contents(spark), registry, strict=True)
     return consumed.select(*READING_FIELDS, lower_hex("payload").alias("payload_hex"))

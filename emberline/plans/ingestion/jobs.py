@@ -7,39 +7,126 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.time import HOUR
+from emberline.credentials import Credentials
+from emberline.functions.time import HOUR, instant
 from emberline.operators.keys import earliest_per_key
-from emberline.plans.inputs import Playback
+from emberline.plans.inputs import Playback, Recording
 from emberline.schemas import MESSAGE_POSITION, READING
-from emberline.sinks.destinations import DEFAULT_DATABASE, FolderDestination
+from emberline.sinks.destinations import (
+    DEFAULT_DATABASE,
+    FolderDestination,
+    WithCopy,
+    open_destination,
+)
 from emberline.sinks.line_batches import LineBatchSink, read_line_batches
-from emberline.sinks.point_store import PointSink, PointStore, Quarantine
+from emberline.sinks.point_store import PointSink, PointStore
 from emberline.sinks.tables import Table
-from emberline.sources.topics import FolderTopic
+from emberline.sources.pressure import PressureSource
+from emberline.sources.registry import RegistryTable, SchemaRegistry
+from emberline.sources.topics import FolderTopic, Start, Topic, last_offsets
+from emberline.streaming.account import PartitionAccount
 from emberline.streaming.archive import Archive
 from emberline.streaming.followers import follow_readings, skip_backlog
-from emberline.streaming.ingest import Ingest, ReadingFeed
+from emberline.streaming.ingest import BATCH_BYTES_PER_CORE, Ingest, ReadingFeed
+from emberline.streaming.job import StreamJob
 from emberline.streaming.monitor import ProgressMonitor
-from emberline.streaming.replay import cut_at, in_spans
+from emberline.streaming.replay import cut_at, in_spans, starting_at
 
 PLANNED_STOP = datetime(2025, 3, 9, tzinfo=UTC)
 FIRST_START = datetime(2025, 3, 8, 12, tzinfo=UTC)
 RESTART = datetime(2025, 3, 9, 6, tzinfo=UTC)
+EARLIER_CONSUMER_STOP = datetime(2025, 3, 7, tzinfo=UTC)
 
 
-def telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    readings: Topic | None = None,
+    alerts: Topic | None = None,
+    registry: SchemaRegistry | None = None,
+    pressure: PressureSource | None = None,
+    store_path: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
     """Stream both topics into one store of temperature, pressure and smoke points.
 
-    This is `Ingest`, the application, on recorded topics; `emberline ingest` runs it on any
-    sources, store and credentials. The result has one row per measurement, sensor and time, from
-    the last message to arrive. Undecodable messages go to a quarantine table.
+    Each source may be given, with its address and credentials, in place of the recorded one. A
+    batch and a checkpoint come every five seconds until the topics are idle. The result has one row
+    per measurement, sensor and time, from the last message to arrive. Undecodable messages go to a
+    quarantine table.
     """
     playback = Playback(spark, data_dir, "telemetry_ingest")
-    store = PointStore(spark, playback.path("store"))
-    playback.play(_application(playback, store).job(spark, playback.checkpoint))
+    store = PointStore(spark, store_path or playback.path("store"))
+    feed = ReadingFeed(
+        readings or _paced(playback, "reading_messages"),
+        registry or playback.registry,
+        playback.quarantine,
+        pressure or playback.pressure,
+    )
+    application = Ingest(store, feed, alerts or _paced(playback, "smoke_messages"))
+    job = application.job(spark, checkpoint or playback.checkpoint)
+    playback.play(job, StreamJob.run_until_idle)
     return store.points()
 
 
+def consumer_takeover(
+    spark: SparkSession,
+    data_dir: str,
+    readings_start: Start = "latest",
+    alerts_start: Start | None = None,
+    takeover: datetime = FIRST_START,
+) -> DataFrame:
+    """Take over both running topics, each at its own position, and account for every partition.
+
+    By default the readings' backlog is skipped, while the alerts go on from where the earlier
+    consumer stopped. After a stop the checkpoint decides. The result has each partition's counts,
+    offsets and watermark, and how far that lags behind the arrivals.
+    """
+    playback = Playback(spark, data_dir, "consumer_takeover", cut_at(takeover, PLANNED_STOP))
+    if alerts_start is None:
+        is_consumed = F.col("broker_time") < instant(EARLIER_CONSUMER_STOP)
+        alerts_start = last_offsets(playback.table("smoke_messages").where(is_consumed))
+    readings = replace(_paced(playback, "reading_messages"), start=readings_start)
+    application = Ingest(
+        PointStore(spark, playback.path("store")),
+        ReadingFeed(readings, playback.registry, playback.quarantine, playback.pressure),
+        replace(_paced(playback, "smoke_messages"), start=alerts_start),
+        PartitionAccount(spark, playback.path("account")),
+    )
+    playback.replay.deliver(before=takeover)
+    playback.play(application.job(spark, playback.checkpoint))
+    return application.account.report()
+
+
+def redrive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the points of quarantined messages once their writer schema has been registered.
+
+    The registry is played beside the topic, each schema appearing when it did, and the quarantine
+    is tried again after each. A recovered point is `redriven`, and overwrites no newer one.
+    """
+    data = Recording(spark, data_dir)
+    end = data.table("reading_messages").select(F.max("broker_time")).scalar()
+    registrations = data.table("schema_registrations")
+    schemas = data.table("writer_schemas").join(registrations, "schema_id", "left")
+    schemas = schemas.where(~(F.col("registered_at") > end).eqNullSafe(True))
+    moments = schemas.agg(F.collect_set(F.unix_millis("registered_at"))).first()[0]
+
+    playback = Playback(spark, data_dir, "redrive_quarantine", starting_at(moments))
+    appearing = playback.replay.topic("registry", schemas, "registered_at")
+    registry = RegistryTable(spark, appearing.path)
+    feed = replace(_reading_feed(playback), registry=registry, pressure=playback.pressure)
+    store = PointStore(spark, playback.path("store"))
+
+    def drain_and_redrive(job: StreamJob) -> None:
+        job.drain()
+        feed.redrive(store)
+
+    playback.play(Ingest(store, feed).job(spark, playback.checkpoint), drain_and_redrive)
+    redriven = F.col("redriven").eqNullSafe(True).alias("redriven")
+    return store.read().select("measurement", "sensor", "point_time", "float_value", redriven)
+
+
 def temperature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings into the store as temperature points at the time they were measured.
 
@@ -72,7 +159,7 @@ def smoke_alert_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     playback = Playback(spark, data_dir, "smoke_alert_ingest", halving="smoke_messages")
     store = PointStore(spark, playback.path("store"))
-    ingest = Ingest(store, alerts=playback.topic("smoke_messages"))
+    ingest = Ingest(store, alerts=_paced(playback, "smoke_messages"))
     playback.play(ingest.job(spark, playback.checkpoint))
     return _single_field(store, "int_value", "alert_count")
 
@@ -125,7 +212,7 @@ def ingest_progress_monitor(spark: SparkSession, data_dir: str, batches: int = 3
 
     def paced(topic: FolderTopic) -> FolderTopic:
         files = len(topic.contents(spark).inputFiles())
-        return replace(topic, max_files_per_batch=math.ceil(files / batches))
+        return FolderTopic(topic.path, max_files_per_batch=math.ceil(files / batches))
 
     feed = replace(feed, topic=paced(feed.topic), pressure=playback.pressure)
     application = Ingest(PointStore(spark, playback.path("store")), feed, paced(alerts))
@@ -136,20 +223,28 @@ def ingest_progress_monitor(spark: SparkSession, data_dir: str, batches: int = 3
 
 
 def deliver_point_batches(
-    spark: SparkSession, data_dir: str, folder: str | None = None, database: str = DEFAULT_DATABASE
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    database: str = DEFAULT_DATABASE,
+    credentials: Credentials | None = None,
 ) -> DataFrame:
     """Send streamed temperature and smoke points as gzip batches of line protocol.
 
-    They go to a folder, from which they can be read back. The same sink posts them to a server if
-    it is given an `HttpDestination` with URL, database and credentials instead.
+    `url` is a server or a folder, by default a new one. The result is read back from the batches;
+    of those for a server a copy is kept for that.
     """
     playback = Playback(spark, data_dir, "deliver_point_batches")
-    destination = FolderDestination(folder or playback.path("batches"), database)
-    alerts = playback.topic("smoke_messages")
+    own_folder, refused = playback.path("batches"), playback.path("refused")
+    kept = destination = open_destination(spark, url or own_folder, database, credentials, refused)
+    if not isinstance(destination, FolderDestination):
+        kept = open_destination(spark, own_folder, database)
+        destination = WithCopy(destination, kept)
+    alerts = _paced(playback, "smoke_messages")
     ingest = Ingest(LineBatchSink(destination), _reading_feed(playback), alerts)
     playback.play(ingest.job(spark, playback.checkpoint))
     # After a lost task a line may have been delivered twice, which a store would not show either.
-    lines = read_line_batches(spark, destination.folder)
+    lines = read_line_batches(spark, kept.folder)
     return earliest_per_key(lines, ["topic_offset", "topic_partition", "measurement"], ["batch_id"])
 
 
@@ -178,6 +273,7 @@ def readings_from_latest(
 def archive_topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add streamed readings to the archive, each id once despite resends, replays and restarts.
 
+    Of an id's messages the first to arrive counts, even if a lagging partition delivers it last.
     The result is the whole archive; `origin` tells the rows it began with from those of the topic.
     """
     playback = Playback(spark, data_dir, "archive_topic_readings")
@@ -189,13 +285,17 @@ def archive_topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reading_feed(playback: Playback) -> ReadingFeed:
-    quarantine = Quarantine(playback.spark, playback.path("quarantine"))
-    return ReadingFeed(playback.topic("reading_messages"), playback.registry, quarantine)
+    return ReadingFeed(_paced(playback, "reading_messages"), playback.registry, playback.quarantine)
+
+
+def _paced(playback: Playback, table: str) -> FolderTopic:
+    cores = playback.spark.sparkContext.defaultParallelism
+    return replace(playback.topic(table), max_bytes_per_batch=cores * BATCH_BYTES_PER_CORE)
 
 
 def _application(playback: Playback, store: PointSink) -> Ingest:
     feed = replace(_reading_feed(playback), pressure=playback.pressure)
-    return Ingest(store, feed, playback.topic("smoke_messages"))
+    return Ingest(store, feed, _paced(playback, "smoke_messages"))
 
 
 def _single_field(store: PointStore, column: str, name: str) -> DataFrame:

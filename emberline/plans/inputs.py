@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.files import Files
 from emberline.operators.alerts import parse_alerts
-from emberline.operators.messages import decode_messages, inspect_messages
+from emberline.operators.messages import decode_messages, inspect_messages, rejected
 from emberline.operators.readings import MEASURED, usable_readings
 from emberline.schemas import ARRIVAL, MESSAGE, READING_FIELDS
+from emberline.sinks.point_store import Quarantine
 from emberline.sinks.tables import Table
 from emberline.sources.pressure import PressureFiles
 from emberline.sources.recorded import read_table, table_path
@@ -50,11 +51,11 @@ class Recording:
 
     def inspected_messages(self, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
         """Every message of the readings topic, decoded or with the reason why it is not."""
-        return inspect_messages(self.table("reading_messages"), self.registry.layouts(), fields)
+        return inspect_messages(self.table("reading_messages"), self.registry, fields)
 
     def topic_readings(self, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
         """The decodable messages of the readings topic."""
-        return decode_messages(self.table("reading_messages"), self.registry.layouts(), fields)
+        return decode_messages(self.table("reading_messages"), self.registry, fields)
 
     def alerts(self) -> DataFrame:
         return parse_alerts(self.table("smoke_messages"))
@@ -64,6 +65,7 @@ class Playback(Recording):
     """A recording played to one run of a streaming job, which gets a new folder for its tables.
 
     Unless `deliveries` says otherwise there are two, each with about half of the table `halving`.
+    What a decoded stream leaves out goes to the table `quarantine` in that folder.
     """
 
     def __init__(
@@ -79,6 +81,8 @@ class Playback(Recording):
         self.checkpoint = self.path("checkpoint")
         deliveries = deliveries or in_halves(self.table(halving), _DELIVERY_TIMES[halving])
         self.replay = Replay(spark, self.path("replay"), deliveries)
+        self.quarantine = Quarantine(spark, self.path("quarantine"))
+        self._side_outputs: list[tuple[DataFrame, Table]] = []
 
     def path(self, name: str) -> str:
         """A place in this run's folder."""
@@ -90,14 +94,14 @@ class Playback(Recording):
 
     def reading_stream(self, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
         """The decoded readings topic, delivered as it arrived."""
-        return self._decoded(self.topic("reading_messages"), fields)
+        return self.decoded(self.topic("reading_messages"), fields)
 
     def punctual_reading_stream(self, fields: Sequence[str]) -> DataFrame:
         """The decoded readings topic, delivered by event time so that no reading is late."""
         time = "reading_timestamp"
         timed = self.inspected_messages([time]).select(*ARRIVAL, "payload", time)
         topic = self.replay.topic("reading_messages", timed, time)
-        return self._decoded(replace(topic, schema=MESSAGE), fields)
+        return self.decoded(replace(topic, schema=MESSAGE), fields)
 
     def alert_stream(self) -> DataFrame:
         return parse_alerts(self.topic("smoke_messages").stream(self.spark))
@@ -111,9 +115,15 @@ class Playback(Recording):
         """The stream that closes all windows when the recording ends."""
         return self.replay.ticks()
 
-    def play(self, job: StreamJob) -> None:
-        """Run `job` until the recording ends, stopping it after each delivery."""
-        self.replay.play(job)
+    def set_aside(self, rows: DataFrame, table: Table) -> None:
+        """Have the job that is played append another stream to `table` as it goes."""
+        self._side_outputs.append((rows, table))
+
+    def play(self, job: StreamJob, run: Callable[[StreamJob], None] = StreamJob.drain) -> None:
+        """Let `run` take `job` through each delivery, until the recording ends."""
+        for rows, table in self._side_outputs:
+            job = job.also(rows, table.append)
+        self.replay.play(lambda: run(job))
         self.discard_deliveries()
 
     def discard_deliveries(self) -> None:
@@ -122,6 +132,10 @@ class Playback(Recording):
 
     def play_into_table(self, rows: DataFrame) -> DataFrame:
         """Append a stream to a table until the recording ends, and read that table back."""
+        if self._side_outputs:
+            table = Table(self.spark, self.path("table"), rows.schema)
+            self.play(StreamJob.per_batch(rows, table.append, self.checkpoint))
+            return table.read()
         self.play(StreamJob.appending(rows, self.path("table"), self.checkpoint))
         return self.spark.read.schema(rows.schema).parquet(self.path("table"))
 
@@ -134,5 +148,8 @@ class Playback(Recording):
         self.play(follow_readings(topic, self.registry, table, self.checkpoint, fields, transform))
         return table.read()
 
-    def _decoded(self, topic: FolderTopic, fields: Sequence[str]) -> DataFrame:
-        return decode_messages(topic.stream(self.spark), self.registry.layouts(), fields)
+    def decoded(self, topic: FolderTopic, fields: Sequence[str]) -> DataFrame:
+        """The readings of `topic` as a stream."""
+        messages = topic.stream(self.spark)
+        self.set_aside(rejected(inspect_messages(messages, self.registry, [])), self.quarantine)
+        return decode_messages(messages, self.registry, fields)

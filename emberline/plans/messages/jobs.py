@@ -55,9 +55,7 @@ def decode_readings(spark: SparkSession, data_dir: str, strict: bool = False) ->
     null. With `strict`, an undecodable message fails the job instead of being left out.
     """
     data = Recording(spark, data_dir)
-    readings = decode_messages(
-        data.table("reading_messages"), data.registry.layouts(), strict=strict
-    )
+    readings = decode_messages(data.table("reading_messages"), data.registry, strict=strict)
     return readings.select(*POSITION, "schema_id", *READING_FIELDS)
 
 

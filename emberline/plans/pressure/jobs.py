@@ -12,7 +12,7 @@ from emberline.operators.pressure import (
 from emberline.plans.inputs import Playback, Recording
 from emberline.schemas import MESSAGE_POSITION
 from emberline.sinks.tables import Table, save_table
-from emberline.sources.pressure import PressureSource
+from emberline.sources.pressure import PressureSource, rows_for
 from emberline.streaming.followers import follow_changing_pressure
 from emberline.streaming.live_tables import PressureCopy
 from emberline.workspace import new_job_folder
@@ -54,7 +54,7 @@ def lookup_pressure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     playback = Playback(spark, data_dir, "lookup_pressure_stream")
 
     def look_up(readings: DataFrame) -> DataFrame:
-        return with_pressure(readings, playback.pressure.read(spark))
+        return with_pressure(readings, rows_for(playback.pressure, readings))
 
     return playback.play_readings_through(look_up, ["sensor_id"], LOOKED_UP)
 
@@ -73,7 +73,7 @@ def lookup_pressure_live(spark: SparkSession, data_dir: str) -> DataFrame:
         playback.pressure,
         playback.topic("pressure_changes"),
         table,
-        playback.checkpoint,
+        playback.path("state"),
     )
     playback.play(job)
     return table.read()
@@ -88,7 +88,7 @@ def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def enrich(readings: DataFrame) -> DataFrame:
         return with_sensor_details(
-            with_pressure(readings, playback.pressure.read(spark)),
+            with_pressure(readings, rows_for(playback.pressure, readings)),
             playback.table("sensor_info"),
             playback.table("site_zones"),
         )

@@ -1,6 +1,6 @@
 """Points from readings and alerts, and the upkeep of the store that holds them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,12 @@ from emberline.operators.pressure import with_pressure
 from emberline.operators.quality import expected_temperatures
 from emberline.operators.spooled_lines import parse_lines, parsed_fields, rejected_lines
 from emberline.plans.inputs import Playback, Recording
-from emberline.sinks.destinations import FolderDestination
+from emberline.sinks.destinations import open_destination
+from emberline.sinks.divided import DividedTable
 from emberline.sinks.line_batches import LineBatchSink, read_line_batches
-from emberline.sinks.maintenance import backfill_temperatures, expire_points
+from emberline.sinks.maintenance import backfill_temperatures, compact_days, expire_points
 from emberline.sinks.point_store import PointStore
-from emberline.sinks.tables import KeyedTable, Table, save_table
+from emberline.sinks.tables import save_table
 from emberline.streaming.archive import HourlyRollup
 from emberline.streaming.job import cached
 from emberline.workspace import materialize, new_job_folder
@@ -32,6 +33,7 @@ from emberline.workspace import materialize, new_job_folder
 BACKFILL_START = datetime(2025, 3, 4, tzinfo=UTC)
 BACKFILL_END = datetime(2025, 3, 7, tzinfo=UTC)
 RETENTION_CUTOFF = datetime(2025, 3, 5, 12, tzinfo=UTC)
+FIRST_UNSETTLED_DAY = date(2025, 3, 7)
 
 
 def temperature_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +56,12 @@ def pressure_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a store from the archive: send each temperature that it should hold as a line.
 
-    The result is the distinct lines that arrived in the destination folder.
+    The result is every line that arrived in the destination folder.
     """
     expected = expected_temperatures(Recording(spark, data_dir).archive())
-    destination = FolderDestination(new_job_folder(spark, "write_points"))
+    destination = open_destination(spark, new_job_folder(spark, "write_points"))
     LineBatchSink(destination).write(points.temperature_points(expected))
-    return read_line_batches(spark, destination.folder).select("line_text").distinct()
+    return read_line_batches(spark, destination.folder).select("line_text")
 
 
 def points_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,20 +79,23 @@ def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
     The log goes in as two loads, whose order makes no difference. A later write replaces only the
     fields that it carries.
     """
-    writes = Recording(spark, data_dir).table("point_writes")
-    fields = field_values(writes).withColumn("point_date", utc_date("point_time"))
-    store = KeyedTable(
-        spark,
-        new_job_folder(spark, "upsert_points"),
-        fields.schema,
-        keys=[*FIELD_IDENTITY, "point_date"],
-        version=["write_id"],
-        day_column="point_date",
-    )
-    middle = writes.agg(F.percentile_approx("write_id", 0.5, 100)).first()[0]
-    store.upsert(fields.where(F.col("write_id") < middle))
-    store.upsert(fields.where(F.col("write_id") >= middle))
-    return store.read().drop("point_date")
+    return _load_store(spark, data_dir, "upsert_points").read().drop("point_date")
+
+
+def compact_store(
+    spark: SparkSession, data_dir: str, before: date = FIRST_UNSETTLED_DAY
+) -> DataFrame:
+    """Remove overwritten and repeated values from a store's settled days, apart from loading.
+
+    Readers get the same values afterwards, and get those days without a shuffle. The result counts
+    the stored entries per measurement and day, before and after.
+    """
+    store, keys = _load_store(spark, data_dir, "compact_store"), ["measurement", "point_date"]
+    loaded = materialize(store.stored().groupBy(*keys).agg(F.count("*").alias("entries_before")))
+    compact_days(store, before)
+    remaining = store.stored().groupBy(*keys)
+    counts = F.count("*").alias("entries_after"), F.count_distinct("write_id").alias("writes_after")
+    return loaded.join(remaining.agg(*counts), keys)
 
 
 def import_spooled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +157,8 @@ def apply_retention(
     """
     writes = Recording(spark, data_dir).table("point_writes").dropDuplicates(["write_id"])
     dated = writes.withColumn("point_date", utc_date("point_time"))
-    table = Table(spark, new_job_folder(spark, "apply_retention"), dated.schema, "point_date")
+    folder = new_job_folder(spark, "apply_retention")
+    table = DividedTable(spark, folder, dated.schema, "point_date")
     table.append(dated.hint("rebalance", "point_date"))
 
     keys = ["measurement", "point_date"]
@@ -177,3 +183,15 @@ def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup.build()
     playback.play(rollup.job(playback.topic("reading_messages"), playback.registry))
     return rollup.read().drop("total")
+
+
+def _load_store(spark: SparkSession, data_dir: str, job: str) -> DividedTable:
+    """A new store with an entry for each recorded write and field, added in two loads."""
+    writes = Recording(spark, data_dir).table("point_writes")
+    fields = field_values(writes).withColumn("point_date", utc_date("point_time"))
+    folder = new_job_folder(spark, job)
+    store = DividedTable(spark, folder, fields.schema, "point_date", FIELD_IDENTITY, ["write_id"])
+    middle = writes.agg(F.percentile_approx("write_id", 0.5, 100)).first()[0]
+    store.append(fields.where(F.col("write_id") < middle))
+    store.append(fields.where(F.col("write_id") >= middle))
+    return store

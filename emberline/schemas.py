@@ -34,8 +34,10 @@ POINT_WRITE = (
 TABLES = {
     "archived_readings": READING,
     "reading_messages": MESSAGE,
+    "relay_messages": MESSAGE,
     "smoke_messages": MESSAGE,
     "writer_schemas": WRITER_SCHEMA,
+    "schema_registrations": "schema_id bigint, registered_at timestamp",
     "sensor_pressure": PRESSURE_ROW,
     "pressure_changes": PRESSURE_CHANGE,
     "point_writes": POINT_WRITE,

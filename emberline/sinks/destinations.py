@@ -1,25 +1,28 @@
 """Receivers of gzip batches of line protocol. They are called from executors."""
 
-import base64
 import hashlib
-import os
+import logging
+import random
+import time
 import urllib.parse
 import urllib.request
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Protocol
+from urllib.error import HTTPError
 
-from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
 
-DEFAULT_DATABASE = "sensor_readings"
+from emberline.credentials import Credentials
+from emberline.files import Files, open_in_task
 
+logger = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class Credentials:
-    """A login whose password never shows in logs."""
+DEFAULT_DATABASE = "sensor_readings"
 
-    user: str
-    password: str = field(repr=False)
+# The answers by which a server objects to a batch itself, and the one by which it asks for a pause.
+_BAD_BATCH = (400, 413, 422)
+_TOO_MANY_REQUESTS = 429
 
 
 class Destination(Protocol):
@@ -31,27 +34,51 @@ class Destination(Protocol):
 
 @dataclass(frozen=True)
 class HttpDestination:
-    """The `/write` endpoint of an InfluxDB-compatible server."""
+    """The `/write` endpoint of an InfluxDB-compatible server.
+
+    While the server is busy, failing or unreachable, a batch is sent again after growing pauses. A
+    batch that it will never take goes to `refused`, if there is one, so the stream can go on.
+    """
 
     url: str
     database: str = DEFAULT_DATABASE
     credentials: Credentials | None = None
+    refused: Destination | None = None
     timeout_seconds: float = 30
+    pauses_seconds: tuple[float, ...] = (0.5, 1, 2, 4, 8, 16)
 
     def send(self, body: bytes) -> None:
+        for pause in self.pauses_seconds:
+            try:
+                return self._post(body)
+            except OSError as error:
+                if isinstance(error, HTTPError) and _TOO_MANY_REQUESTS != error.code < 500:
+                    raise
+            # The jitter keeps all executors from coming back at the same moment.
+            time.sleep(pause * random.uniform(0.5, 1.5))
+        return self._post(body)
+
+    def _post(self, body: bytes) -> None:
         query = urllib.parse.urlencode({"db": self.database, "precision": "ms"})
         headers = {"Content-Encoding": "gzip", "Content-Type": "text/plain; charset=utf-8"}
         request = urllib.request.Request(f"{self.url.rstrip('/')}/write?{query}", body, headers)
         if self.credentials:
-            login = f"{self.credentials.user}:{self.credentials.password}".encode()
-            token = base64.b64encode(login).decode()
-            request.add_unredirected_header("Authorization", f"Basic {token}")
-        urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
+            self.credentials.sign(request)
+        try:
+            urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
+        except HTTPError as error:
+            if error.code not in _BAD_BATCH or not self.refused:
+                raise
+            logger.warning("setting a batch aside in %s: %s", self.refused, error)
+            self.refused.send(body)
 
 
 @dataclass(frozen=True)
 class FolderDestination:
-    """A shared folder with one file per batch, named by content so that a resend adds nothing."""
+    """A shared folder with one file per batch, named by content so that a resend adds nothing.
+
+    On a cluster `url` must name its file system; `open_destination` sees to that.
+    """
 
     url: str
     database: str = DEFAULT_DATABASE
@@ -61,7 +88,7 @@ class FolderDestination:
         return f"{self.url.rstrip('/')}/{self.database}"
 
     def send(self, body: bytes) -> None:
-        system, folder = FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
+        system, folder = open_in_task(self.folder)
         system.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as file:
@@ -69,12 +96,27 @@ class FolderDestination:
         system.move(draft, f"{folder}/{hashlib.blake2b(body, digest_size=16).hexdigest()}.gz")
 
 
+@dataclass(frozen=True)
+class WithCopy:
+    """A destination that keeps a `copy` of each batch once it has gone to `first`."""
+
+    first: Destination
+    copy: Destination
+
+    def send(self, body: bytes) -> None:
+        self.first.send(body)
+        self.copy.send(body)
+
+
 def open_destination(
-    url: str, database: str = DEFAULT_DATABASE, credentials: Credentials | None = None
+    spark: SparkSession,
+    url: str,
+    database: str = DEFAULT_DATABASE,
+    credentials: Credentials | None = None,
+    refused_folder: str | None = None,
 ) -> HttpDestination | FolderDestination:
-    """A server for an http or https URL; otherwise a folder, which needs no credentials."""
+    """A server for an http or https URL; otherwise the folder that Spark would take `url` for."""
     if url.startswith(("http://", "https://")):
-        return HttpDestination(url, database, credentials)
-    # Executors have working folders of their own, so a relative path is resolved here.
-    has_scheme = bool(urllib.parse.urlsplit(url).scheme)
-    return FolderDestination(url if has_scheme else os.path.abspath(url), database)
+        refused = open_destination(spark, refused_folder, database) if refused_folder else None
+        return HttpDestination(url, database, credentials, refused)
+    return FolderDestination(Files(spark, url).qualified(url), database)

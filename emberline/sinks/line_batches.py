@@ -1,17 +1,20 @@
 """Sends points from the executors as gzip batches of line protocol."""
 
 import gzip
+import operator
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.files import Files
-from emberline.operators.points import point_line
+from emberline.formats.line_protocol import plain_decimals
+from emberline.operators.points import line_around_float
 from emberline.schemas import POSITION
 from emberline.sinks.destinations import Destination
 
@@ -19,6 +22,8 @@ from emberline.sinks.destinations import Destination
 BATCH_POINTS = 1000
 BATCH_WAIT_MS = 100
 
+_PARTS = ("origin", "value", "head", "tail")
+
 
 @dataclass(frozen=True)
 class LineBatchSink:
@@ -34,36 +39,49 @@ class LineBatchSink:
 
     def write(self, points: DataFrame, name: str | None = None) -> None:
         origin = F.concat_ws(":", *(column for column in POSITION if column in points.columns))
-        lines = points.select(origin.alias("origin"), point_line().alias("line_text"))
-        lines.mapInArrow(self._deliver, "sent bigint").write.format("noop").mode("append").save()
+        parts = points.select(origin, "float_value", *line_around_float()).toDF(*_PARTS)
+        parts.mapInArrow(self._deliver, "sent bigint").write.format("noop").mode("append").save()
 
     def _deliver(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with Batcher(self._send, self.batch_points, self.batch_wait_ms) as batcher:
-            for chunk in chunks:
-                batcher.add(list(zip(chunk["origin"].to_pylist(), chunk["line_text"].to_pylist())))
+        with Batcher(self._send, self.batch_points, self.batch_wait_ms, _chain) as batcher:
+            for origin, value, head, tail in (chunk.columns for chunk in chunks):
+                decimal = plain_decimals(value).fill_null("")
+                lines = pc.binary_join_element_wise(head, decimal, tail, "")
+                batcher.add(pa.table({"origin": origin, "line": lines}))
         return iter(())
 
-    def _send(self, batch: list[tuple[str, str]]) -> None:
-        origins, lines = zip(*batch)
-        text = "\n".join([" ".join(["#", *origins]), *lines])
-        self.destination.send(gzip.compress(text.encode(), compresslevel=6, mtime=0))
+    def _send(self, batch: pa.Table) -> None:
+        body = b"# %s\n%s" % (_joined(batch["origin"], b" "), _joined(batch["line"], b"\n"))
+        self.destination.send(gzip.compress(body, compresslevel=6, mtime=0))
+
+
+def _chain(*tables: pa.Table) -> pa.Table:
+    return pa.concat_tables(tables)
+
+
+def _joined(texts: pa.ChunkedArray, separator: bytes) -> bytes:
+    one_list = pa.ListArray.from_arrays([0, len(texts)], texts.combine_chunks().cast(pa.binary()))
+    return pc.binary_join(one_list, separator)[0].as_py()
 
 
 class Batcher:
     """Groups items and hands each group to `send` when it is full or has waited long enough."""
 
-    def __init__(self, send: Callable[[list], None], size: int, wait_ms: int):
+    def __init__(
+        self, send: Callable[[Sequence], None], size: int, wait_ms: int, chain=operator.concat
+    ):
         self._send = send
+        self._chain = chain
         self._size = size
         self._wait_seconds = wait_ms / 1000
-        self._waiting: list = []
+        self._waiting: Sequence = []
         self._lock = threading.Lock()
         self._timer: threading.Timer | None = None
 
-    def add(self, items: list) -> None:
+    def add(self, items: Sequence) -> None:
         """Send every group that `items` complete, and start the clock for what is left."""
         with self._lock:
-            self._waiting += items
+            self._waiting = self._chain(self._waiting, items) if self._waiting else items
             while len(self._waiting) >= self._size:
                 self._send_first()
             if self._waiting and not self._timer:
@@ -84,7 +102,7 @@ class Batcher:
     def _send_first(self) -> None:
         self._stop_timer()
         self._send(self._waiting[: self._size])
-        del self._waiting[: self._size]
+        self._waiting = self._waiting[self._size :]
 
     def _stop_timer(self) -> None:
         if self._timer:

@@ -1,6 +1,6 @@
 """Jobs that repair and trim tables of points which are already written."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from emberline.functions.time import instant, utc_date
 from emberline.operators.points import temperature_points
 from emberline.operators.quality import expected_temperatures
+from emberline.sinks.divided import DividedTable
 from emberline.sinks.point_store import PointStore
-from emberline.sinks.tables import Table
 from emberline.workspace import materialize
 
 
@@ -44,16 +44,25 @@ def backfill_temperatures(
     return compared.select("sensor", "point_time", "outcome")
 
 
-def expire_points(table: Table, cutoff: datetime) -> None:
+def compact_days(table: DividedTable, before: date) -> None:
+    """Drop overwritten and repeated rows from the days `before` some date, while writers go on.
+
+    Days that had no write since they were last compacted stay as they are.
+    """
+    table.compact(day for day in table.parts() if day < before.isoformat())
+    table.vacuum()
+
+
+def expire_points(table: DividedTable, cutoff: datetime) -> None:
     """Remove the rows with a `point_time` before `cutoff` from a table divided by its date.
 
     Earlier days are dropped unread, the cutoff's day is rewritten and later days are not touched.
-    All of it takes effect in one step, so an interrupted run changes nothing.
+    Each day changes in one step, and a run that was interrupted is completed by the next.
     """
     last_day = cutoff.astimezone(UTC).date()
+    days = [day for day in table.parts() if day <= last_day.isoformat()]
     is_expired = F.col("point_time") < instant(cutoff)
-    affected = table.read().where(F.col(table.day_column) <= F.lit(last_day))
-    if not affected.where(is_expired).isEmpty():
-        survivors = affected.where((F.col(table.day_column) == F.lit(last_day)) & ~is_expired)
-        table.replace_days(survivors, through=last_day)
+    if not table.read(parts=days).where(is_expired).isEmpty():
+        survives = (F.col(table.column) == last_day) & ~is_expired
+        table.rewrite(days, lambda rows: rows.where(survives))
     table.vacuum()

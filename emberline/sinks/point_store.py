@@ -3,9 +3,11 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.functions.time import utc_date
 from emberline.schemas import ARRIVAL, MESSAGE, MESSAGE_POSITION, POSITION
+from emberline.sinks.divided import DividedTable
 from emberline.sinks.tables import KeyedTable
 
 
@@ -16,33 +18,40 @@ class PointSink(Protocol):
         """Store sensor points; storing the same ones again must be harmless."""
 
 
-class PointStore(KeyedTable):
+class PointStore(DividedTable):
     """One value per measurement, sensor, time and field, divided by day.
 
     The point from the last message to arrive holds, in whichever order the points are written.
+    `redriven` is true for a point whose message went through the quarantine, and otherwise null.
     """
 
     SCHEMA = (
         "measurement string, sensor string, point_time timestamp, field_key string, "
         f"float_value double, int_value bigint, broker_time timestamp, {MESSAGE_POSITION}, "
-        "point_date date"
+        "redriven boolean, point_date date"
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        keys = ("point_time", "sensor", "measurement", "field_key", "point_date")
-        super().__init__(spark, path, self.SCHEMA, keys, ARRIVAL, day_column="point_date")
+        keys = ("point_time", "sensor", "measurement", "field_key")
+        super().__init__(spark, path, self.SCHEMA, "point_date", keys, ARRIVAL)
 
     def write(self, points: DataFrame, name: str | None = None) -> None:
         """Upsert points. Those that came with no message yield to any that did."""
-        self.upsert(points.withColumn("point_date", utc_date("point_time")).to(self.schema), name)
+        self.append(points.withColumn("point_date", utc_date("point_time")).to(self.schema), name)
 
     def points(self) -> DataFrame:
         """The current points, without the columns that only serve the store."""
-        return self.read().drop(*ARRIVAL, "point_date")
+        return self.read().drop(*ARRIVAL, "redriven", "point_date")
 
 
 class Quarantine(KeyedTable):
-    """Each undecodable message once, with its reason and original bytes."""
+    """Each undecodable message once, with its reason and original bytes.
+
+    Writing a message again without a reason takes it out.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{MESSAGE}, reason string, schema_id bigint", POSITION)
+
+    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        return super().read(before, matching).where(F.col("reason").isNotNull())

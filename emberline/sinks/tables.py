@@ -6,11 +6,9 @@ Nothing is overwritten: a load's label says which earlier loads it stands in for
 
 import uuid
 from collections.abc import Sequence
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline.files import Files
@@ -22,46 +20,47 @@ MAX_LOADS = 24
 
 
 class Load(NamedTuple):
-    """Load `number` replaces the loads from `first` on, and the days up to `days` in older ones."""
+    """It replaces the earlier loads whose numbers are `first` or more.
+
+    A rewrite keeps the number of the last load that it has read and raises the `revision`, so it
+    can never hide a load that came while it was running.
+    """
 
     number: int
+    revision: int
     first: int
-    days: str
     name: str
 
     @property
     def label(self) -> str:
-        return f"{self.number:012}_{self.first}_{self.days}_{self.name}"
+        return f"{self.number:012}_{self.revision:06}_{self.first}_{self.name}"
 
     @classmethod
     def parse(cls, label: str) -> "Load":
-        number, first, days, name = label.split("_", 3)
-        return cls(int(number), int(first), days, name)
+        *numbers, name = label.split("_", 3)
+        return cls(*map(int, numbers), name)
 
 
 class Table:
-    """A table with one writer at a time, optionally divided by a date column.
+    """A table with one writer at a time.
 
     Writing under the name of a load that is already there does nothing, which is what makes a
     repeated stream batch harmless.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        day_column: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.day_column = day_column
         self._files = Files(spark, path)
         self._own_loads: set[Load] = set()
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows. A repeated batch passes its name as `before` to not see its own first try."""
+        return self.stored(before)
+
+    def stored(self, before: str | None = None) -> DataFrame:
+        """All rows of the loads in force, even those that others have overwritten."""
         return self._scan(self.loads(before)).drop("load")
 
     def read_load(self, name: str) -> DataFrame:
@@ -70,30 +69,56 @@ class Table:
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add `rows` as one load, which appears whole or not at all."""
-        if not self._has(name):
-            self._merge_small_loads()
+        if not self.has(name):
+            self.merge_small_loads()
             self._write(rows, name)
 
     def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Swap the whole contents for `rows`; if they fail to compute, the old contents stay."""
-        if not self._has(name):
-            self._write(rows, name, first=0)
-
-    def replace_days(self, rows: DataFrame, through: date) -> None:
-        """Swap all days up to and including `through` for `rows`, leaving later days' files be."""
-        self._write(rows, None, days=through.isoformat())
+        if not self.has(name):
+            self._write(rows, name, self.loads())
 
     def compact(self) -> None:
         """Rewrite the table as a single load."""
         self.replace(self.read())
 
+    def merge_small_loads(self) -> None:
+        loads = self.loads()
+        if len(loads) < MAX_LOADS:
+            return
+        # An older load joins in only if the newer ones outweigh it, so big loads are rarely redone.
+        sizes = [self._files.size_in_bytes(self.folder(load)) for load in loads]
+        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        small = loads[min(next(outweighed, len(loads)), len(loads) - 2) :]
+        self._write(self._merged(self._scan(small)), None, small)
+
+    def publish(self, draft: str, name: str, instead_of: Sequence[Load] | None = None) -> None:
+        """Make a finished folder a new load, or a rewrite of the loads `instead_of`."""
+        known = self._all_loads()
+        if instead_of:
+            first = min(min(load.first, load.number) for load in instead_of)
+            load = Load(instead_of[-1].number, instead_of[-1].revision + 1, first, name)
+        else:
+            number = known[-1].number + 1 if known else 0
+            load = Load(number, int(instead_of is not None), number + 1, name)
+        self._files.make_folder(self.path)
+        self._files.publish(draft, self.folder(load))
+        self._own_loads.add(load)
+
+    def has(self, name: str | None) -> bool:
+        return any(load.name == name for load in self._all_loads())
+
     def loads(self, before: str | None = None) -> list[Load]:
         """The loads that make up the table, oldest first."""
         return _in_force([load for load in self._all_loads() if load.name != before])
 
+    def folder(self, load: Load) -> str:
+        return f"{self.path}/load={load.label}"
+
     def retired_folders(self) -> list[str]:
         """Folders that are no longer part of the table, for the storage's clean-up to remove."""
-        return [folder for _, folder in self._retired(self._all_loads())]
+        loads = self._all_loads()
+        return sorted(map(self.folder, set(loads) - set(_in_force(loads))))
 
     def vacuum(self, grace_loads: int = 0) -> None:
         """Remove the retired folders that this very object wrote; any others are left alone.
@@ -101,69 +126,28 @@ class Table:
         What the newest `grace_loads` loads retired is spared, as a reader may still be at it.
         """
         loads = self._all_loads()
-        settled = [load for load in loads if load.number <= loads[-1].number - grace_loads]
-        for load, folder in self._retired(settled):
-            if load in self._own_loads:
-                self._files.remove(folder)
-
-    def _folder(self, load: Load) -> str:
-        return f"{self.path}/load={load.label}"
+        settled = loads[: max(len(loads) - grace_loads, 0)]
+        for load in self._own_loads.intersection(settled) - set(_in_force(settled)):
+            self._files.remove(self.folder(load))
 
     def _all_loads(self) -> list[Load]:
         return [Load.parse(label) for label in self._files.partition_values(self.path, "load")]
 
-    def _has(self, name: str | None) -> bool:
-        return any(load.name == name for load in self._all_loads())
-
-    def _retired(self, loads: list[Load]) -> list[tuple[Load, str]]:
-        current = _in_force(loads)
-        retired = [(load, self._folder(load)) for load in loads if load not in current]
-        for place, load in enumerate(current):
-            if through := max((later.days for later in current[place + 1 :]), default=""):
-                days = self._files.partition_values(self._folder(load), self.day_column)
-                prefix = f"{self._folder(load)}/{self.day_column}="
-                retired += [(load, prefix + day) for day in days if day <= through]
-        return retired
-
     def _scan(self, loads: list[Load]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("load", "string")
-        if not loads:
-            # The limit lets the planner see that there are no rows, and prune whatever uses them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, loads))
-        for load in loads:
-            if load.days:
-                later_day = F.col(self.day_column) > F.lit(load.days).cast("date")
-                rows = rows.where((F.col("load") >= load.label) | later_day)
-        return rows.select(*self.schema.names, "load")
+        return scan_loads(self.spark, self.path, self.schema, [*map(self.folder, loads)])
 
     def _write(
-        self, rows: DataFrame, name: str | None, first: int | None = None, days: str = ""
+        self, rows: DataFrame, name: str | None, instead_of: Sequence[Load] | None = None
     ) -> None:
         attempt, known = uuid.uuid4().hex, self._all_loads()
         draft = f"{self.path}/_drafts/{attempt}"
-        write_parquet(rows.select(self.schema.names), draft, self.day_column)
+        write_parquet(rows.select(self.schema.names), draft)
         if self._all_loads()[-1:] != known[-1:]:
             raise RuntimeError(f"another writer has changed {self.path} in the meantime")
-        number = known[-1].number + 1 if known else 0
-        load = Load(number, number if first is None else first, days, name or attempt)
-        self._files.publish(draft, self._folder(load))
-        self._own_loads.add(load)
-        if number > MAX_LOADS:
+        self.publish(draft, name or attempt, instead_of)
+        if len(known) > MAX_LOADS:
             self.vacuum(grace_loads=MAX_LOADS)
 
-    def _merge_small_loads(self) -> None:
-        loads = self.loads()
-        if len(loads) < MAX_LOADS:
-            return
-        # An older load joins in only if the newer ones outweigh it, so big loads are rarely redone.
-        sizes = [self._files.size_in_bytes(self._folder(load)) for load in loads]
-        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
-        small = loads[min(next(outweighed, len(loads)), len(loads) - 2) :]
-        days = max(load.days for load in small)
-        self._write(self._merged(self._scan(small)), None, first=small[0].first, days=days)
-
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -171,8 +155,8 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key: that with the greatest `version`, then from the later load.
 
-    An upsert costs only as much as its own rows, however large the table is. Replaced rows are
-    passed over when reading and disappear when loads are merged.
+    An upsert writes only its own rows. Replaced rows are passed over when reading and disappear
+    when loads are merged.
     """
 
     def __init__(
@@ -182,9 +166,8 @@ class KeyedTable(Table):
         schema: StructType | str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        day_column: str | None = None,
     ):
-        super().__init__(spark, path, schema, day_column)
+        super().__init__(spark, path, schema)
         self.keys = keys
         self.version = version
 
@@ -201,10 +184,22 @@ class KeyedTable(Table):
         return latest_per_key(rows, self.keys, [*self.version, "load"]).drop("load")
 
 
+def scan_loads(spark: SparkSession, root: str, schema: StructType, folders: list[str]) -> DataFrame:
+    """The rows in some load folders below `root`, each with the label of its `load`."""
+    labelled = StructType(list(schema)).add("load", "string")
+    if not folders:
+        # The limit lets the planner see that there are no rows, and prune whatever uses them.
+        return spark.createDataFrame([], labelled).limit(0)
+    reader = spark.read.schema(labelled).option("basePath", root)
+    return reader.parquet(*folders).select(labelled.names)
+
+
 def _in_force(loads: list[Load]) -> list[Load]:
     current: list[Load] = []
     for load in loads:
-        current = [*(older for older in current if older.number < load.first), load]
+        while current and current[-1].number >= load.first:
+            current.pop()
+        current.append(load)
     return current
 
 

@@ -3,23 +3,36 @@
 Each `read` sees the current contents, so a stream that reads once per batch follows changes.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.values import sensor_number
 from emberline.schemas import PRESSURE_ROW
 
 QUERY_TIMEOUT_SECONDS = 5
 MAX_CONNECTIONS = 100
+KEYS_PER_QUERY = 1000
 
 
 class PressureSource(Protocol):
     """Where the pressure table is read from."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Rows of (row_no, sensor_id, pressure); of a sensor's rows the greatest row_no holds."""
+    def read(self, spark: SparkSession, sensors: DataFrame | None = None) -> DataFrame:
+        """(row_no, sensor_id, pressure) of all sensors, or only of the distinct ids in `sensors`.
+
+        `row_no` is null if the table has no order.
+        """
+
+
+def rows_for(source: PressureSource, readings: DataFrame) -> DataFrame:
+    """Ask `source` for just the sensors that `readings` name."""
+    sensors = readings.select(sensor_number().alias("sensor_id")).dropna().distinct()
+    return source.read(readings.sparkSession, sensors)
 
 
 @dataclass(frozen=True)
@@ -28,50 +41,63 @@ class PressureFiles:
 
     path: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(PRESSURE_ROW).parquet(self.path)
+    def read(self, spark: SparkSession, sensors: DataFrame | None = None) -> DataFrame:
+        rows = spark.read.schema(PRESSURE_ROW).parquet(self.path)
+        return rows if sensors is None else rows.join(sensors, "sensor_id", "left_semi")
 
 
 @dataclass(frozen=True)
 class PressureDatabase:
     """The table behind a JDBC URL; the database's JDBC jar must be on the class path.
 
-    `order_column` decides between several rows of one sensor; pass "sensor_id" if that is a key.
-    With `sensor_range`, the table is read in that many slices over `connections` at once. The
-    range only places the cuts: sensors outside it are still read.
+    It needs the columns `sensor_id` and `pressure`. Of several rows for a sensor, the last by
+    `order_column` holds, or without one the greatest pressure. Given sensors are asked for a
+    thousand at a time, so their ids pass through this process: pace the batches that they come
+    from. The whole table is read in slices of `sensor_range`, which only places the cuts.
     """
 
     url: str = field(repr=False)
     user: str
     password: str = field(repr=False)
     table: str = "sensor_pressure"
-    order_column: str = "row_no"
+    order_column: str | None = None
     timeout_seconds: int = QUERY_TIMEOUT_SECONDS
     sensor_range: tuple[int, int] | None = None
     connections: int = MAX_CONNECTIONS
 
-    def options(self) -> dict[str, str]:
+    def options(self, sliced: bool = True) -> dict[str, str]:
         options = {
-            "url": self.url,
             "user": self.user,
             "password": self.password,
-            "dbtable": self.table,
             "queryTimeout": self.timeout_seconds,
             "fetchsize": 10_000,
         }
-        if self.sensor_range:
+        if sliced and self.sensor_range:
             options["partitionColumn"] = "sensor_id"
             options["lowerBound"], options["upperBound"] = self.sensor_range
             options["numPartitions"] = self.connections
         return {key: str(value) for key, value in options.items()}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.as_pressure_rows(spark.read.format("jdbc").options(**self.options()).load())
+    def read(self, spark: SparkSession, sensors: DataFrame | None = None) -> DataFrame:
+        keyed = sensors is not None
+        conditions = key_conditions(sensors.toArrow()["sensor_id"].to_numpy()) if keyed else None
+        properties = self.options(sliced=not keyed)
+        rows = spark.read.jdbc(self.url, self.table, predicates=conditions, properties=properties)
+        return self.as_pressure_rows(rows.coalesce(self.connections))
 
     def as_pressure_rows(self, table: DataFrame) -> DataFrame:
         """The database's columns in the declared schema, whatever numeric types they have."""
+        order = F.col(self.order_column) if self.order_column else F.lit(None)
         return table.select(
-            F.col(self.order_column).cast("bigint").alias("row_no"),
+            order.cast("bigint").alias("row_no"),
             F.col("sensor_id").cast("bigint"),
             F.col("pressure").cast("double"),
         )
+
+
+def key_conditions(sensor_ids: Iterable[int]) -> list[str]:
+    """SQL conditions that together select these sensors, each short enough for any database."""
+    conditions, waiting = [], iter(sorted(sensor_ids))
+    while chunk := list(islice(waiting, KEYS_PER_QUERY)):
+        conditions.append(f"sensor_id IN ({', '.join(map(str, chunk))})")
+    return conditions

@@ -1,28 +1,34 @@
-"""The schema registry, which says which Avro schema each id in a message stands for."""
+"""The schema registry, which says which Avro schema each id in a message stands for.
+
+Decoding tasks ask for an id when they first meet it. So the registry is never read as a whole, and
+a running stream knows a schema as soon as it is registered.
+"""
 
 import json
 import urllib.parse
 import urllib.request
+from collections.abc import Sequence
 from dataclasses import dataclass
+from http import HTTPStatus
 from typing import Protocol
+from urllib.error import HTTPError
 
-from pyspark.sql import Row, SparkSession
+import pyarrow as pa
+import pyarrow.dataset as ds
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from emberline.files import Files
+from emberline.credentials import Credentials
+from emberline.files import Files, open_in_task
 from emberline.formats.avro_schema import READING_SCHEMA, Layout, reading_layout
 from emberline.schemas import WRITER_SCHEMA
 
-# Layouts are shipped with every decoding task. A registry grows with software releases, not with
-# data, so anything near this size is a mistake and is refused.
-MAX_SCHEMAS = 20_000
-
 
 class SchemaRegistry(Protocol):
-    """Where writer schemas are looked up and registered."""
+    """Where writer schemas are looked up and registered. It must be picklable."""
 
-    def layouts(self) -> dict[int, Layout | None]:
-        """Each registered id with its layout, which is None if its records are not readings."""
+    def layouts(self, ids: Sequence[int]) -> dict[int, Layout | None]:
+        """The registered ones among `ids`; a layout is None if its records are not readings."""
 
     def register(self, topic: str, schema: dict = READING_SCHEMA) -> int:
         """Register `schema` for the values of `topic` and return its id.
@@ -31,65 +37,79 @@ class SchemaRegistry(Protocol):
         """
 
 
-@dataclass(frozen=True)
 class RegistryTable:
     """A Parquet table of writer schemas. One process at a time may register in it."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = Files(spark, path).qualified(path)
 
-    def layouts(self) -> dict[int, Layout | None]:
-        return {row.schema_id: reading_layout(row.schema_json) for row in self._entries()}
+    def __getstate__(self) -> dict:
+        return {"path": self.path}
+
+    def layouts(self, ids: Sequence[int]) -> dict[int, Layout | None]:
+        system, path = open_in_task(self.path)
+        columns = pa.schema({"schema_id": "int64", "schema_json": "string"})
+        table = ds.dataset(path, columns, "parquet", system)
+        found = table.to_table(filter=ds.field("schema_id").isin(ids), use_threads=False)
+        return {row["schema_id"]: reading_layout(row["schema_json"]) for row in found.to_pylist()}
 
     def register(self, topic: str, schema: dict = READING_SCHEMA) -> int:
-        subject = f"{topic}-value"
-        entries = self._entries() if Files(self.spark, self.path).exists(self.path) else []
-        known = [row.schema_id for row in entries if json.loads(row.schema_json) == schema]
-        if known:
-            return min(known)
-        schema_id = 1 + max((row.schema_id for row in entries), default=0)
-        versions = [row.subject_version for row in entries if row.subject_name == subject]
+        subject, text = f"{topic}-value", F.lit(json.dumps(schema))
+        known = last_id = last_version = None
+        if Files(self.spark, self.path).exists(self.path):
+            is_equal = F.to_json(F.try_parse_json("schema_json")) == F.to_json(F.parse_json(text))
+            entries = self.spark.read.schema(WRITER_SCHEMA).parquet(self.path)
+            known, last_id, last_version = entries.agg(
+                F.min(F.when(is_equal, F.col("schema_id"))),
+                F.max("schema_id"),
+                F.max(F.when(F.col("subject_name") == subject, F.col("subject_version"))),
+            ).first()
+        if known is not None:
+            return known
+        schema_id = (last_id or 0) + 1
         self.spark.range(1, numPartitions=1).select(
             F.lit(schema_id).cast("bigint").alias("schema_id"),
             F.lit(subject).alias("subject_name"),
-            F.lit(1 + max(versions, default=0)).alias("subject_version"),
-            F.lit(json.dumps(schema)).alias("schema_json"),
+            F.lit((last_version or 0) + 1).alias("subject_version"),
+            text.alias("schema_json"),
         ).write.mode("append").parquet(self.path)
         return schema_id
 
-    def _entries(self) -> list[Row]:
-        entries = self.spark.read.schema(WRITER_SCHEMA).parquet(self.path).take(MAX_SCHEMAS + 1)
-        if len(entries) > MAX_SCHEMAS:
-            raise ValueError(f"{self.path} holds more than {MAX_SCHEMAS} schemas")
-        return entries
-
 
 @dataclass(frozen=True)
 class RegistryService:
-    """A registry behind the REST interface that Kafka's schema registries share."""
+    """A registry behind the REST interface that Kafka's schema registries share.
+
+    Only "not found" makes an id unknown. Any other trouble fails the task, so that an outage of the
+    registry sends no good message to the quarantine.
+    """
 
     url: str
+    credentials: Credentials | None = None
     timeout_seconds: float = 30
-    page_size: int = 1000
 
-    def layouts(self) -> dict[int, Layout | None]:
-        entries = []
-        while len(entries) <= MAX_SCHEMAS:
-            page = self._call(f"schemas?deleted=true&offset={len(entries)}&limit={self.page_size}")
-            entries += page
-            if len(page) != self.page_size:
-                return {entry["id"]: reading_layout(entry["schema"]) for entry in entries}
-        raise ValueError(f"the registry holds more than {MAX_SCHEMAS} schemas")
+    def layouts(self, ids: Sequence[int]) -> dict[int, Layout | None]:
+        found = {}
+        for schema_id in ids:
+            try:
+                found[schema_id] = reading_layout(self._call(f"schemas/ids/{schema_id}")["schema"])
+            except HTTPError as error:
+                if error.code != HTTPStatus.NOT_FOUND:
+                    raise
+        return found
 
     def register(self, topic: str, schema: dict = READING_SCHEMA) -> int:
         subject = urllib.parse.quote(f"{topic}-value", safe="")
         return self._call(f"subjects/{subject}/versions", {"schema": json.dumps(schema)})["id"]
 
-    def _call(self, path: str, body: dict | None = None) -> list | dict:
+    def _call(self, path: str, body: dict | None = None) -> dict:
         request = urllib.request.Request(
             f"{self.url.rstrip('/')}/{path}",
             json.dumps(body).encode() if body else None,
             {"Content-Type": "application/vnd.schemaregistry.v1+json"},
         )
+        if self.credentials:
+            self.credentials.sign(request)
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             return json.load(response)

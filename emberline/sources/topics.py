@@ -1,17 +1,23 @@
 """Topics as streams of (topic_partition, topic_offset, broker_time, payload)."""
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import SourceProgress
 
+from emberline.files import Files
 from emberline.schemas import MESSAGE
 
+# Where a topic is first read from: "earliest", "latest", or after the last offset that an earlier
+# consumer took from each partition. A partition with None is read whole.
+Start = str | Mapping[int, int | None]
+
 
 class Topic(Protocol):
     """Where a stream of messages comes from."""
@@ -22,23 +28,34 @@ class Topic(Protocol):
     def backlog(self, spark: SparkSession, progress: SourceProgress, consumed: int) -> int:
         """How many messages wait for a stream that has got this far and `consumed` so many."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that publishes the `payload` of each row of a stream to this topic."""
+    def offsets_to_skip(self, spark: SparkSession) -> dict[int, int | None]:
+        """Per partition, the last offset that `stream` gives although it lies before the start."""
+
+    def publish(self, messages: DataFrame, name: str) -> None:
+        """Add the `payload` of each row of a stream's batch to this topic."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder in which Parquet files of messages appear, each in one step."""
+    """A folder in which Parquet files of messages appear, each in one step.
+
+    At most one of the two limits may be set. They pace a backlog and drop nothing.
+    """
 
     path: str
     schema: str = MESSAGE
     max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = None
+    start: Start = "earliest"
+    _sizes: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         # By default Spark ignores files that are a week older than the newest one it has seen.
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        if self.max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def contents(self, spark: SparkSession) -> DataFrame:
@@ -46,24 +63,36 @@ class FolderTopic:
         return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def backlog(self, spark: SparkSession, progress: SourceProgress, consumed: int) -> int:
-        return self.contents(spark).count() - consumed
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        # Each file is counted once; files that came together have their sum under one of them.
+        if new := sorted(set(self.contents(spark).inputFiles()) - self._sizes.keys()):
+            messages = spark.read.schema(self.schema).parquet(*map(unquote, new)).count()
+            self._sizes.update(dict.fromkeys(new, 0) | {new[0]: messages})
+        return sum(self._sizes.values()) - consumed
+
+    def offsets_to_skip(self, spark: SparkSession) -> dict[int, int | None]:
+        if self.start == "latest":
+            return last_offsets(self.contents(spark))
+        return {} if self.start == "earliest" else dict(self.start)
+
+    def publish(self, messages: DataFrame, name: str) -> None:
         """Each message is published exactly once. With no broker, it gets no position or time."""
-        return messages.select("payload").writeStream.format("parquet").option("path", self.path)
+        files, draft = Files(messages.sparkSession, self.path), f"{self.path}/_{uuid.uuid4().hex}"
+        if not files.exists(f"{self.path}/{name}"):
+            messages.select("payload").write.parquet(draft)
+            files.publish(draft, f"{self.path}/{name}")
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector on the class path.
 
-    `starting_offsets` applies to the first start only: after that the checkpoint decides.
-    `client_settings` are passed to the Kafka client and are where credentials go.
+    `start` applies to the first start only, and as a mapping it must name every partition. After
+    that the checkpoint decides. `client_settings` go to the Kafka client; credentials belong there.
     """
 
     servers: str
     name: str
-    starting_offsets: str = "latest"
+    start: Start = "latest"
     max_messages_per_batch: int | None = None
     max_messages_per_task: int = 1_000_000
     client_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -72,7 +101,7 @@ class KafkaTopic:
         options = {
             **self._connection(),
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": self._starting_offsets(),
             # Cuts a busy partition into several tasks instead of leaving it to one.
             "maxRecordsPerPartition": str(self.max_messages_per_task),
         }
@@ -88,16 +117,31 @@ class KafkaTopic:
         reached = json.loads(progress.endOffset)[self.name]
         return sum(offset - reached.get(partition, 0) for partition, offset in newest.items())
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    def offsets_to_skip(self, spark: SparkSession) -> dict[int, int | None]:
+        return {}
+
+    def publish(self, messages: DataFrame, name: str) -> None:
         """Each message is published at least once, which is all that Spark's Kafka sink offers."""
         values = messages.select(F.col("payload").alias("value"))
-        return values.writeStream.format("kafka").options(**self._connection(), topic=self.name)
+        values.write.format("kafka").options(**self._connection(), topic=self.name).save()
+
+    def _starting_offsets(self) -> str:
+        if isinstance(self.start, str):
+            return self.start
+        # Kafka takes the first offset to read, and -2 for the earliest.
+        following = {part: -2 if last is None else last + 1 for part, last in self.start.items()}
+        return json.dumps({self.name: following})
 
     def _connection(self) -> dict[str, str]:
         settings = {"bootstrap.servers": self.servers, **self.client_settings}
         return {f"kafka.{key}": value for key, value in settings.items()}
 
 
+def last_offsets(messages: DataFrame) -> dict[int, int]:
+    """The greatest offset in each partition; a topic has only so many, however much it holds."""
+    return dict(messages.groupBy("topic_partition").max("topic_offset").collect())
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The columns of Spark's Kafka source as messages."""
     return records.select(

@@ -8,20 +8,22 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.time import HOUR, MINUTE, shifted
+from emberline.functions.time import END_OF_TIME_MS, HOUR, MINUTE
 from emberline.functions.values import is_finite
 from emberline.operators.alarms import overheat_episodes, sharp_rises, silences
 from emberline.operators.alerts import ALERT_COLUMNS, confirm_alerts
 from emberline.operators.keys import latest_per_key, with_keys_in
-from emberline.operators.readings import MEASURED, distinct_readings, measurements
+from emberline.operators.readings import MEASURED, measurements
 from emberline.operators.smoothing import with_smoothed
 from emberline.schemas import MESSAGE_POSITION
 from emberline.sinks.tables import KeyedTable, Table
+from emberline.streaming.event_time import ALLOWED_DISORDER_MS
 from emberline.streaming.job import StreamJob
-from emberline.streaming.ordered import Release, in_event_time_order, timed
+from emberline.streaming.ordered import Release, in_event_time_order
 
 _READING_KEY = "reading_id bigint, sensor_id string, reading_timestamp timestamp"
 _READING = f"{_READING_KEY}, reading_value double"
+_ALERT = f"{MESSAGE_POSITION}, sensor_id string, alert_time timestamp"
 
 
 class ReadingFollower(ABC):
@@ -32,8 +34,8 @@ class ReadingFollower(ABC):
 
     def job(self, readings: DataFrame, ticks: DataFrame | None = None) -> StreamJob:
         """The job for a stream of readings; `ticks` move time on when no readings come."""
-        source = timed(measurements(readings).select(*MEASURED), "reading_timestamp")
-        return in_event_time_order({"readings": source}, self.advance, self.state_dir, ticks)
+        rows = measurements(readings).select(*MEASURED)
+        return in_event_time_order(rows, "reading_timestamp", self.advance, self.state_dir, ticks)
 
     @abstractmethod
     def advance(self, release: Release) -> None:
@@ -65,16 +67,20 @@ class OverheatAlarm(ReadingFollower):
         self.state_dir = state_dir
         self.open_at = open_at
         self.close_below = close_below
+        self._open = Table(spark, f"{state_dir}/open_episodes", self.SCHEMA)
 
     def advance(self, release: Release) -> None:
-        unclosed = self.table.read(before=release.name).where(F.col("closed_at").isNull())
+        unclosed = self._open.read(before=release.name)
         continued = with_keys_in(unclosed, release.rows, ["sensor_id"])
         # Most sensors are neither hot nor in an episode, and their readings need no sorting.
         hot = release.rows.where(F.col("reading_value") >= self.open_at)
         watched = hot.select("sensor_id").union(unclosed.select("sensor_id"))
-        readings = with_keys_in(distinct_readings(release.rows), watched, ["sensor_id"])
+        readings = with_keys_in(release.rows, watched, ["sensor_id"])
         episodes = overheat_episodes(readings, self.open_at, self.close_below, continued)
         self.table.upsert(episodes, release.name)
+        still_open = self.table.read_load(release.name).where(F.col("closed_at").isNull())
+        unheard = unclosed.join(continued.select("sensor_id"), "sensor_id", "left_anti")
+        self._open.replace(unheard.unionByName(still_open), release.name)
 
 
 class RiseAlarm(ReadingFollower):
@@ -117,9 +123,7 @@ class Smoother(ReadingFollower):
     def advance(self, release: Release) -> None:
         # A series starts at its first value, so the last level is put in front as a reading.
         levels = self._levels.read(before=release.name, matching=release.rows)
-        known = distinct_readings(release.rows).unionByName(
-            levels.withColumnRenamed("smoothed", "reading_value")
-        )
+        known = release.rows.unionByName(levels.withColumnRenamed("smoothed", "reading_value"))
         is_new = F.unix_millis("reading_timestamp") >= release.from_ms
         self.table.append(with_smoothed(known, self.weight).where(is_new), release.name)
         self._levels.upsert(_last_of_each_sensor(self.table.read_load(release.name)), release.name)
@@ -144,18 +148,23 @@ class SilenceAlarm:
     def job(self, readings: DataFrame, ticks: DataFrame | None = None) -> StreamJob:
         """The job for a stream of decoded messages, each a sign of life at its arrival."""
         signs = readings.select("sensor_id", F.col("broker_time").alias("seen_at")).dropna()
-        sources = {"readings": timed(signs, "seen_at")}
-        return in_event_time_order(sources, self.advance, self.state_dir, ticks)
+        return in_event_time_order(signs, "seen_at", self.advance, self.state_dir, ticks)
 
     def advance(self, release: Release) -> None:
-        signs = release.rows.select("sensor_id", "seen_at")
-        seen = self._seen.read(before=release.name)
-        now, earlier = (rows.select(F.max("seen_at")).scalar() for rows in (signs, seen))
-        was_reported = shifted("last_seen", self.longer_than_ms) < earlier
-        news = silences(signs.unionByName(seen), self.longer_than_ms, now).where(
-            F.col("resumed_at").isNotNull() | ~was_reported.eqNullSafe(True)
+        signs, at = release.rows, F.unix_millis("seen_at")
+        ever_seen = self._seen.stored(before=release.name)
+        now_ms = release.until_ms
+        if now_ms >= END_OF_TIME_MS - ALLOWED_DISORDER_MS:
+            # The end of the input silences nobody, so time stops at the last sign of life.
+            now_ms = signs.unionByName(ever_seen).agg(F.max(at)).first()[0] or 0
+        now, first_due, last_due = (
+            F.timestamp_millis(F.lit(ms))
+            for ms in (now_ms, release.from_ms - self.longer_than_ms, now_ms - self.longer_than_ms)
         )
-        self.table.upsert(news, release.name)
+        # There is news only of sensors that were heard, or whose time ran out in this stretch.
+        overdue = ever_seen.where(F.col("seen_at").between(first_due, last_due))
+        seen = self._seen.read(before=release.name, matching=signs.unionByName(overdue))
+        self.table.upsert(silences(signs.unionByName(seen), self.longer_than_ms, now), release.name)
         latest = signs.groupBy("sensor_id").agg(F.max("seen_at").alias("seen_at"))
         self._seen.upsert(latest, release.name)
 
@@ -163,14 +172,11 @@ class SilenceAlarm:
 class AlertConfirmer:
     """Appends the smoke alerts that coincide with a hot reading of their sensor.
 
-    An alert is held until both streams have passed the last moment at which a reading could still
-    confirm it. The state is those alerts and the hot readings that they may need.
+    An alert waits until the readings have passed the last moment at which one could confirm it, and
+    for nothing else. A hot reading is kept until the alerts have passed the last that it could.
     """
 
-    SCHEMA = (
-        f"{MESSAGE_POSITION}, sensor_id string, alert_time timestamp, "
-        "hot_readings bigint, peak_value double"
-    )
+    SCHEMA = f"{_ALERT}, hot_readings bigint, peak_value double"
 
     def __init__(
         self,
@@ -185,23 +191,36 @@ class AlertConfirmer:
         self.hot_from = hot_from
         self.within_ms = within_ms
         self._recent = Table(spark, f"{state_dir}/hot_readings", _READING)
+        self._waiting = Table(spark, f"{state_dir}/waiting_alerts", _ALERT)
+        self._newest = Table(spark, f"{state_dir}/newest_alert", "alert_time timestamp")
 
     def job(
         self, alerts: DataFrame, readings: DataFrame, ticks: DataFrame | None = None
     ) -> StreamJob:
         """The job for the two streams, either of which may run ahead of the other."""
         is_hot = is_finite("reading_value") & (F.col("reading_value") >= self.hot_from)
-        sources = {
-            "alerts": timed(alerts.select(*ALERT_COLUMNS), shifted("alert_time", self.within_ms)),
-            "readings": timed(readings.select(*MEASURED), "reading_timestamp", wanted=is_hot),
-        }
-        return in_event_time_order(sources, self.advance, self.state_dir, ticks)
+        return in_event_time_order(
+            readings.select(*MEASURED),
+            "reading_timestamp",
+            self.advance,
+            self.state_dir,
+            ticks,
+            wanted=is_hot,
+            alongside=[alerts.select(*ALERT_COLUMNS)],
+        )
 
-    def advance(self, release: Release) -> None:
-        is_alert = F.col("source") == "alerts"
-        new = release.rows.where(~is_alert).select(*MEASURED)
-        hot = new.unionByName(self._recent.read(before=release.name))
-        confirmed = confirm_alerts(release.rows.where(is_alert), hot, self.within_ms)
-        self.table.append(confirmed, release.name)
-        is_needed = F.unix_millis("reading_timestamp") >= release.until_ms - 2 * self.within_ms
-        self._recent.replace(hot.where(is_needed), release.name)
+    def advance(self, release: Release, new_alerts: DataFrame) -> None:
+        name, at = release.name, F.unix_millis("alert_time")
+        hot = release.rows.unionByName(self._recent.read(before=name))
+        alerts = new_alerts.unionByName(self._waiting.read(before=name))
+        is_due = at + self.within_ms < release.until_ms
+        if not alerts.where(is_due).isEmpty():
+            self.table.append(confirm_alerts(alerts.where(is_due), hot, self.within_ms), name)
+        self._waiting.replace(alerts.where(~is_due), name)
+
+        times = new_alerts.select("alert_time").union(self._newest.read(before=name))
+        self._newest.replace(times.agg(F.max("alert_time").alias("alert_time")), name)
+        next_alert = self._newest.read().select(at - ALLOWED_DISORDER_MS).scalar()
+        reach = F.unix_millis("reading_timestamp") + self.within_ms
+        is_spent = (reach < next_alert) & (reach < release.until_ms - self.within_ms)
+        self._recent.replace(hot.where(~is_spent.eqNullSafe(True)), name)

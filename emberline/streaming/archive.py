@@ -1,41 +1,104 @@
-"""Streaming jobs that take each reading id once, however long ago its first copy came."""
+"""Streaming jobs that take each reading id once, from the message that arrived first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.time import HOUR, bucket_start, utc_date
-from emberline.operators.keys import earliest_per_key
+from emberline.operators.keys import earliest_per_key, join_null_safe, with_keys_in
 from emberline.operators.messages import accepted, decode_messages, inspect_messages, rejected
-from emberline.operators.readings import MEASURED, measurements, usable_readings
-from emberline.schemas import ARRIVAL, READING, READING_FIELDS
+from emberline.operators.readings import MEASURED, distinct_readings, measurements, usable_readings
+from emberline.schemas import ARRIVAL, MESSAGE_POSITION, READING, READING_FIELDS
+from emberline.sinks.divided import DividedTable
 from emberline.sinks.point_store import Quarantine
-from emberline.sinks.tables import KeyedTable, Table
+from emberline.sinks.tables import KeyedTable
 from emberline.sources.registry import SchemaRegistry
 from emberline.sources.topics import Topic
 from emberline.streaming.job import StreamJob, cached
 
+# A message's id has 32 bits, so there are at most 4,096 blocks of about a million ids each.
+_ID_BLOCK_BITS = 20
+_SENSOR_HOUR = ["sensor_id", "hour_start"]
+
 
-def unseen_readings(readings: DataFrame, known: DataFrame) -> DataFrame:
-    """The first message of each reading id that is not among the `known` ones.
+class FirstCopies(DividedTable):
+    """For each reading id, the arrival and the measurement of the copy that counts.
 
-    Ids ascend over time, so the batch's range of ids lets the scan skip most files of `known`.
+    It is divided into blocks of ids, and a batch reads only the blocks that it has ids in.
     """
-    lowest, highest = readings.agg(F.min("reading_id"), F.max("reading_id")).first()
-    nearby = known.select("reading_id").where(F.col("reading_id").between(lowest, highest))
-    return earliest_per_key(readings, ["reading_id"], ARRIVAL).join(nearby, "reading_id", "anti")
 
+    SCHEMA = (
+        "reading_id bigint, sensor_id string, reading_timestamp timestamp, reading_value double, "
+        f"broker_time timestamp, {MESSAGE_POSITION}, id_block bigint"
+    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, self.SCHEMA, "id_block", ["reading_id"])
+
+    def start_from(self, archived: DataFrame) -> None:
+        """Enter the readings from before the stream. Having no arrival, they beat any message."""
+        may_recur = archived.where(F.col("reading_id").try_cast("int").isNotNull())
+        self.fill(distinct_readings(may_recur).withColumn("id_block", _id_block()).to(self.schema))
+
+    @contextmanager
+    def winners(self, readings: DataFrame, name: str) -> Iterator[DataFrame]:
+        """Enter and give those of the `readings` that count now, each with what it `beats`."""
+        blocks = self._blocks(readings)
+        if not any(self._part(block).has(name) for block in blocks):
+            self.merge_small_loads(blocks)
+        known = self.read(before=name, matching=readings, parts=blocks).select(
+            "reading_id", F.struct(*ARRIVAL).alias("known"), F.struct(*MEASURED).alias("beats")
+        )
+        firsts = earliest_per_key(readings, self.keys, ARRIVAL).join(known, "reading_id", "left")
+        wins = F.col("known").isNull() | (F.struct(*ARRIVAL) < F.col("known"))
+        with cached(firsts.where(wins).withColumn("id_block", _id_block())) as winners:
+            self.append(winners, name)
+            yield winners
 
-class Archive(Table):
-    """All readings, one row per id, divided by date. Rows are added but never changed."""
+    def in_hours(self, hours: DataFrame) -> DataFrame:
+        """The readings that count in the given hours (`sensor_id`, `hour_start`)."""
+        start = F.unix_millis("hour_start")
+        span_ms = hours.agg(F.min(start), F.max(start) + HOUR).first()
+        span = [F.timestamp_millis(F.lit(millis)) for millis in span_ms]
+
+        def within(readings: DataFrame) -> DataFrame:
+            return with_keys_in(readings.withColumn("hour_start", _hour()), hours, _SENSOR_HOUR)
+
+        nearby = self.stored().where(F.col("reading_timestamp").between(*span))
+        ever = within(nearby).select("reading_id")
+        return within(self.read(matching=ever, parts=self._blocks(ever)))
+
+    @staticmethod
+    def _blocks(readings: DataFrame) -> list[int]:
+        return readings.agg(F.collect_set(_id_block())).first()[0]
+
+
+class Archive(DividedTable):
+    """All readings, one row per id, divided by date.
+
+    A row from the topic is replaced if a copy that arrived earlier is delivered after it. If that
+    has another date, a row without `origin` withdraws the first from its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{READING}, reading_date date, origin string"
-        super().__init__(spark, path, schema, day_column="reading_date")
+        super().__init__(spark, path, schema, "reading_date", ["reading_id"])
+        self._first_copies = FirstCopies(spark, f"{path}/reading_ids")
 
     def start_from(self, readings: DataFrame) -> None:
         """Fill a new archive with earlier readings; one that has been started stays as it is."""
-        if not self.loads():
-            self._add(readings.select(*READING_FIELDS).distinct(), "archive", "start")
+        self.fill(self._rows(readings.select(*READING_FIELDS).distinct(), "archive"))
+        self._first_copies.start_from(readings)
+
+    def read(
+        self,
+        before: str | None = None,
+        matching: DataFrame | None = None,
+        parts: Iterable[object] | None = None,
+    ) -> DataFrame:
+        return super().read(before, matching, parts).where(F.col("origin").isNotNull())
 
     def job(
         self, topic: Topic, registry: SchemaRegistry, quarantine: Quarantine, checkpoint: str
@@ -43,25 +106,27 @@ class Archive(Table):
         """The job that adds the new readings of `topic` and sets its bad messages aside."""
 
         def add(messages: DataFrame, name: str) -> None:
-            with cached(inspect_messages(messages, registry.layouts())) as inspected:
+            with (
+                cached(inspect_messages(messages, registry)) as inspected,
+                self._first_copies.winners(accepted(inspected), name) as winners,
+            ):
                 quarantine.upsert(rejected(inspected), name)
-                self._add(unseen_readings(accepted(inspected), self.read()), "topic", name)
+                moved = utc_date("beats.reading_timestamp") != utc_date("reading_timestamp")
+                withdrawn = self._rows(winners.where(moved).select("beats.*"), None)
+                self.append(self._rows(winners, "topic").union(withdrawn), name)
 
         return StreamJob.per_batch(topic.stream(self.spark), add, checkpoint)
 
-    def _add(self, readings: DataFrame, origin: str, name: str) -> None:
-        dated = readings.withColumns(
-            {"reading_date": utc_date("reading_timestamp"), "origin": F.lit(origin)}
-        )
-        # Keeps each task from writing a small file for every date; large dates are still split.
-        self.append(dated.hint("rebalance", "reading_date"), name)
+    def _rows(self, readings: DataFrame, origin: str | None) -> DataFrame:
+        added = {"reading_date": utc_date("reading_timestamp"), "origin": F.lit(origin)}
+        return readings.withColumns(added).to(self.schema)
 
 
 class HourlyRollup(KeyedTable):
     """Temperature totals per sensor and hour, which readings correct however late they come.
 
-    `archived` are the readings from before the stream. The ids of streamed ones are kept in
-    `state_dir`, so that a reading which is sent again is not counted again.
+    `archived` are the readings from before the stream. A new reading is added to its hour. If it
+    replaces a copy that arrived after it, that copy's hour is counted again from `state_dir`.
     """
 
     SCHEMA = (
@@ -71,47 +136,66 @@ class HourlyRollup(KeyedTable):
 
     def __init__(self, path: str, state_dir: str, archived: DataFrame):
         spark = archived.sparkSession
-        super().__init__(spark, path, self.SCHEMA, keys=["sensor_id", "hour_start"])
+        super().__init__(spark, path, self.SCHEMA, _SENSOR_HOUR)
         self._archived = archived
-        self._streamed_ids = Table(spark, f"{state_dir}/reading_ids", "reading_id bigint")
+        self._first_copies = FirstCopies(spark, f"{state_dir}/reading_ids")
         self._checkpoint = f"{state_dir}/checkpoint"
 
     def build(self) -> None:
         """Compute a new rollup from the archive; one that has been started stays as it is."""
+        self._first_copies.start_from(self._archived)
         if not self.loads():
-            archived = _as_totals(usable_readings(self._archived), streamed=False)
-            self.upsert(_added_up(archived), "start")
+            archived = usable_readings(self._archived).withColumn("broker_time", F.lit(None))
+            self.upsert(_added_up(_as_totals(archived)), "start")
+
+    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        return super().read(before, matching).where(F.col("readings") > 0)
 
     def job(self, topic: Topic, registry: SchemaRegistry) -> StreamJob:
-        """The job that upserts the hours which new readings of `topic` fall in."""
+        """The job that upserts the hours which new readings of `topic` change."""
 
         def correct(messages: DataFrame, name: str) -> None:
-            known = self._archived.select("reading_id").union(self._streamed_ids.read(before=name))
-            decoded = decode_messages(messages, registry.layouts(), MEASURED)
+            decoded = decode_messages(messages, registry, MEASURED)
             with (
                 cached(decoded.select(*ARRIVAL, *MEASURED)) as readings,
-                cached(unseen_readings(readings, known).select(*MEASURED)) as new,
+                self._first_copies.winners(readings, name) as winners,
             ):
-                additions = _as_totals(measurements(new), streamed=True)
-                touched = self.read(before=name, matching=additions).drop("mean_value")
-                self.upsert(_added_up(additions.unionByName(touched)), name)
-                self._streamed_ids.append(new, name)
+                self.upsert(_added_up(self._changed_totals(winners, name)), name)
 
         return StreamJob.per_batch(topic.stream(self.spark), correct, self._checkpoint)
 
+    def _changed_totals(self, winners: DataFrame, name: str) -> DataFrame:
+        additions = _as_totals(measurements(winners))
+        totals = additions.unionByName(self.read(name, matching=additions).drop("mean_value"))
+        stale = _as_totals(measurements(winners.select("beats.*", "broker_time")))
+        stale = stale.select(_SENSOR_HOUR).distinct()
+        if stale.isEmpty():
+            return totals
+        recounted = _as_totals(measurements(self._first_copies.in_hours(stale)))
+        totals = join_null_safe(totals, stale, _SENSOR_HOUR, "left_anti").unionByName(recounted)
+        return totals.unionByName(stale, allowMissingColumns=True)
+
+
+def _id_block() -> Column:
+    return F.shiftright("reading_id", _ID_BLOCK_BITS)
+
+
+def _hour() -> Column:
+    return bucket_start("reading_timestamp", HOUR)
+
 
-def _as_totals(readings: DataFrame, streamed: bool) -> DataFrame:
+def _as_totals(readings: DataFrame) -> DataFrame:
     return readings.select(
         "sensor_id",
-        bucket_start("reading_timestamp", HOUR).alias("hour_start"),
+        _hour().alias("hour_start"),
         F.lit(1).alias("readings"),
-        F.lit(int(streamed)).alias("streamed"),
+        F.col("broker_time").isNotNull().cast("int").alias("streamed"),
         *(F.col("reading_value").alias(name) for name in ("min_value", "max_value", "total")),
     )
 
 
 def _added_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("sensor_id", "hour_start").agg(
+    return totals.groupBy(_SENSOR_HOUR).agg(
         *(F.sum(name).alias(name) for name in ("readings", "streamed", "total")),
         (F.sum("total") / F.sum("readings")).alias("mean_value"),
         F.min("min_value").alias("min_value"),

@@ -1,8 +1,11 @@
 """Event time on streams: watermarks, and ticks that move time on when no more rows come."""
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.files import Files
 from emberline.functions.time import DAY, SECOND, interval_text, shifted
 
 # How far out of order readings and alerts may arrive.
@@ -21,7 +24,8 @@ _CLOCK = "_clock"
 class EventTime:
     """Groups a stream into windows of the column `time`, each emitted once when it has closed.
 
-    A row is dropped only if its window closed before the row arrived.
+    A row is dropped only if its window closed before the row arrived. Rows that are not `wanted`
+    move the watermark like any others, but count in no window.
     """
 
     def __init__(
@@ -30,13 +34,16 @@ class EventTime:
         time: str,
         ticks: DataFrame | None = None,
         delay_ms: int = ALLOWED_DISORDER_MS,
+        wanted: Column | None = None,
     ):
+        self._time, self._columns = time, rows.columns
         clocked = rows.withColumn(_CLOCK, shifted(time, _CLOCK_LEAD_MS))
         if ticks is not None:
             tick = F.timestamp_millis(F.col("tick_ms") + _CLOCK_LEAD_MS).alias(_CLOCK)
             clocked = clocked.unionByName(ticks.select(tick), allowMissingColumns=True)
         # Only ticks have no time. Spark would move a plain test for that ahead of the watermark.
-        is_row = F.coalesce(time, _CLOCK) < F.col(_CLOCK)
+        own_time = time if wanted is None else F.when(wanted, F.col(time))
+        is_row = F.coalesce(own_time, _CLOCK) < F.col(_CLOCK)
         self._rows = clocked.withWatermark(_CLOCK, interval_text(delay_ms)).where(is_row)
 
     def windows(
@@ -47,6 +54,12 @@ class EventTime:
         lengths = (size_ms, slide_ms, _CLOCK_LEAD_MS % slide_ms)
         return self._aggregate(keys, totals, F.window(_CLOCK, *map(interval_text, lengths)))
 
+    def settled(self) -> DataFrame:
+        """Each distinct row once, as soon as the watermark has passed it."""
+        others = [name for name in self._columns if name != self._time]
+        instants = self.windows(others, [F.count("*")], size_ms=1)
+        return instants.withColumnRenamed("window_start", self._time).select(self._columns)
+
     def sessions(self, keys: list[str], totals: list[Column], gap_ms: int) -> DataFrame:
         """`totals` per `keys` and run of rows at most `gap_ms` apart, ending one gap after it."""
         return self._aggregate(keys, totals, F.session_window(_CLOCK, interval_text(gap_ms)))
@@ -59,3 +72,14 @@ class EventTime:
             for edge in ("start", "end")
         }
         return grouped.withColumns(bounds).drop(name)
+
+
+def watermark_ms(spark: SparkSession, checkpoint: str, batch: int) -> int:
+    """The watermark of `EventTime` under which a batch runs; the next drops rows from before it.
+
+    Spark tells a batch's handler nothing of it, but notes it in the checkpoint beforehand.
+    """
+    if batch < 0:
+        return -_CLOCK_LEAD_MS
+    metadata = Files(spark, checkpoint).read_text(f"{checkpoint}/offsets/{batch}").splitlines()[1]
+    return json.loads(metadata)["batchWatermarkMs"] - _CLOCK_LEAD_MS

@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberline.files import Files
+from emberline.functions.time import utc_date
 from emberline.functions.values import sensor_number
 from emberline.operators.keys import with_keys_in
 from emberline.operators.messages import decode_messages
@@ -13,10 +15,11 @@ from emberline.operators.pressure import with_pressure_at
 from emberline.operators.sequences import once_per_instant
 from emberline.schemas import ARRIVAL, POSITION, READING_FIELDS
 from emberline.sinks.tables import Table
-from emberline.sources.pressure import PressureSource
+from emberline.sources.pressure import PressureSource, rows_for
 from emberline.sources.registry import SchemaRegistry
-from emberline.sources.topics import FolderTopic, Topic
-from emberline.streaming.job import StreamJob, cached
+from emberline.sources.topics import Topic
+from emberline.streaming.change_log import ChangeLog
+from emberline.streaming.job import Output, StreamJob, cached
 
 
 def follow_readings(
@@ -30,8 +33,9 @@ def follow_readings(
     """Decode each batch by the current registry, `transform` it and append it once to `table`."""
 
     def append(messages: DataFrame, name: str) -> None:
-        readings = decode_messages(messages, registry.layouts(), fields).select(*ARRIVAL, *fields)
-        table.append(transform(readings), name)
+        decoded = decode_messages(messages, registry, fields)
+        with cached(decoded.select(*ARRIVAL, *fields)) as readings:
+            table.append(transform(readings), name)
 
     return StreamJob.per_batch(topic.stream(table.spark), append, checkpoint)
 
@@ -49,24 +53,33 @@ def follow_changing_pressure(
     topic: Topic,
     registry: SchemaRegistry,
     pressure: PressureSource,
-    change_log: FolderTopic,
+    changes: Topic,
     table: Table,
-    checkpoint: str,
+    state_dir: str,
 ) -> StreamJob:
     """Append each reading's pressure as it was when the reading arrived, in offset order.
 
-    Table and change log are read anew for each batch, and narrowed to the sensors in it.
+    A batch asks the table only for its own sensors, and reads only the changes of its own days.
     """
+    log = ChangeLog(table.spark, state_dir)
 
-    def look_up(messages: DataFrame, name: str) -> None:
-        spark = messages.sparkSession
-        decoded = decode_messages(messages, registry.layouts(), ["sensor_id"])
-        with cached(decoded.select(*ARRIVAL, "sensor_id")) as readings:
-            sensors = readings.select(sensor_number().alias("sensor_id"))
-            changes = with_keys_in(change_log.contents(spark), sensors, ["sensor_id"])
-            rows = with_keys_in(pressure.read(spark), sensors, ["sensor_id"])
-            at_arrival = partial(with_pressure_at, time="broker_time", table=rows, changes=changes)
-            looked_up = once_per_instant(readings, "sensor_id", "broker_time", at_arrival)
-            table.append(looked_up.orderBy(*POSITION), name)
+    def look_up(batches: list[DataFrame], name: str) -> None:
+        readings, new_changes = batches
+        log.record(new_changes, name)
+        day = utc_date("broker_time")
+        first_day, last_day = readings.agg(F.min(day), F.max(day)).first()
+        if first_day is None:
+            return
+        sensors = readings.select(sensor_number().alias("sensor_id"))
+        at_arrival = partial(
+            with_pressure_at,
+            time="broker_time",
+            table=rows_for(pressure, readings),
+            changes=with_keys_in(log.in_force(first_day, last_day), sensors, ["sensor_id"]),
+        )
+        looked_up = once_per_instant(readings, "sensor_id", "broker_time", at_arrival)
+        table.append(looked_up.orderBy(*POSITION), name)
 
-    return StreamJob.per_batch(topic.stream(table.spark), look_up, checkpoint)
+    decoded = decode_messages(topic.stream(table.spark), registry, ["sensor_id"])
+    streams = [decoded.select(*ARRIVAL, "sensor_id"), changes.stream(table.spark)]
+    return StreamJob.of([Output(streams, look_up)], f"{state_dir}/checkpoint")

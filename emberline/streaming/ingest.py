@@ -2,16 +2,18 @@
 
     readings -> decode -+-> temperature points ----------+
                         +-> pressure lookup -> points ---+-> store
-                        +-> quarantine                   |
+                        +-> quarantine -> redrive -------+
     alerts ---------------> smoke points ----------------+
 """
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.files import Files
 from emberline.functions.time import interval_text
 from emberline.operators.alerts import parse_alerts
 from emberline.operators.messages import accepted, inspect_messages, rejected
@@ -19,15 +21,20 @@ from emberline.operators.points import pressure_points, smoke_points, temperatur
 from emberline.operators.pressure import with_pressure
 from emberline.schemas import ARRIVAL
 from emberline.sinks.point_store import PointSink, Quarantine
-from emberline.sources.pressure import PressureSource
+from emberline.sources.pressure import PressureSource, rows_for
 from emberline.sources.registry import SchemaRegistry
 from emberline.sources.topics import Topic
+from emberline.streaming.account import PartitionAccount
 from emberline.streaming.event_time import ALLOWED_DISORDER_MS
 from emberline.streaming.job import StreamJob, cached
 
 READINGS = "readings"
 ALERTS = "smoke"
 
+# A backlog is worked off in batches of about this size per core, so that each fits the cache.
+BATCH_BYTES_PER_CORE = 16 << 20
+BATCH_MESSAGES_PER_CORE = 500_000
+
 _POINT_FIELDS = ("sensor_id", "reading_timestamp", "reading_value")
 
 
@@ -41,19 +48,48 @@ class ReadingFeed:
     pressure: PressureSource | None = None
     temperature: bool = True
 
+    def inspect(self, messages: DataFrame) -> DataFrame:
+        """Decode `messages`; only those that fail keep their bytes."""
+        inspected = inspect_messages(messages, self.registry, _POINT_FIELDS)
+        has_failed = F.col("reason").isNotNull()
+        return inspected.withColumn("payload", F.when(has_failed, F.col("payload")))
+
+    def points(self, inspected: DataFrame) -> DataFrame:
+        """The points of the decodable messages. The pressure table is asked for their sensors."""
+        readings = accepted(inspected)
+        points = [temperature_points(readings)] if self.temperature else []
+        if self.pressure:
+            asking = readings.select("sensor_id", *ARRIVAL)
+            points.append(pressure_points(with_pressure(asking, rows_for(self.pressure, asking))))
+        return reduce(DataFrame.unionByName, points)
+
+    def redrive(self, store: PointSink) -> None:
+        """Try the quarantined messages again whose schema was unknown, and land those that decode.
+
+        Their points keep their first arrival, so they overwrite no newer ones. They leave the
+        quarantine only afterwards, so a redrive that is interrupted can simply be repeated.
+        """
+        is_waiting = F.col("reason").eqNullSafe("unknown_schema")
+        waiting = self.quarantine.read().where(is_waiting).select(*ARRIVAL, "payload")
+        with cached(self.inspect(waiting).where(~is_waiting)) as known:
+            if not known.isEmpty():
+                store.write(self.points(known).withColumn("redriven", F.lit(True)))
+                self.quarantine.upsert(known)
+
 
 @dataclass(frozen=True)
 class Ingest:
-    """Lands the points of either or both topics in `store`.
+    """Lands the points of either or both topics in `store`, and keeps an `account` if given one.
 
     Both topics share one query and one checkpoint. A point depends only on its message, never on
-    the time of processing, so a batch that is run again writes the same points. The registry and
-    the pressure table are read anew for each batch, which picks up changes without a restart.
+    the time of processing, so a batch that is run again writes the same points. Schemas and
+    pressures are asked for as batches need them, which picks up changes without a restart.
     """
 
     store: PointSink
     readings: ReadingFeed | None = None
     alerts: Topic | None = None
+    account: PartitionAccount | None = None
 
     @property
     def topics(self) -> dict[str, Topic]:
@@ -62,36 +98,47 @@ class Ingest:
         return {name: topic for name, topic in topics.items() if topic}
 
     def job(self, spark: SparkSession, checkpoint: str) -> StreamJob:
-        """The application as a job, which saves its progress in the folder `checkpoint`."""
+        """The application as a job, which saves its progress in the folder `checkpoint`.
+
+        The first job made for a checkpoint fixes where each topic starts.
+        """
+        first, *rest = (self._stream(spark, name, checkpoint) for name in self.topics)
+        stream = first.unionByName(*rest, allowMissingColumns=True) if rest else first
+        return StreamJob.per_batch(stream, self._land, checkpoint)
+
+    def _stream(self, spark: SparkSession, name: str, checkpoint: str) -> DataFrame:
+        topic = self.topics[name]
+        messages, event_time = topic.stream(spark), F.col("broker_time")
+        is_sound = F.col("payload").isNotNull()
+        if name == READINGS:
+            messages, event_time = self.readings.inspect(messages), F.col("reading_timestamp")
+            is_sound = F.col("reason").isNull()
+        is_skipped = _before_start(spark, topic, f"{checkpoint}/start-{name}.json")
+        marks = {"is_skipped": is_skipped, "event_time": F.when(is_sound & ~is_skipped, event_time)}
         # Nothing here waits for event time, so the watermark drops no row; it only shows progress.
-        streams = [
-            topic.stream(spark)
-            .withWatermark("broker_time", interval_text(ALLOWED_DISORDER_MS))
-            .withColumn("topic", F.lit(name))
-            for name, topic in self.topics.items()
-        ]
-        return StreamJob.per_batch(reduce(DataFrame.union, streams), self.land, checkpoint)
-
-    def land(self, messages: DataFrame, name: str) -> None:
-        """Store the points of one batch of messages, which a column `topic` tells apart."""
-        if not self.readings:
-            self.store.write(smoke_points(parse_alerts(messages)), name)
-            return
-        is_reading = F.col("topic") == READINGS
-        inspected = inspect_messages(messages, self.readings.registry.layouts(), _POINT_FIELDS)
-        needed_bytes = F.when(~is_reading | F.col("reason").isNotNull(), F.col("payload"))
+        marked = messages.withColumns({**marks, "topic": F.lit(name)})
+        return marked.withWatermark("event_time", interval_text(ALLOWED_DISORDER_MS))
+
+    def _land(self, messages: DataFrame, name: str) -> None:
         # One cache feeds every branch, so the topics are fetched and decoded only once.
-        with cached(inspected.withColumn("payload", needed_bytes)) as batch:
-            self.readings.quarantine.upsert(rejected(batch.where(is_reading)), name)
-            points = self._reading_points(accepted(batch.where(is_reading)))
+        with cached(messages) as batch:
+            taken, points = batch.where(~F.col("is_skipped")), []
+            if self.readings:
+                readings = taken.where(F.col("topic") == READINGS)
+                self.readings.quarantine.upsert(rejected(readings), name)
+                points.append(self.readings.points(readings))
             if self.alerts:
-                points.append(smoke_points(parse_alerts(batch.where(~is_reading))))
+                points.append(smoke_points(parse_alerts(taken.where(F.col("topic") == ALERTS))))
             self.store.write(reduce(DataFrame.unionByName, points), name)
-
-    def _reading_points(self, readings: DataFrame) -> list[DataFrame]:
-        points = [temperature_points(readings)] if self.readings.temperature else []
-        if self.readings.pressure:
-            table = self.readings.pressure.read(readings.sparkSession)
-            looked_up = with_pressure(readings.select("sensor_id", *ARRIVAL), table)
-            points.append(pressure_points(looked_up))
-        return points
+            if self.account:
+                self.account.enter(batch, name)
+
+
+def _before_start(spark: SparkSession, topic: Topic, record: str) -> Column:
+    """Whether a message lies before the topic's start, which the file `record` keeps fixed."""
+    files = Files(spark, record)
+    if not files.exists(record):
+        files.write_text(record, json.dumps(topic.offsets_to_skip(spark)))
+    skipped = F.from_json(F.lit(files.read_text(record)), "map<string, bigint>")
+    last_skipped = skipped.cast("map<bigint, bigint>")[F.col("topic_partition")]
+    return (F.col("topic_offset") <= last_skipped).eqNullSafe(True)

@@ -2,15 +2,16 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from threading import Event
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.files import Files
@@ -53,14 +54,30 @@ _UNCOMPRESSED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 BatchHandler = Callable[[DataFrame, str], None]
 
 
+class Output(NamedTuple):
+    """Streams whose batches go to one function together, along with the name of the batch."""
+
+    streams: Sequence[DataFrame]
+    handle: Callable[[list[DataFrame], str], None]
+
+    @classmethod
+    def single(cls, rows: DataFrame, handle: BatchHandler) -> "Output":
+        return cls([rows], lambda batches, name: handle(*batches, name))
+
+
+def batch_number(name: str) -> int:
+    """The number that a batch has in its checkpoint."""
+    return int(name.rpartition("-")[2])
+
+
 class Observer(Protocol):
     """Watches a job from the thread that runs it."""
 
     def on_progress(self, query: StreamingQuery) -> None:
         """Called now and then while the query runs, and once after it has ended."""
 
-    def on_failure(self, error: StreamingQueryException) -> None:
-        """Called when the query has failed, whether or not it will be restarted."""
+    def on_failure(self, error: StreamingQueryException, will_restart: bool) -> None:
+        """Called when the query has failed."""
 
 
 @dataclass
@@ -74,6 +91,8 @@ class StreamJob:
     max_restarts: int = MAX_RESTARTS
     restart_delay_seconds: float = RESTART_DELAY_SECONDS
     observer: Observer | None = None
+    outputs: Sequence[Output] = ()
+    mode: str = "append"
 
     @classmethod
     def appending(cls, rows: DataFrame, path: str, checkpoint: str) -> "StreamJob":
@@ -86,14 +105,30 @@ class StreamJob:
         cls, rows: DataFrame, handle: BatchHandler, checkpoint: str, mode: str = "append"
     ) -> "StreamJob":
         """A job that hands each batch to `handle`, a second time if the first was cut short."""
-        context = rows.sparkSession.sparkContext
+        return cls.of([Output.single(rows, handle)], checkpoint, mode)
+
+    @classmethod
+    def of(cls, outputs: Sequence[Output], checkpoint: str, mode: str = "append") -> "StreamJob":
+        """As `per_batch`, for several outputs that advance together under one checkpoint."""
+        streams = [stream for output in outputs for stream in output.streams]
+        spark = streams[0].sparkSession
 
-        def named(batch: DataFrame, number: int) -> None:
+        def hand_out(batch: DataFrame, number: int) -> None:
             # The query id belongs to the checkpoint: batches of a fresh checkpoint get new names.
-            handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{number}")
+            name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+            with _separated(batch, len(streams)) as parts:
+                for output in outputs:
+                    output.handle([next(parts) for _ in output.streams], name)
 
-        writer = rows.writeStream.outputMode(mode).foreachBatch(named)
-        return cls(rows.sparkSession, writer, checkpoint)
+        writer = _combined(streams).writeStream.outputMode(mode).foreachBatch(hand_out)
+        return cls(spark, writer, checkpoint, outputs=outputs, mode=mode)
+
+    def also(self, rows: DataFrame, handle: BatchHandler) -> "StreamJob":
+        """This job with a side output, such as the messages that it could not use."""
+        if not self.outputs:
+            raise ValueError("only a job that hands out its batches can have a side output")
+        both = self.of([*self.outputs, Output.single(rows, handle)], self.checkpoint, self.mode)
+        return replace(self, writer=both.writer, outputs=both.outputs)
 
     def run(self, stop: Event | None = None) -> None:
         """Follow the sources, a batch and a checkpoint per interval, until `stop` is set."""
@@ -117,7 +152,7 @@ class StreamJob:
                 return
             except StreamingQueryException as error:
                 if self.observer:
-                    self.observer.on_failure(error)
+                    self.observer.on_failure(error, restarts < self.max_restarts)
                 if restarts == self.max_restarts:
                     raise
                 logger.warning("query failed; restart %d of %d", restarts + 1, self.max_restarts)
@@ -150,6 +185,25 @@ class StreamJob:
         return settings | {"spark.sql.shuffle.partitions": str(cores)}
 
 
+def _combined(streams: list[DataFrame]) -> DataFrame:
+    """A query has one result, so several streams travel in it as one struct column each."""
+    if len(streams) == 1:
+        return streams[0]
+    wrapped = (rows.select(F.struct("*").alias(f"_{n}")) for n, rows in enumerate(streams))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+
+
+@contextmanager
+def _separated(batch: DataFrame, streams: int) -> Iterator[Iterator[DataFrame]]:
+    if streams == 1:
+        yield iter([batch])
+        return
+    with cached(batch) as rows:
+        # Spark saves a partition's state only once all of its rows have been asked for.
+        rows.count()
+        yield (rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in rows.columns)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for a block that uses them several times."""

@@ -3,7 +3,7 @@
 import logging
 import re
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.errors import StreamingQueryException
@@ -27,6 +27,7 @@ _NO_WATERMARK = "1970-01-01T00:00:00.000Z"
 class ProgressMonitor:
     """An observer that appends one row per finished batch and topic to the table at `path`.
 
+    A failure is logged at once, in rows with its text in `failure` and no `batch_id`.
     `topics` must be in the order in which the job reads them. `consumed`, `restarts` and
     `lookup_timeouts` are running totals, which a new monitor on the same table carries on. A job
     is behind if a batch outlasts `max_batch_ms` or leaves more than `max_backlog` messages waiting.
@@ -35,7 +36,7 @@ class ProgressMonitor:
     SCHEMA = (
         "batch_id bigint, topic string, started_at timestamp, duration_ms bigint, messages bigint, "
         "messages_per_second double, consumed bigint, backlog bigint, watermark timestamp, "
-        "restarts bigint, lookup_timeouts bigint, is_behind boolean"
+        "restarts bigint, lookup_timeouts bigint, is_behind boolean, failure string"
     )
 
     def __init__(
@@ -57,9 +58,18 @@ class ProgressMonitor:
         if self.table.loads():
             self._resume()
 
-    def on_failure(self, error: StreamingQueryException) -> None:
-        self._restarts += 1
+    def on_failure(self, error: StreamingQueryException, will_restart: bool) -> None:
+        self._restarts += will_restart
         self._lookup_timeouts += bool(_LOOKUP_TIMEOUT.search(str(error)))
+        failure = {
+            "started_at": datetime.now(UTC).replace(microsecond=0),
+            "messages": 0,
+            "restarts": self._restarts,
+            "lookup_timeouts": self._lookup_timeouts,
+            "is_behind": True,
+            "failure": str(error),
+        }
+        self._log([failure | {"topic": t, "consumed": n} for t, n in self._consumed.items()])
 
     def on_progress(self, query: StreamingQuery) -> None:
         records = []
@@ -68,8 +78,11 @@ class ProgressMonitor:
                 records += self._records(progress)
                 self._last_batch = progress.batchId
         if records:
-            rows = pa.Table.from_pylist(records, to_arrow_schema(self.table.schema))
-            self.table.append(self._spark.createDataFrame(rows).coalesce(1))
+            self._log(records)
+
+    def _log(self, records: list[dict]) -> None:
+        rows = pa.Table.from_pylist(records, to_arrow_schema(self.table.schema))
+        self.table.append(self._spark.createDataFrame(rows).coalesce(1))
 
     def _records(self, progress: StreamingQueryProgress) -> list[dict]:
         watermark = progress.eventTime.get("watermark", _NO_WATERMARK)

@@ -1,30 +1,27 @@
 """Hands a stream to batch operators in event-time order, for logic that depends on order.
 
-Spark's per-key state functions would give all rows of a busy sensor to one task. Here each batch
-stays a DataFrame, so the same block-wise operators apply as on tables, and what a sensor must
-remember between batches is a row in a table.
+Spark holds each row in the state of a watermarked aggregation until no earlier one can come. The
+key is the row itself, so a busy sensor is spread over all tasks, where per-key state would
+give it to one. What a sensor must remember between batches is a row in a table.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.time import END_OF_TIME_MS, START_OF_TIME_MS
 from emberline.sinks.tables import Table
-from emberline.streaming.event_time import ALLOWED_DISORDER_MS
-from emberline.streaming.job import StreamJob
+from emberline.streaming.event_time import EventTime, watermark_ms
+from emberline.streaming.job import Output, StreamJob, batch_number
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Release:
-    """All rows with an `event_ms` from `from_ms` to before `until_ms`; no more such will come."""
+    """The distinct rows timed from `from_ms` to before `until_ms`; no more such will come."""
 
     rows: DataFrame
     from_ms: int
@@ -32,69 +29,35 @@ class Release:
     name: str
 
 
-def timed(rows: DataFrame, time: Column | str, wanted: Column | None = None) -> DataFrame:
-    """Mark the event time of a stream. Rows that are not `wanted` only move time on."""
-    is_tick = F.lit(False) if wanted is None else ~wanted.eqNullSafe(True)
-    return rows.withColumns({"event_ms": F.unix_millis(time), "is_tick": is_tick})
-
-
 def in_event_time_order(
-    sources: Mapping[str, DataFrame],
-    step: Callable[[Release], None],
+    rows: DataFrame,
+    time: str,
+    step: Callable[..., None],
     state_dir: str,
     ticks: DataFrame | None = None,
-    delay_ms: int = ALLOWED_DISORDER_MS,
+    wanted: Column | None = None,
+    alongside: Sequence[DataFrame] = (),
 ) -> StreamJob:
-    """A job that calls `step` with consecutive stretches of time from `timed` sources.
+    """A job that calls `step` with a `Release` whenever the watermark on `time` moves.
 
-    Rows are held back until every source has moved more than `delay_ms` past them; a column
-    `source` tells where they came from. Rows that come later still go to the table `late` in
-    `state_dir`. `step` must write under the release's name and read its state from before it.
+    Rows that are not `wanted` only move it, and those that come after it has passed them go to the
+    table `late` in `state_dir`. With streams `alongside`, `step` is called for every batch, and
+    also gets their new rows. It must write under the release's name and read its state from before.
     """
-    parts = [rows.withColumn("source", F.lit(name)) for name, rows in sources.items()]
-    if ticks is not None:
-        for_each_source = F.explode(F.lit(list(sources))).alias("source")
-        at = F.col("tick_ms").alias("event_ms")
-        parts.append(ticks.select(at, F.lit(True).alias("is_tick"), for_each_source))
-    stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    pending = Table(stream.sparkSession, f"{state_dir}/pending", stream.schema)
-    late = Table(stream.sparkSession, f"{state_dir}/late", stream.schema)
-    event_ms, is_row = F.col("event_ms"), ~F.col("is_tick")
-
-    def handle(batch: DataFrame, name: str) -> None:
-        # A source's newest row is never due, so the pending rows also record how far time has got.
-        previous = pending.read(before=name)
-        before = _progress(previous, sources, delay_ms)
-        matters = is_row | event_ms.isin(before.newest_ms)
-        held_back = previous.where((event_ms >= before.due_before_ms) & matters)
-        pending.replace(batch.unionByName(held_back), name)
-
-        now = _progress(pending.read(), sources, delay_ms)
-        from_ms, until_ms = before.due_before_ms, now.due_before_ms
-        rows = pending.read().where(is_row)
-        if now.oldest_ms < from_ms:
-            logger.warning("batch %s has rows that came too late; see %s", name, late.path)
-            late.append(rows.where(event_ms < from_ms), name)
-        if from_ms < until_ms:
-            due = rows.where((event_ms >= from_ms) & (event_ms < until_ms))
-            step(Release(due, from_ms, until_ms, name))
-
-    return StreamJob.per_batch(stream, handle, f"{state_dir}/checkpoint")
-
-
-class _Progress(NamedTuple):
-    oldest_ms: int
-    newest_ms: list[int]
-    due_before_ms: int
-
-
-def _progress(pending: DataFrame, sources: Iterable[str], delay_ms: int) -> _Progress:
-    """The time of the oldest pending row, the newest time of each source, and what that frees."""
-    event_ms = F.col("event_ms")
-    oldest = F.coalesce(F.min(F.when(~F.col("is_tick"), event_ms)), F.lit(END_OF_TIME_MS))
-    newest = [
-        F.coalesce(F.max(F.when(F.col("source") == name, event_ms)), F.lit(START_OF_TIME_MS))
-        for name in sources
-    ]
-    oldest_ms, *newest_ms = pending.agg(oldest, *newest).first()
-    return _Progress(oldest_ms, newest_ms, min(newest_ms) - delay_ms)
+    spark, checkpoint = rows.sparkSession, f"{state_dir}/checkpoint"
+    late_rows = Table(spark, f"{state_dir}/late", rows.schema)
+    settled = EventTime(rows, time, ticks, wanted=wanted).settled()
+    arrived = rows if wanted is None else rows.where(wanted)
+
+    def handle(batches: list[DataFrame], name: str) -> None:
+        due, new, *others = batches
+        number = batch_number(name)
+        from_ms, until_ms = (watermark_ms(spark, checkpoint, n) for n in (number - 1, number))
+        late = new.where(F.unix_millis(time) < from_ms)
+        if not late.isEmpty():
+            logger.warning("batch %s has rows that came too late; see %s", name, late_rows.path)
+            late_rows.append(late, name)
+        if from_ms < until_ms or others:
+            step(Release(due, from_ms, until_ms, name), *others)
+
+    return StreamJob.of([Output([settled, arrived, *alongside], handle)], checkpoint)

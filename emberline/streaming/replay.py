@@ -11,7 +11,6 @@ from emberline.files import Files
 from emberline.functions.time import END_OF_TIME_MS, START_OF_TIME_MS, floor_to, to_millis
 from emberline.sources.topics import FolderTopic
 from emberline.streaming.event_time import TICK
-from emberline.streaming.job import StreamJob
 from emberline.workspace import write_parquet
 
 # Maps a row's time to the time at which its delivery starts, both in epoch milliseconds.
@@ -20,13 +19,13 @@ Deliveries = Callable[[Column], Column]
 
 def cut_at(*moments: datetime) -> Deliveries:
     """A new delivery starts at each of `moments`."""
-    return _starting_at([to_millis(moment) for moment in moments])
+    return starting_at([to_millis(moment) for moment in moments])
 
 
 def in_halves(rows: DataFrame, time: str) -> Deliveries:
     """Two deliveries, cut at about the median `time` of `rows`."""
     median = rows.agg(F.percentile_approx(F.unix_millis(time), 0.5, 100)).first()[0]
-    return _starting_at([median or 0])
+    return starting_at([median or 0])
 
 
 def in_spans(span_ms: int) -> Deliveries:
@@ -34,9 +33,11 @@ def in_spans(span_ms: int) -> Deliveries:
     return lambda millis: floor_to(millis, span_ms)
 
 
-def _starting_at(cuts_ms: list[int]) -> Deliveries:
+def starting_at(cuts_ms: list[int]) -> Deliveries:
+    """A new delivery starts at each of `cuts_ms`; rows without a time come first."""
+
     def start_of(millis: Column) -> Column:
-        passed = [F.when(millis >= cut, F.lit(cut)) for cut in cuts_ms]
+        passed = [F.when(millis >= cut, F.lit(cut)) for cut in (START_OF_TIME_MS, *cuts_ms)]
         return F.greatest(F.lit(START_OF_TIME_MS), *passed)
 
     return start_of
@@ -77,15 +78,15 @@ class Replay:
             if before is None or delivery < to_millis(before):
                 self._publish(delivery)
 
-    def play(self, job: StreamJob) -> None:
-        """Run `job` once per remaining delivery; in between it stops, and must resume."""
+    def play(self, run: Callable[[], None]) -> None:
+        """Call `run` once per remaining delivery; in between its job stops, and must resume."""
         for delivery in sorted(self._waiting)[:-1]:
             self._publish(delivery)
-            job.drain()
+            run()
         self.deliver()
         end = json.dumps({"tick_ms": END_OF_TIME_MS})
         self._files.write_text(f"{self._folder}/ticks/end.json", end)
-        job.drain()
+        run()
 
     def _publish(self, delivery: int) -> None:
         for name in self._waiting.pop(delivery):

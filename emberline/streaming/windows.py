@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from emberline.functions.time import HOUR, SECOND, millis_between
 from emberline.operators.averages import mean_and_count, with_values
 from emberline.operators.sketches import quantiles
+from emberline.schemas import ARRIVAL, READING_FIELDS
 from emberline.streaming.event_time import EventTime
 
 
+def guard_clocks(readings: DataFrame, max_lead_ms: int) -> tuple[DataFrame, DataFrame]:
+    """The decoded messages that may move a watermark, and the others with their `lead_ms`."""
+    lead = millis_between("broker_time", "reading_timestamp").alias("lead_ms")
+    ahead = readings.select(*ARRIVAL, *READING_FIELDS, lead).where(F.col("lead_ms") > max_lead_ms)
+    return readings.where(lead <= max_lead_ms), ahead
+
+
 def window_averages(
     readings: DataFrame, size_ms: int, slide_ms: int | None = None, ticks: DataFrame | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.session import PARQUET_TIMESTAMPS, is_local, session_settings
+from emberline.session import PARQUET_TIMESTAMPS, SPLIT_SKEWED_JOINS, is_local, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +28,7 @@ def new_job_folder(spark: SparkSession, job: str) -> str:
 
 def write_parquet(rows: DataFrame, path: str, divided_by: str | None = None) -> None:
     """Write a new folder of Parquet files, with timestamps in a form that scans can filter by."""
-    with session_settings(rows.sparkSession, PARQUET_TIMESTAMPS):
+    with session_settings(rows.sparkSession, PARQUET_TIMESTAMPS | SPLIT_SKEWED_JOINS):
         rows.write.parquet(path, partitionBy=divided_by)
 
 

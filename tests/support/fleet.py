@@ -43,13 +43,20 @@ class Fleet:
     @cached_property
     def messages(self) -> list[dict]:
         """The readings topic in order of arrival, each message with what it decodes to."""
-        messages = sorted(self.table("reading_messages"), key=arrival)
+        return self.inspected("reading_messages")
+
+    def inspected(self, *tables: str) -> list[dict]:
+        messages = sorted((message for name in tables for message in self.table(name)), key=arrival)
         return [{**m, **avro.read_message(m["payload"], self.schemas)} for m in messages]
 
     @cached_property
     def decoded(self) -> list[dict]:
         return [message for message in self.messages if message["reason"] is None]
 
+    @cached_property
+    def decoded_with_relays(self) -> list[dict]:
+        return [m for m in self.inspected("reading_messages", "relay_messages") if not m["reason"]]
+
     @cached_property
     def alerts(self) -> list[dict]:
         return [

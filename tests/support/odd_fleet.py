@@ -130,7 +130,27 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {
+        "relay_messages": _relay_messages(rng),
+        "schema_registrations": _registrations(tables["reading_messages"]),
+    }
+
+
+def _relay_messages(rng: random.Random) -> list[tuple]:
+    leads = [0] * 12 + [5 * SECOND, 5 * SECOND + 1, 7 * HOUR, 4000 * DAY]
+    messages = []
+    for offset, reading in enumerate(_readings(rng, range(5000, 5300), march(8), march(9))[:-18]):
+        sent = reading["reading_timestamp"]
+        payload = avro.write_message(reading | {"reading_timestamp": sent + rng.choice(leads)})
+        messages.append((50, offset, sent, payload if offset % 40 else None))
+    return messages
+
+
+def _registrations(messages: list[tuple]) -> list[tuple]:
+    """One schema appears at the instant of a message, one with the last, and one never."""
+    arrivals = sorted(m[2] for m in messages if m[3] and m[3].startswith(avro.frame(2, b"")))
+    end = max(message[2] for message in messages)
+    return [(2, arrivals[len(arrivals) // 2]), (-3, end), (13, end), (300, end + 1), (99, 0)]
 
 
 def _moment(rng: random.Random, start: int, end: int) -> int:

@@ -1,5 +1,7 @@
 """The audits of the readings topic, against a walk through each partition."""
 
+import math
+import statistics
 from itertools import pairwise, product
 
 from emberline.plans.audits import jobs
@@ -41,15 +43,30 @@ def test_watermark_delay_tradeoff(spark, fleet):
 
 
 def test_wrong_clock_sensors(spark, fleet):
+    archived = []
+    distinct = {reading["reading_id"]: reading for reading in fleet.archive}.values()
+    for neighbours in grouped(distinct, lambda reading: reading["reading_id"] >> 10).values():
+        middle = math.floor(statistics.median(r["reading_timestamp"] for r in neighbours))
+        archived += [reading | {"broker_time": middle} for reading in neighbours]
     expected = []
-    for sensor, readings in grouped(fleet.decoded, "sensor_id").items():
-        leads = [reading["reading_timestamp"] - reading["broker_time"] for reading in readings]
-        wrong = sum(lead > 5 * SECOND for lead in leads), sum(lead < -2 * DAY for lead in leads)
-        if any(wrong):
-            expected.append((sensor, len(leads), *wrong, min(leads), max(leads)))
+    sources = ("topic", fleet.decoded_with_relays, 5 * SECOND), ("archive", archived, 2 * DAY)
+    for origin, source, allowed in sources:
+        for sensor, readings in grouped(source, "sensor_id").items():
+            leads = [reading["reading_timestamp"] - reading["broker_time"] for reading in readings]
+            wrong = sum(lead > allowed for lead in leads), sum(lead < -2 * DAY for lead in leads)
+            if any(wrong):
+                expected.append((origin, sensor, len(leads), *wrong, min(leads), max(leads)))
     assert_same_rows(jobs.wrong_clock_sensors(spark, fleet.path), expected)
 
 
+def test_exactly_the_archived_clocks_that_are_years_ahead_are_found(spark, data_root):
+    archive = spark.read.parquet(str(data_root / "sf0.1" / "archived_readings.parquet"))
+    expected = archive.where("year(reading_timestamp) > 2030").select("sensor_id").distinct()
+    found = jobs.wrong_clock_sensors(spark, str(data_root / "sf0.1"))
+    found = found.where("origin = 'archive' AND ahead > 0").select("sensor_id")
+    assert set(found.collect()) == set(expected.collect()) != set()
+
+
 def test_schema_usage_report(spark, fleet):
     subjects = {row["schema_id"]: row["subject_name"] for row in fleet.table("writer_schemas")}
     framed = grouped((m for m in fleet.messages if m["schema_id"] is not None), "schema_id")

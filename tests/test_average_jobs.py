@@ -4,8 +4,9 @@ import math
 from collections import defaultdict
 
 from emberline.plans.averages import jobs
-from emberline.schemas import READING_FIELDS
+from emberline.schemas import POSITION, READING_FIELDS
 from tests.support import avro
+from tests.support.fleet import position
 from tests.support.rows import HOUR, MINUTE, SECOND, as_rows, assert_same_rows, grouped, picked
 
 
@@ -13,19 +14,39 @@ def window_end(reading: dict, size: int) -> int:
     return (reading["reading_timestamp"] // size + 1) * size
 
 
-def test_stream_tumbling_average_drops_only_readings_of_closed_windows(spark, fleet):
-    valued = [reading for reading in fleet.decoded if reading["reading_value"] is not None]
+def streamed_means(readings: list[dict], size: int) -> list[tuple]:
+    valued = [reading for reading in readings if reading["reading_value"] is not None]
     windows, watermark = defaultdict(list), -math.inf
     for delivery in grouped(valued, lambda r: r["broker_time"] // (6 * HOUR)).values():
         for reading in delivery:
-            if (end := window_end(reading, 10 * SECOND)) > watermark:
+            if (end := window_end(reading, size)) > watermark:
                 windows[reading["sensor_id"], end].append(reading["reading_value"])
         watermark = max(watermark, *(r["reading_timestamp"] - 5 * SECOND for r in delivery))
     assert sum(map(len, windows.values())) < len(valued)
-    expected = [(*key, sum(values) / len(values), len(values)) for key, values in windows.items()]
+    return [(*key, sum(values) / len(values), len(values)) for key, values in windows.items()]
+
+
+def test_stream_tumbling_average_drops_only_readings_of_closed_windows(spark, fleet):
+    expected = streamed_means(fleet.decoded, 10 * SECOND)
     assert_same_rows(jobs.stream_tumbling_average(spark, fleet.path), expected)
 
 
+def test_clock_guard_sets_aside_what_is_ahead_or_undecodable(spark, fleet):
+    def lead(reading: dict) -> int:
+        return reading["reading_timestamp"] - reading["broker_time"]
+
+    readings = fleet.decoded_with_relays
+    means = jobs.stream_average_with_clock_guard(spark, fleet.path)
+    assert_same_rows(means, streamed_means([r for r in readings if lead(r) <= 5 * SECOND], MINUTE))
+
+    folder = means.inputFiles()[0].rpartition("/table/")[0]
+    ahead = [(*position(r), lead(r)) for r in readings if lead(r) > 5 * SECOND]
+    assert_same_rows(spark.read.parquet(f"{folder}/ahead").select(*POSITION, "lead_ms"), ahead)
+    bad = (m for m in fleet.inspected("reading_messages", "relay_messages") if m["reason"])
+    quarantine = spark.read.parquet(f"{folder}/quarantine").select(*POSITION, "reason")
+    assert_same_rows(quarantine, picked(bad, *POSITION, "reason"))
+
+
 def test_average_republish(spark, fleet):
     valued = (reading for reading in fleet.decoded if reading["reading_value"] is not None)
     windows = grouped(valued, lambda r: (r["sensor_id"], window_end(r, MINUTE)))

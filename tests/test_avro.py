@@ -2,6 +2,7 @@
 
 import json
 import struct
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -41,6 +42,7 @@ readings = st.fixed_dictionaries(
     }
 )
 repeatable = settings(deadline=None, derandomize=True, database=None)
+REGISTRY = SimpleNamespace(layouts=lambda ids: LAYOUTS)
 
 
 def decoded(payloads: list[bytes], layouts: dict) -> list[dict]:
@@ -60,8 +62,8 @@ def test_known_bytes(spark):
     message = avro.frame(1, EXAMPLE_BODY)
     messages = encode_messages(as_frame(spark, [EXAMPLE], READING), schema_id=1)
     assert_same_rows(messages, [(1, message)])
-    layouts = {1: reading_layout(json.dumps(READING_SCHEMA))}
-    assert_same_rows(decode_messages(messages, layouts).select(*READING_FIELDS), [EXAMPLE])
+    registry = SimpleNamespace(layouts=lambda ids: {1: reading_layout(json.dumps(READING_SCHEMA))})
+    assert_same_rows(decode_messages(messages, registry).select(*READING_FIELDS), [EXAMPLE])
 
 
 @repeatable
@@ -160,7 +162,7 @@ def test_a_null_in_a_required_field_breaks_only_its_own_message():
 def test_migrating_twice_changes_nothing_the_second_time(spark):
     compact = avro.write_message(dict(zip(READING_FIELDS, EXAMPLE)), -3, WRITERS[-3])
     messages = as_frame(spark, [(0, 0, 0, compact)], MESSAGE)
-    once = migrate_messages(inspect_messages(messages, LAYOUTS), 1)
-    twice = migrate_messages(inspect_messages(once, LAYOUTS), 1)
+    once = migrate_messages(inspect_messages(messages, REGISTRY), 1)
+    twice = migrate_messages(inspect_messages(once, REGISTRY), 1)
     assert_same_rows(once, [(0, 0, 0, -3, avro.frame(1, EXAMPLE_BODY), True)])
     assert_same_rows(twice, [(0, 0, 0, 1, avro.frame(1, EXAMPLE_BODY), False)])

@@ -5,14 +5,19 @@ import io
 import json
 import threading
 import urllib.request
+from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import DataFrameReader
 
+from emberline.credentials import Credentials
 from emberline.formats.avro_schema import READING_SCHEMA
 from emberline.plans.pressure.jobs import pressure_table_snapshot
 from emberline.schemas import PRESSURE_ROW
-from emberline.sinks.destinations import Credentials, FolderDestination, open_destination
+from emberline.sinks.destinations import FolderDestination, open_destination
 from emberline.sinks.line_batches import Batcher
 from emberline.sinks.tables import Table
 from emberline.sources.pressure import PressureDatabase
@@ -24,12 +29,15 @@ from tests.support.rows import as_frame, assert_same_rows, deliver
 
 @pytest.fixture
 def http(monkeypatch):
-    """Takes the place of the network: notes each request and gives the prepared answers."""
+    """Takes the place of the network: notes each request and gives the prepared answer or error."""
     traffic = SimpleNamespace(requests=[], answers=[])
 
     def answer(request, timeout):
         traffic.requests.append(request)
-        return io.BytesIO(json.dumps(traffic.answers.pop(0) if traffic.answers else []).encode())
+        answer = traffic.answers.pop(0) if traffic.answers else []
+        if isinstance(answer, int):
+            raise HTTPError(request.full_url, answer, "made up", {}, None)
+        return io.BytesIO(json.dumps(answer).encode())
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     return traffic
@@ -49,6 +57,8 @@ def test_kafka_topic_starts_at_the_latest_offsets_and_knows_its_backlog(spark):
         latestOffset='{"readings": {"0": 10, "1": 4}}', endOffset='{"readings": {"0": 7}}'
     )
     assert topic.backlog(spark, progress, consumed=7) == 7
+    taking_over = replace(topic, start={0: 41, 1: None}).options()
+    assert json.loads(taking_over["startingOffsets"]) == {"readings": {"0": 42, "1": -2}}
 
 
 def test_kafka_records_become_messages(spark):
@@ -69,6 +79,20 @@ def test_database_is_read_in_slices_with_a_timeout(spark):
     assert_same_rows(rows, [{"row_no": 7, "sensor_id": 7, "pressure": 1.5}])
 
 
+def test_database_is_asked_for_given_sensors_in_chunks(spark, monkeypatch):
+    table, asked = spark.range(5000).selectExpr("id AS sensor_id", "1.5 AS pressure"), []
+
+    def answer(reader, url, name, predicates, properties):
+        asked.extend(predicates)
+        return table.where(" OR ".join(predicates))
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    sensors = spark.range(0, 5000, 2).toDF("sensor_id")
+    rows = PressureDatabase("jdbc:made-up", "reader", "pw").read(spark, sensors)
+    assert_same_rows(rows, [(None, number, 1.5) for number in range(0, 5000, 2)])
+    assert [condition.count(",") + 1 for condition in asked] == [1000, 1000, 500]
+
+
 def test_a_failed_read_keeps_the_previous_snapshot(spark, tmp_path):
     deliver(tmp_path / "sensor_pressure.parquet", [(0, 7, 101.3)], PRESSURE_ROW)
     path, unreachable = str(tmp_path / "snapshot"), PressureDatabase("jdbc:made-up", "reader", "pw")
@@ -83,25 +107,43 @@ def test_registry_table_gives_an_equal_schema_its_old_id(spark, tmp_path):
     heartbeat = avro.record_schema({"uptime": "long"})
     ids = [registry.register("a"), registry.register("b", heartbeat), registry.register("c")]
     assert ids == [1, 2, 1]
-    layouts = registry.layouts()
+    assert registry.layouts([1]).keys() == {1}
+    layouts = registry.layouts([1, 2, 3])
     assert layouts.keys() == {1, 2} and layouts[1] and layouts[2] is None
 
 
-def test_registry_service(http):
-    registry = RegistryService("http://registry.invalid/", page_size=1)
+def test_registry_service_is_asked_by_id(http):
+    registry = RegistryService("http://registry.invalid/", Credentials("reader", "pw"))
     schema = json.dumps(READING_SCHEMA)
-    http.answers += [{"id": 4}, [{"id": 4, "schema": schema}], [{"id": 5, "schema": '"long"'}]]
+    http.answers += [{"id": 4}, {"schema": schema}, {"schema": '"long"'}, 404, 503]
     assert registry.register("hall/2") == 4
-    layouts = registry.layouts()
-    assert layouts[4] and layouts[5] is None
-    registration, *pages = http.requests
+    layouts = registry.layouts([4, 5, 6])
+    assert layouts.keys() == {4, 5} and layouts[4] and layouts[5] is None
+    with pytest.raises(HTTPError):
+        registry.layouts([7])
+    registration, *lookups = http.requests
     assert registration.full_url == "http://registry.invalid/subjects/hall%2F2-value/versions"
     assert json.loads(registration.data) == {"schema": schema}
-    assert all(f"offset={number}&" in page.full_url for number, page in enumerate(pages))
-
-
-def test_http_destination_posts_gzip_with_credentials(http):
-    destination = open_destination("https://store.invalid/", "my db", Credentials("writer", "pw"))
+    assert [lookup.selector for lookup in lookups] == [f"/schemas/ids/{n}" for n in (4, 5, 6, 7)]
+    assert all(request.has_header("Authorization") for request in http.requests)
+
+
+def test_a_busy_server_is_asked_again_and_a_refused_batch_is_set_aside(spark, http, tmp_path):
+    server = open_destination(spark, "http://store.invalid", "db", refused_folder=str(tmp_path))
+    server = replace(server, pauses_seconds=(0, 0))
+    http.answers += [503, 429, [], 400, 401, 503, 503, 503]
+    server.send(b"patient")
+    server.send(b"malformed")
+    for code in ("401", "503"):
+        with pytest.raises(HTTPError, match=code):
+            server.send(b"kept for the restart")
+    assert len(http.requests) == 8
+    assert [file.read_bytes() for file in (tmp_path / "db").iterdir()] == [b"malformed"]
+
+
+def test_http_destination_posts_gzip_with_credentials(spark, http):
+    login = Credentials("writer", "pw")
+    destination = open_destination(spark, "https://store.invalid/", "my db", login)
     destination.send(b"body")
     (request,) = http.requests
     assert request.full_url == "https://store.invalid/write?db=my+db&precision=ms"
@@ -118,9 +160,12 @@ def test_a_resent_batch_adds_no_file(tmp_path, prefix):
     assert sorted(file.read_bytes() for file in (tmp_path / "db").iterdir()) == [b"one", b"two"]
 
 
-def test_a_relative_folder_is_resolved_before_it_reaches_the_executors(tmp_path, monkeypatch):
-    monkeypatch.chdir(tmp_path)
-    assert open_destination("batches", "db").folder == f"{tmp_path}/batches/db"
+def test_a_folder_reaches_the_executors_as_the_place_that_spark_takes_it_for(spark, tmp_path):
+    assert open_destination(spark, "batches", "db").folder == f"file:{Path.cwd()}/batches/db"
+    destination = open_destination(spark, f"{tmp_path}/50% #1", "db")
+    assert destination.folder == f"file:{tmp_path}/50% #1/db"
+    destination.send(b"one")
+    assert len(list((tmp_path / "50% #1" / "db").iterdir())) == 1
 
 
 def test_full_batches_go_at_once_and_the_rest_at_the_end():

@@ -17,6 +17,7 @@ from emberline.sinks.point_store import PointStore, Quarantine
 from emberline.sources.pressure import PressureFiles
 from emberline.sources.registry import RegistryTable
 from emberline.sources.topics import FolderTopic
+from emberline.streaming.account import PartitionAccount
 from emberline.streaming.ingest import Ingest, ReadingFeed
 from emberline.streaming.monitor import ProgressMonitor
 from tests.support import avro
@@ -123,7 +124,7 @@ def test_a_failed_delivery_is_repeated_after_the_restart(site):
         def on_progress(self, query):
             pass
 
-        def on_failure(self, error):
+        def on_failure(self, error, will_restart):
             outage.unlink()
 
     destination = FolderDestination(str(outage))
@@ -141,11 +142,11 @@ def test_monitor_records_backlog_watermark_restarts_and_timeouts(site, caplog):
     class SlowOnce:
         calls: int = 0
 
-        def read(self, spark):
+        def read(self, spark, sensors):
             self.calls += 1
             if self.calls == 2:
                 raise RuntimeError("java.sql.SQLTimeoutException: made up for the test")
-            return site.feed.pressure.read(spark)
+            return site.feed.pressure.read(spark, sensors)
 
     topic = replace(site.feed.topic, max_files_per_batch=1)
     job = site.job(readings=replace(site.feed, topic=topic, pressure=SlowOnce()), alerts=None)
@@ -157,11 +158,12 @@ def test_monitor_records_backlog_watermark_restarts_and_timeouts(site, caplog):
         return as_rows(monitor.table.read().orderBy("batch_id"))
 
     for _ in range(2):
-        site.send("readings", 60_000, reading(10, 20.0), reading(20, 21.0))
+        site.send("readings", 99_000, reading(10, 20.0), reading(60_000, 21.0))
     monitored_run()
     site.send("readings", 70_000, reading(30, 22.0))
     names = "messages consumed backlog watermark restarts lookup_timeouts is_behind".split()
     assert [tuple(row[name] for name in names) for row in monitored_run()] == [
+        (0, 2, None, None, 1, 1, True),
         (2, 2, 2, None, 0, 0, True),
         (2, 4, 0, 55_000, 1, 1, False),
         (1, 5, 0, 55_000, 1, 1, False),
@@ -169,11 +171,76 @@ def test_monitor_records_backlog_watermark_restarts_and_timeouts(site, caplog):
     assert "readings is behind" in caplog.text
 
 
+def test_a_job_that_runs_out_of_restarts_leaves_its_timeouts_in_the_log(site):
+    class AlwaysSlow:
+        def read(self, spark, sensors):
+            raise RuntimeError("java.sql.SQLTimeoutException: made up for the test")
+
+    site.send("readings", 1000, reading(10, 20.0))
+    job = site.job(readings=replace(site.feed, pressure=AlwaysSlow()), alerts=None)
+    monitor = ProgressMonitor(site.spark, f"{site.root}/progress", {"readings": site.feed.topic})
+    with pytest.raises(StreamingQueryException):
+        replace(job, observer=monitor).drain()
+    log = monitor.table.read().where("failure LIKE '%made up%'")
+    assert_same_rows(log.select("restarts", "lookup_timeouts"), [(1, 1), (2, 2), (3, 3), (3, 4)])
+
+
+def test_a_batch_asks_an_unordered_table_only_for_its_own_sensors(site):
+    rows, asked = [(7, 101.0), (7, 99.0), (8, 98.0)], []
+    deliver(site.root / "bare", rows, "sensor_id bigint, pressure double")
+
+    class Recording:
+        def read(self, spark, sensors):
+            asked.append([row.sensor_id for row in sensors.collect()])
+            return PressureFiles(f"{site.root}/bare").read(spark, sensors)
+
+    site.send("readings", 1000, reading(10, None), reading(20, None), b"junk")
+    site.job(readings=replace(site.feed, pressure=Recording())).drain()
+    assert asked == [[7]]
+    assert_same_rows(site.points(), [("pressure", 1000, 101.0)])
+
+
+def test_each_topic_has_its_own_start_which_a_new_process_does_not_move(site):
+    account = PartitionAccount(site.spark, f"{site.root}/account")
+    starts = {
+        "readings": replace(site.feed, topic=replace(site.feed.topic, start="latest")),
+        "alerts": replace(site.application.alerts, start={0: 1}),
+    }
+    site.send("readings", 1000, reading(10, 20.0))
+    site.send("alerts", 9000, b"7", None)
+    site.job(account=account, store=FailingSink(site.store, failures=1), **starts).drain()
+    site.send("readings", 8000, reading(7000, 21.0))
+    site.job(account=account, **starts).drain()
+    assert_same_rows(site.points(), [("temperature", 7000, 21.0), ("pressure", 8000, 100.0)])
+    expected = [("readings", 0, 1, 1, 0, 3, 3, 2000, 6000), ("smoke", 0, 1, 1, 1, 2, 2, None, None)]
+    assert_same_rows(account.report(), expected)
+
+
+def test_an_interrupted_redrive_can_be_repeated_and_overwrites_nothing_newer(site):
+    feed = replace(site.feed, pressure=None)
+    early = reading(10, 1.0, 2), reading(20, 2.0, 2), reading(30, 3.0, 2)[:-1], reading(40, 4.0, 3)
+    site.send("readings", 1000, *early)
+    site.send("readings", 2000, reading(10, 9.0))
+    site.job(readings=feed).drain()
+    site.register(2)
+    with pytest.raises(RuntimeError, match="recovery drill"):
+        feed.redrive(FailingSink(site.store, failures=1))
+    for _ in range(2):
+        feed.redrive(site.store)
+        stored = site.store.read().select("float_value", "redriven")
+        assert_same_rows(stored, [(9.0, None), (2.0, True)])
+        left = feed.quarantine.read().select("payload", "reason")
+        assert_same_rows(left, [(early[2], "bad_body"), (early[3], "unknown_schema")])
+
+
 def test_command_line_ingest(site):
     site.send("readings", 1000, reading(10, 20.0))
     site.send("alerts", 3000, b"7")
     folders = "readings", "alerts", "registry", "pressure", "store", "state"
-    cli.main(["ingest", "--drain", *(f"--{name}={site.root / name}" for name in folders)])
+    options = [f"--{name}={site.root / name}" for name in folders]
+    cli.main(["ingest", "--drain", "--redrive", '--readings-from={"0": null}', *options])
+    cli.main(["compact", site.store.path, "--before=1970-01-02"])
+    assert len(site.store.retired_folders()) == 1
     expected = [("temperature", 10, 20.0), ("pressure", 1000, 100.0), ("count", 3000, None)]
     assert_same_rows(site.points(), expected)
 

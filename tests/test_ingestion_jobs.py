@@ -7,6 +7,7 @@ from emberline.schemas import POSITION, READING_FIELDS
 from tests.support.fleet import position
 from tests.support.lines import write_line
 from tests.support.rows import (
+    SECOND,
     as_rows,
     assert_same_rows,
     date_of,
@@ -93,3 +94,41 @@ def test_archive_topic_readings(spark, fleet):
             extra = {"reading_date": date_of(reading["reading_timestamp"]), "origin": origin}
             archive.setdefault(reading["reading_id"], reading | extra)
     assert_same_rows(jobs.archive_topic_readings(spark, fleet.path), archive.values())
+
+
+def test_redrive_quarantine(spark, fleet):
+    appears = {r["schema_id"]: r["registered_at"] for r in fleet.table("schema_registrations")}
+    store = {}
+    for reading in fleet.decoded:
+        known_from = appears.get(reading["schema_id"], 0)
+        points = {
+            ("temperature_readings", reading["reading_timestamp"]): reading["reading_value"],
+            ("sensor_pressure", reading["broker_time"]): fleet.pressure(reading["sensor_id"]),
+        }
+        for (measurement, time), value in points.items():
+            if is_finite(value) and known_from <= fleet.messages[-1]["broker_time"]:
+                key = measurement, reading["sensor_id"] or None, time
+                store[key] = value, reading["broker_time"] < known_from
+    assert {redriven for _, redriven in store.values()} == {True, False}
+    expected = [(*key, *point) for key, point in store.items()]
+    assert_same_rows(jobs.redrive_quarantine(spark, fleet.path), expected, tolerance=0)
+
+
+def test_consumer_takeover(spark, fleet):
+    readings = [m | {"at": None if m["reason"] else m["reading_timestamp"]} for m in fleet.messages]
+    alerts = fleet.table("smoke_messages")
+    alerts = [m | {"at": None if m["payload"] is None else m["broker_time"]} for m in alerts]
+    expected = []
+    topics = ("readings", readings, march(8, 12)), ("smoke", alerts, march(7))
+    for topic, messages, start in topics:
+        for partition, own in grouped(messages, "topic_partition").items():
+            done = max((m["topic_offset"] for m in own if m["broker_time"] < start), default=-1)
+            taken = [m for m in own if m["topic_offset"] > done]
+            offsets = [m["topic_offset"] for m in taken]
+            times = [m["at"] for m in taken if m["at"] is not None]
+            watermark = max(times) - 5 * SECOND if times else None
+            lag = max(m["broker_time"] for m in taken) - watermark if times else None
+            counts = len(own) - len(taken), len(taken), len(taken) - len(times)
+            span = min(offsets, default=None), max(offsets, default=None)
+            expected.append((topic, partition, *counts, *span, watermark, lag))
+    assert_same_rows(jobs.consumer_takeover(spark, fleet.path), expected)

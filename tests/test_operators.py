@@ -68,6 +68,16 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, set
     assert largest_share(join_dimension(copies, dimension, "key")) < 1 / 3
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_spread_when_the_size_of_the_table_is_unknown(spark, setting, hot_key):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.shuffle.partitions", "64")
+    facts = spark.range(40_000).withColumn("key", F.lit(hot_key).cast("bigint"))
+    without_statistics = spark.createDataFrame([(0, 1)], "key bigint, found bigint")
+    cores = spark.sparkContext.defaultParallelism
+    assert largest_share(join_dimension(facts, without_statistics, "key")) < 2.5 / cores
+
+
 def test_one_long_series_is_smoothed_in_many_tasks(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "700")

@@ -1,12 +1,14 @@
 """Streaming jobs keep their state through disorder, uneven streams, stops and crashes."""
 
 import json
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from emberline.functions.time import END_OF_TIME_MS
+from emberline.operators.messages import decode_messages, inspect_messages, rejected
 from emberline.schemas import (
     MESSAGE,
     MESSAGE_POSITION,
@@ -15,18 +17,29 @@ from emberline.schemas import (
     READING,
     WRITER_SCHEMA,
 )
+from emberline.sinks.divided import DividedTable
 from emberline.sinks.point_store import Quarantine
 from emberline.sinks.tables import Table
 from emberline.sources.pressure import PressureFiles
 from emberline.sources.registry import RegistryTable
 from emberline.sources.topics import FolderTopic
 from emberline.streaming import alarms, followers, windows
-from emberline.streaming.archive import Archive, HourlyRollup
+from emberline.streaming.archive import Archive, FirstCopies, HourlyRollup
+from emberline.streaming.change_log import ChangeLog
 from emberline.streaming.event_time import TICK
 from emberline.streaming.job import CLUSTER_SETTINGS, StreamJob
 from emberline.streaming.live_tables import PressureCopy, SensorStatus
 from tests.support import avro
-from tests.support.rows import HOUR, MINUTE, SECOND, as_frame, assert_same_rows, deliver
+from tests.support.rows import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    as_frame,
+    assert_same_rows,
+    date_of,
+    deliver,
+)
 
 READINGS = (
     "reading_id bigint, sensor_id string, reading_timestamp timestamp, reading_value double, "
@@ -62,15 +75,19 @@ def registry(spark, tmp_path) -> RegistryTable:
 @pytest.fixture
 def crash_after_write(monkeypatch):
     """Makes the next write to the table in a folder of some name succeed and then raise."""
-    write, armed = Table._write, set()
+    armed = set()
+
+    def crashing(write):
+        def write_and_crash(table, *arguments, **options):
+            write(table, *arguments, **options)
+            if (name := Path(table.path).name) in armed:
+                armed.remove(name)
+                raise OSError("crash")
 
-    def crashing(table, *arguments, **options):
-        write(table, *arguments, **options)
-        if (name := Path(table.path).name) in armed:
-            armed.remove(name)
-            raise OSError("crash")
+        return write_and_crash
 
-    monkeypatch.setattr(Table, "_write", crashing)
+    monkeypatch.setattr(Table, "_write", crashing(Table._write))
+    monkeypatch.setattr(DividedTable, "append", crashing(DividedTable.append))
     yield armed.add
     assert not armed
 
@@ -125,7 +142,7 @@ def test_disorder_is_undone_and_late_rows_are_set_aside(spark, feed, tmp_path, c
     readings.add((2, "7", 4999, 99.0), (3, "7", 5000, 8.0), (4, "7", 10_000, 0.0))
     ticks.add((END_OF_TIME_MS,))
     crash_after_write("levels")
-    crash_after_write("pending")
+    crash_after_write("late")
     job.drain()
     smoothed = smoother.table.read().select("reading_id", "smoothed")
     assert_same_rows(smoothed, [(1, 16.0), (3, 12.0), (4, 6.0)])
@@ -159,6 +176,46 @@ def test_a_silence_is_reported_before_its_sensor_is_back(spark, feed, tmp_path):
     assert_same_rows(alarm.table.read(), [("quiet", 0, 6 * HOUR)])
 
 
+def test_a_silence_is_reported_on_the_first_sign_that_its_time_has_passed(spark, feed, tmp_path):
+    signs = feed("signs", "sensor_id string, broker_time timestamp")
+    alarm = alarms.SilenceAlarm(spark, f"{tmp_path}/table", f"{tmp_path}/state")
+    job = alarm.job(signs.stream)
+    for delivery in ([("quiet", 0), ("busy", HOUR)], [("busy", 5 * HOUR)]):
+        signs.add(*delivery)
+        job.drain()
+    assert_same_rows(alarm.table.read(), [("quiet", 0, None), ("busy", HOUR, None)])
+
+
+def test_a_lone_alert_is_escalated_once_the_readings_have_passed_it(spark, feed, tmp_path):
+    alerts, readings = feed("alerts", ALERTS), feed("readings", READINGS)
+    confirmer = alarms.AlertConfirmer(spark, f"{tmp_path}/table", f"{tmp_path}/state")
+    job = confirmer.job(alerts.stream, readings.stream)
+    alerts.add((0, 0, "7", HOUR))
+    readings.add((1, "7", HOUR, 90.0))
+    for wait, expected in ((5000, []), (5001, [(0, 0, "7", HOUR, 1, 90.0)])):
+        readings.add((wait, "8", HOUR + 10 * MINUTE + wait, 20.0))
+        job.drain()
+        assert_same_rows(confirmer.table.read(), expected)
+    state_files = map(str, tmp_path.glob("state/*/load=*/*.parquet"))
+    assert spark.read.parquet(*state_files, mergeSchema=True).where("reading_value < 50").isEmpty()
+
+
+def test_a_stream_decodes_a_schema_registered_after_it_was_set_up(spark, feed, registry, tmp_path):
+    topic, status = feed("topic", MESSAGE), SensorStatus(spark, f"{tmp_path}/status")
+    quarantine = Quarantine(spark, f"{tmp_path}/quarantine")
+    readings = decode_messages(topic.stream, registry)
+    job = status.job(readings, feed("alerts", ALERTS).stream, f"{tmp_path}/checkpoint")
+    job = job.also(rejected(inspect_messages(topic.stream, registry, [])), quarantine.upsert)
+    upgraded = {"battery": "int", **avro.READING}
+    for offset, sensor in enumerate(("too early", "in time")):
+        record = {"battery": 80, "reading_id": 1, "reading_timestamp": 0, "reading_value": 20.0}
+        topic.add((0, offset, 0, avro.write_message(record | {"sensor_id": sensor}, 2, upgraded)))
+        job.drain()
+        assert registry.register("readings", avro.record_schema(upgraded)) == 2
+    assert_same_rows(status.read().select("sensor_id"), [("in time",)])
+    assert_same_rows(quarantine.read().select("topic_offset", "reason"), [(0, "unknown_schema")])
+
+
 @pytest.mark.parametrize("alerts_run_ahead", [True, False])
 def test_alerts_are_confirmed_whichever_stream_runs_ahead(spark, feed, tmp_path, alerts_run_ahead):
     alerts, readings = feed("alerts", ALERTS), feed("readings", READINGS)
@@ -214,6 +271,61 @@ def test_rollup_writes_only_touched_hours(spark, feed, registry, tmp_path, crash
     assert [rollup.read_load(load.name).count() for load in rollup.loads()] == [2, 1, 0]
 
 
+def test_first_arrival_counts_through_uneven_deliveries_and_a_lagging_partition(
+    spark, feed, registry, tmp_path, crash_after_write
+):
+    rng = random.Random(3)
+    times, values = (0, 1, HOUR, 3 * DAY), (None, 10.0, 20.0, 99.0)
+    sent = [(n, rng.randrange(12) << 19, rng.choice(times), rng.choice(values)) for n in range(40)]
+    sent += [(40, -5, 0, 20.0), (41, -5, 9 * DAY, 99.0)]
+    archived = as_frame(spark, [(0, None, 0, 15.0, None, "7")], READING)
+    topic, archive = feed("topic", MESSAGE), Archive(spark, f"{tmp_path}/archive")
+    rollup = HourlyRollup(f"{tmp_path}/rollup", f"{tmp_path}/state", archived)
+    archive.start_from(archived)
+    rollup.build()
+    quarantine = Quarantine(spark, f"{tmp_path}/quarantine")
+    archiving = archive.job(topic.topic, registry, quarantine, f"{tmp_path}/checkpoint")
+    jobs = archiving, rollup.job(topic.topic, registry)
+    for delivery in (sent[1:9:2], sent[9::2] + sent[:3:2], sent[4::2]):
+        topic.add(*(message(*fields) for fields in delivery))
+        crash_after_write("reading_ids")
+        for job in jobs:
+            job.drain()
+
+    firsts = {number: (time, value) for _, number, time, value in reversed(sent)} | {0: (0, 15.0)}
+    rows = archive.read().select("reading_id", "reading_timestamp", "reading_value")
+    assert_same_rows(rows, [(number, *reading) for number, reading in firsts.items()])
+    hours = {}
+    for time, value in firsts.values():
+        hours.setdefault(time // HOUR * HOUR, []).extend(filter(None, [value]))
+    expected = [(at, len(own), sum(own) / len(own), max(own)) for at, own in hours.items() if own]
+    totals = rollup.read().select("hour_start", "readings", "mean_value", "max_value")
+    assert_same_rows(totals, expected)
+
+
+def test_one_ancient_id_reads_only_its_own_block_of_ids(spark, tmp_path):
+    index = FirstCopies(spark, str(tmp_path))
+    index.start_from(as_frame(spark, [(block << 20, "7", 0, 1.0) for block in range(3)], READINGS))
+    for file in tmp_path.glob("id_block=1/*/*.parquet"):
+        file.write_text("deliberately corrupted, so that reading it would fail")
+    batch = [(number, "7", 0, 1.0, 0, 0, number) for number in (0, (2 << 20) + 1)]
+    with index.winners(as_frame(spark, batch, READINGS), "batch") as winners:
+        assert_same_rows(winners.select("reading_id"), [((2 << 20) + 1,)])
+
+
+def test_change_log_reads_from_a_snapshot_that_late_changes_still_reach(spark, tmp_path):
+    log, today = ChangeLog(spark, str(tmp_path)), date_of(5 * DAY)
+    old = [(day, 7, day * DAY, False, 100.0 + day) for day in range(3)]
+    log.record(as_frame(spark, old, PRESSURE_CHANGE), "old")
+    assert_same_rows(log.in_force(today, today), old[2:])
+
+    late = [(8, 8, DAY, False, 99.0), (9, 7, 5 * DAY, True, None)]
+    log.record(as_frame(spark, late, PRESSURE_CHANGE), "late")
+    assert_same_rows(log.in_force(today, today), old[2:] + late)
+    assert all(f"day={today}" in file for file in log.in_force(today, today).inputFiles())
+    assert_same_rows(log.in_force(date_of(9 * DAY), date_of(9 * DAY)), late)
+
+
 def test_replaying_a_topic_adds_nothing_to_the_archive(spark, feed, registry, tmp_path):
     topic, archive = feed("topic", MESSAGE), Archive(spark, f"{tmp_path}/archive")
     quarantine = Quarantine(spark, f"{tmp_path}/quarantine")

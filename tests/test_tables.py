@@ -1,6 +1,6 @@
 """Tables stay whole through repeats, failures, merges and retention."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from emberline.operators.points import temperature_points
 from emberline.schemas import READING
-from emberline.sinks import tables
-from emberline.sinks.maintenance import backfill_temperatures, expire_points
+from emberline.sinks import divided, tables
+from emberline.sinks.maintenance import backfill_temperatures, compact_days, expire_points
 from emberline.sinks.point_store import PointStore
 from emberline.sinks.tables import KeyedTable, Table
 from tests.support.rows import as_frame, assert_same_rows, march
@@ -19,7 +19,7 @@ CUTOFF = datetime(2025, 3, 5, 12, tzinfo=UTC)
 
 
 def files_in(folder: Path) -> dict[str, int]:
-    return {str(file): file.stat().st_mtime_ns for file in folder.glob("load=*/**/*.parquet")}
+    return {str(file): file.stat().st_mtime_ns for file in folder.glob("**/load=*/*.parquet")}
 
 
 def readings(spark, *timed_values: tuple[int, float]):
@@ -120,7 +120,7 @@ def test_retention_rewrites_only_the_day_of_the_cutoff(week_store, tmp_path):
     remaining = files_in(tmp_path)
     assert_same_rows(stored(week_store), [(march(5, 12), 20.0), (march(6), 20.0)])
     assert later.items() <= remaining.items()
-    assert {Path(file).parent.name[-5:] for file in remaining} == {"03-05", "03-06"}
+    assert {Path(file).parents[1].name[-5:] for file in remaining} == {"03-05", "03-06"}
     expire_points(week_store, CUTOFF)
     assert files_in(tmp_path) == remaining
 
@@ -143,12 +143,48 @@ def test_interrupted_retention_changes_nothing_and_can_be_run_again(
     assert len(reopened.retired_folders()) == 3
 
 
-def test_expired_days_stay_expired_when_loads_are_merged(spark, week_store, monkeypatch):
+def test_loads_rewrite_nothing_and_a_compacted_day_needs_no_shuffle(
+    spark, week_store, tmp_path, monkeypatch, capsys
+):
     monkeypatch.setattr(tables, "MAX_LOADS", 3)
+    earlier = files_in(tmp_path)
+    for load in range(6):
+        week_store.write(temperature_points(readings(spark, (march(4 + load % 2 * 2), 1.0 * load))))
+    assert earlier.items() <= files_in(tmp_path).items()
+
+    today = {file for file in files_in(tmp_path) if "2025-03-06" in file}
+    compact_days(week_store, date(2025, 3, 6))
+    compacted = files_in(tmp_path)
+    compact_days(week_store, date(2025, 3, 6))
+    assert files_in(tmp_path) == compacted and today < compacted.keys()
+    assert week_store.stored().count() == 5 + 3
+
+    settled = week_store.read(parts=[date(2025, 3, 4)])
+    settled.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    overwritten = stored(week_store).where("float_value < 20")
+    assert_same_rows(overwritten, [(march(4), 4.0), (march(6), 5.0)])
+
+
+def test_a_load_that_comes_during_a_compaction_is_kept(spark, week_store, monkeypatch):
+    def write_while_a_load_comes(*arguments):
+        monkeypatch.undo()
+        divided.write_parquet(*arguments)
+        PointStore(spark, week_store.path).write(temperature_points(readings(spark, (-1, 21.0))))
+
+    monkeypatch.setattr(divided, "write_parquet", write_while_a_load_comes)
+    for entries in (6, 5):
+        compact_days(week_store, date(2025, 3, 6))
+        assert week_store.stored().count() == entries
+        assert_same_rows(stored(week_store).where("year(point_time) < 2000"), [(-1, 21.0)])
+
+
+def test_expired_days_stay_expired_when_the_store_is_compacted(spark, week_store):
     reopened = PointStore(spark, week_store.path)
     expire_points(reopened, CUTOFF)
     for hour in range(1, 4):
         reopened.write(temperature_points(readings(spark, (march(6, hour), 21.0))))
+    reopened.compact()
     assert stored(reopened).where("float_value = 20").count() == 2
 
 
