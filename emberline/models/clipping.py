@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.keys import join_dimension
-from emberline.workspace import materialize
+from emberline.workspace import Save, materialize, temporary_tables
 
 SIGMAS = 3
 # Keeps rounding error from discarding a value that lies exactly on the limit.
@@ -24,8 +24,13 @@ def clipped_baselines(readings: DataFrame, bins: int = 1 << 16) -> DataFrame:
     bins, and whole bins are discarded from there. Only if a limit falls among the values of one
     bin does the sensor take another pass over its narrower range. No result depends on `bins`.
     """
+    with temporary_tables(readings.sparkSession) as save:
+        return materialize(_clip_in_passes(readings, bins, save))
+
+
+def _clip_in_passes(readings: DataFrame, bins: int, save: Save) -> DataFrame:
     value = F.col("reading_value")
-    values = materialize(readings.select("sensor_id", value))
+    values = save(readings.select("sensor_id", value))
     state = values.groupBy("sensor_id").agg(
         F.count("*").alias("received"),
         F.lit(0).alias("rounds"),
@@ -34,7 +39,7 @@ def clipped_baselines(readings: DataFrame, bins: int = 1 << 16) -> DataFrame:
     )
     finished = None
     while finished is None or not state.isEmpty():
-        outcome = materialize(_clip_once(values, state, bins))
+        outcome = save(_clip_once(values, state, bins))
         done, state = outcome.where("is_final"), outcome.where("NOT is_final").select(state.columns)
         finished = done if finished is None else finished.union(done)
     discarded = (F.col("received") - F.col("kept")).alias("discarded")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.workspace import materialize
+from emberline.workspace import Save, materialize, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,11 +13,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash. That removes a constant share of the nodes, so even a long chain takes only a logarithmic
     number of passes.
     """
+    with temporary_tables(edges.sparkSession) as save:
+        return materialize(_components(edges, save))
+
+
+def _components(edges: DataFrame, save: Save) -> DataFrame:
     merges = []
-    edges = materialize(_both_ways(edges))
+    edges = save(_both_ways(edges))
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_choose_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        merges.append(save(_choose_targets(edges, seed=len(merges))))
+        edges = save(_contract(edges, merges[-1]))
 
     components = merges.pop()
     for merge in reversed(merges):

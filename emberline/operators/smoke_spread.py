@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.time import floor_to
 from emberline.operators.components import connected_components
+from emberline.operators.keys import join_dimension
 from emberline.operators.readings import by_sensor_number
 from emberline.workspace import materialize
 
@@ -47,7 +48,7 @@ def smoke_events(alerts: DataFrame, sensors: DataFrame, slot_ms: int, reach_m: i
         F.min(F.struct("slot", "sensor_id")).alias("origin"),
         F.count_distinct("sensor_id").alias("event_sensors"),
     )
-    return members.join(materialize(events), "event").select(
+    return join_dimension(members, materialize(events), "event", "inner").select(
         "sensor_id",
         F.timestamp_millis("slot").alias("slot_start"),
         "alerts",

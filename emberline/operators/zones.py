@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.fleet import with_reading_totals
-from emberline.workspace import materialize
+from emberline.workspace import materialize, temporary_tables
 
 _TOTALS = {
     "covered_zones": F.sum,
@@ -46,16 +46,17 @@ def _subtree_totals(nodes: DataFrame) -> DataFrame:
     other points at is complete. Those that stay pointed at for ever lie on loops.
     """
     above, lowest = F.col("parent_zone_id").alias("above"), F.col("zone_id").alias("lowest")
-    own = materialize(nodes.select("zone_id", above, lowest, *_TOTALS))
-    state, pointed_at_before = own, None
-    while True:
-        state = materialize(_doubled(state))
-        pointed_at, lowered = state.agg(F.count_if("pointed_at"), F.count_if("lowered")).first()
-        if not pointed_at:
-            return state
-        if pointed_at == pointed_at_before and not lowered:
-            return _with_loop_totals(state, own)
-        pointed_at_before = pointed_at
+    with temporary_tables(nodes.sparkSession) as save:
+        own = save(nodes.select("zone_id", above, lowest, *_TOTALS))
+        state, pointed_at_before = own, None
+        while True:
+            state = save(_doubled(state))
+            pointed_at, lowered = state.agg(F.count_if("pointed_at"), F.count_if("lowered")).first()
+            if not pointed_at:
+                return materialize(state)
+            if pointed_at == pointed_at_before and not lowered:
+                return materialize(_with_loop_totals(state, own))
+            pointed_at_before = pointed_at
 
 
 def _doubled(state: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class Load(NamedTuple):
 
     @property
     def label(self) -> str:
-        return f"{self.number:012}_{self.revision:06}_{self.first}_{self.name}"
+        return f"{self.number:012}_{self.revision:012}_{self.first}_{self.name}"
 
     @classmethod
     def parse(cls, label: str) -> "Load":

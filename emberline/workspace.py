@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.files import Files
 from emberline.session import PARQUET_TIMESTAMPS, SPLIT_SKEWED_JOINS, is_local, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names; only a single-machine session may go without one."""
@@ -38,6 +44,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table tells the planner its true size. A checkpoint inherits the
     estimate of its joins, which in a loop grows without bound.
     """
-    path = new_job_folder(rows.sparkSession, "intermediate/rows")
+    return _saved(rows, new_job_folder(rows.sparkSession, "intermediate/rows"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Save]:
+    """Gives a function like `materialize`, whose tables are all deleted on leaving the block."""
+    folder, numbers = new_job_folder(spark, "intermediate/steps"), count()
+    try:
+        yield lambda rows: _saved(rows, f"{folder}/{next(numbers)}")
+    finally:
+        Files(spark, folder).remove(folder)
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
     write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
