@@ -79,7 +79,7 @@ def _add_sources(parser: argparse.ArgumentParser) -> None:
     topic = "kafka://host:port,.../topic, or a folder in which Parquet files appear"
     start = 'for the first start: earliest, latest, or the last offsets taken, as in {"0": 41}'
     parser.add_argument("--readings", required=True, help=topic)
-    parser.add_argument("--readings-from", default="latest", type=_start, help=start)
+    parser.add_argument("--readings-from", type=_start, help=start)
     parser.add_argument("--alerts", required=True, help=topic)
     parser.add_argument("--alerts-from", default="earliest", type=_start, help=start)
     parser.add_argument("--kafka-settings", type=Path, help="file of key=value lines, for logins")
@@ -148,15 +148,18 @@ def _login(user: str | None, password_variable: str) -> Credentials | None:
     return Credentials(user, os.environ.get(password_variable, "")) if user else None
 
 
-def _topic(spark: SparkSession, address: str, start: Start, settings: Path | None) -> Topic:
+def _topic(spark: SparkSession, address: str, start: Start | None, settings: Path | None) -> Topic:
+    """Without a `start`, a folder is read from its beginning and a Kafka topic from its end."""
     cores = spark.sparkContext.defaultParallelism
     if not address.startswith("kafka://"):
-        return FolderTopic(address, max_bytes_per_batch=cores * BATCH_BYTES_PER_CORE, start=start)
+        pace = cores * BATCH_BYTES_PER_CORE
+        return FolderTopic(address, max_bytes_per_batch=pace, start=start or "earliest")
     servers, _, name = address.removeprefix("kafka://").partition("/")
     lines = settings.read_text(encoding="utf-8").splitlines() if settings else []
     pairs = (line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
     client = {key.strip(): value.strip() for key, value in pairs}
-    return KafkaTopic(servers, name, start, cores * BATCH_MESSAGES_PER_CORE, client_settings=client)
+    pace = cores * BATCH_MESSAGES_PER_CORE
+    return KafkaTopic(servers, name, start or "latest", pace, client_settings=client)
 
 
 def _registry(spark: SparkSession, options: argparse.Namespace) -> SchemaRegistry:

@@ -238,7 +238,7 @@ def test_command_line_ingest(site):
     site.send("alerts", 3000, b"7")
     folders = "readings", "alerts", "registry", "pressure", "store", "state"
     options = [f"--{name}={site.root / name}" for name in folders]
-    cli.main(["ingest", "--drain", "--redrive", '--readings-from={"0": null}', *options])
+    cli.main(["ingest", "--drain", "--redrive", '--alerts-from={"0": 0}', *options])
     cli.main(["compact", site.store.path, "--before=1970-01-02"])
     assert len(site.store.retired_folders()) == 1
     expected = [("temperature", 10, 20.0), ("pressure", 1000, 100.0), ("count", 3000, None)]
