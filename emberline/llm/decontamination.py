@@ -121,7 +121,7 @@ def _search_shard(
 ) -> list:
     items = shared.value
     words = Words(texts, ALPHANUMERIC, lower=True)
-    index = SuffixArray(words)
+    index = SuffixArray(words, items.hashes)
     item, slot, length = _match_lengths(index, items, min_words)
     owner, start = index.locate(slot)
 
@@ -151,29 +151,34 @@ def _match_lengths(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(item, slot, length) of every training suffix that starts a match with an item.
 
-    All test suffixes narrow their ranges together, a word at a time, until each range is empty.
-    Suffixes of one item that have reached the same range count once.
+    Of an item's suffixes, one that matches a slot longest is sorted in next to it on either side.
     """
-    symbols = index.symbols_of(items.hashes)
+    item, word, low, high = _matching_ranges(index, items, min_words)
+    end = items.first[item + 1]
+    # Slots are numbered apart for each item, so that one search serves all items.
+    base = item * (len(index) + 1)
+    distinct = np.unique(base + low, return_index=True)[1]
+    source, slot = expand(low[distinct], (high - low)[distinct])
+    source = distinct[source]
+
+    place, length = index.place(low, high, word, end), np.zeros(len(slot), np.int64)
+    before = np.lexsort((index.common_words(place, word, end), base + place))
+    after = np.lexsort((-index.common_words(place - 1, word, end), base + place))
+    following = np.searchsorted((base + place)[before], base[source] + slot, "right")
+    for near in (before[np.maximum(following - 1, 0)], after[np.minimum(following, len(item) - 1)]):
+        common = index.common_words(slot, word[near], end[near])
+        length = np.maximum(length, common * (item[near] == item[source]))
+    return item[source], slot, length
+
+
+def _matching_ranges(index: SuffixArray, items: SimpleNamespace, min_words: int) -> np.ndarray:
+    """(item, word, low, high) of the test suffixes whose first words occur in the slots between."""
     needed = np.clip(items.counts, 1, min_words)
     item, word = expand(items.first[:-1], items.counts - needed + 1)
-    low, high = np.zeros(len(item), np.int64), np.full(len(item), len(index))
-    # Slots are numbered apart for each item, so that one sweep serves all items.
-    stride = len(index) + 1
-    shortest, reached = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
-    depth = 0
-    while len(item):
-        low, high = index.narrow(low, high, depth, symbols[word + depth])
-        depth += 1
-        counted = np.flatnonzero((low < high) & (depth >= needed[item]))
-        counted = counted[np.unique((item * stride + low)[counted], return_index=True)[1]]
-        reached.append(item[counted] * stride + np.stack([low[counted], high[counted]]))
-        shortest.append(reached[-1][:, needed[item[counted]] == depth])
-        going_on = (low < high) & (word + depth < items.first[item + 1])
-        item, word, low, high = item[going_on], word[going_on], low[going_on], high[going_on]
-
-    lows, highs = np.concatenate(shortest, axis=1)
-    _, slots = expand(lows, highs - lows)
-    lows, highs = np.sort(np.concatenate(reached, axis=1))
-    depths = np.searchsorted(lows, slots, "right") - np.searchsorted(highs, slots, "right")
-    return slots // stride, slots % stride, needed[slots // stride] - 1 + depths
+    suffixes = np.stack(np.broadcast_arrays(item, word, 0, len(index)))
+    for depth in range(min_words):
+        item, word, low, high = suffixes
+        unread = depth < needed[item]
+        low[unread], high[unread] = index.narrow(low[unread], high[unread], word[unread], depth)
+        suffixes = suffixes[:, low < high]
+    return suffixes

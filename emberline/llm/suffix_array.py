@@ -1,35 +1,67 @@
 """A suffix array over the words of one shard of training documents."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 
-from emberline.llm.words import Words, runs
+from emberline.llm.words import Phrases, Words, mix, runs
 
 
 class SuffixArray:
-    """All suffixes of a shard in sorted order. Each document ends in a symbol of its own."""
+    """All suffixes of a shard in sorted order, to be searched for the suffixes of a `query`.
+
+    The query is a sequence of word hashes. Its suffixes are named by their first `word`, and the
+    shard's by their slot in the array. Each document ends in a symbol of its own.
+    """
 
-    def __init__(self, words: Words):
+    def __init__(self, words: Words, query: np.ndarray):
         codes, vocabulary = pd.factorize(words.hashes())
         documents = np.arange(len(words.counts))
-        self._vocabulary = pd.Index(vocabulary)
         self._document_starts = words.first[:-1] + documents
         self._symbols = np.insert(codes, words.first[1:], len(vocabulary) + documents)
         self._order = sort_suffixes(self._symbols)
+        # A word that the shard lacks becomes -1, as does the end of the query.
+        self._query = np.append(pd.Index(vocabulary).get_indexer(query), -1)
+        self._phrases, self._query_phrases = Phrases(mix(self._symbols)), Phrases(mix(self._query))
 
     def __len__(self) -> int:
         return len(self._order)
 
-    def symbols_of(self, word_hashes: np.ndarray) -> np.ndarray:
-        """The shard's symbol for each word, or -1 if the shard lacks the word."""
-        return self._vocabulary.get_indexer(word_hashes)
-
     def narrow(
-        self, low: np.ndarray, high: np.ndarray, depth: int, symbols: np.ndarray
+        self, low: np.ndarray, high: np.ndarray, word: np.ndarray, depth: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Of each range of suffixes that agree on `depth` words, those that go on with a symbol."""
-        low = self._first_at_least(low, high, depth, symbols)
-        return low, self._first_at_least(low, high, depth, symbols + 1)
+        """Of the slots that match `depth` words of each query suffix, those that match more."""
+        wanted = self._query[word + depth]
+
+        def symbols(slots: np.ndarray) -> np.ndarray:
+            return self._symbols[self._order[slots] + depth]
+
+        low = bisect(low, high, lambda which, slots: symbols(slots) < wanted[which])
+        return low, bisect(low, high, lambda which, slots: symbols(slots) <= wanted[which])
+
+    def place(
+        self, low: np.ndarray, high: np.ndarray, word: np.ndarray, end: np.ndarray
+    ) -> np.ndarray:
+        """The slot in each range at which a query suffix, up to its `end`, would be sorted in."""
+
+        def is_before(which: np.ndarray, slots: np.ndarray) -> np.ndarray:
+            common = self.common_words(slots, word[which], end[which])
+            differs_at = word[which] + common
+            is_less = self._symbols[self._order[slots] + common] < self._query[differs_at]
+            return is_less & (differs_at < end[which])
+
+        return bisect(low, high, is_before)
+
+    def common_words(self, slots: np.ndarray, word: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """For how many words each slot's suffix equals a query suffix, found by fingerprints."""
+        at = self._order[np.clip(slots, 0, len(self) - 1)]
+
+        def is_equal(which: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+            own = self._phrases.at(at[which], shorter + 1)
+            return own == self._query_phrases.at(word[which], shorter + 1)
+
+        return bisect(np.zeros_like(at), np.minimum(end - word, len(self) - at), is_equal)
 
     def locate(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The document and the word in it at which the suffixes in these slots start."""
@@ -37,24 +69,26 @@ class SuffixArray:
         documents = np.searchsorted(self._document_starts, positions, "right") - 1
         return documents, positions - self._document_starts[documents]
 
-    def _first_at_least(
-        self, low: np.ndarray, high: np.ndarray, depth: int, symbols: np.ndarray
-    ) -> np.ndarray:
-        low, high = low.copy(), high.copy()
-        searching = np.flatnonzero(low < high)
-        while len(searching):
-            middle = (low[searching] + high[searching]) // 2
-            below = self._symbols[self._order[middle] + depth] < symbols[searching]
-            low[searching[below]] = middle[below] + 1
-            high[searching[~below]] = middle[~below]
-            searching = searching[low[searching] < high[searching]]
-        return low
+
+def bisect(
+    low: np.ndarray, high: np.ndarray, holds: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Many binary searches at once: the first value in each range for which `holds` is false."""
+    low, high = low.copy(), high.copy()
+    searching = np.flatnonzero(low < high)
+    while len(searching):
+        middle = (low[searching] + high[searching]) // 2
+        below = holds(searching, middle)
+        low[searching[below]] = middle[below] + 1
+        high[searching[~below]] = middle[~below]
+        searching = searching[low[searching] < high[searching]]
+    return low
 
 
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling that re-sorts only tied suffixes (Larsson and Sadakane, 2007).
 
-    Symbols are below their own number, and the last one occurs nowhere else.
+    No symbol may exceed the length of the sequence less one, and the last must occur nowhere else.
     """
     size = len(symbols)
     order, tied = np.arange(size), np.arange(size)

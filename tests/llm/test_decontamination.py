@@ -1,11 +1,13 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from emberline.llm import jobs
 from emberline.llm.decontamination import find_contamination, remove_contaminated
@@ -70,6 +72,26 @@ def test_matches_are_longest_and_never_cross_documents(spark):
     assert matches == {1: [("7", 2, 17), ("7", 20, 12)], 2: [], 3: []}
 
 
+def test_match_lengths_equal_brute_force(spark):
+    rows = [(n, prose(60, n, 2)) for n in range(12)]
+    items = [(n, prose(70, 100 + n, 2)) for n in range(4)]
+    expected = Counter()
+    for (doc_id, text), (item_id, item) in product(rows, items):
+        words, item, reached = plain_words(text), " ".join(plain_words(item)), 0
+        for start in range(len(words)):
+            end = max(end for end in range(start, 61) if " ".join(words[start:end]) in item)
+            expected[doc_id, str(item_id), start, end - start] += end - start >= 4 and end > reached
+            reached = end
+    found = find_contamination(documents(spark, rows, 1), benchmark(spark, items), 4)
+    assert rows_of(found, "doc_id", F.inline("matches")) == +expected
+
+
+def test_very_long_and_very_repetitive_items(spark):
+    texts = list(enumerate([prose(60_000, 1), "la " * 60_000]))
+    found = find_contamination(documents(spark, texts), benchmark(spark, texts))
+    assert rows_of(found, F.inline("matches")) == Counter([("0", 0, 60_000), ("1", 0, 60_000)])
+
+
 def test_only_affected_documents_are_removed(spark):
     rows = [(1, f"Before. {prose(12, 5).upper()} After."), *odd_documents()]
     kept = remove_contaminated(documents(spark, rows), benchmark(spark, [(0, prose(12, 5))]))
