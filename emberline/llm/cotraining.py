@@ -69,7 +69,9 @@ def score_quality(
         good_share = (given["label"].to_numpy().sum() + 1) / (len(given) + 2)
 
         views = [_fit_view(name, given, given[:0]) for name in VIEW_WIDTHS]
-        unlabelled = described.where(F.col("label").isNull())
+        # Every task passes its own surest documents on, so there is only one task for each core.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        unlabelled = described.where(F.col("label").isNull()).coalesce(cores)
         for exchange in range(1, schedule.exchanges + 1):
             wanted = exchange * schedule.handed_per_exchange, good_share, schedule.confidence
             handed = [_surest(unlabelled, view, *wanted) for view in views]

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from emberline.llm.documents import DocumentKeys, id_and_text, unused_name
 from emberline.llm.link_classes import link_classes
 from emberline.llm.salting import join_salted
-from emberline.llm.scratch import Save, save_result, scratch_tables
+from emberline.llm.scratch import save_result, scratch_tables
 from emberline.llm.shingles import count_lone_shingles, shingle_documents
+from emberline.workspace import Save
 
 
 def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

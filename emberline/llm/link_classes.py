@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.salting import join_salted
-from emberline.llm.scratch import Save
 from emberline.llm.words import mix
+from emberline.workspace import Save
 
 
 def link_classes(links: DataFrame, save: Save, links_per_task: int = 500_000) -> DataFrame:

@@ -94,7 +94,8 @@ def _repeats(texts: DataFrame, depth: int, capacity: int) -> DataFrame:
     reads = per_bucket(deep, _DEEP_LEAF, _reads, "key long, starts array<long>, steps array<long>")
 
     with scratch_tables(spark) as save:
-        to_read = texts.join(save(reads), "key")
+        # The fixed order makes a task that runs again send the same one of equal leaves.
+        to_read = texts.join(save(reads), "key").sortWithinPartitions("key")
         leaves = to_read.mapInArrow(partial(_read_leaves, depth), from_arrow_schema(_LEAVES))
         in_tree_order = leaves.repartition("node").sortWithinPartitions("node", "words")
         found = in_tree_order.mapInArrow(_parent_depths, "key long, start long, length long")

@@ -1,42 +1,30 @@
-"""Intermediate tables in the shared folder, which outlive executors but not their operator."""
+"""Intermediate tables for operators whose shuffles are as large as the corpus."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.files import Files
 from emberline.session import session_settings
-from emberline.workspace import materialize, new_job_folder, write_parquet
+from emberline.workspace import Save, materialize, temporary_tables
 
-# Once a table is written, nothing reads the shuffle files that led to it.
-STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-Save = Callable[[DataFrame], DataFrame]
+# Once a table is in the shared folder, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """Gives a function that computes rows into a table; all its tables are deleted on leaving."""
-    folder, numbers = new_job_folder(spark, "scratch"), count()
-
-    def save(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        with session_settings(spark, STEP_SETTINGS):
-            write_parquet(rows, path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    try:
-        yield save
-    finally:
-        Files(spark, folder).remove(folder)
+    with temporary_tables(spark) as save:
+        yield partial(_freeing_shuffle_files, save)
 
 
 def save_result(rows: DataFrame) -> DataFrame:
     """Compute rows into a table that stays, because the caller is still to read it."""
-    with session_settings(rows.sparkSession, STEP_SETTINGS):
-        return materialize(rows)
+    return _freeing_shuffle_files(materialize, rows)
+
+
+def _freeing_shuffle_files(save: Save, rows: DataFrame) -> DataFrame:
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return save(rows)
