@@ -7,6 +7,7 @@ columns are carried along, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.llm.decontamination import remove_contaminated
 from emberline.llm.jaccard_join import drop_near_duplicates
@@ -38,8 +39,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give every piece its place in a sequence of 1,024 tokens."""
-    return pack_documents(docs, tokens=1024)
+    """Tokenize, and give every piece its place in a sequence of 1,024 tokens and a checksum."""
+    return pack_documents(docs, tokens=1024).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
