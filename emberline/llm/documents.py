@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from emberline.workspace import materialize
 
+# The most rows that the bitmap of `split_by_keys` can have, each with 64 bits.
+_BITMAP_WORDS = 1 << 21
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with an operator's own."""
@@ -33,6 +36,32 @@ def with_text(docs: DataFrame, changed: Column) -> DataFrame:
     return docs.withColumns(columns)
 
 
+def split_by_keys(docs: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of `docs` whose `key` may be in `wanted`, and those whose key surely is not.
+
+    Only the first need to take their texts through a join. The test is a bitmap of bounded size. It
+    fills up beyond some hundred million documents, and then lets more of them pass.
+    """
+    place, mask = unused_name(docs, "place"), unused_name(docs, "mask")
+    word = F.pmod(F.xxhash64(F.shiftright(key, 6)), F.lit(_BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    bitmap = wanted.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(mask))
+    marked = docs.join(F.broadcast(bitmap), word == F.col(place), "left")
+    passes = F.zeroifnull(mask).bitwiseAND(bit) != 0
+    return marked.where(passes).drop(place, mask), marked.where(~passes).drop(place, mask)
+
+
+def join_few(docs: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
+    """An inner or left join to a table that has a row for only a minority of the documents.
+
+    That table grows with the corpus, and its files say little of its size in memory, so it is never
+    broadcast.
+    """
+    maybe, others = split_by_keys(docs, few, key)
+    joined = maybe.join(few.hint("merge"), key, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
 class DocumentKeys:
     """An integer that stands for a document's id and text while the text stays behind.
 

@@ -12,11 +12,11 @@ are taken that lie in classes still apart. No link is missed that could join two
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.documents import DocumentKeys, id_and_text, unused_name
+from emberline.llm.documents import DocumentKeys, id_and_text, split_by_keys, unused_name
 from emberline.llm.link_classes import link_classes
 from emberline.llm.salting import join_salted
 from emberline.llm.scratch import save_result, scratch_tables
-from emberline.llm.shingles import count_lone_shingles, shingle_documents
+from emberline.llm.shingles import linkable_keys, shingle_documents
 from emberline.workspace import Save
 
 
@@ -43,8 +43,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     keys, key = DocumentKeys(docs), unused_name(docs, "key")
     classes = _classify(keys.attach(id_and_text(docs)), shingle_words, percent)
-    copies = classes.where("key != first_key").select(F.col("key").alias(key)).distinct()
-    return keys.attach(docs, key).dropDuplicates([key]).join(copies, key, "left_anti").drop(key)
+    rows = classes.groupBy(F.col("key").alias(key), "first_key").count()
+    is_copy = F.col(key) != F.col("first_key")
+    affected = save_result(rows.where(is_copy | (F.col("count") > 1)))
+    maybe, untouched = split_by_keys(keys.attach(docs, key), affected, key)
+    kept = maybe.dropDuplicates([key]).join(affected.where(is_copy), key, "left_anti")
+    return untouched.unionByName(kept).drop(key)
 
 
 def _classify(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -52,8 +56,7 @@ def _classify(texts: DataFrame, width: int, percent: int) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity 1 to 100 percent")
     with scratch_tables(texts.sparkSession) as save:
-        lone = save(count_lone_shingles(texts, width))
-        rows = save(shingle_documents(texts, lone, width, percent))
+        rows = save(shingle_documents(texts, save(linkable_keys(texts, width, percent)), width))
         linkable = rows.where(F.col("digest").isNotNull())
         sets = save(
             linkable.groupBy("digest", "size").agg(

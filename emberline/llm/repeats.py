@@ -26,7 +26,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh32_intdigest
 
 from emberline.llm.blocks import lists, per_text, row_blocks
-from emberline.llm.documents import DocumentKeys, id_and_text, text_bytes, unused_name, with_text
+from emberline.llm.documents import (
+    DocumentKeys,
+    id_and_text,
+    join_few,
+    text_bytes,
+    unused_name,
+    with_text,
+)
 from emberline.llm.parcels import PARCELS, bucket_count, bucket_of, pack, per_bucket
 from emberline.llm.scratch import save_result, scratch_tables
 from emberline.llm.words import BYTES_PER_WORD, Phrases, Words, mix, occurrences, runs
@@ -79,7 +86,7 @@ def remove_repeats(
 def _with_cuts(docs: DataFrame, name: str, depth: int, capacity: int) -> DataFrame:
     keys, key = DocumentKeys(docs), unused_name(docs, "key")
     repeats = _repeats(keys.attach(id_and_text(docs)).drop("doc_id"), depth, capacity)
-    joined = keys.attach(docs, key).join(repeats.toDF(key, name), key, "left").drop(key)
+    joined = join_few(keys.attach(docs, key), repeats.toDF(key, name), key, "left").drop(key)
     return joined.withColumn(name, per_text(_cut_out, _CUT)(F.col("text").cast("string"), name))
 
 
@@ -95,7 +102,7 @@ def _repeats(texts: DataFrame, depth: int, capacity: int) -> DataFrame:
 
     with scratch_tables(spark) as save:
         # The fixed order makes a task that runs again send the same one of equal leaves.
-        to_read = texts.join(save(reads), "key").sortWithinPartitions("key")
+        to_read = join_few(texts, save(reads), "key", "inner").sortWithinPartitions("key")
         leaves = to_read.mapInArrow(partial(_read_leaves, depth), from_arrow_schema(_LEAVES))
         in_tree_order = leaves.repartition("node").sortWithinPartitions("node", "words")
         found = in_tree_order.mapInArrow(_parent_depths, "key long, start long, length long")

@@ -1,4 +1,4 @@
-"""Each document's set of word shingles, and how many of them no other document has."""
+"""Each document's set of word shingles, and which documents share enough of theirs to link."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -7,10 +7,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from emberline.llm.blocks import lists, per_text, row_blocks
-from emberline.llm.documents import text_bytes
+from emberline.llm.documents import join_few, text_bytes
 from emberline.llm.parcels import PARCELS, bucket_count, bucket_of, pack, per_bucket
 from emberline.llm.words import (
     BYTES_PER_WORD,
@@ -24,12 +25,15 @@ from emberline.llm.words import (
 
 _BUCKET_SHINGLES = 1 << 20
 # Within a bucket half a fingerprint will do: a collision only makes a lone shingle look shared.
-_USE = np.dtype([("shingle", "<u4"), ("key", "<i8")])
-_TALLY = np.dtype([("key", "<i8"), ("lone", "<u4")])
+_USE = np.dtype([("shingle", "<u4"), ("key", "<i8"), ("spare", "<u4")])
+_TALLY = np.dtype([("key", "<i8"), ("spare", "<u4"), ("lone", "<u4")])
 
 
-def count_lone_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """(`key`, `lone`): at least so many of the document's shingles occur in no other row."""
+def linkable_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The `key` of every document of whose shingles at least `percent` may occur in other rows.
+
+    The others, usually most, have more lone shingles than they can spare, and link with nothing.
+    """
     expected = text_bytes(texts) // BYTES_PER_WORD
     buckets = bucket_count(texts.sparkSession, expected, _BUCKET_SHINGLES)
 
@@ -38,36 +42,38 @@ def count_lone_shingles(texts: DataFrame, width: int) -> DataFrame:
             shingles, sizes = _shingle_sets(block, width)
             # Two uses show that a shingle is shared, so a hot one sends no more from any block.
             sent = occurrences(shingles)[0] < 2
-            shingles, keys = shingles[sent], np.repeat(rows["key"].to_numpy(), sizes)[sent]
-            yield pack(bucket_of(shingles, buckets), _USE, shingles.astype(np.uint32), keys)
+            shingles, owner = shingles[sent], np.repeat(np.arange(len(block)), sizes)[sent]
+            key, spare = rows["key"].to_numpy()[owner], ((100 - percent) * sizes // 100)[owner]
+            yield pack(bucket_of(shingles, buckets), _USE, shingles.astype(np.uint32), key, spare)
 
-    def tally(shingle: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
-        keys, lone = np.unique(key[occurrences(shingle.copy())[1] == 1], return_counts=True)
-        return pack(bucket_of(keys, buckets), _TALLY, keys, lone)
+    def tally(shingle: np.ndarray, key: np.ndarray, spare: np.ndarray) -> pa.RecordBatch:
+        is_lone = occurrences(shingle.copy())[1] == 1
+        keys, first, lone = np.unique(key[is_lone], return_index=True, return_counts=True)
+        return pack(bucket_of(keys, buckets), _TALLY, keys, spare[is_lone][first], lone)
 
-    def add_up(key: np.ndarray, lone: np.ndarray) -> pa.RecordBatch:
-        keys, document = np.unique(key, return_inverse=True)
-        return pa.record_batch({"key": keys, "lone": np.bincount(document, lone).astype(np.int64)})
+    def add_up(key: np.ndarray, spare: np.ndarray, lone: np.ndarray) -> pa.RecordBatch:
+        keys, first, document = np.unique(key, return_index=True, return_inverse=True)
+        return pa.record_batch({"key": keys[np.bincount(document, lone) > spare[first]]})
 
     uses = texts.select("key", "text").mapInArrow(deal, PARCELS)
-    return per_bucket(per_bucket(uses, _USE, tally, PARCELS), _TALLY, add_up, "key long, lone long")
+    loners = per_bucket(per_bucket(uses, _USE, tally, PARCELS), _TALLY, add_up, "key long")
+    return texts.select("key").distinct().join(loners, "key", "left_anti")
 
 
-def shingle_documents(texts: DataFrame, lone: DataFrame, width: int, percent: int) -> DataFrame:
+def shingle_documents(texts: DataFrame, linkable: DataFrame, width: int) -> DataFrame:
     """(`doc_id`, `key`, `size`, `digest`, `shingles`) for every row.
 
-    The last two are null and empty if the set is empty or has too many lone shingles to share
-    `percent` of itself with any other.
+    The last two are null and empty if the set is empty or its key is not among the `linkable`.
     """
     fields = "size long, digest binary, shingles array<long>"
-    described = per_text(partial(_describe, width, percent), fields)("text", "lone").alias("set")
-    sets = texts.join(lone, "key", "left").select("doc_id", "key", described)
-    return sets.select("doc_id", "key", "set.*")
+    described = per_text(partial(_describe, width), fields)("text", "is_linkable").alias("set")
+    marked = join_few(texts, linkable.withColumn("is_linkable", F.lit(True)), "key", "left")
+    return marked.select("doc_id", "key", described).select("doc_id", "key", "set.*")
 
 
-def _describe(width: int, percent: int, texts: list[bytes], lone: pa.Array) -> list:
+def _describe(width: int, texts: list[bytes], is_linkable: pa.Array) -> list:
     shingles, sizes = _shingle_sets(texts, width)
-    linkable = (sizes > 0) & (100 * (sizes - lone.fill_null(0).to_numpy()) >= percent * sizes)
+    linkable = (sizes > 0) & np.asarray(is_linkable.fill_null(False))
     digests = [
         xxh3_128_digest(shingles[start:end].tobytes()) if wanted else None
         for (start, end), wanted in zip(pairwise(offsets(sizes)), linkable)
