@@ -127,7 +127,12 @@ class StreamJob:
         """This job with a side output, such as the messages that it could not use."""
         if not self.outputs:
             raise ValueError("only a job that hands out its batches can have a side output")
-        both = self.of([*self.outputs, Output.single(rows, handle)], self.checkpoint, self.mode)
+
+        def if_any(batch: DataFrame, name: str) -> None:
+            if not batch.isEmpty():
+                handle(batch, name)
+
+        both = self.of([*self.outputs, Output.single(rows, if_any)], self.checkpoint, self.mode)
         return replace(self, writer=both.writer, outputs=both.outputs)
 
     def run(self, stop: Event | None = None) -> None:
@@ -199,9 +204,10 @@ def _separated(batch: DataFrame, streams: int) -> Iterator[Iterator[DataFrame]]:
         yield iter([batch])
         return
     with cached(batch) as rows:
-        # Spark saves a partition's state only once all of its rows have been asked for.
-        rows.count()
-        yield (rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in rows.columns)
+        # Counting asks for every row, without which Spark would not save the state of the query.
+        # It also lets the planner drop all work on a stream that has no rows in this batch.
+        sizes = zip(rows.columns, rows.agg(*map(F.count, rows.columns)).first())
+        yield (rows.where(F.isnotnull(name) & (n > 0)).select(f"{name}.*") for name, n in sizes)
 
 
 @contextmanager
