@@ -62,8 +62,8 @@ def pack_examples(
     could hold it or, if `max_padding` is given, to fill a sequence that has more room than that.
 
     A null or empty text is `end_id` alone, and a long one becomes many pieces. Every row is an
-    example, so null ids and repeated rows are packed like any others. Ties go to the smaller id.
-    Other columns are ignored. The tokenizer defaults to byte_bpe_50k.json in $TOKENIZER_DIR.
+    example, so null ids and repeated rows are packed like any others. Ties fall alike in every
+    run. Other columns are ignored. The tokenizer defaults to byte_bpe_50k.json in $TOKENIZER_DIR.
     """
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     definition = examples.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
@@ -155,32 +155,37 @@ def place(
     The first `unscored` tokens of a piece bear no loss; `limits` are tokens, segments and loss.
     """
     demand = np.stack([lengths, np.ones_like(lengths), lengths - np.clip(unscored, 0, lengths)])
-    capacity = np.array(limits)
     # Demand and room count as shares of a sequence, and the scarcest resource counts most.
-    weights = demand.sum(axis=1) / capacity**3.0
-    waiting, sequence = np.arange(len(lengths)), 0
-    while len(waiting):
-        room = capacity.copy()
-        while len(waiting):
-            wanted = demand[:, waiting]
-            score, fits = (weights * room) @ wanted, (wanted <= room[:, None]).all(axis=0)
-            if fits.any():
-                score[~fits] = -1
-            elif max_padding is None or room[0] <= max_padding or not room.all():
-                break
-            piece = int(waiting[score.argmax()])
-            tokens, _, loss = demand[:, piece].tolist()
-            taken = min(tokens, _fitting_tokens(room.tolist(), tokens - loss))
+    weights = demand.sum(axis=1) / np.array(limits) ** 3.0
+    whole = np.flatnonzero(lengths == limits[0]).tolist()
+    yield from ((piece, 0, limits[0], sequence, 0) for sequence, piece in enumerate(whole))
+
+    waiting, sequence = np.flatnonzero(lengths < limits[0]).tolist(), len(whole)
+    demand = np.ascontiguousarray(demand[:, waiting], float)
+    while waiting:
+        room = limits
+        while waiting and room[0] and room[1]:
+            score = (weights * room) @ demand
+            fits = (demand[0] <= room[0]) & (demand[2] <= room[2])
+            if not fits[best := (score * fits).argmax()]:
+                if max_padding is None or room[0] <= max_padding or not room[2]:
+                    break
+                best = score.argmax()
+            piece, (tokens, _, loss) = waiting[best], map(int, demand[:, best])
+            taken = min(tokens, _fitting_tokens(room, tokens - loss))
             taken_loss = max(taken - (tokens - loss), 0)
-            yield piece, int(lengths[piece]) - tokens, taken, sequence, int(limits[0] - room[0])
-            room -= (taken, 1, taken_loss)
-            demand[:, piece] -= (taken, 0, taken_loss)
-            if taken == tokens:
-                waiting = waiting[waiting != piece]
+            yield piece, int(lengths[piece]) - tokens, taken, sequence, limits[0] - room[0]
+            room = room[0] - taken, room[1] - 1, room[2] - taken_loss
+            if taken < tokens:
+                demand[:, best] -= (taken, 0, taken_loss)
+            else:
+                demand[:, best], waiting[best] = demand[:, -1], waiting[-1]
+                demand = demand[:, :-1]
+                waiting.pop()
         sequence += 1
 
 
-def _fitting_tokens(room: tuple | list, unscored: int) -> int:
+def _fitting_tokens(room: tuple, unscored: int) -> int:
     return min(room[0], max(unscored, 0) + room[2])
 
 
