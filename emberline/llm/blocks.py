@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,6 +13,17 @@ from pyspark.sql.types import DataType
 from emberline.llm.words import offsets
 
 BLOCK_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand over just under four blocks at a time, unless the user has chosen a size.
+
+    By default a batch of texts takes over a hundred megabytes of each task's memory outside the
+    heap. The setting stays, because a result is computed only when the caller reads it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(4 * BLOCK_BYTES - BLOCK_BYTES // 8))
 
 
 def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
@@ -41,6 +52,7 @@ def per_text(
     `measure` gets a block of texts, and the same rows of any further columns, and returns one array
     for each field.
     """
+    keep_batches_small(SparkSession.active())
     result = DataType.fromDDL(f"struct<{fields}>")
     members = list(to_arrow_type(result))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberline.llm.blocks import row_blocks
+from emberline.llm.blocks import keep_batches_small, row_blocks
 from emberline.llm.parcels import bucket_of
 from emberline.llm.tokens import WordCachingTokenizer
 from emberline.llm.words import mix, occurrences
@@ -65,6 +65,7 @@ def pack_examples(
     example, so null ids and repeated rows are packed like any others. Ties fall alike in every
     run. Other columns are ignored. The tokenizer defaults to byte_bpe_50k.json in $TOKENIZER_DIR.
     """
+    keep_batches_small(examples.sparkSession)
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     definition = examples.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
     prompt, text = (

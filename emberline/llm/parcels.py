@@ -41,13 +41,11 @@ def per_bucket(
     """Shuffle the parcels, and call `work` with the columns of each bucket's records."""
 
     def open_bucket(rows: pa.Table) -> pa.Table:
-        decompress = zstandard.ZstdDecompressor().decompress
-        planes = [
-            np.frombuffer(decompress(parcel.as_py()), np.uint8).reshape(layout.itemsize, -1)
-            for parcel in rows["parcel"]
-        ]
-        records = np.frombuffer(b"".join(plane.T.tobytes() for plane in planes), layout)
-        del planes
+        decompress, table = zstandard.ZstdDecompressor().decompress, bytearray()
+        for parcel in rows["parcel"]:
+            planes = np.frombuffer(decompress(parcel.as_py()), np.uint8)
+            table += planes.reshape(layout.itemsize, -1).T.tobytes()
+        records = np.frombuffer(table, layout)
         return pa.Table.from_batches([work(*(records[name] for name in layout.names))])
 
     return parcels.groupBy("bucket").applyInArrow(open_bucket, schema)

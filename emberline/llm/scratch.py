@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.llm.blocks import keep_batches_small
 from emberline.session import session_settings
 from emberline.workspace import Save, materialize, temporary_tables
 
@@ -16,6 +17,7 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """Gives a function that computes rows into a table; all its tables are deleted on leaving."""
+    keep_batches_small(spark)
     with temporary_tables(spark) as save:
         yield partial(_freeing_shuffle_files, save)
 
