@@ -34,7 +34,7 @@ from emberline.llm.documents import (
     unused_name,
     with_text,
 )
-from emberline.llm.parcels import PARCELS, bucket_count, bucket_of, pack, per_bucket
+from emberline.llm.parcels import PARCELS, Route, bucket_count
 from emberline.llm.scratch import save_result, scratch_tables
 from emberline.llm.words import BYTES_PER_WORD, Phrases, Words, mix, occurrences, runs
 
@@ -96,9 +96,10 @@ def _repeats(texts: DataFrame, depth: int, capacity: int) -> DataFrame:
     suffixes = text_bytes(texts) // BYTES_PER_WORD
     groups = bucket_count(spark, suffixes, capacity)
     split = plan_prefixes(texts, depth, suffixes // groups // _PREFIXES_PER_GROUP)
-    deal = partial(_deal_suffixes, spark.sparkContext.broadcast(split), depth, groups)
-    deep = per_bucket(texts.mapInArrow(deal, PARCELS), _SUFFIX, partial(_deep, groups), PARCELS)
-    reads = per_bucket(deep, _DEEP_LEAF, _reads, "key long, starts array<long>, steps array<long>")
+    to_groups, to_documents = Route(_SUFFIX, groups), Route(_DEEP_LEAF, groups)
+    deal = partial(_deal_suffixes, spark.sparkContext.broadcast(split), depth, to_groups)
+    deep = to_groups.deliver(texts.mapInArrow(deal, PARCELS), partial(_deep, to_documents), PARCELS)
+    reads = to_documents.deliver(deep, _reads, "key long, starts array<long>, steps array<long>")
 
     with scratch_tables(spark) as save:
         # The fixed order makes a task that runs again send the same one of equal leaves.
@@ -140,7 +141,7 @@ def plan_prefixes(texts: DataFrame, depth: int, max_suffixes: int) -> pd.Index:
 
 
 def _deal_suffixes(
-    split: Broadcast, depth: int, groups: int, batches: Iterator[pa.RecordBatch]
+    split: Broadcast, depth: int, to_groups: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send every suffix of at least `depth` words to the group of its shortest unsplit prefix."""
     for rows, block in row_blocks(batches):
@@ -161,11 +162,11 @@ def _deal_suffixes(
         # What is crowded at the full depth is known to be deep, so its leaves need not meet.
         path[crowded] = before[crowded] = _SURE
         prefix[crowded] += mix(keys[owner[crowded]])
-        yield pack(bucket_of(prefix, groups), _SUFFIX, path, before, keys[owner], start)
+        yield to_groups.pack(prefix, path, before, keys[owner], start)
 
 
 def _deep(
-    groups: int, path: np.ndarray, before: np.ndarray, key: np.ndarray, start: np.ndarray
+    to_documents: Route, path: np.ndarray, before: np.ndarray, key: np.ndarray, start: np.ndarray
 ) -> pa.RecordBatch:
     """The leaves below the deep nodes of one group's subtree, sent back to their documents."""
     leaves = np.argsort(path.astype(np.uint64) << 32 | before)
@@ -174,7 +175,7 @@ def _deep(
     deep = np.repeat((size > 1) | (path[first] == _SURE), size)
     diverse = (before[first] != before[first + size - 1]) | (before[first] == _SURE)
     key, start = key[leaves[deep]], start[leaves[deep]]
-    return pack(bucket_of(key, groups), _DEEP_LEAF, key, start, np.repeat(diverse, size)[deep])
+    return to_documents.pack(key, key, start, np.repeat(diverse, size)[deep])
 
 
 def _reads(key: np.ndarray, start: np.ndarray, maximal: np.ndarray) -> pa.RecordBatch:

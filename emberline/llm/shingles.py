@@ -12,7 +12,7 @@ from xxhash import xxh3_128_digest
 
 from emberline.llm.blocks import lists, per_text, row_blocks
 from emberline.llm.documents import join_few, text_bytes
-from emberline.llm.parcels import PARCELS, bucket_count, bucket_of, pack, per_bucket
+from emberline.llm.parcels import PARCELS, Route, bucket_count
 from emberline.llm.words import (
     BYTES_PER_WORD,
     Phrases,
@@ -36,6 +36,7 @@ def linkable_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """
     expected = text_bytes(texts) // BYTES_PER_WORD
     buckets = bucket_count(texts.sparkSession, expected, _BUCKET_SHINGLES)
+    to_shingles, to_documents = Route(_USE, buckets), Route(_TALLY, buckets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in row_blocks(batches):
@@ -44,19 +45,19 @@ def linkable_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
             sent = occurrences(shingles)[0] < 2
             shingles, owner = shingles[sent], np.repeat(np.arange(len(block)), sizes)[sent]
             key, spare = rows["key"].to_numpy()[owner], ((100 - percent) * sizes // 100)[owner]
-            yield pack(bucket_of(shingles, buckets), _USE, shingles.astype(np.uint32), key, spare)
+            yield to_shingles.pack(shingles, shingles.astype(np.uint32), key, spare)
 
     def tally(shingle: np.ndarray, key: np.ndarray, spare: np.ndarray) -> pa.RecordBatch:
         is_lone = occurrences(shingle.copy())[1] == 1
         keys, first, lone = np.unique(key[is_lone], return_index=True, return_counts=True)
-        return pack(bucket_of(keys, buckets), _TALLY, keys, spare[is_lone][first], lone)
+        return to_documents.pack(keys, keys, spare[is_lone][first], lone)
 
     def add_up(key: np.ndarray, spare: np.ndarray, lone: np.ndarray) -> pa.RecordBatch:
         keys, first, document = np.unique(key, return_index=True, return_inverse=True)
         return pa.record_batch({"key": keys[np.bincount(document, lone) > spare[first]]})
 
     uses = texts.select("key", "text").mapInArrow(deal, PARCELS)
-    loners = per_bucket(per_bucket(uses, _USE, tally, PARCELS), _TALLY, add_up, "key long")
+    loners = to_documents.deliver(to_shingles.deliver(uses, tally, PARCELS), add_up, "key long")
     return texts.select("key").distinct().join(loners, "key", "left_anti")
 
 
