@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.blocks import BLOCK_BYTES, lists, per_text
 from emberline.llm.documents import DocumentKeys, id_and_text, unused_name
-from emberline.llm.suffix_array import SuffixArray
+from emberline.llm.suffix_array import HEAD_WORDS, SuffixArray
 from emberline.llm.words import ALPHANUMERIC, Words, expand
 from emberline.workspace import materialize
 
@@ -175,8 +175,11 @@ def _matching_ranges(index: SuffixArray, items: SimpleNamespace, min_words: int)
     """(item, word, low, high) of the test suffixes whose first words occur in the slots between."""
     needed = np.clip(items.counts, 1, min_words)
     item, word = expand(items.first[:-1], items.counts - needed + 1)
-    suffixes = np.stack(np.broadcast_arrays(item, word, 0, len(index)))
-    for depth in range(min_words):
+    possible = index.has_all(word, needed[item])
+    item, word = item[possible], word[possible]
+    low, high = index.head_ranges(word, needed[item])
+    suffixes = np.stack([item, word, low, high])[:, low < high]
+    for depth in range(HEAD_WORDS, min_words):
         item, word, low, high = suffixes
         unread = depth < needed[item]
         low[unread], high[unread] = index.narrow(low[unread], high[unread], word[unread], depth)

@@ -5,7 +5,10 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 
-from emberline.llm.words import Phrases, Words, mix, runs
+from emberline.llm.words import Phrases, Words, mix, offsets, runs
+
+# So many symbols fit one integer, and are compared at once.
+HEAD_WORDS = 2
 
 
 class SuffixArray:
@@ -28,6 +31,18 @@ class SuffixArray:
     def __len__(self) -> int:
         return len(self._order)
 
+    def has_all(self, word: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Whether each of the first `length` words of a query suffix is somewhere in the shard."""
+        lacking = offsets(self._query < 0)
+        return lacking[word + length] == lacking[word]
+
+    def head_ranges(self, word: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slots that match each query suffix in its head, or in its `length` if that is one."""
+        size, has_second = len(self), length >= HEAD_WORDS
+        heads = (self._symbols * size + np.roll(self._symbols, -1))[self._order]
+        least = self._query[word] * size + self._query[word + 1] * has_second
+        return heads.searchsorted(least), heads.searchsorted(least + np.where(has_second, 1, size))
+
     def narrow(
         self, low: np.ndarray, high: np.ndarray, word: np.ndarray, depth: int
     ) -> tuple[np.ndarray, np.ndarray]:
