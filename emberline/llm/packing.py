@@ -2,11 +2,13 @@
 
 A sequence is limited in tokens, in segments and in tokens that bear loss. It is filled with the
 example whose demand has the largest dot product with the room left (Panigrahy et al., 2011).
-Examples are dealt into pools of bounded size by a hash, so the result doesn't depend on how the
-input is partitioned, and only each pool's last sequence runs short.
+Examples are dealt into pools of bounded size by a hash, and only each pool's last sequence runs
+short. The result depends on how the input is partitioned only where a row has hundreds of copies,
+which are numbered within their partitions so that they spread over the pools.
 """
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,15 +16,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from emberline.llm.blocks import keep_batches_small, row_blocks
 from emberline.llm.parcels import bucket_of
+from emberline.llm.salting import hot_keys
+from emberline.llm.scratch import scratch_tables
 from emberline.llm.tokens import WordCachingTokenizer
-from emberline.llm.words import mix, occurrences
+from emberline.llm.words import mix
 
 ID_BYTES = 4
 # What an example adds to a pool besides its text; it bounds the number of examples in one.
@@ -74,13 +78,13 @@ def pack_examples(
     )
     rows = examples.select(
         F.col("doc_id").cast("long"),
-        F.xxhash64("doc_id", "text").alias("key"),
+        F.xxhash64("doc_id", prompt, text).alias("key"),
         F.octet_length(prompt).alias("prompt_bytes"),
         F.concat(prompt, text).alias("text"),
     )
-    weight = rows.agg(F.sum(F.octet_length("text") + _EXAMPLE_BYTES)).first()[0] or 1
+    weight, repeated = _measure(rows)
     room = (limits.tokens, limits.segments, limits.loss_tokens)
-    tokenize = partial(_tokenize, definition, room, end_id, -(-weight // pool_bytes))
+    tokenize = partial(_tokenize, definition, room, end_id, -(-weight // pool_bytes), repeated)
 
     def pack_pool(pieces: pa.Table) -> pa.Table:
         return _pack_pool(pieces, room, max_padding)
@@ -110,11 +114,35 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _measure(rows: DataFrame) -> tuple[int, np.ndarray]:
+    """What all rows add to the pools, and the keys of those with too many copies for one pool."""
+    weight = F.sum(F.octet_length("text") + _EXAMPLE_BYTES).alias("weight")
+    with scratch_tables(rows.sparkSession) as save:
+        counts = save(rows.groupBy("key").agg(F.count("*").alias("count"), weight))
+        repeated = hot_keys(counts, "key").toArrow()["key"].to_numpy()
+        return counts.agg(F.sum("weight")).first()[0] or 1, repeated
+
+
+def _tell_copies_apart(keys: np.ndarray, repeated: np.ndarray, seen: Counter) -> np.ndarray:
+    """A hash for each row. A partition gives the same ones in whatever order its rows come."""
+    numbers, partition = np.zeros(len(keys), np.int64), TaskContext.get().partitionId()
+    for row in np.flatnonzero(np.isin(keys, repeated)):
+        seen[keys[row]] += 1
+        numbers[row] = partition << 32 | seen[keys[row]]
+    return mix(keys + numbers)
+
+
 def _tokenize(
-    definition: Broadcast, room: tuple, end_id: int, pools: int, batches: Iterator[pa.RecordBatch]
+    definition: Broadcast,
+    room: tuple,
+    end_id: int,
+    pools: int,
+    repeated: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Cut each example into pieces that an empty sequence can hold, and choose their pools."""
     tokenizer, end = WordCachingTokenizer(definition.value), end_id.to_bytes(ID_BYTES, "little")
+    seen = Counter()
     for rows, texts in row_blocks(batches):
         splits = zip(texts, rows["prompt_bytes"].to_pylist())
         parts = [part for text, size in splits for part in (text[:size], text[size:])]
@@ -131,7 +159,7 @@ def _tokenize(
                 owners.append(row)
                 start += length
         columns = list(map(list, zip(*pieces)))
-        seeds = mix(keys + occurrences(keys)[0])[owners] + np.array(columns[1], np.uint64)
+        seeds = _tell_copies_apart(keys, repeated, seen)[owners] + np.array(columns[1], np.uint64)
         yield pa.record_batch([*columns, bucket_of(seeds, pools).tolist()], schema=_POOLED)
 
 

@@ -9,6 +9,12 @@ MAX_SALTED_KEYS = 100_000
 MAX_SALTS = 10_000
 
 
+def hot_keys(counts: DataFrame, key: str) -> DataFrame:
+    """The rows of `counts` (`key`, `count`) that need salts, few enough to be broadcast."""
+    hot = counts.where(F.col("count") > ROWS_PER_SALT)
+    return hot.orderBy(F.desc("count"), key).limit(MAX_SALTED_KEYS)
+
+
 def join_salted(
     many: DataFrame, few: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None
 ) -> DataFrame:
@@ -17,9 +23,8 @@ def join_salted(
     `counts` (`key`, `count`) tells how many rows each key has in `many`, if that is known already.
     """
     counts = many.groupBy(key).count() if counts is None else counts
-    hot = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), key)
     needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = F.broadcast(hot.limit(MAX_SALTED_KEYS).select(key, needed.alias("_salts")))
+    hot = F.broadcast(hot_keys(counts, key).select(key, needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     many = many.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))

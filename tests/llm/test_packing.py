@@ -81,6 +81,18 @@ def test_instruction_data_keeps_all_three_limits(spark):
     assert rows_of(repartitioned, *layout) == rows_of(pieces, *layout)
 
 
+def test_copies_of_one_row_spread_over_the_pools_in_whatever_batches_they_come(spark, setting):
+    rows = [(None, "Again.")] * 1200 + [(n % 150, "Twice.") for n in range(300)]
+    examples, layouts = documents(spark, rows), []
+    for batch_rows in ("5", "1000"):
+        setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        pieces = pack_examples(examples, pool_bytes=50_000)
+        layouts.append(rows_of(pieces, "sequence_id", "offset", "doc_id"))
+    pools = Counter(sequence_id >> 32 for sequence_id, *_ in layouts[0].elements())
+    assert pools.total() == 1500 and max(pools.values()) < 100
+    assert layouts[0] == layouts[1]
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
