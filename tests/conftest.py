@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from emberline.plans import inputs
 from emberline.session import build_session
 from tests.support.fleet import Fleet
 from tests.support.odd_fleet import odd_tables, write_tables
@@ -51,6 +52,12 @@ def fleet(request, spark, data_root, tmp_path_factory) -> Fleet:
     return Fleet(data_root / request.param)
 
 
+@pytest.fixture
+def deliveries(request, monkeypatch):
+    """Has playbacks cut their recording by the function given as parameter."""
+    monkeypatch.setattr(inputs, "in_halves", request.param)
+
+
 @pytest.fixture
 def setting(spark):
     """Changes session settings for the length of one test."""

@@ -5,11 +5,13 @@ from itertools import pairwise
 
 from emberline.plans.alarms import jobs
 from emberline.plans.alerts.jobs import smoke_spread_clusters
+from tests.support.deliveries import also_delivered, unevenly, with_a_lagging_partition
 from tests.support.fleet import arrival, is_usable, position, sensor_number
 from tests.support.rows import HOUR, MINUTE, assert_same_rows, grouped
 
 
-def test_stream_smoothed_temperature(spark, fleet):
+@also_delivered(unevenly)
+def test_stream_smoothed_temperature(spark, fleet, deliveries):
     expected = []
     for sensor, readings in fleet.series.items():
         level = None
@@ -20,7 +22,8 @@ def test_stream_smoothed_temperature(spark, fleet):
     assert_same_rows(jobs.stream_smoothed_temperature(spark, fleet.path), expected)
 
 
-def test_stream_silent_sensors(spark, fleet):
+@also_delivered(unevenly)
+def test_stream_silent_sensors(spark, fleet, deliveries):
     signs = [reading for reading in fleet.decoded if reading["sensor_id"] is not None]
     now, expected = signs[-1]["broker_time"], []
     for sensor, readings in grouped(signs, "sensor_id").items():
@@ -33,7 +36,8 @@ def test_stream_silent_sensors(spark, fleet):
     assert_same_rows(jobs.stream_silent_sensors(spark, fleet.path), expected)
 
 
-def test_stream_confirmed_alerts(spark, fleet):
+@also_delivered(unevenly)
+def test_stream_confirmed_alerts(spark, fleet, deliveries):
     hot = (r for r in fleet.decoded if is_usable(r) and r["reading_value"] >= 50)
     hot_by_sensor, expected = grouped(hot, "sensor_id"), []
     for alert in fleet.alerts:
@@ -45,7 +49,8 @@ def test_stream_confirmed_alerts(spark, fleet):
     assert_same_rows(jobs.stream_confirmed_alerts(spark, fleet.path), expected)
 
 
-def test_stream_sensor_status(spark, fleet):
+@also_delivered(with_a_lagging_partition)
+def test_stream_sensor_status(spark, fleet, deliveries):
     readings = grouped(filter(is_usable, fleet.decoded), "sensor_id")
     alerts, expected = grouped(fleet.alerts, "sensor_id"), []
     for sensor in readings.keys() | alerts.keys():

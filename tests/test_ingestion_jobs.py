@@ -4,6 +4,7 @@ from collections import Counter
 
 from emberline.plans.ingestion import jobs
 from emberline.schemas import POSITION, READING_FIELDS
+from tests.support.deliveries import also_delivered, with_a_lagging_partition
 from tests.support.fleet import position
 from tests.support.lines import write_line
 from tests.support.rows import (
@@ -45,12 +46,14 @@ def test_recovery_ends_like_an_uninterrupted_run(spark, fleet, caplog):
     assert "restart 1 of 3" in caplog.text
 
 
-def test_temperature_ingest(spark, fleet):
+@also_delivered(with_a_lagging_partition)
+def test_temperature_ingest(spark, fleet, deliveries):
     expected = expected_floats(fleet, "temperature_readings")
     assert_same_rows(jobs.temperature_ingest(spark, fleet.path), expected)
 
 
-def test_pressure_ingest(spark, fleet):
+@also_delivered(with_a_lagging_partition)
+def test_pressure_ingest(spark, fleet, deliveries):
     expected = expected_floats(fleet, "sensor_pressure")
     assert_same_rows(jobs.pressure_ingest(spark, fleet.path), expected)
 

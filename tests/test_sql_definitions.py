@@ -8,6 +8,7 @@ import pytest
 from emberline.plans.catalog import all_jobs
 from emberline.plans.definitions import sql_definitions
 from emberline.schemas import TABLES
+from tests.support.deliveries import unevenly
 from tests.support.rows import as_rows, assert_same_rows
 
 
@@ -27,6 +28,14 @@ def test_job_matches_its_definition(spark, fleet, name):
     assert_same_rows(all_jobs()[name](spark, fleet.path), expected)
 
 
+@pytest.mark.parametrize("deliveries", [unevenly], indirect=True)
+@pytest.mark.parametrize(
+    "name", ["stream_overheat_episodes", "stream_rate_of_rise", "stream_session_average"]
+)
+def test_stream_matches_its_definition_however_it_is_cut(spark, fleet, deliveries, name):
+    assert_same_rows(all_jobs()[name](spark, fleet.path), defined_rows(name, fleet.path))
+
+
 @pytest.mark.parametrize("name", ["lookup_pressure", "session_average", "upsert_points"])
 def test_job_matches_its_definition_on_a_real_recording(spark, data_root, name):
     folder = str(data_root / "sf0.01")
