@@ -141,6 +141,8 @@ def _tokenize(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Cut each example into pieces that an empty sequence can hold, and choose their pools."""
+    # A reused worker still holds the buffers of earlier tasks, which the tokenizer can't use.
+    pa.default_memory_pool().release_unused()
     tokenizer, end = WordCachingTokenizer(definition.value), end_id.to_bytes(ID_BYTES, "little")
     seen = Counter()
     for rows, texts in row_blocks(batches):

@@ -13,7 +13,7 @@ from emberline.llm.words import byte_class, expand, hash_spans, offsets
 
 # How byte-level BPE splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MAX_REMEMBERED_WORDS = 1_000_000
+_MAX_REMEMBERED_WORDS = 250_000
 
 
 class WordCachingTokenizer:
