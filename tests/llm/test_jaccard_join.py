@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from emberline.llm import jaccard_join, salting
+from emberline.llm import jaccard_join, parcels, salting
 from emberline.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from emberline.llm.link_classes import link_classes
 from emberline.llm.scratch import scratch_tables
@@ -35,8 +35,9 @@ def edited(text, edits, chance, vocabulary=3):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (2, 60)])
-def test_classes_equal_brute_force(spark, monkeypatch, width, percent):
+@pytest.mark.parametrize("width, percent, fan_out", [(4, 85, parcels.MAX_FAN_OUT), (2, 60, 3)])
+def test_classes_equal_brute_force(spark, monkeypatch, width, percent, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(salting, "ROWS_PER_SALT", 7)
     chance = random.Random(percent)
     texts = [prose(percent + 5 * n - 40, n, 40) for n in range(8)]
