@@ -17,13 +17,13 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_batches_small(spark: SparkSession) -> None:
-    """Have Spark hand over just under four blocks at a time, unless the user has chosen a size.
+    """Have Spark hand over just under two blocks at a time, unless the user has chosen a size.
 
     By default a batch of texts takes over a hundred megabytes of each task's memory outside the
     heap. The setting stays, because a result is computed only when the caller reads it.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(4 * BLOCK_BYTES - BLOCK_BYTES // 8))
+        spark.conf.set(_BATCH_SETTING, str(2 * BLOCK_BYTES - BLOCK_BYTES // 8))
 
 
 def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:

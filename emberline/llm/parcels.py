@@ -72,6 +72,8 @@ class Route:
         self, parcels: DataFrame, work: Callable[[int, list], pa.RecordBatch], schema: str
     ) -> DataFrame:
         def open_bucket(rows: pa.Table) -> pa.Table:
+            # A reused worker still holds Arrow buffers of earlier tasks, which NumPy can't use.
+            pa.default_memory_pool().release_unused()
             decompress, table = zstandard.ZstdDecompressor().decompress, bytearray()
             for parcel in rows["parcel"]:
                 planes = np.frombuffer(decompress(parcel.as_py()), np.uint8)

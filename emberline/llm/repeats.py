@@ -36,7 +36,16 @@ from emberline.llm.documents import (
 )
 from emberline.llm.parcels import PARCELS, Route, bucket_count
 from emberline.llm.scratch import save_result, scratch_tables
-from emberline.llm.words import BYTES_PER_WORD, Phrases, Words, mix, occurrences, runs
+from emberline.llm.words import (
+    BYTES_PER_WORD,
+    Phrases,
+    Words,
+    is_repeated,
+    mix,
+    occurrences,
+    opens_run,
+    runs,
+)
 
 # The plan is broadcast at eight bytes a prefix. Rarer prefixes beyond this stay unsplit.
 MAX_SPLIT_PREFIXES = 4_000_000
@@ -145,47 +154,62 @@ def _deal_suffixes(
 ) -> Iterator[pa.RecordBatch]:
     """Send every suffix of at least `depth` words to the group of its shortest unsplit prefix."""
     for rows, block in row_blocks(batches):
-        keys = rows["key"].to_numpy()
-        # Two copies of a repeated row prove all that more of them could.
-        words = Words([text if n < 2 else b"" for text, n in zip(block, occurrences(keys)[0])])
-        hashes = words.hashes()
-        phrases = Phrases(hashes)
-        owner, first = words.windows(depth)
-        start = first - words.first[owner]
-        path = phrases.at(first, depth).astype(np.uint32)
-        before = np.where(start > 0, hashes[first - 1].astype(np.uint32), _SURE)
-
-        prefix, crowded = np.empty(len(first), np.uint64), np.arange(len(first))
-        for length in _prefix_lengths(depth):
-            prefix[crowded] = longer = phrases.at(first[crowded], length)
-            crowded = crowded[split.value.get_indexer(longer) >= 0]
-        # What is crowded at the full depth is known to be deep, so its leaves need not meet.
-        path[crowded] = before[crowded] = _SURE
-        prefix[crowded] += mix(keys[owner[crowded]])
-        yield to_groups.pack(prefix, path, before, keys[owner], start)
+        yield to_groups.pack(*_suffixes(split.value, depth, rows["key"].to_numpy(), block))
+
+
+def _suffixes(split: pd.Index, depth: int, keys: np.ndarray, block: list[bytes]) -> tuple:
+    """For each suffix of a block, its prefix and the fields of `_SUFFIX`."""
+    # Two copies of a repeated row prove all that more of them could.
+    words = Words([text if n < 2 else b"" for text, n in zip(block, occurrences(keys)[0])])
+    hashes = words.hashes()
+    phrases = Phrases(hashes)
+    owner, first = words.windows(depth)
+    key, start = keys[owner], (first - words.first[owner]).astype(np.uint32)
+    before = np.where(start > 0, hashes[first - 1].astype(np.uint32), _SURE)
+    del words, hashes, owner
+    path = phrases.at(first, depth).astype(np.uint32)
+
+    prefix, crowded = np.empty(len(first), np.uint64), np.arange(len(first))
+    for length in _prefix_lengths(depth):
+        prefix[crowded] = longer = phrases.at(first[crowded], length)
+        crowded = crowded[split.get_indexer(longer) >= 0]
+    # What is crowded at the full depth is known to be deep, so its leaves need not meet.
+    path[crowded] = before[crowded] = _SURE
+    prefix[crowded] += mix(key[crowded])
+    return prefix, path, before, key, start
 
 
 def _deep(
     to_documents: Route, path: np.ndarray, before: np.ndarray, key: np.ndarray, start: np.ndarray
 ) -> pa.RecordBatch:
-    """The leaves below the deep nodes of one group's subtree, sent back to their documents."""
-    leaves = np.argsort(path.astype(np.uint64) << 32 | before)
-    path, before = path[leaves], before[leaves]
-    first, size = runs(path)
-    deep = np.repeat((size > 1) | (path[first] == _SURE), size)
-    diverse = (before[first] != before[first + size - 1]) | (before[first] == _SURE)
-    key, start = key[leaves[deep]], start[leaves[deep]]
-    return to_documents.pack(key, key, start, np.repeat(diverse, size)[deep])
+    """The leaves below the deep nodes of one group's subtree, sent back to their documents.
+
+    They stay in the order of their texts, in which they compress best.
+    """
+    deep = is_repeated(path) | (path == _SURE)
+    maximal, key = _left_diverse(path[deep], before[deep]), key[deep]
+    return to_documents.pack(key, key, start[deep], maximal)
+
+
+def _left_diverse(path: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """For each leaf, whether the leaves of its node follow different words."""
+    leaves, diverse = np.argsort(path), np.empty(len(path), bool)
+    first, size = runs(path[leaves])
+    least, most = (pick.reduceat(before[leaves], first) for pick in (np.minimum, np.maximum))
+    diverse[leaves] = np.repeat((least != most) | (least == _SURE), size)
+    return diverse
 
 
 def _reads(key: np.ndarray, start: np.ndarray, maximal: np.ndarray) -> pa.RecordBatch:
     """Per document: where maximal repeats start, and how many deep leaves each one stands for."""
     order = np.lexsort((start, key))
-    order = order[runs(key[order], start[order])[0]]
-    key, start = key[order], start[order].astype(np.int64)
-    first, steps = runs(key, start - np.arange(len(start)), np.cumsum(maximal[order]))
+    order = order[opens_run(key[order], start[order])]
+    key, start, maximal = key[order], start[order], maximal[order]
+    after_gap = opens_run(key, start - np.arange(len(start), dtype=start.dtype))
+    first = np.flatnonzero(maximal | after_gap)
     documents, counts = runs(key[first])
-    starts, steps = lists(start[first], counts), lists(steps, counts)
+    starts = lists(start[first].astype(np.int64), counts)
+    steps = lists(np.diff(first, append=len(start)), counts)
     return pa.record_batch({"key": key[first[documents]], "starts": starts, "steps": steps})
 
 

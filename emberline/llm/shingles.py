@@ -19,8 +19,10 @@ from emberline.llm.words import (
     Words,
     distinct_per_text,
     expand,
+    is_repeated,
     occurrences,
     offsets,
+    runs,
 )
 
 _BUCKET_SHINGLES = 1 << 20
@@ -48,9 +50,11 @@ def linkable_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
             yield to_shingles.pack(shingles, shingles.astype(np.uint32), key, spare)
 
     def tally(shingle: np.ndarray, key: np.ndarray, spare: np.ndarray) -> pa.RecordBatch:
-        is_lone = occurrences(shingle.copy())[1] == 1
-        keys, first, lone = np.unique(key[is_lone], return_index=True, return_counts=True)
-        return to_documents.pack(keys, keys, spare[is_lone][first], lone)
+        is_lone = ~is_repeated(shingle)
+        key, spare = key[is_lone], spare[is_lone]
+        # A document's shingles arrive side by side, and its tallies are added up in any case.
+        first, lone = runs(key)
+        return to_documents.pack(key[first], key[first], spare[first], lone)
 
     def add_up(key: np.ndarray, spare: np.ndarray, lone: np.ndarray) -> pa.RecordBatch:
         keys, first, document = np.unique(key, return_index=True, return_inverse=True)

@@ -113,14 +113,27 @@ def expand(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owner, np.arange(len(owner)) + (starts - offsets(lengths)[:-1])[owner]
 
 
-def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the length of each run of equal rows."""
+def opens_run(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the row before them; the first one does."""
     changes = np.zeros(len(columns[0]), bool)
     changes[:1] = True
     for column in columns:
         changes[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(changes)
-    return starts, np.diff(starts, append=len(changes))
+    return changes
+
+
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal rows."""
+    starts = np.flatnonzero(opens_run(*columns))
+    return starts, np.diff(starts, append=len(columns[0]))
+
+
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order, repeated = np.argsort(values), np.zeros(len(values), bool)
+    tied = ~opens_run(values[order])[1:]
+    repeated[order[1:][tied]] = repeated[order[:-1][tied]] = True
+    return repeated
 
 
 def occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
