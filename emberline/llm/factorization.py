@@ -1,5 +1,6 @@
 """A second-order factorization machine over sets of terms (Rendle, 2010)."""
 
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -7,10 +8,23 @@ import numpy as np
 from emberline.llm.labels import sigmoid
 from emberline.llm.words import expand, offsets
 
-_STEPS = 500
+_MIN_STEPS = 500
+_MIN_PASSES = 5
 _BATCH_TERMS = 50_000
-_LEARNING_RATE = 0.1
+_WEIGHT_RATE = 1.0
+# Factors move slowly, as their noise adds up over all pairs of a text.
+_FACTOR_RATE = 0.03
 _DROPOUT = 0.5
+# Texts are scored with all their terms, so this share of each batch is learned from whole.
+_WHOLE_SHARE = 0.25
+
+
+class Examples(NamedTuple):
+    """Labelled texts that have `counts` of the `terms` each."""
+
+    terms: np.ndarray
+    counts: np.ndarray
+    labels: np.ndarray
 
 
 class Machine(NamedTuple):
@@ -42,36 +56,73 @@ class Machine(NamedTuple):
 
 
 def fit_machine(
-    terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, penalties: np.ndarray, rank: int
+    read: Callable[[], Iterable[Examples]], uses: np.ndarray, penalties: np.ndarray, rank: int
 ) -> Machine:
-    """Fit by Adam on texts that have `counts` of the `terms` each; without any, odds are even.
+    """Fit in whole passes over the parts that `read` gives; without any texts, odds are even.
+
+    `uses` says how many of the texts have each term. Each term's weight and the length of its
+    factors are shrunk by its penalty (a group lasso), so that the thousands of harmless terms in a
+    long text add up to nothing. Terms are dropped at random while learning, so that one telling
+    term is enough where the examples had several.
+    """
+    chance = np.random.default_rng(0)
+    bias = _Learner(np.zeros((1, 1)), _WEIGHT_RATE)
+    weights = _Learner(np.zeros((len(uses), 1)), _WEIGHT_RATE)
+    factors = _Learner(np.zeros((len(uses), rank)), _FACTOR_RATE)
+    factors.values[uses > 0] = chance.normal(0, 0.05, (np.count_nonzero(uses), rank))
+
+    for batch in _batches(read, chance):
+        present, term, seen = np.unique(batch.terms, return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(batch.counts)), batch.counts)
+        whole = chance.random(len(batch.counts)) < _WHOLE_SHARE
+        kept = whole[owner] | (chance.random(len(term)) >= _DROPOUT)
+        machine = Machine(bias.values[0], weights.values[present, 0], factors.values[present].T)
+        gradient = machine.gradient(owner[kept], term[kept], batch.labels)
+        # Over one pass, a term pays its penalty once.
+        due = penalties[present] * seen / uses[present]
+        bias.step(np.zeros(1, int), gradient.bias[:, None], np.zeros(1))
+        weights.step(present, gradient.weights[:, None], due)
+        factors.step(present, gradient.factors.T, due)
+    return Machine(bias.values[0], weights.values[:, 0], factors.values.T.copy())
+
 
-    Each term's weight and the length of its factors are shrunk by its penalty (a group lasso), so
-    that the thousands of harmless terms in a long text add up to nothing. Terms are dropped at
-    random while learning, so that one telling term is enough where the examples had several.
+class _Learner:
+    """One row of `values` per term, learned by FTRL-Proximal (McMahan et al., 2013).
+
+    A row is exactly zero unless the sum of its slopes outweighs the sum of its penalties, and a
+    step costs only as much as the rows that it touches.
     """
-    chance, bounds = np.random.default_rng(0), offsets(counts)
-    machine = Machine(np.zeros(1), np.zeros(len(penalties)), np.zeros((rank, len(penalties))))
-    if not len(labels):
-        return machine
-    machine.factors[:] = chance.normal(0, 0.05, machine.factors.shape)
-    means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
-    size = int(np.clip(_BATCH_TERMS / (counts.mean() + 1), 1, len(labels)))
-
-    for step in range(1, _STEPS + 1):
-        batch = chance.choice(len(labels), size, replace=False)
-        owner, at = expand(bounds[batch], counts[batch])
-        kept = chance.random(len(at)) >= _DROPOUT
-        gradient = machine.gradient(owner[kept], terms[at[kept]], labels[batch])
-        shrinking = [
-            0.01 * machine.bias,
-            penalties * machine.weights / np.hypot(machine.weights, 0.01),
-            penalties * machine.factors / np.hypot(np.linalg.norm(machine.factors, axis=0), 0.01),
-        ]
-        rate = _LEARNING_RATE * min(1, 2 * (1 - step / _STEPS))
-        for part, slope, shrink, mean, square in zip(machine, gradient, shrinking, means, squares):
-            slope = slope / size + shrink / len(labels)
-            mean += 0.1 * (slope - mean)
-            square += 0.02 * (np.square(slope) - square)
-            part -= rate * mean / (np.sqrt(square / (1 - 0.98**step)) + 1e-9)
-    return machine
+
+    def __init__(self, values: np.ndarray, rate: float):
+        self.values, self._rate = values.astype(np.float32), rate
+        self._pull = np.zeros_like(self.values)
+        self._scale, self._paid = np.zeros((2, len(values)))
+
+    def step(self, rows: np.ndarray, slopes: np.ndarray, penalties: np.ndarray) -> None:
+        before, paid = self._scale[rows], self._paid[rows] + penalties
+        scale = np.hypot(np.maximum(before, 1), _lengths(slopes))
+        inertia = ((scale - before) / self._rate)[:, None] * self.values.take(rows, axis=0)
+        pull = self._pull.take(rows, axis=0) + inertia - slopes
+        left = np.maximum(1 - paid / np.maximum(_lengths(pull), 1e-12), 0)
+        self.values[rows] = (self._rate * left / scale)[:, None] * pull
+        self._pull[rows], self._scale[rows], self._paid[rows] = pull, scale, paid
+
+
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", rows, rows))
+
+
+def _batches(
+    read: Callable[[], Iterable[Examples]], chance: np.random.Generator
+) -> Iterator[Examples]:
+    """Every text once in each pass, with all its terms."""
+    passes = steps = 0
+    while passes < _MIN_PASSES or 0 < steps < _MIN_STEPS:
+        passes += 1
+        for terms, counts, labels in read():
+            bounds, order = offsets(counts), chance.permutation(len(labels))
+            batches = min(-(-(len(terms) + len(labels)) // _BATCH_TERMS), len(labels))
+            steps += batches
+            for batch in (order[n::batches] for n in range(batches)):
+                _, at = expand(bounds[batch], counts[batch])
+                yield Examples(terms[at], counts[batch], labels[batch])

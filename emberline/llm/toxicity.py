@@ -4,116 +4,101 @@ Besides a weight for each term the machine learns one for each pair, so it can t
 is worse next to the name of a group than either is alone.
 """
 
-from functools import partial
-from typing import NamedTuple
+from functools import lru_cache, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.blocks import lists, per_text
 from emberline.llm.documents import id_and_text
-from emberline.llm.factorization import Machine, fit_machine
+from emberline.llm.factorization import Examples, Machine, fit_machine
 from emberline.llm.labels import sample_labels, sigmoid
 from emberline.llm.scratch import scratch_tables
 from emberline.llm.words import ALPHANUMERIC, Words, distinct_per_text, hash_spans, mix
 
+# Every word and stem is hashed to one of this many terms, each with a weight and factors.
+TERMS = 1 << 20
+# The fit holds examples with about this many terms at a time, and goes through all such parts.
+PART_TERMS = 1 << 24
 # A word's first bytes are a term too, which lets its other forms share what is learned of it.
 _STEM_BYTES = 4
 # One harmless term in a thousand reaches this gain in log likelihood.
 _CHANCE_EVIDENCE = 5.4
 
 
-class ToxicityModel(NamedTuple):
-    """The hashes of the terms that count, and the machine over their positions in that list."""
-
-    terms: np.ndarray
-    machine: Machine
-
-
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 40_000,
-    max_terms: int = 1024,
-    rank: int = 4,
-) -> ToxicityModel:
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, rank: int = 4
+) -> Machine:
     """Learn from `labels` (`doc_id`, `toxic`) for a fixed sample of at most `max_examples` texts.
 
-    Spark counts all their terms and picks the `max_terms` that depend most on the label. Only which
-    example has which of those is collected, so both bounds together limit the size of the fit.
-    `rank` is the number of factors per term; with 0 the model is additive. Null and repeated labels
-    are treated as `sample_labels` says, and of several texts with one id the greatest is used.
+    All their words and stems take part; how much one depends on the label sets only its penalty.
+    Spark hashes and counts them, and the fit reads them part by part, so the sample need not fit in
+    memory. `rank` is the number of factors per term; with 0 the model is additive. Null and
+    repeated labels are treated as `sample_labels` says, and of several texts with one id the
+    greatest is used.
     """
     sample = F.broadcast(sample_labels(labels, "toxic", max_examples))
     labelled = id_and_text(docs).join(sample, "doc_id").groupBy("doc_id", "label")
+    texts = labelled.agg(F.max("text").alias("text"))
+    terms = per_text(_list_terms, "terms array<int>")("text")["terms"]
     with scratch_tables(docs.sparkSession) as save:
-        examples = save(labelled.agg(F.max("text").alias("text")))
-        chosen = _telling_terms(examples).limit(max_terms).toArrow()
-        terms = chosen["term"].to_numpy()
-        known = per_text(partial(_list_known_terms, terms), "terms array<int>")("text")["terms"]
-        table = examples.select("doc_id", "label", known.alias("terms")).toArrow().sort_by("doc_id")
-    machine = fit_machine(
-        pc.list_flatten(table["terms"]).to_numpy(),
-        pc.list_value_length(table["terms"]).to_numpy(),
-        table["label"].to_numpy(),
-        _penalties(chosen["evidence"].to_numpy()),
-        rank,
-    )
-    return ToxicityModel(terms, machine)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+        examples = save(texts.select("doc_id", "label", terms.alias("terms")))
+        uses, evidence = _tally_terms(examples)
+        parts = int(uses.sum()) // PART_TERMS + 1
+        read_part = lru_cache(maxsize=1)(partial(_read_part, examples, parts))
+        return fit_machine(lambda: map(read_part, range(parts)), uses, _penalties(evidence), rank)
+
+
+def score_toxicity(docs: DataFrame, model: Machine) -> DataFrame:
     """One row for each row of `docs`: `doc_id` and `score`, the probability that it is toxic.
 
     Only the text counts, and all of it however long. Null and empty texts get the score of a text
-    without known terms, which is 0.5 if there were no labels. Null ids and repeated rows come out
-    as they went in. Other columns are ignored.
+    without terms, which is 0.5 if there were no labels. Null ids and repeated rows come out as they
+    went in. Other columns are ignored.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: list[bytes]) -> list:
-        return [sigmoid(model.machine.logits(*_known_terms(model.terms, texts), len(texts)))]
+        terms, counts = _hash_terms(texts)
+        owner = np.repeat(np.arange(len(texts)), counts)
+        return [sigmoid(shared.value.logits(owner, terms, len(texts)))]
 
     scored = per_text(score, "score double")("text")["score"]
     return id_and_text(docs).select("doc_id", scored.alias("score"))
 
 
 def _hash_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes for each word, of itself and of its stem, and how many each text has."""
+    """The distinct terms of each text's words and their stems, and how many each text has."""
     words = Words(texts, ALPHANUMERIC, lower=True)
     stems = hash_spans(words.data, words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
-    return np.column_stack([words.hashes(), mix(stems)]).ravel().view(np.int64), 2 * words.counts
+    hashes = np.column_stack([words.hashes(), mix(stems)]).ravel()
+    return distinct_per_text((hashes % TERMS).astype(np.int32), 2 * words.counts)
 
 
-def _known_terms(terms: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a position in `terms`."""
-    hashes, counts = _hash_terms(texts)
-    position = pd.Index(terms).get_indexer(hashes)
-    owner = np.repeat(np.arange(len(texts)), counts)[position >= 0]
-    return np.divmod(np.unique(owner * len(terms) + position[position >= 0]), max(len(terms), 1))
-
-
-def _list_known_terms(terms: np.ndarray, texts: list[bytes]) -> list:
-    owner, position = _known_terms(terms, texts)
-    return [lists(position.astype(np.int32), np.bincount(owner, minlength=len(texts)))]
+def _list_terms(texts: list[bytes]) -> list:
+    return [lists(*_hash_terms(texts))]
 
 
-def _list_terms(texts: list[bytes]) -> list:
-    return [lists(*distinct_per_text(*_hash_terms(texts)))]
+def _read_part(examples: DataFrame, parts: int, part: int) -> Examples:
+    table = examples.where(F.pmod(F.hash("doc_id"), parts) == part).toArrow().sort_by("doc_id")
+    terms, counts = pc.list_flatten(table["terms"]), pc.list_value_length(table["terms"])
+    return Examples(terms.to_numpy(), counts.to_numpy(), table["label"].to_numpy())
 
 
-def _telling_terms(examples: DataFrame) -> DataFrame:
-    """(`term`, `evidence`), best first: the log likelihood gained by splitting on the term."""
+def _tally_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For every term: how many examples have it, and the log likelihood gained by that split."""
     tallies = F.count("*").alias("texts"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")
     all_texts, all_toxic = map(F.lit, examples.agg(*tallies).first())
-    terms = F.explode(per_text(_list_terms, "terms array<long>")("text")["terms"]).alias("term")
     texts, toxic = F.col("texts"), F.col("toxic")
     split = _log_likelihood(texts, toxic) + _log_likelihood(all_texts - texts, all_toxic - toxic)
-    evidence = (split - _log_likelihood(all_texts, all_toxic)).alias("evidence")
-    counted = examples.select("label", terms).groupBy("term").agg(*tallies)
-    return counted.select("term", evidence).orderBy(F.desc("evidence"), "term")
+    gain = (split - _log_likelihood(all_texts, all_toxic)).alias("gain")
+    used = examples.select("label", F.explode("terms").alias("term"))
+    counted = used.groupBy("term").agg(*tallies).select("term", "texts", gain).toArrow()
+    term, uses, evidence = counted["term"].to_numpy(), np.zeros(TERMS, np.int64), np.zeros(TERMS)
+    uses[term], evidence[term] = counted["texts"].to_numpy(), counted["gain"].to_numpy()
+    return uses, evidence
 
 
 def _log_likelihood(texts: Column, toxic: Column) -> Column:

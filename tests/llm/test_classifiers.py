@@ -2,10 +2,11 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.llm import jobs
+from emberline.llm import jobs, toxicity
 from emberline.llm.cotraining import Schedule, score_quality
 from emberline.llm.labels import held_out, sample_labels
 from emberline.llm.toxicity import fit_toxicity, score_toxicity
@@ -42,10 +43,12 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path, job, label)
     assert dict(after.collect()) == pytest.approx(dict(before.collect()), abs=1e-9)
 
 
-def test_machine_learns_pairs_that_no_weights_of_single_terms_can(spark):
+@pytest.mark.parametrize("vocabulary", [50, 50_000])
+def test_machine_learns_pairs_that_no_weights_of_single_terms_can(spark, vocabulary):
     # Made-up texts: each of two remarks is an insult only when it is about one of two groups.
     pairs = [("grubs elves", 1), ("weeds trolls", 1), ("grubs trolls", 0), ("weeds elves", 0)]
-    docs = documents(spark, [(n, f"{prose(10, n, 50)} {pairs[n % 4][0]}") for n in range(1600)])
+    rows = [(n, f"{prose(10, n, vocabulary)} {pairs[n % 4][0]}") for n in range(1600)]
+    docs = documents(spark, rows)
     labels = spark.createDataFrame([(n, pairs[n % 4][1], 1) for n in range(1200)], LABELS)
 
     def accuracy(rank):
@@ -55,6 +58,27 @@ def test_machine_learns_pairs_that_no_weights_of_single_terms_can(spark):
     assert accuracy(rank=4) > 0.98 and accuracy(rank=0) < 0.8
 
 
+def test_each_of_thousands_of_toxic_words_counts(spark):
+    # Made-up texts: every fourth has one of 1,500 insults, no two of which share a stem.
+    insults = [f"{n // 4 % 1500:04}x" if n % 4 == 0 else "" for n in range(42_000)]
+    docs = documents(spark, [(n, f"{prose(10, n)} {insult}") for n, insult in enumerate(insults)])
+    labels = spark.createDataFrame([(n, int(n % 4 == 0), 1) for n in range(36_000)], LABELS)
+    scored = score_toxicity(docs.where("doc_id >= 36000"), fit_toxicity(docs, labels)).collect()
+    outcomes = Counter((n % 4 == 0, score >= 0.7) for n, score in scored)
+    assert outcomes[1, 0] <= 0.01 * outcomes[1, 1] and outcomes[0, 1] <= 0.01 * outcomes[0, 0]
+
+
+def test_every_example_is_learned_from_when_they_are_read_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_TERMS", 1000)
+    rows = [(n, " ".join(f"{20 * n + k:04}" for k in range(20))) for n in range(60)]
+    labels = spark.createDataFrame([(n, n % 2, 1) for n in range(60)], LABELS)
+    monkeypatch.setattr(toxicity, "fit_machine", lambda read, uses, *_: (list(read()), uses))
+    parts, uses = fit_toxicity(documents(spark, rows), labels)
+    assert len(parts) == 3 and sum(len(part.labels) for part in parts) == 60
+    terms = np.concatenate([part.terms for part in parts])
+    assert len(terms) == 60 * 40 and (np.bincount(terms, minlength=len(uses)) == uses).all()
+
+
 def test_each_view_learns_from_the_other_what_the_labels_lack(spark):
     # Made-up pages. Only those of the sites "paper" and "farm" are labelled.
     sites = [("paper", str), ("farm", str.upper), ("journal", str), ("mill", str.upper)]
