@@ -1,20 +1,17 @@
 """Shuffling one small record per word: a block's records for one bucket travel as one row."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from emberline.llm.blocks import lists
 from emberline.llm.words import mix, runs
 
-PARCELS = "bucket long, parcel binary"
-# The most parcels that a block is cut into. With more, their overhead outweighs a second shuffle.
-MAX_FAN_OUT = 8192
-
 
 def bucket_count(spark: SparkSession, records: int, capacity: int) -> int:
     """Enough buckets for about `capacity` records in each, and for every shuffle partition."""
@@ -26,60 +23,42 @@ def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
 
 
 class Route:
-    """The way that records of one `layout` take to `buckets` buckets.
+    """Records of one `layout` on their way to `buckets` buckets.
 
-    A large corpus has more buckets than a block has words. So that parcels stay full, a record then
-    goes first to some bucket in the range that holds its goal, and is passed on from there. Which
-    one depends only on the sender, so a task that runs again sends each record the same way.
+    A parcel is a row of `schema`: its `bucket`, and an array for each field of the layout.
     """
 
     def __init__(self, layout: np.dtype, buckets: int):
-        self._buckets, self._fields = buckets, layout.names
-        self._range_sizes = [-(-buckets // MAX_FAN_OUT)]
-        while self._range_sizes[-1] > 1:
-            self._range_sizes.append(-(-self._range_sizes[-1] // MAX_FAN_OUT))
-        is_direct = len(self._range_sizes) == 1
-        self._layout = layout if is_direct else np.dtype([*layout.descr, ("goal", "<u4")])
+        self._layout, self._buckets = layout, buckets
+        arrays = {n: pa.list_(pa.from_numpy_dtype(_signed(layout[n]))) for n in layout.names}
+        self.schema = from_arrow_schema(pa.schema({"bucket": pa.int64(), **arrays}))
 
     def pack(self, by: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-        """In a task, make parcels that bring records with equal values of `by` to one bucket."""
-        addressed = [*columns, bucket_of(by, self._buckets)]
-        return self._send(self._range_sizes[0], TaskContext.get().partitionId(), addressed)
+        """Make parcels that bring records with equal values of `by` to one bucket."""
+        buckets = bucket_of(by, self._buckets)
+        order = np.argsort(buckets, kind="stable")
+        starts, lengths = runs(buckets[order])
+        parcels = {"bucket": buckets[order[starts]].astype(np.int64)}
+        for name, column in zip(self._layout.names, columns, strict=True):
+            values = column[order].astype(self._layout[name], copy=False)
+            parcels[name] = lists(values.view(_signed(values.dtype)), lengths)
+        return pa.record_batch(parcels)
 
     def deliver(
-        self, parcels: DataFrame, work: Callable[..., pa.RecordBatch], schema: str
+        self, parcels: DataFrame, work: Callable[..., pa.RecordBatch], schema: StructType | str
     ) -> DataFrame:
         """Shuffle the parcels, and call `work` with the columns of each bucket's records."""
-        for size in self._range_sizes[1:]:
-            parcels = self._open(parcels, partial(self._send, size), PARCELS)
-        return self._open(parcels, lambda _, columns: work(*columns[: len(self._fields)]), schema)
-
-    def _send(self, range_size: int, sender: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-        """One parcel for each range of goals, stored byte plane by byte plane to compress well."""
-        ranges = (columns[-1] // range_size).astype(np.uint16)
-        order = np.argsort(ranges, kind="stable")
-        records = np.empty(len(order), self._layout)
-        for name, column in zip(self._layout.names, columns):
-            records[name] = column[order]
-        table = records.view(np.uint8).reshape(-1, self._layout.itemsize)
-        starts, lengths = runs(ranges[order])
-        compress = zstandard.ZstdCompressor(level=1).compress
-        parcels = [compress(table[at : at + n].T.tobytes()) for at, n in zip(starts, lengths)]
-        buckets = ranges[order[starts]].astype(np.int64) * range_size + sender % range_size
-        return pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
-
-    def _open(
-        self, parcels: DataFrame, work: Callable[[int, list], pa.RecordBatch], schema: str
-    ) -> DataFrame:
+
         def open_bucket(rows: pa.Table) -> pa.Table:
             # A reused worker still holds Arrow buffers of earlier tasks, which NumPy can't use.
             pa.default_memory_pool().release_unused()
-            decompress, table = zstandard.ZstdDecompressor().decompress, bytearray()
-            for parcel in rows["parcel"]:
-                planes = np.frombuffer(decompress(parcel.as_py()), np.uint8)
-                table += planes.reshape(self._layout.itemsize, -1).T.tobytes()
-            records = np.frombuffer(table, self._layout)
-            columns = [records[name] for name in self._layout.names]
-            return pa.Table.from_batches([work(rows["bucket"][0].as_py(), columns)])
+            layout = self._layout
+            columns = [pc.list_flatten(rows[n]).to_numpy().view(layout[n]) for n in layout.names]
+            return pa.Table.from_batches([work(*columns)])
 
         return parcels.groupBy("bucket").applyInArrow(open_bucket, schema)
+
+
+def _signed(kind: np.dtype) -> np.dtype:
+    """Spark has no unsigned integers, so their bits travel as signed ones."""
+    return np.dtype(f"i{kind.itemsize}") if kind.kind == "u" else kind

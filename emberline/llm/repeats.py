@@ -34,7 +34,7 @@ from emberline.llm.documents import (
     unused_name,
     with_text,
 )
-from emberline.llm.parcels import PARCELS, Route, bucket_count
+from emberline.llm.parcels import Route, bucket_count
 from emberline.llm.scratch import save_result, scratch_tables
 from emberline.llm.words import (
     BYTES_PER_WORD,
@@ -107,7 +107,8 @@ def _repeats(texts: DataFrame, depth: int, capacity: int) -> DataFrame:
     split = plan_prefixes(texts, depth, suffixes // groups // _PREFIXES_PER_GROUP)
     to_groups, to_documents = Route(_SUFFIX, groups), Route(_DEEP_LEAF, groups)
     deal = partial(_deal_suffixes, spark.sparkContext.broadcast(split), depth, to_groups)
-    deep = to_groups.deliver(texts.mapInArrow(deal, PARCELS), partial(_deep, to_documents), PARCELS)
+    dealt = texts.mapInArrow(deal, to_groups.schema)
+    deep = to_groups.deliver(dealt, partial(_deep, to_documents), to_documents.schema)
     reads = to_documents.deliver(deep, _reads, "key long, starts array<long>, steps array<long>")
 
     with scratch_tables(spark) as save:

@@ -12,7 +12,7 @@ from xxhash import xxh3_128_digest
 
 from emberline.llm.blocks import lists, per_text, row_blocks
 from emberline.llm.documents import join_few, text_bytes
-from emberline.llm.parcels import PARCELS, Route, bucket_count
+from emberline.llm.parcels import Route, bucket_count
 from emberline.llm.words import (
     BYTES_PER_WORD,
     Phrases,
@@ -60,8 +60,9 @@ def linkable_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
         keys, first, document = np.unique(key, return_index=True, return_inverse=True)
         return pa.record_batch({"key": keys[np.bincount(document, lone) > spare[first]]})
 
-    uses = texts.select("key", "text").mapInArrow(deal, PARCELS)
-    loners = to_documents.deliver(to_shingles.deliver(uses, tally, PARCELS), add_up, "key long")
+    uses = texts.select("key", "text").mapInArrow(deal, to_shingles.schema)
+    tallies = to_shingles.deliver(uses, tally, to_documents.schema)
+    loners = to_documents.deliver(tallies, add_up, "key long")
     return texts.select("key").distinct().join(loners, "key", "left_anti")
 
 

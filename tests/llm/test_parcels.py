@@ -1,16 +1,12 @@
 import numpy as np
 import pyarrow as pa
-import pytest
 
-from emberline.llm import parcels
-from emberline.llm.parcels import PARCELS, Route
+from emberline.llm.parcels import Route
 
 RECORDS, VALUES, BUCKETS, SENDERS = 60_000, 20_000, 27, 9
 
 
-@pytest.mark.parametrize("fan_out", [27, 10, 3], ids=["direct", "one relay", "two relays"])
-def test_equal_values_meet_although_a_sender_makes_few_parcels(spark, monkeypatch, fan_out):
-    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
+def test_equal_values_meet_although_a_sender_makes_few_parcels(spark):
     route = Route(np.dtype([("number", "<i8")]), BUCKETS)
 
     def send(batches):
@@ -20,11 +16,32 @@ def test_equal_values_meet_although_a_sender_makes_few_parcels(spark, monkeypatc
     def receive(numbers):
         return pa.record_batch({"numbers": [numbers.tolist()]})
 
-    sent = spark.range(0, RECORDS, 1, SENDERS).mapInArrow(send, PARCELS)
-    first_stops = [row.bucket for row in sent.collect()]
-    assert len(first_stops) <= SENDERS * fan_out and len(set(first_stops)) == BUCKETS
+    sent = spark.range(0, RECORDS, 1, SENDERS).mapInArrow(send, route.schema)
+    goals = [row.bucket for row in sent.collect()]
+    assert len(goals) <= SENDERS * BUCKETS and len(set(goals)) == BUCKETS
 
     buckets = [row.numbers for row in route.deliver(sent, receive, "numbers array<long>").collect()]
     assert len(buckets) == BUCKETS
     assert sorted(number for bucket in buckets for number in bucket) == list(range(RECORDS))
     assert sum(len({number % VALUES for number in bucket}) for bucket in buckets) == VALUES
+
+
+def test_records_reach_any_number_of_buckets_as_plain_arrays_in_one_shuffle(spark, capsys):
+    layout = np.dtype([("path", "<u4"), ("key", "<i8"), ("maximal", "?")])
+    records = np.array([(2**32 - 1, -(2**63), True), (2**31, 2**63 - 1, False)], layout)
+    route = Route(layout, 100_000)
+
+    def send(_):
+        for block in (records, records[:0]):
+            yield route.pack(block["key"], *(block[name] for name in layout.names))
+
+    def receive(path, key, maximal):
+        return pa.record_batch({"path": path.astype(np.int64), "key": key, "maximal": maximal})
+
+    sent = spark.range(0, 2, 1, 2).mapInArrow(send, route.schema)
+    kinds = [kind for _, kind in sent.dtypes]
+    assert kinds == ["bigint", "array<int>", "array<bigint>", "array<boolean>"]
+    received = route.deliver(sent, receive, "path long, key long, maximal boolean")
+    received.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(map(tuple, received.collect())) == sorted(2 * records.tolist())

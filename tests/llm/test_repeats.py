@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from emberline.llm import jobs, parcels
+from emberline.llm import jobs
 from emberline.llm.repeats import find_repeats, plan_prefixes, remove_repeats
 from emberline.llm.words import Phrases, Words
 from tests.llm import corpus
@@ -35,8 +35,7 @@ def test_removals_equal_brute_force(spark, setting, length, group_suffixes):
     assert all(sum(span.length for span in row.spans) == row.n_removed for row in found)
 
 
-def test_suffixes_that_are_passed_on_give_the_same_cuts(spark, monkeypatch):
-    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 5)
+def test_many_small_groups_give_the_same_cuts(spark):
     rows = [(n, prose(80, n, 3)) for n in range(40)]
     found = find_repeats(documents(spark, rows), 8, group_suffixes=100).sort("doc_id").collect()
     expected = list(kept_words([text for _, text in rows], 8))
