@@ -11,7 +11,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into whichever of itself and its neighbours has the smallest
     hash. That removes a constant share of the nodes, so even a long chain takes only a logarithmic
-    number of passes.
+    number of passes. No join is a broadcast: ids compress so well that a table which looks small on
+    disk can fill the driver.
     """
     with temporary_tables(edges.sparkSession) as save:
         return materialize(_components(edges, save))
@@ -26,7 +27,7 @@ def _components(edges: DataFrame, save: Save) -> DataFrame:
 
     components = merges.pop()
     for merge in reversed(merges):
-        later = components.toDF("target", "component")
+        later = components.toDF("target", "component").hint("merge")
         components = merge.join(later, "target", "left").select(
             "node", F.coalesce("component", "target")
         )
@@ -48,8 +49,8 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return (
-        edges.join(targets.toDF("node", "node_target"), "node")
-        .join(targets.toDF("other", "other_target"), "other")
+        edges.join(targets.toDF("node", "node_target").hint("merge"), "node")
+        .join(targets.toDF("other", "other_target").hint("merge"), "other")
         .select(F.col("node_target").alias("node"), F.col("other_target").alias("other"))
         .where(F.col("node") != F.col("other"))
         .distinct()

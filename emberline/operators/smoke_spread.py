@@ -34,14 +34,14 @@ def smoke_events(alerts: DataFrame, sensors: DataFrame, slot_ms: int, reach_m: i
         by_sensor_number(alerts)
         .groupBy("sensor_id", floor_to(F.unix_millis("alert_time"), slot_ms).alias("slot"))
         .agg(F.count("*").alias("alerts"))
-        .join(located, "sensor_id")
+        .join(located.hint("merge"), "sensor_id")
     )
     cells = materialize(_cells_with_spells(alerting, slot_ms))
     linked = connected_components(_links(cells, slot_ms, cell_m, reach_m))
 
     members = materialize(
-        alerting.join(cells.drop("places"), _CELL_SLOT)
-        .join(linked.withColumnRenamed("node", "spell"), "spell", "left")
+        alerting.join(cells.drop("places").hint("merge"), _CELL_SLOT)
+        .join(linked.withColumnRenamed("node", "spell").hint("merge"), "spell", "left")
         .select("sensor_id", "slot", "alerts", F.coalesce("component", "spell").alias("event"))
     )
     events = members.groupBy("event").agg(
@@ -95,5 +95,6 @@ def _links(cells: DataFrame, slot_ms: int, cell_m: int, reach_m: int) -> DataFra
         return east * east + north * north <= reach_m**2
 
     touches = F.exists("places", lambda one: F.exists("other_places", lambda o: is_near(one, o)))
-    neighbours = cells.join(visitors, _CELL_SLOT).where(touches)
+    # Spark takes the visitors to be as small as the compressed cells, and would broadcast them.
+    neighbours = cells.join(visitors.hint("merge"), _CELL_SLOT).where(touches)
     return neighbours.select(F.col("spell").alias("node"), "other")
