@@ -1,10 +1,13 @@
 """Each sensor's normal level and spread, by repeatedly discarding outliers (sigma clipping)."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberline.operators.keys import join_dimension
 from emberline.workspace import Save, materialize, temporary_tables
@@ -13,6 +16,7 @@ SIGMAS = 3
 # Keeps rounding error from discarding a value that lies exactly on the limit.
 SLACK = 1e-6
 
+_PER_SENSOR = ["sensor_id", "received", "rounds"]
 _OUTCOME = ("kept", "steps", "mean_value", "std_value", "low", "high", "is_final")
 _TYPES = ("bigint", "int", "double", "double", "double", "double", "boolean")
 
@@ -51,24 +55,37 @@ def _clip_once(values: DataFrame, state: DataFrame, bins: int) -> DataFrame:
     # Halves can't overflow.
     place = F.floor(F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * (bins - 1))
     summary = F.struct(F.min(value), F.max(value), F.count("*"), F.avg(value), F.var_pop(value))
-    per_sensor = ["sensor_id", "received", "rounds"]
     histograms = (
         join_dimension(values, state, "sensor_id", "inner")
         .where(value.between(low, high))
-        .groupBy(*per_sensor, place)
+        .groupBy(*_PER_SENSOR, place.alias("place"))
         .agg(summary.alias("bin"))
-        .groupBy(*per_sensor)
-        .agg(F.sort_array(F.collect_list("bin")).alias("histogram"))
+        .repartition("sensor_id")
+        .sortWithinPartitions("sensor_id", "place")
     )
-    clip = F.arrow_udf(_clip, ", ".join(map(" ".join, zip(_OUTCOME, _TYPES))))
-    clipped = histograms.withColumn("outcome", clip("histogram")).select(*per_sensor, "outcome.*")
+    outcome = StructType.fromDDL(", ".join(map(" ".join, zip(_OUTCOME, _TYPES))))
+    schema = StructType([*state.select(_PER_SENSOR).schema, *outcome])
+    clipped = histograms.mapInArrow(lambda batches: map(_clip, _whole_sensors(batches)), schema)
     return clipped.withColumn("rounds", F.col("rounds") + F.col("steps"))
 
 
-def _clip(histograms: pa.Array) -> pa.Array:
-    sensors = len(histograms)
-    owner = pc.list_parent_indices(histograms).to_numpy()
-    bins = np.stack([column.to_numpy() for column in histograms.flatten().flatten()])
+def _whole_sensors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted bins between sensors, holding no more than one batch and one sensor's bins."""
+    unfinished = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*unfinished, batch]).combine_chunks().to_batches()
+        last_start = pc.index(rows["sensor_id"], rows["sensor_id"][-1]).as_py()
+        if last_start:
+            yield rows.slice(0, last_start)
+        unfinished = [rows.slice(last_start)]
+    yield from unfinished
+
+
+def _clip(histograms: pa.RecordBatch) -> pa.RecordBatch:
+    owner = histograms["sensor_id"].dictionary_encode().indices.to_numpy()
+    per_sensor = histograms.select(_PER_SENSOR).filter(np.diff(owner, prepend=-1) > 0)
+    sensors = len(per_sensor)
+    bins = np.stack([column.to_numpy() for column in histograms["bin"].flatten()])
     steps, is_final = np.zeros(sensors, np.int32), np.ones(sensors, bool)
     while True:
         least, greatest, count, centre, variance = bins
@@ -95,5 +112,5 @@ def _clip(histograms: pa.Array) -> pa.Array:
         goes = is_outside & is_final[owner]
         if not goes.any():
             columns = kept.astype(int), steps, mean, deviation, low, high, is_final
-            return pa.StructArray.from_arrays(columns, _OUTCOME)
+            return pa.record_batch([*per_sensor.columns, *columns], [*_PER_SENSOR, *_OUTCOME])
         owner, bins = owner[~goes], bins[:, ~goes]

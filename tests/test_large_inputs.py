@@ -1,6 +1,11 @@
 """What the driver, a task or a Python worker holds must not grow with the input."""
 
+from itertools import pairwise
+
+import pyarrow as pa
+
 from emberline import workspace
+from emberline.models import clipping
 from emberline.operators.smoke_spread import smoke_events
 from emberline.schemas import MESSAGE_POSITION
 from tests.support.rows import MINUTE, as_frame, assert_same_rows
@@ -34,3 +39,20 @@ def test_smoke_events_broadcast_neither_cells_nor_links(spark, monkeypatch):
     events = smoke_events(alerts, sensors, 5 * MINUTE, reach_m=15)
     assert_same_rows(events.select("sensor_id", "origin_sensor"), [(1, 1), (2, 1), (3, 3)])
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_clipping_holds_one_batch_of_bins_and_the_rest_of_one_sensor():
+    sensors = [str(n) for n in range(200) for _ in range(1 + n % 25)]
+    batches = pa.table({"sensor_id": sensors}).to_batches(max_chunksize=10)
+    parts = [part["sensor_id"].to_pylist() for part in clipping._whole_sensors(batches)]
+    assert sum(parts, []) == sensors
+    assert all(one[-1] != following[0] for one, following in pairwise(parts))
+    assert max(map(len, parts)) < 10 + 25
+
+
+def test_a_sensor_is_clipped_whole_when_its_bins_come_in_several_batches(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = [(sensor, float(value)) for sensor in "abc" for value in (*range(25), 1000)]
+    readings = as_frame(spark, rows, "sensor_id string, reading_value double")
+    expected = [(sensor, 25, 1, 1, 12.0, 52**0.5) for sensor in "abc"]
+    assert_same_rows(clipping.clipped_baselines(readings), expected)
