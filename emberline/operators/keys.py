@@ -6,10 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SALTS = 256
+# A task's share of stored rows, which take some ten times as much room while they are sorted.
+TASK_BYTES = 8 << 20
 # Without statistics Spark takes a table to be about as large as a long can count.
 _UNKNOWN_BYTES = 1 << 55
 
 
+def tasks_needed(rows: DataFrame) -> int | None:
+    """How many tasks give each `TASK_BYTES` of the tables behind `rows`.
+
+    None if a task per core is enough, or if a size is unknown.
+    """
+    if rows.isStreaming:
+        return None
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return -(-size // TASK_BYTES) if cores * TASK_BYTES < size < _UNKNOWN_BYTES else None
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by `keys`, to more tasks the more rows there are.
+
+    A grouping or window whose keys include these then needs no shuffle of its own, and holds no
+    rows in the tasks that scan, whose share can be far larger.
+    """
+    tasks = tasks_needed(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in `order`. Every task sends at most one row per key to the shuffle.
 

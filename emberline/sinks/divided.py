@@ -60,10 +60,13 @@ class DividedTable:
         self._add(rows, name or uuid.uuid4().hex, instead_of=None)
 
     def fill(self, rows: DataFrame) -> None:
-        """Give a new table its first rows, one per key; a table that was filled stays as it is."""
+        """Give a new table its first rows, one per key; a table that was filled stays as it is.
+
+        They are not shuffled: each task writes a file to every part that it has rows for.
+        """
         marker = f"{self.path}/_filled"
         if not self._files.exists(marker):
-            self._add(rows.hint("rebalance", self.column), "start", instead_of=[])
+            self._add(rows, "start", instead_of=[])
             self._files.write_text(marker, "")
 
     def compact(self, parts: Iterable[object] | None = None) -> None:
@@ -123,10 +126,12 @@ class DividedTable:
         settled = {part: own for part, own in loads.items() if part not in unsettled}
         if not unsettled:
             return self._scan(settled, matching).drop("load")
-        keys, order = [*self.keys, self.column], [*self.version, "load"]
-        rows = latest_per_key(self._scan(unsettled, matching), keys, order)
+        rows = self._newest(self._scan(unsettled, matching))
         return (rows.union(self._scan(settled, matching)) if settled else rows).drop("load")
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [*self.keys, self.column], [*self.version, "load"])
+
     def _draft(self, rows: DataFrame) -> str:
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         write_parquet(rows.select(self.schema.names), draft, self.column)

@@ -1,15 +1,21 @@
 """Streaming jobs that take each reading id once, from the message that arrived first."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.time import HOUR, bucket_start, utc_date
-from emberline.operators.keys import earliest_per_key, join_null_safe, with_keys_in
+from emberline.functions.time import HOUR, bucket_start, floor_to, utc_date
+from emberline.operators.keys import (
+    earliest_per_key,
+    join_null_safe,
+    latest_per_key,
+    spread,
+    with_keys_in,
+)
 from emberline.operators.messages import accepted, decode_messages, inspect_messages, rejected
-from emberline.operators.readings import MEASURED, distinct_readings, measurements, usable_readings
+from emberline.operators.readings import MEASURED, measurements, usable_readings
 from emberline.schemas import ARRIVAL, MESSAGE_POSITION, READING, READING_FIELDS
 from emberline.sinks.divided import DividedTable
 from emberline.sinks.point_store import Quarantine
@@ -20,6 +26,9 @@ from emberline.streaming.job import StreamJob, cached
 
 # A message's id has 32 bits, so there are at most 4,096 blocks of about a million ids each.
 _ID_BLOCK_BITS = 20
+# Neighbouring ids are written together, so a block starts with at most 16 files.
+_ID_RANGE_BITS = 16
+_IDS_PER_MASK = 64
 _SENSOR_HOUR = ["sensor_id", "hour_start"]
 
 
@@ -40,22 +49,19 @@ class FirstCopies(DividedTable):
     def start_from(self, archived: DataFrame) -> None:
         """Enter the readings from before the stream. Having no arrival, they beat any message."""
         may_recur = archived.where(F.col("reading_id").try_cast("int").isNotNull())
-        self.fill(distinct_readings(may_recur).withColumn("id_block", _id_block()).to(self.schema))
+        entries = may_recur.select(*MEASURED, _id_block().alias(self.column))
+        self.fill(_distinct_by_part(entries, self.column, MEASURED).to(self.schema))
 
     @contextmanager
     def winners(self, readings: DataFrame, name: str) -> Iterator[DataFrame]:
         """Enter and give those of the `readings` that count now, each with what it `beats`."""
-        blocks = self._blocks(readings)
-        if not any(self._part(block).has(name) for block in blocks):
-            self.merge_small_loads(blocks)
-        known = self.read(before=name, matching=readings, parts=blocks).select(
-            "reading_id", F.struct(*ARRIVAL).alias("known"), F.struct(*MEASURED).alias("beats")
-        )
-        firsts = earliest_per_key(readings, self.keys, ARRIVAL).join(known, "reading_id", "left")
+        firsts = earliest_per_key(readings, self.keys, ARRIVAL).withColumn("id_block", _id_block())
         wins = F.col("known").isNull() | (F.struct(*ARRIVAL) < F.col("known"))
-        with cached(firsts.where(wins).withColumn("id_block", _id_block())) as winners:
-            self.append(winners, name)
-            yield winners
+        with cached(_id_masks(readings)) as masks:
+            compared = firsts.join(self._known(masks, name).hint("merge"), "reading_id", "left")
+            with cached(compared.where(wins)) as winners:
+                self.append(winners, name)
+                yield winners
 
     def in_hours(self, hours: DataFrame) -> DataFrame:
         """The readings that count in the given hours (`sensor_id`, `hour_start`)."""
@@ -70,6 +76,18 @@ class FirstCopies(DividedTable):
         ever = within(nearby).select("reading_id")
         return within(self.read(matching=ever, parts=self._blocks(ever)))
 
+    def _known(self, masks: DataFrame, name: str) -> DataFrame:
+        """The copies that counted before the batch `name`, for the ids in `masks`."""
+        blocks = self._blocks(masks.withColumnRenamed("first_id", "reading_id"))
+        if not any(self._part(block).has(name) for block in blocks):
+            self.merge_small_loads(blocks)
+        first_id, bit = _place_in_mask()
+        is_asked = (first_id == F.col("first_id")) & (F.col("mask").bitwiseAND(bit) != 0)
+        entries = self._scan(self._loads(blocks, before=name)).join(masks, is_asked, "left_semi")
+        return latest_per_key(entries, self.keys, ["load"]).select(
+            "reading_id", F.struct(*ARRIVAL).alias("known"), F.struct(*MEASURED).alias("beats")
+        )
+
     @staticmethod
     def _blocks(readings: DataFrame) -> list[int]:
         return readings.agg(F.collect_set(_id_block())).first()[0]
@@ -89,7 +107,8 @@ class Archive(DividedTable):
 
     def start_from(self, readings: DataFrame) -> None:
         """Fill a new archive with earlier readings; one that has been started stays as it is."""
-        self.fill(self._rows(readings.select(*READING_FIELDS).distinct(), "archive"))
+        rows = self._rows(readings.select(*READING_FIELDS), "archive")
+        self.fill(_distinct_by_part(rows, self.column, READING_FIELDS))
         self._first_copies.start_from(readings)
 
     def read(
@@ -117,6 +136,11 @@ class Archive(DividedTable):
 
         return StreamJob.per_batch(topic.stream(self.spark), add, checkpoint)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        # Nothing ever replaces a starting row, so only the others have to meet in a shuffle.
+        is_start = F.col("origin").eqNullSafe("archive")
+        return super()._newest(rows.where(~is_start)).union(rows.where(is_start))
+
     def _rows(self, readings: DataFrame, origin: str | None) -> DataFrame:
         added = {"reading_date": utc_date("reading_timestamp"), "origin": F.lit(origin)}
         return readings.withColumns(added).to(self.schema)
@@ -180,6 +204,27 @@ def _id_block() -> Column:
     return F.shiftright("reading_id", _ID_BLOCK_BITS)
 
 
+def _place_in_mask() -> tuple[Column, Column]:
+    """The first id of the mask that covers `reading_id`, and the bit that stands for it there."""
+    position = F.pmod("reading_id", F.lit(_IDS_PER_MASK)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    return floor_to(F.col("reading_id"), _IDS_PER_MASK), bit
+
+
+def _id_masks(readings: DataFrame) -> DataFrame:
+    """The exact set of ids as bit masks. If Spark can broadcast them, no block is shuffled."""
+    first_id, bit = _place_in_mask()
+    return readings.groupBy(first_id.alias("first_id")).agg(F.bit_or(bit).alias("mask"))
+
+
+def _distinct_by_part(rows: DataFrame, part: str, fields: Sequence[str]) -> DataFrame:
+    """Rows with equal `fields` once, by one shuffle and one sort that also serve the writer."""
+    ranged = rows.withColumn("_range", F.shiftright("reading_id", _ID_RANGE_BITS))
+    copies = Window.partitionBy(part, "_range", *fields).orderBy("reading_id")
+    numbered = spread(ranged, [part, "_range"]).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).select(rows.columns)
+
+
 def _hour() -> Column:
     return bucket_start("reading_timestamp", HOUR)
 

@@ -7,8 +7,10 @@ import pyarrow as pa
 from emberline import workspace
 from emberline.models import clipping
 from emberline.operators.smoke_spread import smoke_events
-from emberline.schemas import MESSAGE_POSITION
-from tests.support.rows import MINUTE, as_frame, assert_same_rows
+from emberline.schemas import MESSAGE_POSITION, READING
+from emberline.sinks import divided
+from emberline.streaming.archive import Archive, FirstCopies
+from tests.support.rows import DAY, MINUTE, as_frame, assert_same_rows
 
 READINGS = (
     "reading_id bigint, sensor_id string, reading_timestamp timestamp, reading_value double, "
@@ -56,3 +58,19 @@ def test_a_sensor_is_clipped_whole_when_its_bins_come_in_several_batches(spark,
     readings = as_frame(spark, rows, "sensor_id string, reading_value double")
     expected = [(sensor, 25, 1, 1, 12.0, 52**0.5) for sensor in "abc"]
     assert_same_rows(clipping.clipped_baselines(readings), expected)
+
+
+def test_an_archive_and_its_ids_are_each_filled_with_one_shuffle(spark, tmp_path, monkeypatch):
+    rows = [(n << 15, None, n % 3 * DAY, None if n % 2 else 1.0, None, "7") for n in range(-4, 40)]
+    archive, plans = Archive(spark, str(tmp_path)), plans_written_by(divided, monkeypatch)
+    archive.start_from(as_frame(spark, rows + rows[::3], READING))
+    assert_same_rows(archive.read().drop("reading_date", "origin"), rows)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
+def test_known_ids_are_told_from_their_neighbours(spark, tmp_path):
+    index, numbers = FirstCopies(spark, str(tmp_path)), range(-200, 200)
+    index.start_from(as_frame(spark, [(n, "7", 0, 1.0) for n in numbers if n % 3], READINGS))
+    batch = as_frame(spark, [(n, "7", 0, 1.0, 0, 0, n) for n in numbers], READINGS)
+    with index.winners(batch, "batch") as winners:
+        assert_same_rows(winners.select("reading_id"), [(n,) for n in numbers if n % 3 == 0])
