@@ -4,10 +4,11 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline.files import Files
-from emberline.operators.keys import latest_per_key, with_keys_in
+from emberline.operators.keys import latest_per_key, spread, tasks_needed, with_keys_in
 from emberline.sinks.tables import MAX_LOADS, KeyedTable, Load, Table, scan_loads
 from emberline.workspace import write_parquet
 
@@ -130,7 +131,16 @@ class DividedTable:
         return (rows.union(self._scan(settled, matching)) if settled else rows).drop("load")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [*self.keys, self.column], [*self.version, "load"])
+        """Each key's current row. Many rows are spread first, or a task would sort all it scans."""
+        keys, order = [*self.keys, self.column], [*self.version, "load"]
+        if not (tasks := tasks_needed(rows)):
+            return latest_per_key(rows, keys, order)
+        if self.version:
+            # A load may hold any number of versions of one key, too many for one task.
+            salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*self.version), F.lit(tasks)))
+            shares = [*keys, "_salt"]
+            rows = latest_per_key(spread(salted, shares), shares, order).drop("_salt")
+        return latest_per_key(spread(rows, keys), keys, order)
 
     def _draft(self, rows: DataFrame) -> str:
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"

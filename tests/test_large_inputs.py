@@ -6,9 +6,12 @@ import pyarrow as pa
 
 from emberline import workspace
 from emberline.models import clipping
+from emberline.operators import keys
+from emberline.operators.points import temperature_points
 from emberline.operators.smoke_spread import smoke_events
 from emberline.schemas import MESSAGE_POSITION, READING
 from emberline.sinks import divided
+from emberline.sinks.point_store import PointStore
 from emberline.streaming.archive import Archive, FirstCopies
 from tests.support.rows import DAY, MINUTE, as_frame, assert_same_rows
 
@@ -74,3 +77,16 @@ def test_known_ids_are_told_from_their_neighbours(spark, tmp_path):
     batch = as_frame(spark, [(n, "7", 0, 1.0, 0, 0, n) for n in numbers], READINGS)
     with index.winners(batch, "batch") as winners:
         assert_same_rows(winners.select("reading_id"), [(n,) for n in numbers if n % 3 == 0])
+
+
+def test_a_large_store_is_spread_before_it_is_sorted(spark, tmp_path, monkeypatch):
+    store, cores = PointStore(spark, str(tmp_path)), spark.sparkContext.defaultParallelism
+    rows = [(n, "7", min(n, 50), float(n), 0, 0, n) for n in range(500)]
+    for load in (rows[::2], rows[1::2], rows[:100]):
+        store.write(temperature_points(as_frame(spark, load, READINGS)))
+    size = sum(file.stat().st_size for file in tmp_path.glob("**/*.parquet"))
+    monkeypatch.setattr(keys, "TASK_BYTES", size // (3 * cores))
+    points = store.points().select("point_time", "float_value")
+    assert "Sort" not in plan_of(points).rpartition("Exchange")[2]
+    assert points.rdd.getNumPartitions() >= 3 * cores
+    assert_same_rows(points, [*((n, float(n)) for n in range(50)), (50, 499.0)])
