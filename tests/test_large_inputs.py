@@ -9,11 +9,13 @@ from emberline.models import clipping
 from emberline.operators import keys
 from emberline.operators.points import temperature_points
 from emberline.operators.smoke_spread import smoke_events
+from emberline.plans.ingestion.jobs import telemetry_ingest_recovery
 from emberline.schemas import MESSAGE_POSITION, READING
 from emberline.sinks import divided
 from emberline.sinks.point_store import PointStore
 from emberline.streaming.archive import Archive, FirstCopies
 from tests.support.rows import DAY, MINUTE, as_frame, assert_same_rows
+from tests.test_ingestion_jobs import expected_store
 
 READINGS = (
     "reading_id bigint, sensor_id string, reading_timestamp timestamp, reading_value double, "
@@ -90,3 +92,11 @@ def test_a_large_store_is_spread_before_it_is_sorted(spark, tmp_path, monkeypatc
     assert "Sort" not in plan_of(points).rpartition("Exchange")[2]
     assert points.rdd.getNumPartitions() >= 3 * cores
     assert_same_rows(points, [*((n, float(n)) for n in range(50)), (50, 499.0)])
+
+
+def test_a_recovered_store_is_whole_when_read_in_many_tasks(spark, fleet, monkeypatch):
+    for module in (keys, divided):
+        monkeypatch.setattr(module, "tasks_needed", lambda rows: 23)
+    points = telemetry_ingest_recovery(spark, fleet.path)
+    assert points.rdd.getNumPartitions() == 23
+    assert_same_rows(points, expected_store(fleet))
