@@ -36,7 +36,6 @@ class EventTime:
         delay_ms: int = ALLOWED_DISORDER_MS,
         wanted: Column | None = None,
     ):
-        self._time, self._columns = time, rows.columns
         clocked = rows.withColumn(_CLOCK, shifted(time, _CLOCK_LEAD_MS))
         if ticks is not None:
             tick = F.timestamp_millis(F.col("tick_ms") + _CLOCK_LEAD_MS).alias(_CLOCK)
@@ -54,11 +53,9 @@ class EventTime:
         lengths = (size_ms, slide_ms, _CLOCK_LEAD_MS % slide_ms)
         return self._aggregate(keys, totals, F.window(_CLOCK, *map(interval_text, lengths)))
 
-    def settled(self) -> DataFrame:
-        """Each distinct row once, as soon as the watermark has passed it."""
-        others = [name for name in self._columns if name != self._time]
-        instants = self.windows(others, [F.count("*")], size_ms=1)
-        return instants.withColumnRenamed("window_start", self._time).select(self._columns)
+    def pulse(self) -> DataFrame:
+        """Daily counts, whose state makes Spark run a batch whenever the watermark has moved."""
+        return self.windows([], [F.count("*").alias("rows")], DAY)
 
     def sessions(self, keys: list[str], totals: list[Column], gap_ms: int) -> DataFrame:
         """`totals` per `keys` and run of rows at most `gap_ms` apart, ending one gap after it."""

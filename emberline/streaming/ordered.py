@@ -1,8 +1,8 @@
 """Hands a stream to batch operators in event-time order, for logic that depends on order.
 
-Spark holds each row in the state of a watermarked aggregation until no earlier one can come. The
-key is the row itself, so a busy sensor is spread over all tasks, where per-key state would
-give it to one. What a sensor must remember between batches is a row in a table.
+Rows wait in a table until Spark's watermark says that no earlier one can come. They are written and
+read in bulk by all tasks, where a state store would take them one by one, or give a busy sensor to
+one task. What a sensor must remember between batches is a row in a table too.
 """
 
 import logging
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.time import bucket_start
 from emberline.sinks.tables import Table
 from emberline.streaming.event_time import EventTime, watermark_ms
 from emberline.streaming.job import Output, StreamJob, batch_number
@@ -46,18 +47,28 @@ def in_event_time_order(
     """
     spark, checkpoint = rows.sparkSession, f"{state_dir}/checkpoint"
     late_rows = Table(spark, f"{state_dir}/late", rows.schema)
-    settled = EventTime(rows, time, ticks, wanted=wanted).settled()
+    waiting = Table(spark, f"{state_dir}/waiting", rows.schema)
+    pulse = EventTime(rows, time, ticks, wanted=wanted).pulse()
     arrived = rows if wanted is None else rows.where(wanted)
+    at = F.unix_millis(time)
 
     def handle(batches: list[DataFrame], name: str) -> None:
-        due, new, *others = batches
+        _, new, *others = batches
         number = batch_number(name)
         from_ms, until_ms = (watermark_ms(spark, checkpoint, n) for n in (number - 1, number))
-        late = new.where(F.unix_millis(time) < from_ms)
+        late = new.where(at < from_ms)
         if not late.isEmpty():
             logger.warning("batch %s has rows that came too late; see %s", name, late_rows.path)
             late_rows.append(late, name)
-        if from_ms < until_ms or others:
+        punctual = new.where(at >= from_ms).withColumn(time, bucket_start(time, 1))
+        held = waiting.read(before=name).unionByName(punctual)
+        has_moved = from_ms < until_ms
+        if has_moved or others:
+            due = held.where((at < until_ms) & has_moved).distinct()
             step(Release(due, from_ms, until_ms, name), *others)
+        if has_moved:
+            waiting.replace(held.where(at >= until_ms), name)
+        else:
+            waiting.append(punctual, name)
 
-    return StreamJob.of([Output([settled, arrived, *alongside], handle)], checkpoint)
+    return StreamJob.of([Output([pulse, arrived, *alongside], handle)], checkpoint)

@@ -1,6 +1,7 @@
 """What the driver, a task or a Python worker holds must not grow with the input."""
 
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pyarrow as pa
 
@@ -13,8 +14,9 @@ from emberline.plans.ingestion.jobs import telemetry_ingest_recovery
 from emberline.schemas import MESSAGE_POSITION, READING
 from emberline.sinks import divided
 from emberline.sinks.point_store import PointStore
+from emberline.streaming.alarms import OverheatAlarm
 from emberline.streaming.archive import Archive, FirstCopies
-from tests.support.rows import DAY, MINUTE, as_frame, assert_same_rows
+from tests.support.rows import DAY, MINUTE, as_frame, assert_same_rows, deliver
 from tests.test_ingestion_jobs import expected_store
 
 READINGS = (
@@ -100,3 +102,14 @@ def test_a_recovered_store_is_whole_when_read_in_many_tasks(spark, fleet, monkey
     points = telemetry_ingest_recovery(spark, fleet.path)
     assert points.rdd.getNumPartitions() == 23
     assert_same_rows(points, expected_store(fleet))
+
+
+def test_waiting_readings_stay_out_of_the_state_store(spark, tmp_path):
+    rows = [(n, "7", n * 1000, 60.0) for n in range(1000)]
+    deliver(tmp_path / "readings", rows + rows[:10], READINGS)
+    alarm, progress = OverheatAlarm(spark, f"{tmp_path}/table", f"{tmp_path}/state"), []
+    job = alarm.job(spark.readStream.schema(READINGS).parquet(f"{tmp_path}/readings"))
+    job.observer = SimpleNamespace(on_progress=lambda query: progress.extend(query.recentProgress))
+    job.drain()
+    assert_same_rows(alarm.table.read(), [("7", 0, 0, None, 994, 60.0)])
+    assert max(state.numRowsUpdated for batch in progress for state in batch.stateOperators) == 1
