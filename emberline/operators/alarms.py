@@ -4,24 +4,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.time import millis_between
-from emberline.operators.readings import last_per_instant
 from emberline.operators.sequences import sessions, time_block, with_running
 
 
 def sharp_rises(readings: DataFrame, min_rise: float, within_ms: int) -> DataFrame:
-    """The readings that top their sensor's previous one by `min_rise` within `within_ms`."""
-    time = F.col("reading_timestamp")
-    previous = {"previous": (F.max, F.struct(time, "reading_id", "reading_value"))}
+    """The readings that top their sensor's previous one by `min_rise` within `within_ms`.
+
+    Of the readings at one instant, that with the greatest id counts. They are compared within
+    blocks of time; only the first and last of a block have to meet those of other blocks.
+    """
+    time, value = F.col("reading_timestamp"), F.col("reading_value")
+    rise = value - F.col("previous.reading_value")
+    elapsed = millis_between("previous.reading_timestamp", time)
+    is_sharp = (rise >= min_rise) & (elapsed <= within_ms)
+
+    in_block = Window.partitionBy("sensor_id", "block").orderBy(time, "reading_id")
+    is_edge = F.col("previous").isNull() | F.col("next_time").isNull()
+    across = Window.partitionBy("sensor_id", F.when(~is_edge, F.col("block"))).orderBy(time)
+    previous, next_time = F.lag(F.struct(time, value)), F.lead(time).over(in_block)
     return (
-        with_running(last_per_instant(readings), ["sensor_id"], time_block(time), [time], previous)
-        .select(
-            "reading_id",
-            "sensor_id",
-            time,
-            (F.col("reading_value") - F.col("previous.reading_value")).alias("rise"),
-            millis_between("previous.reading_timestamp", time).alias("elapsed_ms"),
-        )
-        .where((F.col("rise") >= min_rise) & (F.col("elapsed_ms") <= within_ms))
+        readings.withColumn("block", time_block(time))
+        .withColumn("next_time", next_time)
+        .where(~time.eqNullSafe(F.col("next_time")))
+        .withColumns({"previous": previous.over(in_block), "next_time": next_time})
+        .where(is_edge | is_sharp)
+        .withColumn("previous", F.coalesce("previous", previous.over(across)))
+        .where(is_sharp)
+        .select("reading_id", "sensor_id", time, rise.alias("rise"), elapsed.alias("elapsed_ms"))
     )
 
 

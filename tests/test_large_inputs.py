@@ -1,5 +1,6 @@
 """What the driver, a task or a Python worker holds must not grow with the input."""
 
+import random
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 from emberline import workspace
 from emberline.models import clipping
 from emberline.operators import keys
+from emberline.operators.alarms import sharp_rises
 from emberline.operators.points import temperature_points
 from emberline.operators.smoke_spread import smoke_events
 from emberline.plans.ingestion.jobs import telemetry_ingest_recovery
@@ -16,7 +18,7 @@ from emberline.sinks import divided
 from emberline.sinks.point_store import PointStore
 from emberline.streaming.alarms import OverheatAlarm
 from emberline.streaming.archive import Archive, FirstCopies
-from tests.support.rows import DAY, MINUTE, as_frame, assert_same_rows, deliver
+from tests.support.rows import DAY, HOUR, MINUTE, as_frame, assert_same_rows, deliver
 from tests.test_ingestion_jobs import expected_store
 
 READINGS = (
@@ -113,3 +115,21 @@ def test_waiting_readings_stay_out_of_the_state_store(spark, tmp_path):
     job.drain()
     assert_same_rows(alarm.table.read(), [("7", 0, 0, None, 994, 60.0)])
     assert max(state.numRowsUpdated for batch in progress for state in batch.stateOperators) == 1
+
+
+def test_rises_within_and_across_blocks_are_found_in_one_scan(spark):
+    rng = random.Random(5)
+    minutes = [*range(90), 149, 210, 211, 400]
+    rows = [
+        (n, rng.choice("789"), rng.choice(minutes) * MINUTE, float(rng.randrange(20)))
+        for n in range(600)
+    ]
+    counted = sorted({row[1:3]: row for row in rows}.values(), key=lambda row: row[1:3])
+    expected = [
+        (*row[:3], row[3] - before[3], row[2] - before[2])
+        for before, row in pairwise(counted)
+        if row[1] == before[1] and row[3] - before[3] >= 8 and row[2] - before[2] <= HOUR
+    ]
+    rises = sharp_rises(as_frame(spark, rows + rows[::7], READINGS), 8, HOUR)
+    assert plan_of(rises).count("Scan") == 1
+    assert_same_rows(rises, expected)
