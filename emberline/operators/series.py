@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.time import HOUR, bucket_start, floor_to, millis_between
+from emberline.operators.keys import spread
 from emberline.operators.readings import last_per_instant
 from emberline.operators.sequences import BLOCK_MS, time_block, with_covering
 
@@ -156,8 +157,9 @@ def stuck_runs(readings: DataFrame, min_readings: int, min_duration_ms: int) ->
     )
     block = Window.partitionBy("sensor_id", "block")
     in_block = block.orderBy("reading_timestamp", "reading_id")
+    blocked = readings.withColumn("block", time_block("reading_timestamp"))
     pieces = (
-        readings.withColumn("block", time_block("reading_timestamp"))
+        spread(blocked, ["sensor_id", "block"])
         .withColumn("opens", ~value.eqNullSafe(F.lag(value).over(in_block)))
         .withColumn("piece", F.count_if("opens").over(in_block))
         .groupBy("sensor_id", "block", piece)
@@ -174,7 +176,8 @@ def stuck_runs(readings: DataFrame, min_readings: int, min_duration_ms: int) ->
     in_series = Window.partitionBy("sensor_id").orderBy("block", piece)
     continues = (piece == 1) & F.col("stuck_value").eqNullSafe(F.lag("stuck_value").over(in_series))
     return (
-        pieces.withColumn("opens", ~continues)
+        spread(pieces, ["sensor_id"])
+        .withColumn("opens", ~continues)
         .withColumn("run", F.count_if("opens").over(in_series))
         .groupBy("sensor_id", "run")
         .agg(

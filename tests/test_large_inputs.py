@@ -1,16 +1,19 @@
 """What the driver, a task or a Python worker holds must not grow with the input."""
 
 import random
+import re
 from itertools import pairwise
 from types import SimpleNamespace
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from emberline import workspace
 from emberline.models import clipping
 from emberline.operators import keys
 from emberline.operators.alarms import sharp_rises
 from emberline.operators.points import temperature_points
+from emberline.operators.series import stuck_runs
 from emberline.operators.smoke_spread import smoke_events
 from emberline.plans.ingestion.jobs import telemetry_ingest_recovery
 from emberline.schemas import MESSAGE_POSITION, READING
@@ -133,3 +136,19 @@ def test_rises_within_and_across_blocks_are_found_in_one_scan(spark):
     rises = sharp_rises(as_frame(spark, rows + rows[::7], READINGS), 8, HOUR)
     assert plan_of(rises).count("Scan") == 1
     assert_same_rows(rises, expected)
+
+
+def test_more_readings_are_searched_for_stuck_runs_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_BYTES", 8000)
+    cores, number = spark.sparkContext.defaultParallelism, F.col("id")
+    for thousands in (2 * cores, 4 * cores):
+        readings = spark.range(1000 * thousands).select(
+            number.alias("reading_id"),
+            (number % 2).cast("string").alias("sensor_id"),
+            F.timestamp_millis(number * MINUTE).alias("reading_timestamp"),
+            F.floor(number / 1000).cast("double").alias("reading_value"),
+        )
+        runs = stuck_runs(readings, 5, HOUR).select("first_reading_id", "readings")
+        tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(runs))
+        assert tasks == [str(thousands)] * 2
+        assert_same_rows(runs, [(1000 * n + odd, 500) for n in range(thousands) for odd in (0, 1)])
