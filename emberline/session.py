@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 PARQUET_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Spark's usual 128 MB of Parquet are ten million readings, too many for a task that sorts them.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def build_session(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.files import Files
-from emberline.session import PARQUET_TIMESTAMPS, is_local, session_settings
+from emberline.session import PARQUET_TIMESTAMPS, SMALL_SPLITS, is_local, session_settings
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +29,7 @@ _POLL_SECONDS = 1
 # Each of the settings below applies only while a job runs, and only if the user has not set it.
 STREAM_SETTINGS = {
     **PARQUET_TIMESTAMPS,
+    **SMALL_SPLITS,
     # Otherwise all rows of a sensor travel unreduced to the task that holds its session.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Otherwise every start of a query gets new Python workers and compiles all its code again.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.files import Files
 from emberline.functions.time import END_OF_TIME_MS, START_OF_TIME_MS, floor_to, to_millis
+from emberline.session import SMALL_SPLITS, session_settings
 from emberline.sources.topics import FolderTopic
 from emberline.streaming.event_time import TICK
 from emberline.workspace import write_parquet
@@ -16,6 +17,9 @@ from emberline.workspace import write_parquet
 # Maps a row's time to the time at which its delivery starts, both in epoch milliseconds.
 Deliveries = Callable[[Column], Column]
 
+# A file is often a single row group, which no two tasks can share. Further rows go to a new file.
+ROWS_PER_FILE = 250_000
+
 
 def cut_at(*moments: datetime) -> Deliveries:
     """A new delivery starts at each of `moments`."""
@@ -61,7 +65,9 @@ class Replay:
         """An empty topic into which `rows` will be delivered by their `time`."""
         staged, live = self._paths(name)
         numbered = rows.withColumn("delivery", self._deliveries(F.unix_millis(time)))
-        write_parquet(numbered, staged, divided_by="delivery")
+        small_files = {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_FILE)}
+        with session_settings(self._spark, SMALL_SPLITS | small_files):
+            write_parquet(numbered, staged, divided_by="delivery")
         for delivery in self._files.partition_values(staged, "delivery"):
             self._waiting.setdefault(int(delivery), []).append(name)
         self._files.make_folder(live)

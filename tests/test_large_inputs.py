@@ -6,6 +6,7 @@ from itertools import pairwise
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from emberline import workspace
@@ -19,8 +20,10 @@ from emberline.plans.ingestion.jobs import telemetry_ingest_recovery
 from emberline.schemas import MESSAGE_POSITION, READING
 from emberline.sinks import divided
 from emberline.sinks.point_store import PointStore
+from emberline.streaming import replay
 from emberline.streaming.alarms import OverheatAlarm
 from emberline.streaming.archive import Archive, FirstCopies
+from emberline.streaming.job import StreamJob
 from tests.support.rows import DAY, HOUR, MINUTE, as_frame, assert_same_rows, deliver
 from tests.test_ingestion_jobs import expected_store
 
@@ -152,3 +155,19 @@ def test_more_readings_are_searched_for_stuck_runs_by_more_tasks(spark, monkeypa
         tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(runs))
         assert tasks == [str(thousands)] * 2
         assert_same_rows(runs, [(1000 * n + odd, 500) for n in range(thousands) for odd in (0, 1)])
+
+
+def test_a_large_delivery_reaches_a_stream_in_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 100)
+    rows = as_frame(spark, [(n, "7", n, 1.0) for n in range(1000)], READINGS).coalesce(1)
+    player, batches = replay.Replay(spark, str(tmp_path), replay.starting_at([])), []
+
+    def note(batch, name):
+        split = batch.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+        batches.append((batch.count(), split))
+
+    stream = player.topic("readings", rows, "reading_timestamp").stream(spark)
+    player.play(StreamJob.per_batch(stream, note, f"{tmp_path}/checkpoint").drain)
+    assert batches == [(1000, "16m")]
+    files = tmp_path.glob("topics/**/*.parquet")
+    assert [pq.read_metadata(file).num_rows for file in files] == [100] * 10
