@@ -13,16 +13,17 @@ _UNKNOWN_BYTES = 1 << 55
 
 
 def tasks_needed(rows: DataFrame) -> int | None:
-    """How many tasks give each `TASK_BYTES` of the tables behind `rows`.
+    """How many tasks give each at most `TASK_BYTES` of the tables behind `rows`, and use all cores.
 
-    None if a task per core is enough, or if a size is unknown.
+    None if a size is unknown, or if one task could take it all. Having enough cores is no help by
+    itself: a scan of many small files packs the few large ones among them into a single task.
     """
     if rows.isStreaming:
         return None
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     size = sum(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return -(-size // TASK_BYTES) if cores * TASK_BYTES < size < _UNKNOWN_BYTES else None
+    return max(cores, -(-size // TASK_BYTES)) if TASK_BYTES < size < _UNKNOWN_BYTES else None
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

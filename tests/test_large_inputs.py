@@ -104,6 +104,20 @@ def test_a_large_store_is_spread_before_it_is_sorted(spark, tmp_path, monkeypatc
     assert_same_rows(points, [*((n, float(n)) for n in range(50)), (50, 499.0)])
 
 
+def test_a_backlog_among_small_loads_is_not_sorted_by_one_task(spark, tmp_path, monkeypatch):
+    store, cores = PointStore(spark, str(tmp_path)), spark.sparkContext.defaultParallelism
+    rows = [(n, "7" if n % 2 else None, n % 1000, float(n), 0, 0, n) for n in range(2000)]
+    for load in (rows[:5], rows, rows[-5:]):
+        store.write(temperature_points(as_frame(spark, load, READINGS)).coalesce(1))
+    size = sum(file.stat().st_size for file in tmp_path.glob("**/*.parquet"))
+    # Too much for one task, though not for a task per core if the files were dealt evenly.
+    monkeypatch.setattr(keys, "TASK_BYTES", size * 2 // 3)
+    points = store.points().select("sensor", "point_time", "float_value")
+    assert "Sort" not in plan_of(points).rpartition("Exchange")[2]
+    assert max(points.rdd.glom().map(len).collect()) < 2 * 1000 / cores
+    assert_same_rows(points, [row[1:4] for row in rows[1000:]])
+
+
 def test_a_recovered_store_is_whole_when_read_in_many_tasks(spark, fleet, monkeypatch):
     for module in (keys, divided):
         monkeypatch.setattr(module, "tasks_needed", lambda rows: 23)
